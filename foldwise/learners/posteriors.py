@@ -1,0 +1,188 @@
+"""The arithmetic that turns cell counts into class posteriors, for one Arrow batch at a time.
+
+As joins, scoring would make a row for every instance, repeat, member and feature (1,260 per
+instance for A2DE on seven features) and aggregate them back. Here those are array look-ups.
+
+This module runs inside tasks. It is shipped with them by value and imports nothing from the rest
+of the package, so executors need no installed copy.
+"""
+
+import sys
+from collections.abc import Iterator
+from math import prod
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MISSING = -1
+_DOUBLES_PER_STEP = 4_000_000
+
+
+class Factor(NamedTuple):
+    """P(child | class, parents), or without a child a network's first factor P(class, parents)."""
+
+    child: int | None
+    parents: tuple[int, ...]
+
+    @property
+    def family(self) -> tuple[int, ...]:
+        """The feature set whose counts make the numerator."""
+        return self.parents if self.child is None else tuple(sorted((self.child, *self.parents)))
+
+    @property
+    def context(self) -> tuple[int, ...]:
+        """The feature set whose counts make the denominator."""
+        return () if self.child is None else self.parents
+
+
+class CellCounts:
+    """The cells of one feature set. Values that were never counted have counts of 0."""
+
+    def __init__(self, cells: pa.Table, radices: list[int], n_classes: int, n_splits: int):
+        self.radices, self.n_classes = radices, n_classes
+        values = _matrix(cells["values"].combine_chunks(), len(radices))[:, : len(radices)]
+        self.index = pd.Index(self.keys(values) + cells["label"].to_numpy())
+        counts = _matrix(cells["n"].combine_chunks(), n_splits)
+        self.counts = np.vstack([counts, np.zeros(n_splits)])
+
+    def keys(self, values: np.ndarray) -> np.ndarray:
+        """One number per row of values, leaving room for the class. It may exceed 64 bits."""
+        fits = prod(self.radices) * self.n_classes < 2**63
+        keys = np.zeros(len(values), np.int64 if fits else object)
+        for place, radix in enumerate(self.radices):
+            keys = keys * radix + (values[:, place] - _MISSING)
+        return keys * self.n_classes
+
+    def of(self, values: np.ndarray) -> np.ndarray:
+        """Counts by row of values, class and split."""
+        keys = self.keys(values)[:, None] + np.arange(self.n_classes)
+        return self.counts[self.index.get_indexer(keys.ravel()).reshape(keys.shape)]
+
+
+class Scorer:
+    """Scores batches with ``features`` and ``splits``, the splits whose models a row is given to.
+
+    ``networks`` holds the factors of each split's members and ``cardinalities`` each split's
+    numbers of feature values. ``output`` is ``predictions`` or ``posteriors``. It replaces
+    ``features``, as an array over the ensemble and then, if ``with_members``, its members.
+    """
+
+    def __init__(
+        self,
+        networks: list[list[list[Factor]]],
+        cardinalities: list[list[int]],
+        n_classes: int,
+        smoothing: float,
+        combine: str,
+        tolerance: float,
+        output: str,
+        with_members: bool,
+    ):
+        self.n_splits, self.n_classes = len(networks), n_classes
+        self.cardinalities = np.maximum(cardinalities, 1).astype(float)
+        self.smoothing, self.combine, self.tolerance = smoothing, combine, tolerance
+        self.output, self.with_members = output, with_members
+        # Per member: each factor that it has in any split, and in which.
+        self.members: list[dict[Factor, np.ndarray]] = [{} for _ in networks[0]]
+        for split, members in enumerate(networks):
+            for uses, factors in zip(self.members, members):
+                for factor in factors:
+                    uses.setdefault(factor, np.zeros(self.n_splits, bool))[split] = True
+
+    def index_cells(self, cells: pa.Table, sets: dict[int, tuple]) -> dict[tuple, CellCounts]:
+        """Prepare the cells of the given numbered feature sets for look-up."""
+        cells = cells.sort_by("set_no")
+        numbers = cells["set_no"].to_numpy()
+        # Codes run from the missing value up to the first free one.
+        radices = [int(n_values) + 2 for n_values in self.cardinalities.max(axis=0)]
+        indexed = {}
+        for number, features in sets.items():
+            start, end = np.searchsorted(numbers, [number, number + 1])
+            own = [radices[feature] for feature in features]
+            indexed[features] = CellCounts(cells[start:end], own, self.n_classes, self.n_splits)
+        return indexed
+
+    def score(self, batch: pa.RecordBatch, cells: dict) -> Iterator[pa.RecordBatch]:
+        """The scored rows of a batch, in steps of bounded memory."""
+        doubles_per_row = self.n_classes * self.n_splits * len(self.members)
+        step = max(1, _DOUBLES_PER_STEP // doubles_per_row)
+        for start in range(0, batch.num_rows, step):
+            rows = batch.slice(start, step)
+            result = self._score(_matrix(rows["features"]), _matrix(rows["splits"]), cells)
+            yield rows.drop_columns("features").append_column(self.output, _nested_lists(result))
+
+    def _score(self, codes: np.ndarray, splits: np.ndarray, cells: dict) -> np.ndarray:
+        """Scores are laid out by class, row and repeat; the result by row, model and repeat."""
+        combined, results = None, []
+        for uses in self.members:
+            joint = np.zeros((*splits.shape, self.n_classes))
+            for factor, used in uses.items():
+                joint += self._log_factor(factor, used, codes, splits, cells)
+            joint = np.ascontiguousarray(np.moveaxis(joint, -1, 0))
+            posterior = _softmax(joint)
+            if self.with_members:
+                results.append(self._result(posterior))
+            combined = self._combine(combined, joint, posterior)
+        ensemble = _softmax(combined) if self.combine == "joint" else combined
+        return np.stack([self._result(ensemble), *results], axis=1)
+
+    def _log_factor(
+        self, factor: Factor, used: np.ndarray, codes: np.ndarray, splits: np.ndarray, cells: dict
+    ) -> np.ndarray:
+        """The factor's smoothed log probability, worked out once per distinct family value."""
+        family, context = cells[factor.family], cells[factor.context]
+        distinct_of_row, keys = pd.factorize(family.keys(codes[:, factor.family]))
+        example = np.empty(len(keys), np.intp)
+        example[distinct_of_row] = np.arange(len(codes))
+        distinct = codes[example]
+
+        seen, total = family.of(distinct[:, factor.family]), context.of(distinct[:, factor.context])
+        missing = (distinct[:, factor.family] == _MISSING).any(axis=1)
+        if factor.child is None:
+            seen[missing] = total[missing]
+            total = total.sum(axis=1, keepdims=True)
+            n_outcomes = self.n_classes * self.cardinalities[:, factor.parents].prod(axis=1)
+        else:
+            n_outcomes = self.cardinalities[:, factor.child]
+        table = np.log((seen + self.smoothing) / (total + self.smoothing * n_outcomes)) * used
+        if factor.child is not None:
+            table[missing] = 0.0
+        table = table.transpose(0, 2, 1).reshape(-1, self.n_classes)
+        return table.take(distinct_of_row[:, None] * self.n_splits + splits, axis=0)
+
+    def _combine(self, so_far: np.ndarray | None, joint: np.ndarray, posterior: np.ndarray):
+        if self.combine == "joint":
+            return joint if so_far is None else np.logaddexp(so_far, joint)
+        if self.combine == "vote":
+            posterior = 1.0 * (np.arange(self.n_classes)[:, None, None] == self._best(posterior))
+        return posterior if so_far is None else so_far + posterior
+
+    def _result(self, scores: np.ndarray) -> np.ndarray:
+        if self.output == "predictions":
+            return self._best(scores)
+        return np.moveaxis(scores / scores.sum(axis=0), 0, -1)
+
+    def _best(self, scores: np.ndarray) -> np.ndarray:
+        return (scores >= scores.max(axis=0) - self.tolerance).argmax(axis=0).astype(np.int32)
+
+
+def _softmax(log_scores: np.ndarray) -> np.ndarray:
+    scores = np.exp(log_scores - log_scores.max(axis=0))
+    return scores / scores.sum(axis=0)
+
+
+def _matrix(lists: pa.ListArray, width_if_empty: int = 0) -> np.ndarray:
+    entries = lists.flatten().fill_null(_MISSING).to_numpy()
+    return entries.reshape(len(lists), -1 if len(lists) else width_if_empty)
+
+
+def _nested_lists(values: np.ndarray) -> pa.ListArray:
+    lists = pa.array(values.ravel())
+    for length in values.shape[:0:-1]:
+        lists = pa.ListArray.from_arrays(np.arange(0, len(lists) + 1, length, np.int32), lists)
+    return lists
