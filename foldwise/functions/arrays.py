@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import array_of
+
 # Scores this close count as equal, so that the order of a summation never decides a prediction.
 SCORE_TOLERANCE = 1e-9
 
@@ -45,10 +47,9 @@ def sum_by_class(scores: Column, n_classes: int) -> Column:
     return F.array(*[F.sum(scores[position]) for position in range(n_classes)])
 
 
-def gather_by_position(position: str, value: str, length: int) -> Column:
-    """Aggregate: an array that holds each row's ``value`` column at its ``position`` column.
+def gather_by_position(position: str, value: str, places: range) -> Column:
+    """Aggregate: for each of ``places``, the ``value`` of the row that has it as ``position``.
 
     Unlike a sorted ``collect_list`` it has a fixed width, so Spark hashes instead of sorting.
     """
-    entries = (f"max(if({position} = {place}, {value}, null))" for place in range(length))
-    return F.expr(f"array({', '.join(entries)})")
+    return array_of(f"max(if({position} = {place}, {value}, null))" for place in places)

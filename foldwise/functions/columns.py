@@ -1,23 +1,49 @@
-"""Access to the columns of a user's table, whatever their names and types."""
+"""Access to the columns of a user's table, whatever their names and types.
+
+Expressions over many columns are built as SQL text: every ``Column`` operation is a dozen calls
+into the JVM, which for a wide table add up to seconds.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 
+def quoted(name: str) -> str:
+    """SQL for the top-level column with exactly this name, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The top-level column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The top-level column with exactly this name."""
+    return F.expr(quoted(name))
+
+
+def array_of(entries: Iterable[str]) -> Column:
+    """An array of SQL expressions."""
+    return F.expr(f"array({', '.join(entries)})")
 
 
-def as_number(name: str) -> Column:
-    """A numeric column as a double. Adding zero turns -0.0 into 0.0."""
-    return column(name).cast("double") + 0.0
+def number_sql(name: str) -> str:
+    """SQL for a numeric column as a double. NaN becomes null, and adding zero turns -0.0 to 0.0."""
+    return f"nanvl(double({quoted(name)}) + 0d, null)"
+
+
+def as_numbers(names: Iterable[str]) -> Column:
+    """Numeric columns as one array; see :func:`number_sql`."""
+    return array_of(map(number_sql, names)).cast("array<double>")
 
 
 def as_text(name: str) -> Column:
     """A column of any type as the text by which its categories are compared and ordered."""
-    return column(name).cast("string")
+    return F.expr(f"string({quoted(name)})")
+
+
+def as_texts(names: Iterable[str]) -> Column:
+    """Columns of any type as one array of texts."""
+    return array_of(f"string({quoted(name)})" for name in names).cast("array<string>")
 
 
 def is_floating(field: StructField) -> bool:
@@ -25,10 +51,16 @@ def is_floating(field: StructField) -> bool:
     return isinstance(field.dataType, (FloatType, DoubleType))
 
 
-def is_missing(field: StructField) -> Column:
-    """True where the column itself is null or NaN. Empty strings and infinities are values."""
-    value = column(field.name)
-    return value.isNull() | F.isnan(value) if is_floating(field) else value.isNull()
+def present_sql(field: StructField) -> str:
+    """SQL that holds unless the column is null or NaN. Empty strings and infinities are values."""
+    name = quoted(field.name)
+    is_no_nan = f" AND NOT isnan({name})" if is_floating(field) else ""
+    return f"({name} IS NOT NULL{is_no_nan})"
+
+
+def all_present(fields: Iterable[StructField]) -> Column:
+    """True where none of the columns is null or NaN."""
+    return F.expr(" AND ".join(map(present_sql, fields)))
 
 
 def utc_day(instant: Column) -> Column:

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 _HASH_RANGE = 2**32
 
 
-def portable_hash(seed: int, *keys: Column) -> Column:
-    """The first eight hex digits of the MD5 digest of ``seed:key:...``, as an unsigned number.
+def portable_hash(*keys: Column) -> Column:
+    """The first eight hex digits of the MD5 digest of the keys joined by colons, as a number.
 
     Every engine has MD5, so draws made from it can be repeated outside Spark.
     """
-    text = F.concat_ws(":", F.lit(str(seed)), *[key.cast("string") for key in keys])
+    text = F.concat_ws(":", *[key.cast("string") for key in keys])
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
 def portable_draw(probability: float, seed: int, *keys: Column) -> Column:
     """True with the given probability, independently per key, by :func:`portable_hash`."""
-    return portable_hash(seed, *keys) < probability * _HASH_RANGE
+    return portable_hash(F.lit(seed), *keys) < probability * _HASH_RANGE
 
 
 def fast_draw(probability: float, seed: int, *keys: Column) -> Column:

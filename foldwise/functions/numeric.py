@@ -1,7 +1,5 @@
 """Arithmetic on doubles whose results do not depend on partitioning."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,10 +7,17 @@ _DIGIT = float(2**26)
 _LARGEST = 1e290
 
 
-def bin_number(value: Column, cuts: Iterable[float | Column]) -> Column:
-    """How many cuts lie at or below the value; null for null and NaN. Null cuts do not count."""
-    passed = (F.when(value >= cut, 1).otherwise(0) for cut in cuts)
-    return F.when(value.isNotNull() & ~F.isnan(value), sum(passed, F.lit(0)))
+def bin_numbers(values: Column, cuts: Column) -> Column:
+    """For each value of an array, how many of its own cuts lie at or below it; null for null.
+
+    The cuts are data rather than expressions. Spelled out for dozens of columns, the comparisons
+    make a generated method too long for the JVM to compile.
+    """
+    return F.zip_with(
+        values,
+        cuts,
+        lambda value, own: F.when(value.isNotNull(), F.size(F.filter(own, lambda c: c <= value))),
+    )
 
 
 def clamp_finite(value: Column) -> Column:

@@ -32,15 +32,15 @@ class Learner(Protocol):
 
 def gather_histories(predictions: DataFrame, splits: RepeatedKFold) -> DataFrame:
     """Histories from rows of ``id, model, label, split, prediction``."""
-    split = F.col("split")
+    split, repeats = F.col("split"), range(splits.n_repeats)
     return (
         predictions.withColumns(
             {"repeat_no": splits.repeat_of(split), "fold_no": splits.fold_of(split)}
         )
         .groupBy("id", "model", "label")
         .agg(
-            gather_by_position("repeat_no", "fold_no", splits.n_repeats).alias("folds"),
-            gather_by_position("repeat_no", "prediction", splits.n_repeats).alias("predictions"),
+            gather_by_position("repeat_no", "fold_no", repeats).alias("folds"),
+            gather_by_position("repeat_no", "prediction", repeats).alias("predictions"),
         )
     )
 

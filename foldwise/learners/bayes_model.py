@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import SCORE_TOLERANCE, argmax, count_present, name_of
 from foldwise.functions.columns import column
+from foldwise.kernels.posteriors import Factor
 from foldwise.learners.networks import CountedNetworks
-from foldwise.learners.posteriors import Factor
 from foldwise.operators.counting import CELL_SCHEMA
 from foldwise.operators.decomposition import ENSEMBLE
 from foldwise.operators.encoding import BinnedEncoder

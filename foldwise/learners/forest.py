@@ -8,10 +8,10 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from foldwise.functions.arrays import argmax, array_literal, name_of, sum_by_class
-from foldwise.functions.columns import as_number, column, is_floating
+from foldwise.functions.columns import array_of, column, is_floating, number_sql, quoted
 from foldwise.operators.decomposition import ENSEMBLE
 from foldwise.operators.partitioning import lookup, partition_by_key
 from foldwise.sources.files import creating, join_path, read_json, read_table, write_json
@@ -22,6 +22,14 @@ NODE_SCHEMA = (
     "left_values array<string>, left_id bigint, right_id bigint, class_counts array<double>"
 )
 
+# Where a row goes once it is joined to its node's rule. In a leaf it finds no rule and stays.
+_NEXT_NODE = """
+    coalesce(
+        if(nvl2(_threshold, _numbers[_feature] <= _threshold,
+                array_contains(_left_values, _categories[_feature])),
+           _left_id, _right_id),
+        _node) AS _node"""
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -52,7 +60,8 @@ class Forest:
         """The same trees with their nodes at ``depth`` turned into leaves."""
         level = F.col("node_depth")
         nodes = self._stored.rows.filter(level <= depth)
-        return replace(self, nodes=nodes.withColumn("feature", F.when(level < depth, nodes.feature)))
+        tested = F.when(level < depth, F.col("feature"))
+        return replace(self, nodes=nodes.withColumn("feature", tested))
 
     def with_classes_first(self, classes: Sequence[str]) -> Forest:
         """The same trees, counting the given classes first and any others of theirs after them."""
@@ -71,7 +80,9 @@ class Forest:
             .withColumn("prediction", self.best_class(F.col("votes")))
         )
 
-    def transform_by_members(self, rows: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
+    def transform_by_members(
+        self, rows: DataFrame, key: str, keep: Sequence[str] = ()
+    ) -> DataFrame:
         """Each tree's answer: ``key, keep, model, leaf_id, class_counts, prediction``."""
         leaves = self.leaves(rows, key, keep).withColumnRenamed("tree_no", "model")
         return leaves.withColumn("prediction", self.best_class(F.col("class_counts")))
@@ -93,22 +104,23 @@ class Forest:
         unknown = set(features) - set(rows.columns)
         if unknown:
             raise ValueError(f"the rows lack the tested columns {', '.join(sorted(unknown))}")
-        numeric = [isinstance(rows.schema[name].dataType, NumericType) for name in features]
+        fields = [rows.schema[name] for name in features]
         kept = [column(name) for name in (key, *keep)]
         roots = array_literal([self._roots[number] for number in self.tree_numbers], "bigint")
         trees = array_literal(range(len(self._roots)), "int") if trees is None else trees
-
         walking = (
             partition_by_key(rows, key)
-            .select(*kept, *self._tested_values(rows, features, numeric), trees.alias("_trees"))
-            .withColumn("_node", F.explode("_trees"))
-            .withColumn("_node", roots[F.col("_node")])
-            .drop("_trees")
+            .select(*kept, *self._tested_values(fields), trees.alias("_trees"))
+            .withColumn("_tree", F.explode("_trees"))
+            .select(*kept, "_numbers", "_categories", roots[F.col("_tree")].alias("_node"))
         )
-        rules = self._rules(features, numeric)
+
+        rules = self._rules(fields)
+        moved = [*kept, *map(column, ["_numbers", "_categories"]), F.expr(_NEXT_NODE)]
         for _ in range(self._stored.figures["depth"] or 0):
-            walking = _step_down(walking, rules)
-        leaves = self._stored.rows.select(F.col("node_id").alias("_node"), "tree_no", "class_counts")
+            walking = lookup(walking, rules, ["_node"]).select(*moved)
+
+        leaves = self._stored.rows.selectExpr("node_id AS _node", "tree_no", "class_counts")
         return lookup(walking, replace(self._stored, rows=leaves), ["_node"]).select(
             *kept, "tree_no", F.col("_node").alias("leaf_id"), "class_counts"
         )
@@ -140,47 +152,36 @@ class Forest:
     def _roots(self) -> dict[int, int]:
         return dict(self._stored.figures["roots"])
 
-    def _tested_values(
-        self, rows: DataFrame, features: list[str], numeric: list[bool]
-    ) -> tuple[Column, Column]:
+    def _tested_values(self, fields: list[StructField]) -> tuple[Column, Column]:
         """A row's values by feature number: once to meet thresholds, once to meet value lists."""
-        numbers, categories = [], []
-        for name, is_number in zip(features, numeric):
-            numbers.append(as_number(name) if is_number else F.lit(None))
-            value = column(name)
-            if is_floating(rows.schema[name]):
-                value = F.when(value == 0, F.abs(value)).otherwise(value)
-            categories.append(value)
-        list_type = self.nodes.schema["left_values"].dataType.elementType
+        listed_type = self.nodes.schema["left_values"].dataType.elementType.simpleString()
+
+        def category(field: StructField) -> str:
+            name = quoted(field.name)
+            value = f"if({name} = 0, abs({name}), {name})" if is_floating(field) else name
+            return f"cast({value} AS {listed_type})"
+
+        numbers = [number_sql(field.name) if _is_number(field) else "null" for field in fields]
         return (
-            F.array(*numbers, F.lit(None).cast("double")).alias("_numbers"),
-            F.array(*[value.cast(list_type) for value in (*categories, F.lit(None))]).alias(
-                "_categories"
-            ),
+            array_of(numbers).cast("array<double>").alias("_numbers"),
+            array_of(map(category, fields)).cast(f"array<{listed_type}>").alias("_categories"),
         )
 
-    def _rules(self, features: list[str], numeric: list[bool]) -> Measured:
+    def _rules(self, fields: list[StructField]) -> Measured:
         """The nodes that are no leaves, with their feature as a number."""
-        number = F.array_position(array_literal(features, "string"), F.col("feature")) - 1
-        takes_threshold = F.get(array_literal(numeric, "boolean"), number.cast("int"))
+        names = array_literal([field.name for field in fields], "string")
+        numeric = array_literal([field.name for field in fields if _is_number(field)], "string")
+        feature = F.col("feature")
         rules = self._stored.rows.select(
             F.col("node_id").alias("_node"),
-            number.cast("int").alias("_feature"),
-            F.when(takes_threshold, F.col("threshold")).alias("_threshold"),
-            F.col("left_values").alias("_left_values"),
-            F.col("left_id").alias("_left"),
-            F.col("right_id").alias("_right"),
+            (F.array_position(names, feature) - 1).cast("int").alias("_feature"),
+            F.when(F.array_contains(numeric, feature), F.col("threshold")).alias("_threshold"),
+            *[F.expr(f"{name} AS _{name}") for name in ("left_values", "left_id", "right_id")],
         )
-        rules = rules.dropna("any", subset=["_feature", "_left", "_right"])
-        return replace(self._stored, rows=rules.dropna("all", subset=["_threshold", "_left_values"]))
-
-
-def _step_down(walking: DataFrame, rules: Measured) -> DataFrame:
-    """Move every row to a child of its node. A row in a leaf finds no rule and stays."""
-    feature, threshold = F.col("_feature"), F.col("_threshold")
-    goes_left = F.when(threshold.isNotNull(), F.col("_numbers")[feature] <= threshold).otherwise(
-        F.array_contains("_left_values", F.col("_categories")[feature])
-    )
-    child = F.when(goes_left, F.col("_left")).otherwise(F.col("_right"))
-    moved = lookup(walking, rules, ["_node"]).withColumn("_node", F.coalesce(child, "_node"))
-    return moved.drop(*rules.rows.columns[1:])
+        has_rule = rules.dropna("all", subset=["_threshold", "_left_values"])
+        splits = has_rule.dropna("any", subset=["_feature", "_left_id", "_right_id"])
+        return replace(self._stored, rows=splits)
+
+
+def _is_number(field: StructField) -> bool:
+    return isinstance(field.dataType, NumericType)

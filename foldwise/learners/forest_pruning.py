@@ -26,7 +26,10 @@ def error_by_forest_size(forest: Forest, data: Dataset) -> DataFrame:
         F.array(*[F.sum(count / sum(counts)).over(so_far) for count in counts]).alias("shares"),
     )
     predicted = votes.withColumns(
-        {"by_counts": argmax(F.col("counts")), "by_shares": argmax(F.col("shares"), SCORE_TOLERANCE)}
+        {
+            "by_counts": argmax(F.col("counts")),
+            "by_shares": argmax(F.col("shares"), SCORE_TOLERANCE),
+        }
     )
     return predicted.groupBy("n_trees").agg(
         F.count("*").alias("n"),

@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.arrays import array_literal
 from foldwise.functions.columns import column
 from foldwise.functions.numeric import clamp_finite
 from foldwise.learners.base import gather_histories, require_classes
@@ -67,12 +68,12 @@ class RawInstances:
 
         # MLlib refuses infinities, and more categories than training rows: the rarest then merge.
         cardinalities = [n_codes and min(n_codes, fewest) for n_codes in encoder.cardinalities]
-        values = [F.col("features")[number] for number in range(len(cardinalities))]
-        features = [
-            F.least(value, F.lit(n_codes - 1)) if n_codes else clamp_finite(value)
-            for value, n_codes in zip(values, cardinalities)
-        ]
-        rows = stored.rows.withColumn("features", F.array(*features))
+        features = F.zip_with(
+            "features",
+            array_literal(cardinalities, "int"),
+            lambda value, n_codes: F.least(clamp_finite(value), n_codes - 1),
+        )
+        rows = stored.rows.withColumn("features", features)
         return cls(rows, encoder, cardinalities, stored.figures["sizes"])
 
     def vectors(self) -> DataFrame:
@@ -96,7 +97,7 @@ class RawInstances:
     def fit_each_split(
         self, splits: RepeatedKFold, fit: Callable[[int, DataFrame], Fitted], parallelism: int
     ) -> list[Fitted]:
-        """Call ``fit(split, training vectors)`` for all splits, over one cached copy of the rows."""
+        """Call ``fit(split, training vectors)`` for all splits, over one cached table."""
         vectors = self.vectors().persist()
         try:
             fits = [

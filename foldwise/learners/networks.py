@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from foldwise.functions.arrays import SCORE_TOLERANCE, array_literal
-from foldwise.learners.posteriors import Factor, Scorer
+from foldwise.kernels.posteriors import Factor, Scorer
 from foldwise.operators.counting import FeatureSet, explode_feature_sets, pack_values
 from foldwise.operators.decomposition import ENSEMBLE
 from foldwise.operators.partitioning import lookup
-from foldwise.sources.workspace import Measured, materialize, measure, row_bytes, small_table_bytes
+from foldwise.sources.workspace import Measured, materialize, row_bytes, small_table_bytes
 
 Network = list[Factor]
 
@@ -26,7 +28,7 @@ _MIN_BLOCK_ROWS = 256
 def network(
     n_features: int, parents: Mapping[int, Iterable[int]] | None = None, roots: FeatureSet = ()
 ) -> Network:
-    """A network in which every feature depends on the class, on ``roots`` and on its ``parents``."""
+    """A network where every feature depends on the class, on ``roots`` and on its ``parents``."""
     parents = parents or {}
     return [Factor(None, roots)] + [
         Factor(child, tuple(sorted({*roots, *parents.get(child, ())})))
@@ -62,8 +64,8 @@ class CountedNetworks:
         long-tailed feature, stay distributed and are joined to blocks of instances.
         """
         scorer = Scorer(
-            self.networks,
-            self.cardinalities,
+            self._factors_by_member(),
+            np.maximum(self.cardinalities, 1),
             self.n_classes,
             self.smoothing,
             self.combine,
@@ -82,8 +84,13 @@ class CountedNetworks:
             for batch in batches:
                 yield from scorer.score(batch, cells)
 
+        # Filled by the first block of each task.
+        shared_cells = {}
+
         def score_block(rows: pa.Table, fetched: pa.Table) -> pa.Table:
-            cells = scorer.index_cells(shared.value, small) | scorer.index_cells(fetched, large)
+            if not shared_cells:
+                shared_cells.update(scorer.index_cells(shared.value, small))
+            cells = shared_cells | scorer.index_cells(fetched, large)
             batches = rows.drop_columns("_block").to_batches()
             return pa.Table.from_batches(
                 [scored for batch in batches for scored in scorer.score(batch, cells)]
@@ -101,6 +108,16 @@ class CountedNetworks:
             .drop("_scores")
         )
 
+    def _factors_by_member(self) -> list[dict[Factor, np.ndarray]]:
+        """For each member, every factor that it has in any split, and in which."""
+        return [
+            {
+                factor: np.array([factor in factors for factors in by_split])
+                for factor in dict.fromkeys(chain.from_iterable(by_split))
+            }
+            for by_split in zip(*self.networks)
+        ]
+
     def _divide_sets(self) -> tuple[dict[int, FeatureSet], dict[int, FeatureSet]]:
         """The numbered feature sets that together fit the broadcast limit, and the others."""
         small, large = dict(enumerate(needed_sets(self.networks))), {}
@@ -139,12 +156,13 @@ class CountedNetworks:
 
     def _fetch_cells(self, blocks: DataFrame, large: Mapping[int, FeatureSet]) -> DataFrame:
         """The cells of the large sets, once for each block that has an instance in them."""
-        exploded, values = explode_feature_sets(blocks, needed_sets(self.networks))
+        sets = needed_sets(self.networks)
+        exploded, values = explode_feature_sets(blocks, sets)
         wanted = (
             self._restrict(exploded, large)
             .select("_block", "set_no", *values)
             .distinct()
-            .select(F.col("_block").alias("_wanted_by"), "set_no", pack_values(values))
+            .select(F.col("_block").alias("_wanted_by"), "set_no", pack_values(values, sets))
         )
         cells = replace(self.cells, rows=self._cells_of(large))
         return lookup(wanted, cells, ["set_no", "values"]).filter(F.col("label").isNotNull())

@@ -60,7 +60,8 @@ def read_nodes(
 
 def decode_nodes(nodes: DataFrame, encoder: RawEncoder, schema: StructType) -> DataFrame:
     """Restate the rules in column names and texts, so that the trees can score raw tables."""
-    named = nodes.withColumn("feature", name_of(F.col("feature").cast("int"), encoder.roles.features))
+    number = F.col("feature").cast("int")
+    named = nodes.withColumn("feature", name_of(number, encoder.roles.features))
     code = F.col("code")
     texts = [
         F.when(F.col("feature") == name, _number_texts(values, schema, name)[code])
@@ -94,7 +95,8 @@ def _place_nodes(nodes: Column, max_depth: int) -> Column:
         )
 
     def add_level(found: Column, depth: Column) -> Column:
-        parents = F.filter(found, lambda at: (at["depth"] == depth) & (at["node"]["leftChild"] >= 0))
+        level = F.filter(found, lambda placed: placed["depth"] == depth)
+        parents = F.filter(level, lambda placed: placed["node"]["leftChild"] >= 0)
         return F.concat(found, F.flatten(F.transform(parents, children)))
 
     root = place(0, F.lit(1).cast("long"), F.lit(0))

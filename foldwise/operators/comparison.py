@@ -49,7 +49,8 @@ def rank_algorithms(summary: DataFrame, runs: DataFrame) -> DataFrame:
 
     Returns ``algorithm, n_datasets, n_wins, mean_rank, error, bias, variance``.
     """
-    counted = latest_runs(whole_classifiers(summary).join(runs, "run_id"), ["file_name", "algorithm"])
+    described = whole_classifiers(summary).join(runs, "run_id")
+    counted = latest_runs(described, ["file_name", "algorithm"])
     n_better = F.expr(
         "count(*) OVER (PARTITION BY file_name ORDER BY error "
         f"RANGE BETWEEN UNBOUNDED PRECEDING AND {SCORE_TOLERANCE} PRECEDING)"

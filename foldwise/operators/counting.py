@@ -6,8 +6,10 @@ each of its features and a class. Only cells that occur are stored.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 from math import comb
 from string import ascii_lowercase
@@ -16,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import array_literal, name_of
-from foldwise.functions.columns import as_text
+from foldwise.functions.columns import array_of, as_text, as_texts
+from foldwise.kernels.partial_counts import count_partition
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.partitioning import spread
-from foldwise.operators.resampling import training_tally
 
 FeatureSet = tuple[int, ...]
 
@@ -30,42 +32,64 @@ _SKETCH_BITS = 14
 
 
 @dataclass(frozen=True)
-class TrainingSets:
-    """Discrete instances, as ``label`` and ``features``, that make up one or more training sets.
-
-    ``tally`` aggregates a group of instances to its number of rows in each training set.
-    """
+class TrainingSets(ABC):
+    """Discrete instances, as ``label`` and ``features``, that make up one or more training sets."""
 
     instances: DataFrame
     features: list[str]
     n_splits: int = 1
-    tally: Column = field(default_factory=training_tally)
-
-    @classmethod
-    def of_texts(cls, data: Dataset) -> TrainingSets:
-        """One training set in which every distinct text is a value, with no need to code it."""
-        features = data.roles.features
-        instances = spread(data.rows).select(
-            as_text(data.roles.label).alias("label"),
-            F.array(*map(as_text, features)).alias("features"),
-        )
-        return cls(instances, features)
 
     def feature_sets(self, *sizes: int) -> list[FeatureSet]:
         """All feature sets of the given sizes, each size in lexicographic order."""
         numbers = range(len(self.features))
         return [chosen for size in sizes for chosen in combinations(numbers, size)]
 
+    @abstractmethod
     def count_cells(self, sets: Sequence[FeatureSet]) -> DataFrame:
         """``set_no, values, label, n``, with one entry of ``n`` per training set.
 
         One scan serves all sets and splits, and only partial counts are shuffled.
         """
+
+
+class TextTrainingSet(TrainingSets):
+    """One training set in which every distinct text is a value, with no need to code it first."""
+
+    @classmethod
+    def of(cls, data: Dataset) -> TextTrainingSet:
+        """All rows of a data set, which must be usable."""
+        features = data.roles.features
+        instances = spread(data.rows).select(
+            as_text(data.roles.label).alias("label"), as_texts(features).alias("features")
+        )
+        return cls(instances, features)
+
+    def count_cells(self, sets: Sequence[FeatureSet]) -> DataFrame:
         exploded, values = explode_feature_sets(self.instances, sets)
         return (
             exploded.groupBy("set_no", *values, "label")
-            .agg(self.tally.alias("n"))
-            .select("set_no", pack_values(values), "label", "n")
+            .agg(F.array(F.count("*")).alias("n"))
+            .select("set_no", pack_values(values, sets), "label", "n")
+        )
+
+
+@dataclass(frozen=True)
+class CodedTrainingSets(TrainingSets):
+    """Instances of integer codes with an array ``splits``.
+
+    An instance belongs to the training sets that it lists or, if ``held_out``, to all the others.
+    """
+
+    held_out: bool = False
+
+    def count_cells(self, sets: Sequence[FeatureSet]) -> DataFrame:
+        count = partial(count_partition, sets=sets, n_splits=self.n_splits, held_out=self.held_out)
+        totals = array_of(f"sum(n[{split}])" for split in range(self.n_splits))
+        return (
+            self.instances.select("features", "label", "splits")
+            .mapInArrow(count, CELL_SCHEMA)
+            .groupBy("set_no", "values", "label")
+            .agg(totals.alias("n"))
         )
 
 
@@ -85,9 +109,9 @@ def explode_feature_sets(
     return instances.select("*", members).withColumns(values), list(values)
 
 
-def pack_values(values: Sequence[str]) -> Column:
-    """The value columns of :func:`explode_feature_sets` as one array, still padded with nulls."""
-    return F.array(*values).alias("values")
+def pack_values(values: Sequence[str], sets: Sequence[FeatureSet]) -> Column:
+    """The value columns of :func:`explode_feature_sets` as one array, as long as the row's set."""
+    return F.slice(F.array(*values), 1, F.size(members_of(F.col("set_no"), sets))).alias("values")
 
 
 def members_of(set_no: Column, sets: Sequence[FeatureSet]) -> Column:
@@ -124,8 +148,8 @@ def estimate_cells(training: TrainingSets, sizes: Sequence[int]) -> DataFrame:
         F.struct(
             F.lit(size).alias("size"),
             F.lit(comb(len(training.features), size)).alias("n_sets"),
-            F.coalesce(F.sum(F.when(set_size == size, F.col("n_cells"))), F.lit(0)).alias("n_cells"),
+            F.sum(F.when(set_size == size, F.col("n_cells"))).alias("n_cells"),
         )
         for size in sizes
     ]
-    return per_set.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    return per_set.agg(F.array(*totals).alias("totals")).select(F.inline("totals")).fillna(0)

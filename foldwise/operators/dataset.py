@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructType
 
-from foldwise.functions.columns import column, is_floating, is_missing
+from foldwise.functions.columns import all_present, column, is_floating
 from foldwise.sources.files import write_table
 from foldwise.sources.workspace import new_folder
 
@@ -121,8 +119,8 @@ class Dataset:
         return Dataset(rows, replace(self.roles, key=_GENERATED_KEY))
 
     def _having(self, names: Sequence[str]) -> Dataset:
-        present = (~is_missing(self.rows.schema[name]) for name in names)
-        return self.with_rows(self.rows.filter(reduce(and_, present)))
+        schema = self.rows.schema
+        return self.with_rows(self.rows.filter(all_present(schema[name] for name in names)))
 
 
 def assign_row_ids(rows: DataFrame, name: str, folder: str) -> DataFrame:

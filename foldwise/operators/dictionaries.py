@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import name_of
-from foldwise.functions.columns import as_number, as_text, column
+from foldwise.functions.columns import array_of, as_text, as_texts, column, number_sql
 from foldwise.operators.partitioning import lookup
 from foldwise.operators.quantiles import present_values
 from foldwise.operators.ranking import with_preceding_total
@@ -32,9 +32,8 @@ def frequency_codes(
     rows: DataFrame, columns: Sequence[str], splits: RepeatedKFold | None = None
 ) -> DataFrame:
     """``split, feature, value, code, n`` for the texts in each training set of ``splits``."""
-    texts = F.array(*map(as_text, columns)).cast("array<string>")
     counts = measure(
-        rows.select("*", F.posexplode(texts).alias("_feature", "_value"))
+        rows.select("*", F.posexplode(as_texts(columns)).alias("_feature", "_value"))
         .filter(F.col("_value").isNotNull())
         .groupBy("_feature", "_value")
         .agg(training_tally(splits).alias("tally"))
@@ -66,7 +65,7 @@ class Dictionary:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Dictionary:
-        """Code the non-null values of columns of any type by their text. ``n`` counts their rows."""
+        """Code the non-null values of columns of any type by their text; ``n`` counts them."""
         return cls.of(frequency_codes(rows, columns).drop("split"), columns)
 
     @classmethod
@@ -167,10 +166,6 @@ def _possibly_few_valued(rows: DataFrame, columns: Sequence[str], limit: int) ->
         raise ValueError("max_categories must lie between 0 and 63")
     if not columns or not limit:
         return []
-    one = F.lit(1).cast("long")
-    bits = [
-        F.when(~F.isnan(value) & value.isNotNull(), F.call_function("shiftleft", one, F.hash(value)))
-        for value in map(as_number, columns)
-    ]
-    n_bits = rows.agg(*[F.bit_count(F.bit_or(bit)) for bit in bits]).first()
-    return [name for name, n in zip(columns, n_bits) if n is not None and n <= limit]
+    bits = [f"nvl2({value}, shiftleft(1L, hash({value})), 0)" for value in map(number_sql, columns)]
+    (n_bits,) = rows.agg(array_of(f"bit_count(bit_or({bit}))" for bit in bits)).first()
+    return [name for name, n in zip(columns, n_bits) if n and n <= limit]

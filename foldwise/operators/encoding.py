@@ -5,14 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import zip_longest
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import array_literal, gather_by_position
-from foldwise.functions.columns import as_number
-from foldwise.functions.numeric import bin_number
+from foldwise.functions.columns import as_numbers
+from foldwise.functions.numeric import bin_numbers
 from foldwise.operators.dataset import Dataset, Roles
 from foldwise.operators.dictionaries import (
     MAX_CATEGORIES,
@@ -55,12 +55,11 @@ class Encoder(ABC):
         roles = self.roles
         labels = [roles.label] if with_label else []
         coded, codes = self.dictionary.with_codes(rows, roles.categorical + labels)
-        features = [self._encode_number(name) for name in roles.continuous]
-        features += [codes[name] for name in roles.categorical]
+        texts = F.array(*[codes[name] for name in roles.categorical])
         return coded.select(
             *keep,
             *[codes[name].alias("label") for name in labels],
-            F.array(*features).alias("features"),
+            F.concat(self._encode_numbers(as_numbers(roles.continuous)), texts).alias("features"),
         )
 
     @abstractmethod
@@ -68,8 +67,8 @@ class Encoder(ABC):
         """The number of codes of a continuous column."""
 
     @abstractmethod
-    def _encode_number(self, name: str) -> Column:
-        """The entry of ``features`` for a continuous column."""
+    def _encode_numbers(self, numbers: Column) -> Column:
+        """The entries of ``features`` for the array of continuous columns."""
 
     def _save(self, folder: str, **numbers: dict) -> None:
         spark = self.dictionary.entries.sparkSession
@@ -116,10 +115,10 @@ class BinnedEncoder(Encoder):
     def _n_codes(self, name: str) -> int:
         return self.bins[name].n_occupied
 
-    def _encode_number(self, name: str) -> Column:
-        cuts, first_occupied = self.bins[name]
-        number = bin_number(as_number(name), cuts)
-        return F.nullif(number, F.lit(0)) - 1 if first_occupied else number
+    def _encode_numbers(self, numbers: Column) -> Column:
+        lower_ends = [cuts if first else [-inf, *cuts] for cuts, first in self.bins.values()]
+        passed = bin_numbers(numbers, array_literal(lower_ends, "array<double>"))
+        return F.transform(passed, lambda n_ends: F.when(n_ends > 0, n_ends - 1))
 
 
 @dataclass(frozen=True)
@@ -142,13 +141,6 @@ class RawEncoder(Encoder):
         jobs = [lambda: _fit_dictionary(data), fit_categories]
         return cls(data.roles, *run_concurrently(data.rows.sparkSession, jobs))
 
-    def transform(
-        self, rows: DataFrame, keep: Sequence[Column | str] = (), with_label: bool = True
-    ) -> DataFrame:
-        """As :meth:`Encoder.transform`, with ``features`` as doubles."""
-        encoded = super().transform(rows, keep, with_label)
-        return encoded.withColumn("features", F.col("features").cast("array<double>"))
-
     def save(self, folder: str) -> None:
         """Write the categories, their numbers and the dictionaries to a new folder."""
         self._save(folder, categories=self.categories)
@@ -162,11 +154,13 @@ class RawEncoder(Encoder):
     def _n_codes(self, name: str) -> int | None:
         return len(self.categories[name]) if name in self.categories else None
 
-    def _encode_number(self, name: str) -> Column:
-        if name not in self.categories:
-            return F.nanvl(as_number(name), F.lit(None))
-        position = F.array_position(array_literal(self.categories[name], "double"), as_number(name))
-        return F.nullif(position, F.lit(0)) - 1
+    def _encode_numbers(self, numbers: Column) -> Column:
+        def encode(value: Column, categories: Column) -> Column:
+            position = F.array_position(categories, value)
+            return F.when(categories.isNull(), value).when(position > 0, position - 1)
+
+        categories = map(self.categories.get, self.roles.continuous)
+        return F.zip_with(numbers, array_literal(categories, "array<double>"), encode)
 
 
 @dataclass(frozen=True)
@@ -211,26 +205,24 @@ class PerSplitEncoder:
     def transform(
         self, rows: DataFrame, splits: Column, keep: Sequence[Column | str] = ()
     ) -> DataFrame:
-        """``keep, split, label, features``: each row once for every split in the array ``splits``."""
+        """``keep, split, label, features``: each row once per entry of the array ``splits``."""
         roles, split = self.roles, F.col("_split")
         rows, label = self.labels.with_codes(rows, [roles.label], prefix="_label")
         rows, codes = self.texts.with_codes(rows, roles.categorical)
-        features = [self._bin(name, split) for name in roles.continuous] + [
+        cuts = [[bins.cuts for bins in of_split.values()] for of_split in self.bins]
+        own_cuts = array_literal(cuts, "array<array<double>>")[split]
+        texts = [
             F.coalesce(codes[name][split], array_literal(self.n_texts[name], "int")[split])
             for name in roles.categorical
         ]
+        features = F.concat(bin_numbers(as_numbers(roles.continuous), own_cuts), F.array(*texts))
         return rows.withColumn("_split", F.explode(splits)).select(
             *keep,
             split.alias("split"),
             label[roles.label].alias("label"),
-            F.array(*features).alias("features"),
+            features.alias("features"),
         )
 
-    def _bin(self, name: str, split: Column) -> Column:
-        by_place = zip_longest(*[bins[name].cuts for bins in self.bins])
-        cuts = [array_literal(per_split, "double")[split] for per_split in by_place]
-        return bin_number(as_number(name), cuts)
-
 
 def _fit_dictionary(data: Dataset) -> Dictionary:
     return Dictionary.fit(data.rows, [*data.roles.categorical, data.roles.label])
@@ -244,7 +236,7 @@ def _fit_texts_per_split(
     texts = Dictionary.of(
         frequency_codes(folded.rows, columns, splits)
         .groupBy("feature", "value")
-        .agg(gather_by_position("split", "code", splits.n_splits).alias("code")),
+        .agg(gather_by_position("split", "code", range(splits.n_splits)).alias("code")),
         columns,
     )
     coded = F.array(*[F.count(F.col("code")[split]) for split in range(splits.n_splits)])

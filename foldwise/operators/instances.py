@@ -2,15 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import column
-from foldwise.operators.counting import TrainingSets
+from foldwise.operators.counting import CodedTrainingSets, TrainingSets
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.encoding import BinnedEncoder, PerSplitEncoder
 from foldwise.operators.partitioning import spread
-from foldwise.operators.resampling import FOLDS, RepeatedKFold, training_tally
+from foldwise.operators.resampling import RepeatedKFold
 from foldwise.sources.workspace import materialize
 
 
@@ -32,18 +32,19 @@ def encode_whole_table(data: Dataset, n_bins: int = 4) -> tuple[BinnedEncoder, T
     """An encoder fitted on the rows with all features, and the labelled ones as a training set."""
     data = data.complete().without_ignored()
     encoder = BinnedEncoder.fit(data, n_bins)
-    return encoder, TrainingSets(encoder.transform(spread(data.usable().rows)), data.roles.features)
+    instances = encoder.transform(spread(data.usable().rows), [F.array(F.lit(0)).alias("splits")])
+    return encoder, CodedTrainingSets(instances, data.roles.features)
 
 
 def encode_once(data: Dataset, splits: RepeatedKFold, n_bins: int = 4) -> EncodedSplits:
     """One encoding, fitted on all usable rows, for all splits: every instance stays one row."""
     data = data.usable().without_ignored().keyed()
     encoder = BinnedEncoder.fit(data, n_bins)
-    keep = [column(data.roles.key).alias("id"), FOLDS]
+    keep = [column(data.roles.key).alias("id"), splits.validating_splits().alias("splits")]
     instances = materialize(encoder.transform(splits.with_folds(data).rows, keep))
     return EncodedSplits(
-        TrainingSets(instances, data.roles.features, splits.n_splits, training_tally(splits)),
-        instances.select("id", "label", splits.validating_splits().alias("splits"), "features"),
+        CodedTrainingSets(instances, data.roles.features, splits.n_splits, held_out=True),
+        instances,
         [encoder.cardinalities] * splits.n_splits,
         encoder.n_classes,
     )
@@ -54,14 +55,15 @@ def encode_per_split(data: Dataset, splits: RepeatedKFold, n_bins: int = 4) -> E
     folded = splits.with_stored_folds(data.usable())
     encoder = PerSplitEncoder.fit(folded, splits, n_bins)
 
+    def encode_for(numbers: Column) -> DataFrame:
+        encoded = encoder.transform(folded.rows, numbers, [column(folded.roles.key).alias("id")])
+        return encoded.select("id", F.array("split").alias("splits"), "label", "features")
+
     validating = splits.validating_splits()
-    trained = F.array_except(F.sequence(F.lit(0), F.lit(splits.n_splits - 1)), validating)
-    tally = F.array(*[F.count_if(F.col("split") == split) for split in range(splits.n_splits)])
-    training = encoder.transform(folded.rows, trained)
-    validation = encoder.transform(folded.rows, validating, [column(folded.roles.key).alias("id")])
+    training = F.array_except(F.sequence(F.lit(0), F.lit(splits.n_splits - 1)), validating)
     return EncodedSplits(
-        TrainingSets(training, folded.roles.features, splits.n_splits, tally),
-        validation.select("id", "label", F.array("split").alias("splits"), "features"),
+        CodedTrainingSets(encode_for(training), folded.roles.features, splits.n_splits),
+        encode_for(validating),
         encoder.cardinalities,
         encoder.n_classes,
     )

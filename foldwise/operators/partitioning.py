@@ -32,9 +32,12 @@ def lookup(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores before costly work per row. A large scan stays as it is."""
+    """Deal a scan out to all cores before costly work per row. A large scan stays as it is.
+
+    Spark cuts a small input into one split per core, but only those that hold a row group work.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def partition_by_key(rows: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import name_of
 from foldwise.functions.columns import as_text
-from foldwise.operators.counting import TrainingSets
+from foldwise.operators.counting import TextTrainingSet
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.partitioning import lookup
 from foldwise.sources.workspace import materialize, measure
@@ -29,7 +29,7 @@ def conditional_probabilities(data: Dataset, parent: str, smoothing: float = 1.0
     children = [name for name in features if name != parent]
     sets = [(features.index(parent), features.index(child)) for child in children]
     counts = materialize(
-        TrainingSets.of_texts(data.usable())
+        TextTrainingSet.of(data.usable())
         .count_cells(sets)
         .select(
             name_of(F.col("set_no"), children).alias("feature"),

@@ -7,9 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import name_of
-from foldwise.functions.columns import as_number, column
-from foldwise.functions.numeric import bin_number, leading_bits
+from foldwise.functions.arrays import array_literal, name_of
+from foldwise.functions.columns import as_numbers, quoted
+from foldwise.functions.numeric import bin_numbers, leading_bits
 from foldwise.operators.ranking import with_preceding_total
 from foldwise.operators.resampling import RepeatedKFold, training_tally
 from foldwise.sources.workspace import measure
@@ -139,20 +139,17 @@ def describe_bins(quantiles: DataFrame) -> DataFrame:
 
 def replace_with_bins(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace the columns named in ``cuts`` by their bins, null where a value is missing."""
-    return rows.select(
-        *[
-            bin_number(as_number(name), cuts[name]).alias(name) if name in cuts else column(name)
-            for name in rows.columns
-        ]
+    bins = bin_numbers(as_numbers(cuts), array_literal(cuts.values(), "array<double>"))
+    binned = {name: f"_bins[{number}] AS {quoted(name)}" for number, name in enumerate(cuts)}
+    return rows.withColumn("_bins", bins).selectExpr(
+        *[binned.get(name, quoted(name)) for name in rows.columns]
     )
 
 
 def present_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once per value that it has in ``columns``, as ``_feature`` number and ``_value``."""
-    numbers = F.array(*map(as_number, columns)).cast("array<double>")
-    return rows.select("*", F.posexplode(numbers).alias("_feature", "_value")).filter(
-        F.col("_value").isNotNull() & ~F.isnan("_value")
-    )
+    values = rows.select("*", F.posexplode(as_numbers(columns)).alias("_feature", "_value"))
+    return values.filter("_value IS NOT NULL")
 
 
 def _by_split(tallied: DataFrame) -> DataFrame:

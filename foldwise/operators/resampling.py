@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import array_literal
-from foldwise.functions.columns import column
+from foldwise.functions.columns import array_of, column
 from foldwise.functions.draws import portable_hash
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.partitioning import spread
@@ -51,8 +51,11 @@ class RepeatedKFold:
         data = data.keyed()
         name = data.roles.key
         key = F.coalesce(column(name), F.raise_error(F.lit(f"the key {name} holds a null")))
-        folds = [(portable_hash(seed, key) % self.n_folds).cast("int") for seed in self.seeds]
-        return data.with_rows(spread(data.rows).withColumn(FOLDS, F.array(*folds)))
+        folds = F.transform(
+            array_literal(map(str, self.seeds), "string"),
+            lambda seed: (portable_hash(seed, key) % self.n_folds).cast("int"),
+        )
+        return data.with_rows(spread(data.rows).withColumn(FOLDS, folds))
 
     def with_stored_folds(self, data: Dataset) -> Dataset:
         """As :meth:`with_folds`, hashed once for jobs that scan the rows several times."""
@@ -66,8 +69,7 @@ class RepeatedKFold:
 
     def validating_splits(self) -> Column:
         """For each repeat, the split that validates the row."""
-        splits = (f"{FOLDS}[{repeat}] + {repeat * self.n_folds}" for repeat in range(self.n_repeats))
-        return F.expr(f"array({', '.join(splits)})")
+        return array_of(f"{FOLDS}[{no}] + {no * self.n_folds}" for no in range(self.n_repeats))
 
     def repeat_of(self, split: Column) -> Column:
         """The repeat that a split belongs to."""
@@ -90,7 +92,7 @@ def training_tally(splits: RepeatedKFold | None = None) -> Column:
     for repeat in range(splits.n_repeats):
         folds = [f"count_if({FOLDS}[{repeat}] = {fold})" for fold in range(splits.n_folds - 1)]
         counts += [f"count(*) - {fold}" for fold in folds] + [" + ".join(folds)]
-    return F.expr(f"array({', '.join(counts)})")
+    return array_of(counts)
 
 
 def fold_assignments(data: Dataset, splits: RepeatedKFold) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import array_literal, name_of
-from foldwise.functions.columns import column, is_missing
+from foldwise.functions.columns import all_present, array_of, present_sql, quoted
 from foldwise.operators.dataset import Dataset
 from foldwise.sources.files import write_table
 
@@ -17,7 +17,8 @@ def describe_columns(data: Dataset) -> DataFrame:
     """Each column's ``column_name, column_no, role, feature_no, n_missing``, in one scan."""
     schema, roles = data.rows.schema, data.roles
     feature_numbers = {name: number for number, name in enumerate(roles.features)}
-    counts = data.rows.agg(F.array(*[F.count_if(is_missing(field)) for field in schema]).alias("n"))
+    n_missing = array_of(f"count_if(NOT {present_sql(field)})" for field in schema)
+    counts = data.rows.agg(n_missing.alias("n"))
     number = F.col("column_no")
     return counts.select(F.posexplode("n").alias("column_no", "n_missing")).select(
         name_of(number, schema.names).alias("column_name"),
@@ -35,14 +36,18 @@ def unusable_rows(data: Dataset) -> DataFrame:
     """
     needed = {*data.roles.features, data.roles.label}
     fields = [field for field in data.rows.schema if field.name in needed]
-    missing = F.array(*[is_missing(field) for field in fields])
-    names = F.array_compact(F.array(*[F.when(is_missing(field), field.name) for field in fields]))
-    nulls = F.array_remove(F.array(*[column(field.name).isNull() for field in fields]), False)
-    return data.rows.filter(F.array_contains(missing, True)).select(
-        F.struct("*").alias("row"),
-        F.array_join(names, ",").alias("bad_columns"),
-        F.size(nulls).alias("n_null"),
-        (F.size(names) - F.size(nulls)).alias("n_nan"),
+    present = array_of(map(present_sql, fields))
+    names = array_literal([field.name for field in fields], "string")
+    bad_names = F.array_compact(F.zip_with(names, present, lambda name, ok: F.when(~ok, name)))
+    nulls = F.array_remove(array_of(f"{quoted(field.name)} IS NULL" for field in fields), False)
+    described = data.rows.filter(~all_present(fields)).select(
+        F.struct("*").alias("row"), bad_names.alias("names"), F.size(nulls).alias("n_null")
+    )
+    return described.select(
+        "row",
+        F.array_join("names", ",").alias("bad_columns"),
+        "n_null",
+        (F.size("names") - F.col("n_null")).alias("n_nan"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import as_text
-from foldwise.operators.counting import TrainingSets, contingency_table
+from foldwise.operators.counting import TextTrainingSet, contingency_table
 from foldwise.operators.dataset import Dataset, Roles
 from foldwise.operators.quantiles import fit_bins, replace_with_bins
 from foldwise.sources.files import creating, join_path, read_json, write_json
@@ -20,13 +20,15 @@ from foldwise.sources.versioned import VersionedTable
 from foldwise.sources.workspace import measure
 
 COUNT_KEY = ("feature", "value", "label")
-COUNT_SCHEMA = "feature string, value string, label string, n_before bigint, n_added bigint, n bigint"
+COUNT_SCHEMA = (
+    "feature string, value string, label string, n_before bigint, n_added bigint, n bigint"
+)
 
 
 def count_values(data: Dataset, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
-    """``feature, value, label, n`` over the usable rows. A number's value is its bin under ``cuts``."""
+    """``feature, value, label, n`` over the usable rows, with numbers binned by ``cuts``."""
     binned = data.with_rows(replace_with_bins(data.usable().without_ignored().rows, cuts))
-    return contingency_table(TrainingSets.of_texts(binned), 1).toDF(*COUNT_KEY, "n")
+    return contingency_table(TextTrainingSet.of(binned), 1).toDF(*COUNT_KEY, "n")
 
 
 def add_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ class IncrementalCounts:
         with creating(spark, folder):
             (bins,) = fit_bins(history.usable().rows, roles.continuous, n_bins)
             cuts = {name: bins[name].cuts for name in roles.continuous}
-            write_json(spark, join_path(folder, "model.json"), {"roles": asdict(roles), "cuts": cuts})
+            settings = {"roles": asdict(roles), "cuts": cuts}
+            write_json(spark, join_path(folder, "model.json"), settings)
             model = cls(spark, folder)
             as_stored = {"n_before": F.col("n"), "n_added": F.lit(0).cast("long")}
             model._counts.write(count_values(history, cuts).withColumns(as_stored), 0)

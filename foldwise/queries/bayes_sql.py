@@ -72,7 +72,8 @@ joints AS (
     LEFT JOIN denominators USING (split, model, child, first, second, third, c)
     LEFT JOIN (SELECT split, f AS child, v FROM sizes) USING (split, child)
     GROUP BY ALL),
-posteriors AS (SELECT *, joint / sum(joint) OVER (PARTITION BY split, model, id) AS p FROM joints)"""
+posteriors AS (
+    SELECT *, joint / sum(joint) OVER (PARTITION BY split, model, id) AS p FROM joints)"""
 
 # Over ``scores``: the lowest class within the tolerance of the best.
 PREDICTIONS = """
@@ -82,10 +83,10 @@ predictions AS (
     GROUP BY ALL)"""
 
 _SPECIMENS = f"{encoded(SPECIMENS, SPECIMENS.is_complete)}, {WHOLE_TABLE}"
-_MEAN_POSTERIOR = "SELECT split, -1 AS model, id, label, c, avg(p) AS p FROM posteriors"
+_MEAN = "SELECT split, -1 AS model, id, label, c, avg(p) AS p FROM posteriors GROUP BY ALL"
 
 
-def _classified(factors: str, scores: str = f"{_MEAN_POSTERIOR} GROUP BY ALL", keep: str = "") -> str:
+def _classified(factors: str, scores: str = _MEAN, keep: str = "") -> str:
     return f"""
 WITH {_SPECIMENS}, {factors}, {POSTERIORS}, scores AS ({scores}), {PREDICTIONS}
 SELECT specimen_id, {keep} y AS prediction, probability

@@ -77,7 +77,7 @@ def experiment_keyless_table(
 def experiment_wide_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The 1-dependence classifier on the spectra: 24 bands, some constant or copied, ten classes."""
+    """The 1-dependence classifier on the spectra: ten classes and 24 bands, some redundant."""
     return _run(spark, data_dir, output_dir, "spectra.parquet", "kdb-k.1")
 
 

@@ -14,7 +14,8 @@ walk AS (
     SELECT inspection_id, node_id FROM scored, forest_nodes WHERE node_depth = 0
     UNION ALL
     SELECT inspection_id, if(goes_left, left_id, right_id)
-    FROM (SELECT *, coalesce({_NUMBER} <= threshold, list_contains(left_values, {_TEXT})) AS goes_left
+    FROM (SELECT *, coalesce({_NUMBER} <= threshold,
+                             list_contains(left_values, {_TEXT})) AS goes_left
           FROM walk JOIN scored USING (inspection_id) JOIN forest_nodes USING (node_id))
     WHERE goes_left IS NOT NULL AND left_id IS NOT NULL AND right_id IS NOT NULL),
 reached AS (

@@ -34,7 +34,8 @@ def audit_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All that each model predicted for each instance, in repeat order."""
-    return prediction_log.ordered_histories(tables.prediction_log(spark, data_dir))
+    histories = prediction_log.histories(tables.prediction_log(spark, data_dir))
+    return histories.withColumn("n_predictions", F.size("predictions"))
 
 
 def instance_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,4 +89,5 @@ FROM ({MODEL_SUMMARY}) JOIN eval_runs USING (run_id)"""
 LATEST_RESULTS = f"""
 SELECT algorithm, split_part(file_name, '.', 1) AS database, model, run_id, error, bias, variance
 FROM ({MODEL_SUMMARY}) JOIN eval_runs USING (run_id)
-QUALIFY rank() OVER (PARTITION BY algorithm, database ORDER BY submitted_at DESC, run_id DESC) = 1"""
+QUALIFY rank() OVER (PARTITION BY algorithm, database
+                     ORDER BY submitted_at DESC, run_id DESC) = 1"""

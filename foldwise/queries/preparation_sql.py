@@ -9,14 +9,16 @@ from foldwise.queries.tables_sql import (
     SPECTRA,
     cells_of,
     encoded,
+    has_value,
     quartiles_of,
 )
 
 COLUMN_ROLES = f"""
 WITH missing AS (
     UNPIVOT (SELECT count(*) - count(COLUMNS(*))
-             FROM (SELECT * REPLACE (if(isnan(temperature), NULL, temperature) AS temperature,
-                                     if(isnan(vibration), NULL, vibration) AS vibration)
+             FROM (SELECT * REPLACE (
+                       if({has_value("temperature")}, temperature, NULL) AS temperature,
+                       if({has_value("vibration")}, vibration, NULL) AS vibration)
                    FROM inspections))
     ON COLUMNS(*) INTO NAME column_name VALUE n_missing)
 SELECT column_name, (ordinal_position - 1)::INT AS column_no,

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import name_of
 from foldwise.learners.bayes import RandomKdb
 from foldwise.operators import probabilities
-from foldwise.operators.counting import TrainingSets, contingency_table, estimate_cells
+from foldwise.operators.counting import (
+    TextTrainingSet,
+    TrainingSets,
+    contingency_table,
+    estimate_cells,
+)
 from foldwise.operators.information import choose_parents, class_information, feature_dependence
 from foldwise.operators.instances import encode_once, encode_whole_table
 from foldwise.operators.resampling import RepeatedKFold
@@ -105,7 +110,7 @@ def random_kdb_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _specimen_texts(spark: SparkSession, data_dir: str) -> TrainingSets:
-    return TrainingSets.of_texts(tables.specimens(spark, data_dir).usable())
+    return TextTrainingSet.of(tables.specimens(spark, data_dir).usable())
 
 
 def _binned_spectra(spark: SparkSession, data_dir: str) -> TrainingSets:

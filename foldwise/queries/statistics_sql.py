@@ -52,7 +52,8 @@ pair_ranks AS (
     FROM dependence own JOIN dependence rival USING (split) GROUP BY ALL)"""
 
 RANDOMLY_ALLOWED = (
-    "('0x' || md5(concat_ws(':', 0, model, later.f - 1, earlier.f - 1))[:8])::BIGINT < 0.6 * 2 ** 32"
+    "('0x' || md5(concat_ws(':', 0, model, later.f - 1, earlier.f - 1))[:8])::BIGINT"
+    " < 0.6 * 2 ** 32"
 )
 
 

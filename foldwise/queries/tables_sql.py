@@ -7,6 +7,14 @@ training rows, and shares no logic with the Spark jobs. Features are numbered fr
 from typing import NamedTuple
 
 
+def has_value(number: str) -> str:
+    """The condition that a number is neither null nor NaN.
+
+    DuckDB answers ``isnan`` from Parquet's statistics, which leave NaN out, so this reads the text.
+    """
+    return f"{number}::VARCHAR NOT LIKE '%nan'"
+
+
 class Table(NamedTuple):
     """A labelled table, or a subquery that acts as one."""
 
@@ -23,7 +31,7 @@ class Table(NamedTuple):
     @property
     def is_complete(self) -> str:
         """The condition that a row has every feature."""
-        numbers = [f"NOT isnan({name}::DOUBLE)" for name in self.numbers]
+        numbers = [has_value(name) for name in self.numbers]
         return " AND ".join(numbers + [f"{name} IS NOT NULL" for name in self.texts])
 
     @property
@@ -71,7 +79,7 @@ def fold_of(key: str) -> str:
 
 def cells_of(table: Table, condition: str = "true") -> str:
     """A query for one row per table row and feature: ``id, y, f, number, text``."""
-    numbers = [f"if(isnan({name}::DOUBLE), NULL, {name}::DOUBLE + 0)" for name in table.numbers]
+    numbers = [f"if({has_value(name)}, {name}::DOUBLE + 0, NULL)" for name in table.numbers]
     return f"""
     SELECT {table.key} AS id, {table.label}::VARCHAR AS y,
            unnest(range(1, {len(table.features) + 1})) AS f,

@@ -1,12 +1,14 @@
 """DuckDB SQL for the results of :mod:`foldwise.queries.voting`."""
 
-_VOTES = """
+from foldwise.queries.tables_sql import has_value
+
+_VOTES = f"""
 usable AS (
     SELECT score_id, member.model, unnest(member.scores) AS score,
            (generate_subscripts(member.scores, 1) - 1)::INT AS c
     FROM (SELECT score_id, n_classes, unnest(members) AS member FROM ensemble_scores)
     WHERE member.model IS NOT NULL AND len(member.scores) = n_classes
-      AND len([s FOR s IN member.scores IF isfinite(s) AND s >= 0]) = n_classes
+      AND len([s FOR s IN member.scores IF {has_value("s")} AND isfinite(s) AND s >= 0]) = n_classes
       AND list_sum(member.scores) > 0),
 scores AS (
     SELECT score_id, coalesce(usable.model, -1) AS model, c, sum(score) AS score

@@ -17,7 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The most that is ever broadcast, collected or ranked by a single task.
 SMALL_TABLE_SETTING = "spark.foldwise.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 64 * 1024 * 1024
+DEFAULT_SMALL_TABLE_BYTES = 128 * 1024 * 1024
 
 _SLOT_BYTES = 8
 

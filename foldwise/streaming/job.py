@@ -49,7 +49,7 @@ class StreamingJob(ABC):
         self._table = VersionedTable(spark, folder, schema)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` takes the arguments of Spark's method of that name."""
+        """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
         writer = (
             self._changes(stream)
             .writeStream.outputMode("update")
