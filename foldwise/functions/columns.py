@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+# Whole-stage code generation turns an expression over more columns than this into a method too
+# long for the JVM to compile, which then runs ten times slower. Higher-order functions opt out.
+_MAX_INLINED_COLUMNS = 32
+
 
 def quoted(name: str) -> str:
     """SQL for the top-level column with exactly this name, even if it holds dots or backticks."""
@@ -33,7 +37,7 @@ def number_sql(name: str) -> str:
 
 def as_numbers(names: Iterable[str]) -> Column:
     """Numeric columns as one array; see :func:`number_sql`."""
-    return array_of(map(number_sql, names)).cast("array<double>")
+    return _row_array([number_sql(name) for name in names]).cast("array<double>")
 
 
 def as_text(name: str) -> Column:
@@ -43,7 +47,7 @@ def as_text(name: str) -> Column:
 
 def as_texts(names: Iterable[str]) -> Column:
     """Columns of any type as one array of texts."""
-    return array_of(f"string({quoted(name)})" for name in names).cast("array<string>")
+    return _row_array([f"string({quoted(name)})" for name in names]).cast("array<string>")
 
 
 def is_floating(field: StructField) -> bool:
@@ -66,3 +70,9 @@ def all_present(fields: Iterable[StructField]) -> Column:
 def utc_day(instant: Column) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
+def _row_array(entries: list[str]) -> Column:
+    if len(entries) > _MAX_INLINED_COLUMNS:
+        return F.transform(array_of(entries), lambda entry: entry)
+    return array_of(entries)

@@ -3,23 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import quoted
+
 _HASH_RANGE = 2**32
 
 
-def portable_hash(*keys: Column) -> Column:
-    """The first eight hex digits of the MD5 digest of the keys joined by colons, as a number.
+def portable_hash_sql(seed: int, *keys: str) -> str:
+    """SQL for the first eight hex digits of the MD5 digest of ``seed:key:...``, as a number.
 
-    Every engine has MD5, so draws made from it can be repeated outside Spark.
+    Every engine has MD5, so draws made from it can be repeated outside Spark. A null key is an
+    error: all such rows would draw the same.
     """
-    text = F.concat_ws(":", *[key.cast("string") for key in keys])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+    text = " || ':' || ".join([f"'{seed:d}'", *(f"string({quoted(key)})" for key in keys)])
+    number = f"bigint(conv(substring(md5({text}), 1, 8), 16, 10))"
+    return f"coalesce({number}, raise_error('a key must not be null'))"
 
 
-def portable_draw(probability: float, seed: int, *keys: Column) -> Column:
-    """True with the given probability, independently per key, by :func:`portable_hash`."""
-    return portable_hash(F.lit(seed), *keys) < probability * _HASH_RANGE
+def portable_draw(probability: float, seed: int, *keys: str) -> Column:
+    """True with the given probability, independently for each value of the key columns."""
+    return F.expr(portable_hash_sql(seed, *keys)) < probability * _HASH_RANGE
 
 
-def fast_draw(probability: float, seed: int, *keys: Column) -> Column:
+def fast_draw(probability: float, seed: int, *keys: str) -> Column:
     """Like :func:`portable_draw` at a fraction of the cost, but repeatable only in Spark."""
     return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(_HASH_RANGE)) < probability * _HASH_RANGE

@@ -35,6 +35,9 @@ class Factor(NamedTuple):
         return () if self.child is None else self.parents
 
 
+_PRIOR = Factor(None, ())
+
+
 class CellCounts:
     """One feature set's counts by values, split and class. Unseen values have counts of 0."""
 
@@ -105,27 +108,29 @@ class Scorer:
         smoothing = np.full(len(self.cardinalities), self.smoothing)
         n_rows = cells[()].counts.sum(axis=(0, 2))
         missing = codes == MISSING
+        with_gaps = set(np.flatnonzero(missing.any(axis=0)))
 
         def log_count(features: tuple, n_values: np.ndarray | int = 1) -> np.ndarray:
             return cells[features].logs(smoothing * n_values).take(places[features], axis=0)
 
-        def log_total(roots: tuple) -> np.ndarray:
-            n_cells = self.n_classes * self.cardinalities[:, roots].prod(axis=1, dtype=float)
-            return np.log(n_rows + smoothing * n_cells)[splits, None]
+        def log_factor(factor: Factor) -> np.ndarray:
+            term = log_count(factor.family)
+            if factor.child is not None:
+                term -= log_count(factor.context, self.cardinalities[:, factor.child])
+            elif self.combine == "joint":
+                # The same for all classes, so it matters only where members are not normalized.
+                n_values = self.cardinalities[:, factor.parents].prod(axis=1, dtype=float)
+                term -= np.log(n_rows + smoothing * self.n_classes * n_values)[splits, None]
+            if with_gaps.intersection(factor.family):
+                unknown = missing[:, factor.family].any(axis=1)
+                term[unknown] = log_factor(_PRIOR)[unknown] if factor.child is None else 0.0
+            return term
 
-        prior = log_count(()) - log_total(())
         for factors in self.members:
-            joint = prior.copy()
+            joint = 0.0
             for factor, in_split in factors.items():
-                term = log_count(factor.family)
-                if factor.child is None:
-                    term -= prior + log_total(factor.parents)
-                else:
-                    term -= log_count(factor.context, self.cardinalities[:, factor.child])
-                is_known = ~missing[:, factor.family].any(axis=1, keepdims=True)
-                if not (is_known.all() and in_split.all()):
-                    term[~(is_known & in_split[splits])] = 0.0
-                joint += term
+                term = log_factor(factor)
+                joint += term if in_split.all() else term * in_split[splits, None]
             yield np.ascontiguousarray(np.moveaxis(joint, -1, 0))
 
     def _combine(self, joints: Iterator[np.ndarray]) -> np.ndarray:
@@ -150,9 +155,14 @@ class Scorer:
         return np.moveaxis(scores / scores.sum(axis=0), 0, -1)
 
     def _best(self, scores: np.ndarray) -> np.ndarray:
-        return (scores >= scores.max(axis=0) - self.tolerance).argmax(axis=0).astype(np.int32)
+        """The first class within the tolerance of the best; faster than ``argmax`` on axis 0."""
+        is_top = scores >= scores.max(axis=0) - self.tolerance
+        countdown = np.arange(self.n_classes, 0, -1, dtype=np.int32)[:, None, None]
+        return self.n_classes - (is_top * countdown).max(axis=0)
 
 
 def _softmax(log_scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(log_scores - log_scores.max(axis=0))
-    return scores / scores.sum(axis=0)
+    scores = log_scores - log_scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=0)
+    return scores

@@ -40,7 +40,8 @@ class DecisionTree:
         max_depth: The most splits between the root and a leaf.
         max_bins: Thresholds tried per continuous feature; raised to the most categories of any.
         max_categories: Numbers with at most this many values are unordered categories.
-        seed: Drives the choice of thresholds, and a forest's draws.
+        seed: Drives the choice of thresholds, and a forest's draws. Every split draws anew, so
+            the learner's own randomness counts towards its variance.
     """
 
     max_depth: int = 5
@@ -76,7 +77,7 @@ class DecisionTree:
 
         def grow(split: int, training: DataFrame) -> None:
             def fit_and_save(path: str) -> None:
-                self._estimator_for(instances).fit(training).save(path)
+                self._estimator_for(instances, split).fit(training).save(path)
 
             write_once(spark, model_folder(folder, split), fit_and_save)
 
@@ -116,12 +117,12 @@ class DecisionTree:
             }
         )
 
-    def _estimator_for(self, instances: RawInstances) -> Estimator:
+    def _estimator_for(self, instances: RawInstances, split: int = 0) -> Estimator:
         return self._estimator(
             maxDepth=self.max_depth,
             maxBins=max(self.max_bins, *(n_codes or 0 for n_codes in instances.cardinalities)),
             minInfoGain=_MIN_GAIN,
-            seed=self.seed,
+            seed=self.seed + split,
         )
 
     def _read_nodes(self, instances: RawInstances, folder: str) -> DataFrame:

@@ -21,7 +21,6 @@ from foldwise.functions.arrays import array_literal, name_of
 from foldwise.functions.columns import array_of, as_text, as_texts
 from foldwise.kernels.partial_counts import count_partition
 from foldwise.operators.dataset import Dataset
-from foldwise.operators.partitioning import spread
 
 FeatureSet = tuple[int, ...]
 
@@ -59,7 +58,7 @@ class TextTrainingSet(TrainingSets):
     def of(cls, data: Dataset) -> TextTrainingSet:
         """All rows of a data set, which must be usable."""
         features = data.roles.features
-        instances = spread(data.rows).select(
+        instances = data.spread().rows.select(
             as_text(data.roles.label).alias("label"), as_texts(features).alias("features")
         )
         return cls(instances, features)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType, StructType
 
-from foldwise.functions.columns import all_present, column, is_floating
+from foldwise.functions.columns import all_present, column, is_floating, quoted
+from foldwise.operators.partitioning import spread
 from foldwise.sources.files import write_table
 from foldwise.sources.workspace import new_folder
 
@@ -110,6 +111,10 @@ class Dataset:
         """The rows that have every feature and a label."""
         return self._having([*self.roles.features, self.roles.label])
 
+    def spread(self) -> Dataset:
+        """The same rows, dealt out to all cores if the scan would leave some idle."""
+        return self.with_rows(spread(self.rows, self.roles.key))
+
     def keyed(self) -> Dataset:
         """This data set if it has a key, else a stored copy in which every row has got one."""
         if self.roles.key:
@@ -123,6 +128,24 @@ class Dataset:
         return self.with_rows(self.rows.filter(all_present(schema[name] for name in names)))
 
 
+def present_values(rows: DataFrame, values: Column) -> DataFrame:
+    """Each row once per non-null entry of an array, as ``_feature`` number and ``_value``."""
+    exploded = rows.select("*", F.posexplode(values).alias("_feature", "_value"))
+    return exploded.filter("_value IS NOT NULL")
+
+
+def unpack_vector(rows: DataFrame, name: str, length: int) -> DataFrame:
+    """Replace an array column by ``<name>_0, ...``, keeping the rows where it has ``length``."""
+    vector = quoted(name)
+    entries = ", ".join(f"whole[{no}] AS {quoted(f'{name}_{no}')}" for no in range(length))
+    # As a generator it runs once, where a projection would be copied into every later filter.
+    unpacked = (
+        f"inline(transform(filter(array({vector}), whole -> size(whole) = {length}), "
+        f"whole -> struct({entries})))"
+    )
+    return rows.selectExpr(*[unpacked if own == name else quoted(own) for own in rows.columns])
+
+
 def assign_row_ids(rows: DataFrame, name: str, folder: str) -> DataFrame:
     """Give every row, repeated ones too, an id of its own, as a new first column.
 

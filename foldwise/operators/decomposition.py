@@ -7,7 +7,7 @@ wrong too, the model errs systematically and the whole error is bias; otherwise
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.numeric import stable_sum
@@ -23,11 +23,12 @@ def decompose(histories: DataFrame) -> DataFrame:
     """Add each history's ``central, error, bias, variance``. The lowest class wins a tie."""
     error = F.col("n_wrong") / F.col("n_predictions")
     figures = {
+        "central": _central(),
         "error": error,
         "bias": F.when(F.col("biased"), error).otherwise(0.0),
         "variance": F.when(F.col("biased"), 0.0).otherwise(error),
     }
-    return _judge(histories).withColumns(figures).select(*histories.columns, "central", *FIGURES)
+    return _assess(histories).withColumns(figures).select(*histories.columns, *figures)
 
 
 def summarize(histories: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -42,21 +43,16 @@ def summarize(histories: DataFrame, by: Sequence[str], weight: str | None = None
 def tally_histories(
     histories: DataFrame, by: Sequence[str], weight: str | None = None
 ) -> DataFrame:
-    """Rows of ``by, n_predictions`` and whole-number :data:`TALLIES` that can be added up.
+    """Each history as ``by, n_predictions`` and whole-number :data:`TALLIES` that can be added up.
 
-    Most instances share their history with many others, so equal histories are counted first and
-    judged once. A history with a ``weight`` of -1 takes an earlier tally back.
+    A history with a ``weight`` of -1 takes an earlier tally back.
     """
-    groups = dict.fromkeys([*by, "label"])
-    count = F.sum(weight) if weight else F.count("*")
-    distinct = histories.groupBy(*groups, F.sort_array("predictions").alias("predictions")).agg(
-        count.alias("n_instances")
-    )
-    n, biased = F.col("n_instances"), F.col("biased").cast("int")
-    return _judge(distinct).select(
+    n = F.col(weight) if weight else F.lit(1)
+    biased = F.col("biased").cast("int")
+    return _assess(histories).select(
         *by,
         "n_predictions",
-        "n_instances",
+        n.alias("n_instances"),
         (n * biased).alias("n_biased"),
         (n * F.col("n_wrong")).alias("n_wrong"),
         (n * F.col("n_wrong") * biased).alias("n_wrong_biased"),
@@ -81,19 +77,22 @@ def means_of_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _judge(histories: DataFrame) -> DataFrame:
-    """Add ``central, biased, n_wrong, n_predictions``."""
-    predictions = F.col("predictions")
-    candidates = F.transform(
-        F.array_distinct(predictions),
-        lambda guess: F.struct(
-            F.size(F.array_remove(predictions, guess)).alias("n_others"), guess.alias("guess")
-        ),
+def _assess(histories: DataFrame) -> DataFrame:
+    """Add ``n_predictions, n_wrong, biased``. Most histories are clear without their mode."""
+    n, n_wrong = F.size("predictions"), F.col("n_wrong")
+    wrong = F.array_remove("predictions", F.col("label").try_cast("int"))
+    biased = (
+        F.when(2 * n_wrong < n, False)
+        .when(n_wrong == n, True)
+        .otherwise(_central() != F.col("label"))
     )
-    return histories.withColumns(
-        {
-            "central": F.array_min(candidates)["guess"],
-            "n_wrong": F.size(F.filter(predictions, lambda guess: guess != F.col("label"))),
-            "n_predictions": F.size(predictions),
-        }
-    ).withColumn("biased", F.col("central") != F.col("label"))
+    counts = {"n_predictions": n, "n_wrong": F.coalesce(F.array_size(wrong), n)}
+    return histories.withColumns(counts).withColumn("biased", biased)
+
+
+def _central() -> Column:
+    def standing(guess: Column) -> Column:
+        n_others = F.size(F.array_remove("predictions", guess))
+        return F.struct(n_others.alias("n_others"), guess.alias("guess"))
+
+    return F.array_min(F.transform(F.array_distinct("predictions"), standing))["guess"]

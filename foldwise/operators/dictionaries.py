@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import name_of
-from foldwise.functions.columns import array_of, as_text, as_texts, column, number_sql
+from foldwise.functions.columns import array_of, as_numbers, as_text, as_texts, column, number_sql
+from foldwise.operators.dataset import present_values
 from foldwise.operators.partitioning import lookup
-from foldwise.operators.quantiles import present_values
 from foldwise.operators.ranking import with_preceding_total
 from foldwise.operators.resampling import RepeatedKFold, training_tally
 from foldwise.sources.files import creating, join_path, read_json, read_table, write_json
@@ -33,8 +33,7 @@ def frequency_codes(
 ) -> DataFrame:
     """``split, feature, value, code, n`` for the texts in each training set of ``splits``."""
     counts = measure(
-        rows.select("*", F.posexplode(as_texts(columns)).alias("_feature", "_value"))
-        .filter(F.col("_value").isNotNull())
+        present_values(rows, as_texts(columns))
         .groupBy("_feature", "_value")
         .agg(training_tally(splits).alias("tally"))
         .select(
@@ -142,7 +141,7 @@ def numeric_categories(
     whole = Window.partitionBy("_feature")
     zero_first = whole.orderBy(F.col("_value") != 0, "_value")
     return (
-        present_values(rows, candidates)
+        present_values(rows, as_numbers(candidates))
         .groupBy("_feature", "_value")
         .agg(F.count("*").alias("n"))
         .withColumn("n_values", F.count("*").over(whole))

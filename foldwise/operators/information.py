@@ -70,7 +70,7 @@ def choose_parents(
         F.when(a_is_later, b).otherwise(a).alias("candidate"),
         "cmi",
     )
-    allowed = portable_draw(rate, seed, F.col("model"), F.col("feature"), F.col("candidate"))
+    allowed = portable_draw(rate, seed, "model", "feature", "candidate")
     ranked = with_tolerant_rank(
         candidates.withColumn("allowed", allowed),
         "parent_rank",

@@ -9,7 +9,6 @@ from foldwise.functions.columns import column
 from foldwise.operators.counting import CodedTrainingSets, TrainingSets
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.encoding import BinnedEncoder, PerSplitEncoder
-from foldwise.operators.partitioning import spread
 from foldwise.operators.resampling import RepeatedKFold
 from foldwise.sources.workspace import materialize
 
@@ -32,7 +31,7 @@ def encode_whole_table(data: Dataset, n_bins: int = 4) -> tuple[BinnedEncoder, T
     """An encoder fitted on the rows with all features, and the labelled ones as a training set."""
     data = data.complete().without_ignored()
     encoder = BinnedEncoder.fit(data, n_bins)
-    instances = encoder.transform(spread(data.usable().rows), [F.array(F.lit(0)).alias("splits")])
+    instances = encoder.transform(data.usable().spread().rows, [F.array(F.lit(0)).alias("splits")])
     return encoder, CodedTrainingSets(instances, data.roles.features)
 
 

@@ -31,13 +31,16 @@ def lookup(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
     return salted.join(fetched.hint("merge"), [*keys, _SALT], "left").drop(_SALT)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
     """Deal a scan out to all cores before costly work per row. A large scan stays as it is.
 
     Spark cuts a small input into one split per core, but only those that hold a row group work.
+    Dealing by a unique ``key`` spares the sort that makes dealing in turn safe to repeat.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    if rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, column(key)) if key else rows.repartition(cores)
 
 
 def partition_by_key(rows: DataFrame, key: str) -> DataFrame:

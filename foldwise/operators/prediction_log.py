@@ -23,7 +23,7 @@ def histories(log: DataFrame) -> DataFrame:
     """``run_id, instance_id, model, label, predictions``, the predictions in repeat order.
 
     A first look at ``repeat_no`` usually shows that every repeat can have a slot of its own. That
-    aggregate has a fixed width and is three times as fast as collecting the rows.
+    aggregate has a fixed width and is about twice as fast as collecting the rows.
     """
     first, last = log.agg(F.min("repeat_no"), F.max("repeat_no")).first()
     if first is None or last - first >= _MAX_SLOTS:
@@ -50,7 +50,7 @@ def summarize_sample(log: DataFrame, share: float, seed: int = 0) -> DataFrame:
     Every model of the log has a row: ``n_sampled`` is 0 and the figures are null if none of its
     instances was drawn.
     """
-    drawn = log.filter(fast_draw(share, seed, F.col("run_id"), F.col("instance_id")))
+    drawn = log.filter(fast_draw(share, seed, "run_id", "instance_id"))
     models = log.select(*MODEL_KEY).distinct()
     return models.join(summarize_models(drawn), list(MODEL_KEY), "left").select(
         *MODEL_KEY, F.coalesce("n_instances", F.lit(0)).alias("n_sampled"), *FIGURES

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import array_literal, name_of
 from foldwise.functions.columns import as_numbers, quoted
 from foldwise.functions.numeric import bin_numbers, leading_bits
+from foldwise.operators.dataset import present_values
 from foldwise.operators.ranking import with_preceding_total
 from foldwise.operators.resampling import RepeatedKFold, training_tally
 from foldwise.sources.workspace import measure
@@ -42,7 +43,7 @@ def exact_quantiles(
     if n_bins < 2:
         raise ValueError("n_bins must be at least 2")
     tally = training_tally(splits).alias("tally")
-    values = present_values(rows, columns).withColumn(
+    values = present_values(rows, as_numbers(columns)).withColumn(
         "_bucket", leading_bits(F.col("_value"), _BUCKET_BITS)
     )
     histogram = _by_split(values.groupBy("_feature", "_bucket").agg(tally))
@@ -79,7 +80,7 @@ def approximate_quantiles(
     # Spark's sketch can overshoot its nominal error when partial sketches merge.
     accuracy = int(2 / rank_error)
     sketched = (
-        present_values(rows, columns)
+        present_values(rows, as_numbers(columns))
         .groupBy("_feature")
         .agg(F.count("*").alias("n"), F.percentile_approx("_value", shares, accuracy).alias("cuts"))
     )
@@ -146,12 +147,6 @@ def replace_with_bins(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> D
     )
 
 
-def present_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each row once per value that it has in ``columns``, as ``_feature`` number and ``_value``."""
-    values = rows.select("*", F.posexplode(as_numbers(columns)).alias("_feature", "_value"))
-    return values.filter("_value IS NOT NULL")
-
-
 def _by_split(tallied: DataFrame) -> DataFrame:
     exploded = tallied.select("*", F.posexplode("tally").alias("split", "weight"))
     return exploded.filter(F.col("weight") > 0).drop("tally")

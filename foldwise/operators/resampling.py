@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import array_literal
 from foldwise.functions.columns import array_of, column
-from foldwise.functions.draws import portable_hash
+from foldwise.functions.draws import portable_hash_sql
 from foldwise.operators.dataset import Dataset
-from foldwise.operators.partitioning import spread
 from foldwise.sources.files import write_table
 from foldwise.sources.workspace import materialize
 
@@ -48,14 +47,10 @@ class RepeatedKFold:
 
     def with_folds(self, data: Dataset) -> Dataset:
         """Add the :data:`FOLDS` column. A null key fails the job that meets it."""
-        data = data.keyed()
-        name = data.roles.key
-        key = F.coalesce(column(name), F.raise_error(F.lit(f"the key {name} holds a null")))
-        folds = F.transform(
-            array_literal(map(str, self.seeds), "string"),
-            lambda seed: (portable_hash(seed, key) % self.n_folds).cast("int"),
-        )
-        return data.with_rows(spread(data.rows).withColumn(FOLDS, folds))
+        data = data.keyed().spread()
+        hashes = (portable_hash_sql(seed, data.roles.key) for seed in self.seeds)
+        folds = array_of(f"int({number} % {self.n_folds})" for number in hashes)
+        return data.with_rows(data.rows.withColumn(FOLDS, folds))
 
     def with_stored_folds(self, data: Dataset) -> Dataset:
         """As :meth:`with_folds`, hashed once for jobs that scan the rows several times."""

@@ -40,7 +40,9 @@ def unusable_rows(data: Dataset) -> DataFrame:
     names = array_literal([field.name for field in fields], "string")
     bad_names = F.array_compact(F.zip_with(names, present, lambda name, ok: F.when(~ok, name)))
     nulls = F.array_remove(array_of(f"{quoted(field.name)} IS NULL" for field in fields), False)
-    described = data.rows.filter(~all_present(fields)).select(
+    # Not a filter: from one condition on many aliased columns, Catalyst infers exponentially many.
+    bad = data.rows.select(F.inline(F.when(~all_present(fields), F.array(F.struct("*")))))
+    described = bad.select(
         F.struct("*").alias("row"), bad_names.alias("names"), F.size(nulls).alias("n_null")
     )
     return described.select(

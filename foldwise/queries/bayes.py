@@ -13,7 +13,6 @@ from foldwise.learners.bayes import (
     SelectiveA2de,
 )
 from foldwise.learners.bayes_model import BayesModel
-from foldwise.operators.partitioning import spread
 from foldwise.plans.incremental_counts import IncrementalCounts
 from foldwise.queries import tables
 from foldwise.sources.files import join_path, write_table
@@ -68,14 +67,14 @@ def class_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each specimen's probability of every species under :data:`SHELL_NETWORK`."""
     data = tables.specimens(spark, data_dir).complete()
     model = BayesNetwork(parents=SHELL_NETWORK).fit(data)
-    posteriors = model.class_probabilities(spread(data.rows), ["specimen_id"])
+    posteriors = model.class_probabilities(data.spread().rows, ["specimen_id"])
     return posteriors.withColumnRenamed("label", "species")
 
 
 def member_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each AODE member's probability of every species for each specimen, and their sum."""
     data = tables.specimens(spark, data_dir).complete()
-    posteriors = Aode().fit(data).transform_by_members(spread(data.rows), ["specimen_id"])
+    posteriors = Aode().fit(data).transform_by_members(data.spread().rows, ["specimen_id"])
     return posteriors.withColumnRenamed("label", "species")
 
 
@@ -109,4 +108,4 @@ def _classify_specimens(
     data = tables.specimens(spark, data_dir).complete()
     model = learner.fit(data)
     model.save(output_dir or new_folder(spark, "model"))
-    return model.transform(spread(data.rows), ["specimen_id", *keep]).drop("model", "n_used")
+    return model.transform(data.spread().rows, ["specimen_id", *keep]).drop("model", "n_used")

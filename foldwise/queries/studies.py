@@ -52,8 +52,8 @@ def cross_val_brier(spark: SparkSession, data_dir: str) -> DataFrame:
 def bias_variance_custom_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decomposition for a classifier from outside: logistic regression on the spectra."""
     data = tables.spectra(spark, data_dir)
-    largest = F.greatest(*map(F.abs, data.roles.continuous))
-    finite = data.with_rows(data.rows.filter(largest < float("inf")))
+    is_finite = " AND ".join(f"abs({band}) < double('inf')" for band in data.roles.continuous)
+    finite = data.with_rows(data.rows.filter(is_finite))
     regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=15, tol=1e-3)
     return bias_variance(finite, SparkClassifier(regression), parallelism=PARALLEL_FITS)
 

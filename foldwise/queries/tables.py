@@ -1,10 +1,9 @@
 """The project's tables, with their keys and roles."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldwise.learners.forest import NODE_SCHEMA, Forest
-from foldwise.operators.dataset import Dataset
+from foldwise.operators.dataset import Dataset, unpack_vector
 from foldwise.sources.datasets import read_dataset, read_prediction_log
 from foldwise.sources.files import join_path, read_table
 
@@ -42,11 +41,8 @@ def spectra(spark: SparkSession, data_dir: str) -> Dataset:
 
 def embeddings(spark: SparkSession, data_dir: str) -> Dataset:
     """Labelled vectors of full length, with each position as a feature."""
-    vector = F.col("embedding")
     rows = read_dataset(spark, data_dir, "embeddings.parquet")
-    positions = [F.get(vector, no).alias(f"position_{no}") for no in range(EMBEDDING_LENGTH)]
-    whole = rows.filter(F.size(vector) == EMBEDDING_LENGTH)
-    return Dataset.of(whole.select("vec_id", *positions, "label"), "vec_id")
+    return Dataset.of(unpack_vector(rows, "embedding", EMBEDDING_LENGTH), "vec_id", "label")
 
 
 def questionnaires(spark: SparkSession, data_dir: str) -> DataFrame:

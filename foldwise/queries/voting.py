@@ -34,4 +34,4 @@ def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(tables.ensemble_scores(spark, data_dir))
+    return spread(tables.ensemble_scores(spark, data_dir), "score_id")

@@ -53,8 +53,8 @@ def _types(table: pa.Table) -> list[str]:
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in a double cannot change the order."""
     exact = [repr(value) for value in row if isinstance(value, (int, str)) or value is None]
-    others = [f"{value:.7f}" if isinstance(value, float) else str(value) for value in row]
-    return exact, others
+    doubles = [f"{value:.7f}" for value in row if isinstance(value, float)]
+    return exact, doubles, [str(value) for value in row]
 
 
 def _close(got, wanted) -> bool:
