@@ -22,6 +22,14 @@ def name_of(number: Column, names: Iterable[str]) -> Column:
     return array_literal(names, "string")[number]
 
 
+def positions_of(array: str) -> Column:
+    """``posexplode`` for a computed array column that is never empty.
+
+    Catalyst guards the plain generator with a filter that computes the array two more times.
+    """
+    return F.posexplode_outer(array)
+
+
 def argmax(scores: Column, tolerance: float = 0.0) -> Column:
     """Position of the first score within ``tolerance`` of the highest; null without scores."""
     best = F.array_max(scores)

@@ -10,9 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-# Whole-stage code generation turns an expression over more columns than this into a method too
-# long for the JVM to compile, which then runs ten times slower. Higher-order functions opt out.
-_MAX_INLINED_COLUMNS = 32
+# About how many comparisons and sums make up one bin number.
+BIN_TERMS = 4
+
+_MAX_INLINED_TERMS = 32
 
 
 def quoted(name: str) -> str:
@@ -30,6 +31,18 @@ def array_of(entries: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(entries)})")
 
 
+def feature_array(entries: Iterable[str], terms_each: int = 1) -> Column:
+    """As :func:`array_of`, for an array that is computed for every row of a possibly wide table.
+
+    Whole-stage code generation turns many terms into one method too long for the JVM to compile,
+    which then runs ten times slower. Wrapping the array in a higher-order function opts out.
+    """
+    entries = list(entries)
+    if len(entries) * terms_each > _MAX_INLINED_TERMS:
+        return F.transform(array_of(entries), lambda entry: entry)
+    return array_of(entries)
+
+
 def number_sql(name: str) -> str:
     """SQL for a numeric column as a double. NaN becomes null, and adding zero turns -0.0 to 0.0."""
     return f"nanvl(double({quoted(name)}) + 0d, null)"
@@ -37,7 +50,14 @@ def number_sql(name: str) -> str:
 
 def as_numbers(names: Iterable[str]) -> Column:
     """Numeric columns as one array; see :func:`number_sql`."""
-    return _row_array([number_sql(name) for name in names]).cast("array<double>")
+    return feature_array(map(number_sql, names)).cast("array<double>")
+
+
+def bin_sql(name: str, cuts: Iterable[float | str]) -> str:
+    """SQL for how many cuts, given as numbers or as SQL, lie at or below a column's value."""
+    bounds = [cut if isinstance(cut, str) else f"double('{cut}')" for cut in cuts]
+    passed = " + ".join(f"int({number_sql(name)} >= {bound})" for bound in bounds)
+    return f"({passed or 0})"
 
 
 def as_text(name: str) -> Column:
@@ -47,7 +67,7 @@ def as_text(name: str) -> Column:
 
 def as_texts(names: Iterable[str]) -> Column:
     """Columns of any type as one array of texts."""
-    return _row_array([f"string({quoted(name)})" for name in names]).cast("array<string>")
+    return feature_array(f"string({quoted(name)})" for name in names).cast("array<string>")
 
 
 def is_floating(field: StructField) -> bool:
@@ -70,9 +90,3 @@ def all_present(fields: Iterable[StructField]) -> Column:
 def utc_day(instant: Column) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
-
-
-def _row_array(entries: list[str]) -> Column:
-    if len(entries) > _MAX_INLINED_COLUMNS:
-        return F.transform(array_of(entries), lambda entry: entry)
-    return array_of(entries)

@@ -7,19 +7,6 @@ _DIGIT = float(2**26)
 _LARGEST = 1e290
 
 
-def bin_numbers(values: Column, cuts: Column) -> Column:
-    """For each value of an array, how many of its own cuts lie at or below it; null for null.
-
-    The cuts are data rather than expressions. Spelled out for dozens of columns, the comparisons
-    make a generated method too long for the JVM to compile.
-    """
-    return F.zip_with(
-        values,
-        cuts,
-        lambda value, own: F.when(value.isNotNull(), F.size(F.filter(own, lambda c: c <= value))),
-    )
-
-
 def clamp_finite(value: Column) -> Column:
     """Pull infinities in, far enough that sums and products of the result do not overflow."""
     return F.least(F.greatest(value, F.lit(-_LARGEST)), F.lit(_LARGEST))

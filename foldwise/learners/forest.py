@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
-from foldwise.functions.arrays import argmax, array_literal, name_of, sum_by_class
+from foldwise.functions.arrays import argmax, array_literal, name_of, positions_of, sum_by_class
 from foldwise.functions.columns import array_of, column, is_floating, number_sql, quoted
 from foldwise.operators.decomposition import ENSEMBLE
 from foldwise.operators.partitioning import lookup, partition_by_key
@@ -111,7 +111,7 @@ class Forest:
         walking = (
             partition_by_key(rows, key)
             .select(*kept, *self._tested_values(fields), trees.alias("_trees"))
-            .withColumn("_tree", F.explode("_trees"))
+            .select("*", positions_of("_trees").alias("_position", "_tree"))
             .select(*kept, "_numbers", "_categories", roots[F.col("_tree")].alias("_node"))
         )
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from math import inf
+from math import nan
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import array_literal, gather_by_position
-from foldwise.functions.columns import as_numbers
-from foldwise.functions.numeric import bin_numbers
+from foldwise.functions.columns import BIN_TERMS, as_numbers, bin_sql, feature_array
 from foldwise.operators.dataset import Dataset, Roles
 from foldwise.operators.dictionaries import (
     MAX_CATEGORIES,
@@ -59,7 +58,7 @@ class Encoder(ABC):
         return coded.select(
             *keep,
             *[codes[name].alias("label") for name in labels],
-            F.concat(self._encode_numbers(as_numbers(roles.continuous)), texts).alias("features"),
+            F.concat(self._encode_numbers(), texts).alias("features"),
         )
 
     @abstractmethod
@@ -67,8 +66,8 @@ class Encoder(ABC):
         """The number of codes of a continuous column."""
 
     @abstractmethod
-    def _encode_numbers(self, numbers: Column) -> Column:
-        """The entries of ``features`` for the array of continuous columns."""
+    def _encode_numbers(self) -> Column:
+        """The entries of ``features`` for the continuous columns."""
 
     def _save(self, folder: str, **numbers: dict) -> None:
         spark = self.dictionary.entries.sparkSession
@@ -115,10 +114,12 @@ class BinnedEncoder(Encoder):
     def _n_codes(self, name: str) -> int:
         return self.bins[name].n_occupied
 
-    def _encode_numbers(self, numbers: Column) -> Column:
-        lower_ends = [cuts if first else [-inf, *cuts] for cuts, first in self.bins.values()]
-        passed = bin_numbers(numbers, array_literal(lower_ends, "array<double>"))
-        return F.transform(passed, lambda n_ends: F.when(n_ends > 0, n_ends - 1))
+    def _encode_numbers(self) -> Column:
+        codes = (
+            f"nullif({bin_sql(name, cuts)}, 0) - 1" if first_occupied else bin_sql(name, cuts)
+            for name, (cuts, first_occupied) in self.bins.items()
+        )
+        return feature_array(codes, BIN_TERMS)
 
 
 @dataclass(frozen=True)
@@ -154,13 +155,14 @@ class RawEncoder(Encoder):
     def _n_codes(self, name: str) -> int | None:
         return len(self.categories[name]) if name in self.categories else None
 
-    def _encode_numbers(self, numbers: Column) -> Column:
+    def _encode_numbers(self) -> Column:
         def encode(value: Column, categories: Column) -> Column:
             position = F.array_position(categories, value)
             return F.when(categories.isNull(), value).when(position > 0, position - 1)
 
-        categories = map(self.categories.get, self.roles.continuous)
-        return F.zip_with(numbers, array_literal(categories, "array<double>"), encode)
+        names = self.roles.continuous
+        categories = array_literal(map(self.categories.get, names), "array<double>")
+        return F.zip_with(as_numbers(names), categories, encode)
 
 
 @dataclass(frozen=True)
@@ -209,19 +211,35 @@ class PerSplitEncoder:
         roles, split = self.roles, F.col("_split")
         rows, label = self.labels.with_codes(rows, [roles.label], prefix="_label")
         rows, codes = self.texts.with_codes(rows, roles.categorical)
-        cuts = [[bins.cuts for bins in of_split.values()] for of_split in self.bins]
-        own_cuts = array_literal(cuts, "array<array<double>>")[split]
         texts = [
             F.coalesce(codes[name][split], array_literal(self.n_texts[name], "int")[split])
             for name in roles.categorical
         ]
-        features = F.concat(bin_numbers(as_numbers(roles.continuous), own_cuts), F.array(*texts))
-        return rows.withColumn("_split", F.explode(splits)).select(
+        cuts, bins = self._cuts_and_bins()
+        by_split = rows.withColumn("_split", F.explode(splits)).withColumn("_cuts", cuts[split])
+        return by_split.select(
             *keep,
             split.alias("split"),
             label[roles.label].alias("label"),
-            features.alias("features"),
+            F.concat(bins, F.array(*texts)).alias("features"),
+        )
+
+    def _cuts_and_bins(self) -> tuple[Column, Column]:
+        """Each split's cuts as one array, and the bins under the array in column ``_cuts``.
+
+        All features get as many places. Spare ones hold NaN, which no value reaches.
+        """
+        by_split = [[bins.cuts for bins in of_split.values()] for of_split in self.bins]
+        width = max((len(cuts) for of_split in by_split for cuts in of_split), default=0)
+        padded = [
+            [cut for cuts in of_split for cut in cuts + [nan] * (width - len(cuts))]
+            for of_split in by_split
+        ]
+        bins = (
+            bin_sql(name, [f"_cuts[{number * width + place}]" for place in range(width)])
+            for number, name in enumerate(self.roles.continuous)
         )
+        return array_literal(padded, "array<double>"), feature_array(bins, BIN_TERMS)
 
 
 def _fit_dictionary(data: Dataset) -> Dictionary:

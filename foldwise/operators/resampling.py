@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import array_literal
+from foldwise.functions.arrays import array_literal, positions_of
 from foldwise.functions.columns import array_of, column
 from foldwise.functions.draws import portable_hash_sql
 from foldwise.operators.dataset import Dataset
@@ -94,7 +94,7 @@ def fold_assignments(data: Dataset, splits: RepeatedKFold) -> DataFrame:
     """One row per key and repeat, with ``repeat_no, seed, fold_no``."""
     folded = splits.with_folds(data)
     key = column(folded.roles.key)
-    return folded.rows.select(key, F.posexplode(FOLDS).alias("repeat_no", "fold_no")).select(
+    return folded.rows.select(key, positions_of(FOLDS).alias("repeat_no", "fold_no")).select(
         key,
         "repeat_no",
         array_literal(splits.seeds, "int")[F.col("repeat_no")].alias("seed"),

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import SCORE_TOLERANCE, argmax, array_total
+from foldwise.functions.arrays import SCORE_TOLERANCE, argmax, array_total, positions_of
 from foldwise.operators.decomposition import ENSEMBLE
 
 
@@ -67,16 +67,17 @@ def compare_vote_rules(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def member_brier_scores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """``by, model, n, brier`` of each member and the ensemble, with scores scaled to sum to 1."""
     scored = member_scores(_with_valid_label(rows), [*by, "label"])
-    scaled = scored.withColumn("_total", array_total(F.col("scores"))).withColumn(
-        "probabilities", F.transform("scores", lambda score: score / F.col("_total"))
-    )
-    return brier_score(scaled, [*by, "model"])
+    return brier_score(scored, [*by, "model"], "scores", array_total(F.col("scores")))
 
 
-def brier_score(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``by, n, brier``: the mean squared distance of ``probabilities`` from the true ``label``."""
-    by_class = rows.select(*by, "label", F.posexplode("probabilities").alias("_class", "_p"))
-    miss = F.col("_p") - (F.col("_class") == F.col("label")).cast("double")
+def brier_score(
+    rows: DataFrame, by: Sequence[str], scores: str, total: Column | float = 1.0
+) -> DataFrame:
+    """``by, n, brier``: the mean squared distance of ``scores / total`` from the true ``label``."""
+    by_class = rows.withColumn("_total", F.lit(total)).select(
+        *by, "label", "_total", positions_of(scores).alias("_class", "_score")
+    )
+    miss = F.col("_score") / F.col("_total") - (F.col("_class") == F.col("label")).cast("double")
     n = F.count_if(F.col("_class") == 0)
     return by_class.groupBy(*by).agg(n.alias("n"), (F.sum(miss * miss) / n).alias("brier"))
 

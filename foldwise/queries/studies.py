@@ -46,7 +46,8 @@ def bias_variance_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_val_brier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-fold Brier score of AODE and of each of its members on the inspections."""
     data = tables.inspections(spark, data_dir)
-    return brier_score(Aode().cross_validate_probabilities(data, RepeatedKFold()), ["model"])
+    posteriors = Aode().cross_validate_probabilities(data, RepeatedKFold())
+    return brier_score(posteriors, ["model"], "probabilities")
 
 
 def bias_variance_custom_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
