@@ -17,7 +17,7 @@ from foldwise.learners.names import learner_named
 from foldwise.learners.trees import DecisionTree, RandomForest, TreeDepthSweep
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.resampling import RepeatedKFold
-from foldwise.plans.experiment import bias_variance, run_batch, run_experiment
+from foldwise.plans.experiment import bias_variance, learning_curve, run_batch, run_experiment
 from foldwise.plans.predictions import store_predictions
 
 __all__ = [
@@ -39,6 +39,7 @@ __all__ = [
     "TreeDepthSweep",
     "bias_variance",
     "learner_named",
+    "learning_curve",
     "run_batch",
     "run_experiment",
     "store_predictions",

@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-# About how many comparisons and sums make up one bin number.
-BIN_TERMS = 4
+# Working out a value's bin or code takes about as much generated code as this many casts.
+CODE_TERMS = 4
 
 _MAX_INLINED_TERMS = 32
 
@@ -31,16 +31,15 @@ def array_of(entries: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(entries)})")
 
 
-def feature_array(entries: Iterable[str], terms_each: int = 1) -> Column:
+def feature_array(entries: Iterable[Column | str], terms_each: int = 1) -> Column:
     """As :func:`array_of`, for an array that is computed for every row of a possibly wide table.
 
     Whole-stage code generation turns many terms into one method too long for the JVM to compile,
     which then runs ten times slower. Wrapping the array in a higher-order function opts out.
     """
-    entries = list(entries)
-    if len(entries) * terms_each > _MAX_INLINED_TERMS:
-        return F.transform(array_of(entries), lambda entry: entry)
-    return array_of(entries)
+    columns = [F.expr(entry) if isinstance(entry, str) else entry for entry in entries]
+    is_long = len(columns) * terms_each > _MAX_INLINED_TERMS
+    return F.transform(F.array(columns), lambda entry: entry) if is_long else F.array(columns)
 
 
 def number_sql(name: str) -> str:

@@ -19,13 +19,19 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import array_of
 from foldwise.learners.base import gather_histories, require_classes
 from foldwise.learners.bayes_model import BayesModel
 from foldwise.learners.networks import CountedNetworks, Network, needed_sets, network
 from foldwise.operators.counting import TrainingSets
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.information import choose_parents, class_information
-from foldwise.operators.instances import encode_once, encode_per_split, encode_whole_table
+from foldwise.operators.instances import (
+    EncodedSplits,
+    encode_once,
+    encode_per_split,
+    encode_whole_table,
+)
 from foldwise.operators.resampling import RepeatedKFold
 from foldwise.sources.workspace import measure
 
@@ -77,22 +83,29 @@ class BayesLearner(ABC):
         work_folder: str | None = None,
     ) -> DataFrame:
         """See :class:`~foldwise.learners.base.Learner`. All splits are fitted together."""
-        scored = self._score_out_of_fold(data, splits, "predictions")
-        if self.encode_per_split:
-            single = {"split": F.col("splits")[0], "prediction": F.col("predictions")[0]}
-            return gather_histories(scored.withColumns(single), splits)
-        folds = [splits.fold_of(F.col("splits")[repeat]) for repeat in range(splits.n_repeats)]
-        return scored.select("id", "model", "label", F.array(*folds).alias("folds"), "predictions")
+        return self.predict_out_of_fold(self.encode(data, splits))
 
     def cross_validate_probabilities(self, data: Dataset, splits: RepeatedKFold) -> DataFrame:
         """Out-of-fold ``id, model, label, probabilities``: a row per instance, model and repeat."""
-        scored = self._score_out_of_fold(data, splits, "posteriors")
+        scored = self._score_out_of_fold(self.encode(data, splits), "posteriors")
         return scored.select("id", "model", "label", F.explode("posteriors").alias("probabilities"))
 
-    def _score_out_of_fold(self, data: Dataset, splits: RepeatedKFold, output: str) -> DataFrame:
+    def encode(self, data: Dataset, splits: RepeatedKFold) -> EncodedSplits:
+        """The first half of :meth:`cross_validate`. Learners that encode alike can share it."""
         self._check_features(data)
         encode = encode_per_split if self.encode_per_split else encode_once
-        encoded = encode(data, splits, self.n_bins)
+        return encode(data, splits, self.n_bins)
+
+    def predict_out_of_fold(self, encoded: EncodedSplits) -> DataFrame:
+        """The second half of :meth:`cross_validate`."""
+        scored, splits = self._score_out_of_fold(encoded, "predictions"), encoded.splits
+        if self.encode_per_split:
+            single = {"split": F.col("splits")[0], "prediction": F.col("predictions")[0]}
+            return gather_histories(scored.withColumns(single), splits)
+        folds = array_of(f"splits[{no}] % {splits.n_folds}" for no in range(splits.n_repeats))
+        return scored.select("id", "model", "label", folds.alias("folds"), "predictions")
+
+    def _score_out_of_fold(self, encoded: EncodedSplits, output: str) -> DataFrame:
         counted = self._count(encoded.training, encoded.cardinalities, encoded.n_classes)
         return counted.score(encoded.validation, output, self.is_ensemble)
 

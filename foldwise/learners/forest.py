@@ -104,6 +104,8 @@ class Forest:
         unknown = set(features) - set(rows.columns)
         if unknown:
             raise ValueError(f"the rows lack the tested columns {', '.join(sorted(unknown))}")
+        if not self._roots:
+            raise ValueError("the forest has no tree")
         fields = [rows.schema[name] for name in features]
         kept = [column(name) for name in (key, *keep)]
         roots = array_literal([self._roots[number] for number in self.tree_numbers], "bigint")

@@ -125,6 +125,15 @@ class SparkClassifier:
     score_members: MemberScorer | None = None
     max_categories: int = 0
 
+    def __repr__(self) -> str:
+        """Free of the estimator's random id, so that a restarted job knows its own folder."""
+        settings = sorted(
+            f"{parameter.name}={value}"
+            for parameter, value in self.estimator.extractParamMap().items()
+            if isinstance(value, (str, int, float)) and self.estimator.isSet(parameter)
+        )
+        return f"SparkClassifier({type(self.estimator).__name__}({', '.join(settings)}))"
+
     def cross_validate(
         self,
         data: Dataset,

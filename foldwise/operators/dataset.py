@@ -14,8 +14,10 @@ from foldwise.operators.partitioning import spread
 from foldwise.sources.files import write_table
 from foldwise.sources.workspace import new_folder
 
+# The key of a data set that came without one.
+GENERATED_KEY = "_row_id"
+
 _CONTINUOUS_TYPES = (DoubleType, FloatType, IntegerType, LongType)
-_GENERATED_KEY = "_row_id"
 
 
 @dataclass(frozen=True)
@@ -120,8 +122,8 @@ class Dataset:
         if self.roles.key:
             return self
         folder = new_folder(self.rows.sparkSession, "keyed")
-        rows = assign_row_ids(self.without_ignored().rows, _GENERATED_KEY, folder)
-        return Dataset(rows, replace(self.roles, key=_GENERATED_KEY))
+        rows = assign_row_ids(self.without_ignored().rows, GENERATED_KEY, folder)
+        return Dataset(rows, replace(self.roles, key=GENERATED_KEY))
 
     def _having(self, names: Sequence[str]) -> Dataset:
         schema = self.rows.schema

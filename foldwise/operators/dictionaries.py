@@ -7,25 +7,27 @@ column may have about as many values as rows, so a dictionary is a table and sta
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import name_of
+from foldwise.functions.arrays import array_literal, name_of
 from foldwise.functions.columns import array_of, as_numbers, as_text, as_texts, column, number_sql
 from foldwise.operators.dataset import present_values
 from foldwise.operators.partitioning import lookup
 from foldwise.operators.ranking import with_preceding_total
 from foldwise.operators.resampling import RepeatedKFold, training_tally
 from foldwise.sources.files import creating, join_path, read_json, read_table, write_json
-from foldwise.sources.workspace import Measured, measure, row_bytes
+from foldwise.sources.workspace import Measured, measure, row_bytes, small_table_bytes
 
 # A numeric column with at most this many distinct values is taken for a set of categories.
 MAX_CATEGORIES = 15
 
 _ENTRY_SCHEMA = "feature string, value string, code int, n bigint"
-_MAX_LISTED_BYTES = 4 * 1024 * 1024
+_MAX_LISTED_BYTES = 1024 * 1024
+_MAX_SEARCHED_VALUES = 64
 
 
 def frequency_codes(
@@ -82,30 +84,37 @@ class Dictionary:
             stored.rows, dict(zip(columns, stored.figures["counts"])), dict(zip(columns, sizes))
         )
 
-    def table_of(self, feature: str) -> Measured:
-        """One feature's ``value, code`` entries."""
-        entries = self.entries.filter(F.col("feature") == feature).select("value", "code")
-        return Measured(entries, self.n_values[feature], self.n_bytes[feature])
-
     def values_of(self, feature: str) -> list[str]:
         """One feature's values by code. Raises ``ValueError`` if they are too many to hold."""
-        table = self.table_of(feature)
-        if table.n_bytes > _MAX_LISTED_BYTES:
-            raise ValueError(f"{feature} has {table.n_rows} values, too many to serve as classes")
-        return [row.value for row in sorted(table.rows.collect(), key=lambda row: row.code)]
+        if self.n_bytes[feature] > _MAX_LISTED_BYTES:
+            raise ValueError(f"{feature} has {self.n_values[feature]} values, too many to list")
+        return self._short_lists.get(feature) or self._list_values([feature])[feature]
 
     def with_codes(
-        self, rows: DataFrame, columns: Sequence[str], prefix: str = "_feature"
+        self, rows: DataFrame, columns: Sequence[str]
     ) -> tuple[DataFrame, dict[str, Column]]:
-        """Join the codes of ``columns`` to rows; null for values that are null or unknown.
+        """The rows, with working columns if need be, and the code of each of ``columns`` in them.
 
-        Returns the rows with working columns that start with ``prefix``, and each column's code.
+        Codes are null for values that are null or unknown. A short list of values is searched in
+        place, most frequent first, which costs less than a join.
         """
+        listed = self._short_lists
+        rows, codes = self.join_codes(rows, [name for name in columns if name not in listed])
+        for name in listed.keys() & columns:
+            position = F.array_position(array_literal(listed[name], "string"), as_text(name))
+            codes[name] = F.nullifzero(position.cast("int")) - 1
+        return rows, codes
+
+    def join_codes(
+        self, rows: DataFrame, columns: Sequence[str]
+    ) -> tuple[DataFrame, dict[str, Column]]:
+        """As :meth:`with_codes`, but by joins alone, so that ``code`` may be of any type."""
         codes = {}
-        for number, name in enumerate(columns):
-            text, code = f"{prefix}_{number}_text", f"{prefix}_{number}_code"
-            table = self.table_of(name)
-            table = replace(table, rows=table.rows.toDF(text, code))
+        for name in columns:
+            text, code = f"_text_{len(rows.columns)}", f"_code_{len(rows.columns)}"
+            own = self.entries.filter(F.col("feature") == name)
+            entries = own.selectExpr(f"value AS {text}", f"code AS {code}")
+            table = Measured(entries, self.n_values[name], self.n_bytes[name])
             rows = lookup(rows.withColumn(text, as_text(name)), table, [text])
             codes[name] = F.col(code)
         return rows, codes
@@ -129,6 +138,23 @@ class Dictionary:
         entries = read_table(spark, join_path(folder, "entries"), _ENTRY_SCHEMA)
         return cls(entries, **read_json(spark, join_path(folder, "sizes.json")))
 
+    @cached_property
+    def _short_lists(self) -> dict[str, list[str]]:
+        max_bytes = min(_MAX_LISTED_BYTES, small_table_bytes(self.entries.sparkSession))
+        short = [
+            name
+            for name, n_values in self.n_values.items()
+            if n_values <= _MAX_SEARCHED_VALUES and self.n_bytes[name] <= max_bytes
+        ]
+        return self._list_values(short)
+
+    def _list_values(self, features: list[str]) -> dict[str, list[str]]:
+        listed = {name: [] for name in features}
+        entries = self.entries.filter(F.col("feature").isin(features))
+        for _, feature, value in sorted(entries.select("code", "feature", "value").collect()):
+            listed[feature].append(value)
+        return listed
+
 
 def numeric_categories(
     rows: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES

@@ -1,11 +1,14 @@
 """From a labelled table to the discrete training and validation sets of all splits."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import column
+from foldwise.functions.draws import portable_draw
 from foldwise.operators.counting import CodedTrainingSets, TrainingSets
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.encoding import BinnedEncoder, PerSplitEncoder
@@ -21,11 +24,17 @@ class EncodedSplits:
     ``cardinalities`` lists, for each split, the features' numbers of values.
     """
 
+    splits: RepeatedKFold
     training: TrainingSets
     validation: DataFrame
     cardinalities: list[list[int]]
     n_classes: int
 
+    def trained_on(self, share: float, seed: int = 0) -> EncodedSplits:
+        """The same splits with only a random share of the instances left in the training sets."""
+        drawn = self.training.instances.filter(portable_draw(share, seed, "id"))
+        return replace(self, training=replace(self.training, instances=drawn))
+
 
 def encode_whole_table(data: Dataset, n_bins: int = 4) -> tuple[BinnedEncoder, TrainingSets]:
     """An encoder fitted on the rows with all features, and the labelled ones as a training set."""
@@ -42,6 +51,7 @@ def encode_once(data: Dataset, splits: RepeatedKFold, n_bins: int = 4) -> Encode
     keep = [column(data.roles.key).alias("id"), splits.validating_splits().alias("splits")]
     instances = materialize(encoder.transform(splits.with_folds(data).rows, keep))
     return EncodedSplits(
+        splits,
         CodedTrainingSets(instances, data.roles.features, splits.n_splits, held_out=True),
         instances,
         [encoder.cardinalities] * splits.n_splits,
@@ -61,6 +71,7 @@ def encode_per_split(data: Dataset, splits: RepeatedKFold, n_bins: int = 4) -> E
     validating = splits.validating_splits()
     training = F.array_except(F.sequence(F.lit(0), F.lit(splits.n_splits - 1)), validating)
     return EncodedSplits(
+        splits,
         CodedTrainingSets(encode_for(training), folded.roles.features, splits.n_splits),
         encode_for(validating),
         encoder.cardinalities,

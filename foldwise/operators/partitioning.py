@@ -1,4 +1,4 @@
-"""Keeping all cores busy, and no single one busier than the others."""
+"""Dividing work so that all cores are busy, and no single one busier than the others."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +13,8 @@ from foldwise.sources.workspace import Measured, materialize
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 _SALT = "_salt"
 
 
@@ -49,10 +51,18 @@ def partition_by_key(rows: DataFrame, key: str) -> DataFrame:
     The number of partitions is pinned, as Spark would size them for the rows before the fan-out.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) or 0)
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), column(key))
 
 
+def slice_by_time(rows: DataFrame, time: str, n_slices: int) -> list[DataFrame]:
+    """All rows, in ``n_slices`` equal spans of a date or timestamp. Nulls join the first."""
+    seconds = F.unix_seconds(column(time).cast("timestamp"))
+    first, last = rows.agg(F.min(seconds), F.max(seconds) + 1).first()
+    number = F.coalesce(F.width_bucket(seconds, F.lit(first), F.lit(last), n_slices), F.lit(1))
+    return [rows.filter(number == position + 1) for position in range(n_slices)]
+
+
 def run_concurrently(
     spark: SparkSession, jobs: Sequence[Callable[[], Result]], parallelism: int | None = None
 ) -> list[Result]:

@@ -64,6 +64,28 @@ def compare_vote_rules(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.filter(F.col("n") > 0)
 
 
+def calibration(rows: DataFrame, by: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """``by, band, n, confidence, accuracy``: is the soft vote right as often as it claims?
+
+    A row's confidence is its winning class's share of the summed scores. Bands are equally wide,
+    count from 0 and include their lower end.
+    """
+    voted = _with_soft_vote(_with_usable_members(_with_valid_label(rows)))
+    confidence = F.array_max("_sums") / array_total(F.col("_sums"))
+    position = F.floor((F.col("confidence") + SCORE_TOLERANCE) * n_bands).cast("int")
+    band = F.when(position == n_bands, n_bands - 1).otherwise(position)
+    return (
+        voted.withColumn("confidence", confidence)
+        .groupBy(*by, band.alias("band"))
+        .agg(
+            F.count("confidence").alias("n"),
+            F.avg("confidence").alias("confidence"),
+            F.avg((F.col("_soft") == F.col("label")).cast("int")).alias("accuracy"),
+        )
+        .filter(F.col("n") > 0)
+    )
+
+
 def member_brier_scores(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """``by, model, n, brier`` of each member and the ensemble, with scores scaled to sum to 1."""
     scored = member_scores(_with_valid_label(rows), [*by, "label"])

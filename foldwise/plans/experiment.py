@@ -3,19 +3,21 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.learners.base import Learner
+from foldwise.learners.bayes import BayesLearner
 from foldwise.learners.names import learner_named
-from foldwise.operators.dataset import Dataset, conventional_key
+from foldwise.operators.dataset import GENERATED_KEY, Dataset, conventional_key
 from foldwise.operators.decomposition import summarize
 from foldwise.operators.partitioning import run_concurrently
 from foldwise.operators.resampling import RepeatedKFold
 from foldwise.operators.validation import quarantine
-from foldwise.sources.datasets import read_dataset
+from foldwise.sources.datasets import read_dataset, with_file_positions
 from foldwise.sources.files import is_finished, require_absent, write_once
 from foldwise.sources.results import read_results, result_folder, tag_results, write_results
 from foldwise.sources.workspace import materialize, new_folder
@@ -44,6 +46,25 @@ def bias_variance(
     return summarize(histories, ["model"]).drop("n_biased")
 
 
+def learning_curve(
+    data: Dataset,
+    learner: BayesLearner,
+    shares: Sequence[float],
+    splits: RepeatedKFold | None = None,
+) -> DataFrame:
+    """:func:`bias_variance` for each ``share`` of the training rows; all rows are validated.
+
+    A curve that still falls at the full share says that more rows would help. The table is encoded
+    once, and each smaller training set lies within the larger ones.
+    """
+    encoded = learner.encode(data, splits or RepeatedKFold())
+    histories = [
+        learner.predict_out_of_fold(encoded.trained_on(share)).withColumn("share", F.lit(share))
+        for share in shares
+    ]
+    return summarize(reduce(DataFrame.unionByName, histories), ["share", "model"]).drop("n_biased")
+
+
 def run_experiment(
     spark: SparkSession,
     input_folder: str,
@@ -55,8 +76,8 @@ def run_experiment(
 ) -> ExperimentReport:
     """Run :func:`bias_variance` on a Parquet data set and write the tagged result as CSV.
 
-    The label is the last column. The key is ``key``, or else a first integer column called ``id``
-    or ``<something>_id``; without either, rows are given ids. Raises ``FileExistsError`` before
+    The label is the last column. The key is ``key``, else a first integer column called ``id``
+    or ``<something>_id``; else a row's place in its file. Raises ``FileExistsError`` before
     any work if ``<output_folder>/<algorithm>-<database>.csv`` exists.
     """
     if parallelism < 1:
@@ -120,4 +141,7 @@ def _open_dataset(
     spark: SparkSession, folder: str, file_name: str, key: str | None = None
 ) -> Dataset:
     rows = read_dataset(spark, folder, file_name)
-    return Dataset.of(rows, key or conventional_key(rows.schema)).without_ignored()
+    key = key or conventional_key(rows.schema)
+    if key is None:
+        rows, key = with_file_positions(rows, GENERATED_KEY), GENERATED_KEY
+    return Dataset.of(rows, key).without_ignored()

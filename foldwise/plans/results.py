@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.comparison import latest_runs
-from foldwise.operators.prediction_log import summarize_models
+from foldwise.operators.prediction_log import MODEL_KEY, summarize_models
 from foldwise.sources.results import tag_results
 from foldwise.sources.versioned import VersionedTable
-from foldwise.sources.workspace import measure
+from foldwise.sources.workspace import materialize
 
 _LATEST_SCHEMA = (
     "algorithm string, database string, model int, run_id bigint, "
@@ -34,15 +34,12 @@ class LatestResults:
     def merge(self, results: DataFrame) -> None:
         """Upsert :func:`results_of_runs`. A newer run replaces all rows of an older one.
 
-        Batches may come in any order, and a batch without a newer run changes nothing.
+        Batches may come in any order. A run that comes again has its figures refreshed, and a batch
+        without news writes nothing.
         """
         stored = self.read()
-        unseen = results.select(*stored.columns).join(stored, "run_id", "left_anti")
-        candidates = stored.withColumn("is_new", F.lit(False)).unionByName(
-            unseen.withColumn("is_new", F.lit(True))
-        )
-        merged = measure(
-            latest_runs(candidates, ["algorithm", "database"]), n_new=F.count_if("is_new")
-        )
-        if merged.figures["n_new"]:
-            self._table.write(merged.rows.drop("is_new"), self._table.next_version())
+        batch = results.select(*stored.columns)
+        candidates = batch.unionByName(stored.join(batch, list(MODEL_KEY), "left_anti"))
+        merged = materialize(latest_runs(candidates, ["algorithm", "database"]))
+        if not merged.subtract(stored).isEmpty():
+            self._table.write(merged, self._table.next_version())

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.operators import comparison, prediction_log
+from foldwise.operators import comparison, diagnostics, prediction_log
 from foldwise.operators.decomposition import decompose, summarize
+from foldwise.operators.partitioning import slice_by_time
 from foldwise.operators.resampling import STANDARD_SEEDS
 from foldwise.plans.predictions import EvaluationTable, delivery_report
 from foldwise.plans.results import LatestResults, results_of_runs
 from foldwise.queries import tables
 from foldwise.sources.results import read_results, write_results
 from foldwise.sources.workspace import materialize, new_folder
-from foldwise.streaming.replay import slice_by_time
 
 N_REPEATS = len(STANDARD_SEEDS)
 
@@ -60,6 +60,23 @@ def class_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize(histories, ["run_id", "label"]).withColumn("label", F.col("label").cast("int"))
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In each run, the instances of each class by the class that they are usually taken for."""
+    histories = prediction_log.histories(_classifier_log(spark, data_dir))
+    return diagnostics.confusion_counts(histories, ["run_id"])
+
+
+def kohavi_wolpert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model's error split the way most papers do, so that it can be set beside theirs."""
+    histories = prediction_log.histories(tables.prediction_log(spark, data_dir))
+    return diagnostics.kohavi_wolpert(histories, prediction_log.MODEL_KEY)
+
+
+def member_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two members of each ensemble disagree, and how often both are wrong."""
+    return diagnostics.member_diversity(tables.prediction_log(spark, data_dir))
+
+
 def repeat_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run's figures settle as repeats are added."""
     log = _classifier_log(spark, data_dir)

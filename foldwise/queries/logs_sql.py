@@ -46,6 +46,28 @@ SELECT run_id, judged.label::INT AS label, count(*) AS n_instances,
        count(*) FILTER (central <> judged.label) AS n_biased, {_MEANS}
 FROM ({INSTANCE_ERRORS}) judged WHERE model = -1 GROUP BY run_id, judged.label"""
 
+CONFUSION_COUNTS = f"""
+SELECT run_id, label::INT AS label, central, count(*) AS n_instances
+FROM ({INSTANCE_ERRORS}) WHERE model = -1 GROUP BY ALL"""
+
+KOHAVI_WOLPERT_SUMMARY = f"""
+WITH shares AS (
+    SELECT run_id, instance_id, model, prediction, min(min(label)) OVER history AS truth,
+           count(*) / sum(count(*)) OVER history AS p
+    FROM {_LOG} GROUP BY run_id, instance_id, model, prediction
+    WINDOW history AS (PARTITION BY run_id, instance_id, model))
+SELECT run_id, model, count(*) AS n_instances, avg(1 - hit) AS error,
+       avg((1 - 2 * hit + squares) / 2) AS squared_bias, avg((1 - squares) / 2) AS variance
+FROM (SELECT run_id, model, sum(if(prediction = truth, p, 0)) AS hit, sum(p * p) AS squares
+      FROM shares GROUP BY run_id, instance_id, model)
+GROUP BY ALL"""
+
+MEMBER_DIVERSITY = f"""
+SELECT run_id, count(*) AS n_pairs, avg((a.prediction <> b.prediction)::INT) AS disagreement,
+       avg((a.prediction <> a.label AND b.prediction <> b.label)::INT) AS double_fault
+FROM {_LOG} a JOIN {_LOG} b USING (run_id, instance_id, repeat_no)
+WHERE 0 <= a.model AND a.model < b.model GROUP BY run_id"""
+
 _SHORTENED = f"{_LOG} JOIN range(1, 11) limits(n_repeats) ON repeat_no < n_repeats AND model = -1"
 
 ERROR_BY_REPEATS = f"""

@@ -8,6 +8,7 @@ from foldwise.queries.tables_sql import (
     WHOLE_TABLE,
     cells_of,
     encoded,
+    hashed,
 )
 
 
@@ -51,10 +52,7 @@ pair_ranks AS (
     SELECT split, own.pair, own.mi, 1 + count_if({_outranked_by("mi", "pair")})::INT AS mi_rank
     FROM dependence own JOIN dependence rival USING (split) GROUP BY ALL)"""
 
-RANDOMLY_ALLOWED = (
-    "('0x' || md5(concat_ws(':', 0, model, later.f - 1, earlier.f - 1))[:8])::BIGINT"
-    " < 0.6 * 2 ** 32"
-)
+RANDOMLY_ALLOWED = hashed("0, model, later.f - 1, earlier.f - 1") + " < 0.6 * 2 ** 32"
 
 
 def links(models: str = "[-1]", allowed: str = "true") -> str:

@@ -1,46 +1,70 @@
 """Variations on the experiment: sweeps, other encodings, other losses, other classifiers."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.learners.bayes import Aode, KdbSweep, NaiveBayes
+from foldwise.learners.base import Learner
+from foldwise.learners.bayes import A2de, Aode, Kdb, KdbSweep, NaiveBayes
 from foldwise.learners.mllib import SparkClassifier
 from foldwise.learners.trees import TreeDepthSweep
+from foldwise.operators.dataset import GENERATED_KEY, Dataset, discrete_columns
 from foldwise.operators.decomposition import ENSEMBLE, FIGURES
 from foldwise.operators.partitioning import run_concurrently
 from foldwise.operators.resampling import RepeatedKFold
 from foldwise.operators.voting import brier_score
-from foldwise.plans.experiment import bias_variance
+from foldwise.plans import experiment
 from foldwise.queries import tables
 from foldwise.queries.experiments import PARALLEL_FITS
+from foldwise.sources.datasets import with_file_positions
+
+
+def bias_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A2DE on the specimens, whose members show what a long-tailed feature costs in variance."""
+    return experiment.bias_variance(tables.specimens(spark, data_dir), A2de())
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2-dependence classifier trained on a sixteenth, a quarter and all of the inspections."""
+    data = tables.inspections(spark, data_dir)
+    return experiment.learning_curve(data, Kdb(k=2), [0.0625, 0.25, 1.0]).select("share", *FIGURES)
 
 
 def kdb_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How bias and variance trade off on the inspections with 0 to 3 parents per feature."""
-    summary = bias_variance(tables.inspections(spark, data_dir), KdbSweep(max_k=3))
+    summary = experiment.bias_variance(tables.inspections(spark, data_dir), KdbSweep(max_k=3))
     return summary.filter(F.col("model") != ENSEMBLE).select(F.col("model").alias("k"), *FIGURES)
 
 
 def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How bias and variance trade off on the spectra as a tree grows 2, 4 and 8 splits deep."""
-    sweep = TreeDepthSweep(max_depth=8, depths=(2, 4))
-    summary = bias_variance(tables.spectra(spark, data_dir), sweep, parallelism=PARALLEL_FITS)
+    data, sweep = tables.spectra(spark, data_dir), TreeDepthSweep(max_depth=8, depths=(2, 4))
+    summary = experiment.bias_variance(data, sweep, parallelism=PARALLEL_FITS)
     return summary.select(F.col("model").alias("max_depth"), *FIGURES)
 
 
 def bias_variance_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes with cuts and dictionaries fitted on the whole table, and per training set."""
     data = tables.inspections(spark, data_dir)
+    return _compare_encodings(
+        spark,
+        whole_table=(data, NaiveBayes()),
+        per_split=(data, NaiveBayes(encode_per_split=True)),
+    )
 
-    def evaluate(encoding: str, per_split: bool) -> DataFrame:
-        summary = bias_variance(data, NaiveBayes(encode_per_split=per_split))
-        return summary.select(F.lit(encoding).alias("encoding"), *FIGURES)
 
-    jobs = [lambda: evaluate("whole_table", False), lambda: evaluate("per_split", True)]
-    return reduce(DataFrame.unionByName, run_concurrently(spark, jobs))
+def bias_variance_discrete_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive Bayes on the same questionnaires and folds, with codes binned and kept as they are."""
+    forms = tables.questionnaires(spark, data_dir)
+    keyed = with_file_positions(forms, GENERATED_KEY)
+    discrete = Dataset.of(keyed, GENERATED_KEY, discrete=discrete_columns(forms.schema)).usable()
+    return _compare_encodings(
+        spark,
+        binned=(Dataset.of(discrete.rows, GENERATED_KEY), NaiveBayes()),
+        discrete=(discrete, NaiveBayes()),
+    )
 
 
 def cross_val_brier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +80,16 @@ def bias_variance_custom_classifier(spark: SparkSession, data_dir: str) -> DataF
     is_finite = " AND ".join(f"abs({band}) < double('inf')" for band in data.roles.continuous)
     finite = data.with_rows(data.rows.filter(is_finite))
     regression = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=15, tol=1e-3)
-    return bias_variance(finite, SparkClassifier(regression), parallelism=PARALLEL_FITS)
+    return experiment.bias_variance(finite, SparkClassifier(regression), parallelism=PARALLEL_FITS)
 
 
 def bias_variance_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive Bayes on 64 features that come packed in one vector column."""
-    return bias_variance(tables.embeddings(spark, data_dir), NaiveBayes())
+    return experiment.bias_variance(tables.embeddings(spark, data_dir), NaiveBayes())
+
+
+def _compare_encodings(spark: SparkSession, **encodings: tuple[Dataset, Learner]) -> DataFrame:
+    jobs = [partial(experiment.bias_variance, *arguments) for arguments in encodings.values()]
+    summaries = zip(encodings, run_concurrently(spark, jobs))
+    named = [summary.select(F.lit(name).alias("encoding"), *FIGURES) for name, summary in summaries]
+    return reduce(DataFrame.unionByName, named)

@@ -1,8 +1,23 @@
 """DuckDB SQL for the results of :mod:`foldwise.queries.studies`."""
 
-from foldwise.queries.bayes_sql import AODE, NAIVE_BAYES, k_dependent
+from foldwise.queries.bayes_sql import A2DE, AODE, NAIVE_BAYES, k_dependent
 from foldwise.queries.experiments_sql import SUMMED, decomposed, predicted
-from foldwise.queries.tables_sql import CROSS_VALIDATION_ENCODED_PER_SPLIT, EMBEDDINGS, INSPECTIONS
+from foldwise.queries.tables_sql import (
+    CROSS_VALIDATION_ENCODED_PER_SPLIT,
+    EMBEDDINGS,
+    INSPECTIONS,
+    SPECIMENS,
+    cross_validation,
+)
+
+SPECIMEN_A2DE_ERROR = decomposed(SPECIMENS, A2DE, SUMMED)
+
+ERROR_BY_TRAINING_SHARE = " UNION ALL ".join(
+    f"""
+SELECT {share}::DOUBLE AS share, error, bias, variance
+FROM ({decomposed(INSPECTIONS, k_dependent("2"), samples=cross_validation(share))})"""
+    for share in (0.0625, 0.25, 1.0)
+)
 
 ERROR_BY_K = f"""
 SELECT model AS k, error, bias, variance

@@ -72,9 +72,14 @@ splits AS (
     FROM range(10) repeats(repeat_no), range(3) folds(fold_no))"""
 
 
+def hashed(values: str) -> str:
+    """The first eight hex digits of the MD5 digest of values joined by colons, as a number."""
+    return f"('0x' || md5(concat_ws(':', {values}))[:8])::BIGINT"
+
+
 def fold_of(key: str) -> str:
     """The fold of a key under ``seed``."""
-    return f"('0x' || md5(seed || ':' || {key})[:8])::BIGINT % 3"
+    return hashed(f"seed, {key}") + " % 3"
 
 
 def cells_of(table: Table, condition: str = "true") -> str:
@@ -125,12 +130,19 @@ WHOLE_TABLE = """
 samples AS (SELECT 0 AS split, *, label IS NOT NULL AS trains, true AS scored FROM instances),
 sizes AS (SELECT 0 AS split, f, count(*) AS v FROM codes GROUP BY f)"""
 
-CROSS_VALIDATION = f"""{SPLITS},
+
+def cross_validation(share: float) -> str:
+    """``samples`` and ``sizes`` of 30 splits that train on a share of their training rows."""
+    return f"""{SPLITS},
 samples AS (
-    SELECT split, instances.*, {fold_of("id")} <> fold_no AS trains, NOT trains AS scored
+    SELECT split, instances.*, {fold_of("id")} = fold_no AS scored,
+           NOT scored AND {hashed("0, id")} < {share} * 2 ** 32 AS trains
     FROM instances, splits),
 sizes AS (SELECT split, f, count(*) AS v FROM codes, splits GROUP BY ALL)"""
 
+
+CROSS_VALIDATION = cross_validation(1.0)
+
 CROSS_VALIDATION_ENCODED_PER_SPLIT = f"""{SPLITS},
 split_cells AS (SELECT split, cells.*, {fold_of("id")} <> fold_no AS trains FROM cells, splits),
 split_cuts AS ({quartiles_of("(FROM split_cells WHERE trains)", "split, f")}),

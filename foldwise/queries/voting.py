@@ -33,5 +33,10 @@ def brier_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return voting.member_brier_scores(_scores(spark, data_dir), ["ensemble"])
 
 
+def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ensemble and tenth of confidence, how often its soft vote is really right."""
+    return voting.calibration(_scores(spark, data_dir), ["ensemble"])
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(tables.ensemble_scores(spark, data_dir), "score_id")

@@ -54,3 +54,10 @@ FROM (SELECT ensemble, model, sum((p - (c = label)::INT) ** 2) AS loss
       FROM (SELECT *, score / sum(score) OVER (PARTITION BY score_id, model) AS p FROM scores)
       JOIN labelled USING (score_id) GROUP BY ensemble, model, score_id)
 GROUP BY ALL"""
+
+ACCURACY_BY_CONFIDENCE = f"""
+WITH {_VOTES}
+SELECT ensemble, least(floor((share + 1e-9) * 10), 9)::INT AS band, count(*) AS n,
+       avg(share) AS confidence, avg((prediction = label)::INT) AS accuracy
+FROM (SELECT score_id, max(score) / sum(score) AS share FROM scores WHERE model = -1 GROUP BY ALL)
+JOIN soft USING (score_id) JOIN labelled USING (score_id) GROUP BY ALL"""

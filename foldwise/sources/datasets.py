@@ -1,6 +1,7 @@
 """Readers for labelled data sets and prediction logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldwise.sources.files import join_path, literal_path, read_table
 
@@ -16,6 +17,17 @@ def read_dataset(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
     return spark.read.parquet(literal_path(join_path(folder, file_name)))
 
 
+def with_file_positions(dataset: DataFrame, name: str) -> DataFrame:
+    """Put a column in front of :func:`read_dataset`'s that names each row's file and place in it.
+
+    This identity costs no copy of the data, and is the same however the files are split into tasks
+    or wherever the data set is moved. Partition folders count as part of a file's name.
+    """
+    file = F.regexp_extract("_metadata.file_path", r"(/[^/]+=[^/]*)*/[^/]+$", 0)
+    position = F.concat_ws("#", F.xxhash64(file), "_metadata.row_index")
+    return dataset.select(position.alias(name), "*")
+
+
 def read_prediction_log(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
     """A Parquet prediction log, with the fixed evaluation schema."""
     return read_table(spark, join_path(folder, file_name), EVALUATION_SCHEMA)

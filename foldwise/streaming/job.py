@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldwise.functions.columns import column
+from foldwise.operators.partitioning import SHUFFLE_PARTITIONS_SETTING
 from foldwise.sources.files import join_path
 from foldwise.sources.versioned import VersionedTable
 
@@ -56,7 +57,7 @@ class StreamingJob(ABC):
             .option("checkpointLocation", join_path(self._table.folder, "_checkpoint"))
             .foreachBatch(self._store)
         )
-        with _state_on_disk(stream.sparkSession):
+        with _state_defaults(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -84,12 +85,17 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that a stream fixes for good when it first starts, if they are unset."""
+    defaults = {
+        _STATE_STORE_SETTING: _ROCKSDB,
+        SHUFFLE_PARTITIONS_SETTING: spark.sparkContext.defaultParallelism,
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,21 +1,12 @@
 """Backfilling a streaming job from a stored table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldwise.functions.columns import column
+from foldwise.operators.partitioning import slice_by_time
 from foldwise.sources.workspace import new_folder
 from foldwise.streaming.job import StreamingJob, arriving_files
 
 
-def slice_by_time(rows: DataFrame, time: str, n_slices: int) -> list[DataFrame]:
-    """All rows, in ``n_slices`` equal spans of a date or timestamp. Nulls join the first."""
-    seconds = F.unix_seconds(column(time).cast("timestamp"))
-    first, last = rows.agg(F.min(seconds), F.max(seconds) + 1).first()
-    number = F.coalesce(F.width_bucket(seconds, F.lit(first), F.lit(last), n_slices), F.lit(1))
-    return [rows.filter(number == position + 1) for position in range(n_slices)]
-
-
 def replay(job: StreamingJob, rows: DataFrame, time: str, n_deliveries: int = 3) -> DataFrame:
     """Deliver a table to a new job in the order of ``time``, and return the job's result.
 

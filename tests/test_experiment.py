@@ -2,6 +2,7 @@
 
 import csv
 import random
+import shutil
 from collections import Counter
 from math import ceil, prod
 from statistics import mean
@@ -19,7 +20,8 @@ from foldwise import (
     run_experiment,
 )
 from foldwise.cli import main
-from foldwise.queries import experiments, tables
+from foldwise.queries import experiments, studies, tables
+from foldwise.sources.datasets import read_dataset, with_file_positions
 from tests.comparing import rows_of
 
 TOY = "toy [1].v2.parquet"
@@ -149,3 +151,31 @@ def test_a_table_without_a_key_errs_like_a_refit_on_other_folds(spark, awkward_d
     (result,) = experiments.experiment_keyless_table(spark, awkward_dir).collect()
     assert result.error == pytest.approx(mean(mistakes), abs=0.01)
     assert experiments.experiment_keyless_table(spark, awkward_dir).collect() == [result]
+
+
+def test_file_positions_identify_rows_however_the_files_are_read(spark, tmp_path):
+    equal = spark.range(60, numPartitions=3).selectExpr("'a' AS x", "id % 2 AS part")
+    equal.write.partitionBy("part").parquet(str(tmp_path / "first"))
+    shutil.copytree(tmp_path / "first", tmp_path / "copy")
+
+    def positions(name):
+        return rows_of(with_file_positions(read_dataset(spark, str(tmp_path), name), "place"))
+
+    expected = positions("first")
+    assert len({place for place, *_ in expected}) == 60
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    try:
+        assert positions("copy") == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_rare_count_is_lost_in_bins_but_not_as_a_category(spark, tmp_path):
+    spark.range(200).selectExpr(
+        "int(id % 8 = 0) AS complaints", "nullif(id > 0, false) AS renewed", "complaints AS rating"
+    ).write.parquet(str(tmp_path / "survey_forms.parquet"))
+    errors = studies.bias_variance_discrete_features(spark, str(tmp_path))
+    assert dict(errors.select("encoding", "error").collect()) == {
+        "binned": pytest.approx(24 / 199),
+        "discrete": 0,
+    }

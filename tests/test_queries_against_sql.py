@@ -36,6 +36,8 @@ SQL = {
     experiments.experiment_random_kdb: experiments_sql.RANDOM_KDB_RESULT,
     experiments.experiment_wide_table: experiments_sql.WIDE_TABLE_RESULT,
     experiments.experiment_batch_resume: experiments_sql.BATCH_RESULTS,
+    studies.bias_variance: studies_sql.SPECIMEN_A2DE_ERROR,
+    studies.learning_curve: studies_sql.ERROR_BY_TRAINING_SHARE,
     studies.kdb_k_sweep: studies_sql.ERROR_BY_K,
     studies.bias_variance_leak_free: studies_sql.ERROR_BY_ENCODING,
     studies.cross_val_brier: studies_sql.OUT_OF_FOLD_BRIER,
@@ -85,6 +87,7 @@ SQL = {
     voting.ensemble_hard_vote: voting_sql.HARD_VOTES,
     voting.member_predictions: voting_sql.MEMBER_PREDICTIONS,
     voting.vote_rule_comparison: voting_sql.MISTAKES_BY_VOTE_RULE,
+    voting.calibration_curve: voting_sql.ACCURACY_BY_CONFIDENCE,
     voting.brier_score: voting_sql.BRIER_SCORES,
     logs.union_predictions: logs_sql.DELIVERY_REPORT,
     logs.audit_prediction_log: logs_sql.LOG_AUDIT,
@@ -92,6 +95,9 @@ SQL = {
     logs.instance_decomposition: logs_sql.INSTANCE_ERRORS,
     logs.model_summary: logs_sql.MODEL_SUMMARY,
     logs.class_decomposition: logs_sql.ERROR_BY_CLASS,
+    logs.confusion_matrix: logs_sql.CONFUSION_COUNTS,
+    logs.kohavi_wolpert_summary: logs_sql.KOHAVI_WOLPERT_SUMMARY,
+    logs.member_diversity: logs_sql.MEMBER_DIVERSITY,
     logs.repeat_convergence: logs_sql.ERROR_BY_REPEATS,
     logs.ensemble_gain: logs_sql.ENSEMBLE_GAIN,
     logs.algorithm_ranking: logs_sql.ALGORITHM_RANKS,
