@@ -14,8 +14,10 @@ import pyarrow as pa
 
 from foldwise.kernels.matrices import MISSING, row_keys, to_lists, to_matrix
 
-# A member's scores for one step stay in the processor's cache.
+# A step is short enough for a member's scores to stay in the processor's cache, and for its rows'
+# places in all feature sets to stay in memory.
 _SCORES_PER_STEP = 60_000
+_PLACES_PER_STEP = 8_000_000
 
 
 class Factor(NamedTuple):
@@ -96,7 +98,8 @@ class Scorer:
     def score(self, batch: pa.RecordBatch, cells: dict) -> Iterator[pa.RecordBatch]:
         """The scored rows of a batch."""
         codes, splits = to_matrix(batch["features"]), to_matrix(batch["splits"], 1)
-        step = max(1, _SCORES_PER_STEP // (splits.shape[1] * self.n_classes))
+        n_scored = min(_SCORES_PER_STEP // self.n_classes, _PLACES_PER_STEP // len(cells))
+        step = max(1, n_scored // splits.shape[1])
         for start in range(0, batch.num_rows, step):
             rows = slice(start, start + step)
             result = to_lists(self._combine(self._joints(codes[rows], splits[rows], cells)))

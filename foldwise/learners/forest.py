@@ -117,9 +117,8 @@ class Forest:
             .select(*kept, "_numbers", "_categories", roots[F.col("_tree")].alias("_node"))
         )
 
-        rules = self._rules(fields)
         moved = [*kept, *map(column, ["_numbers", "_categories"]), F.expr(_NEXT_NODE)]
-        for _ in range(self._stored.figures["depth"] or 0):
+        for rules in self._rules_by_level(fields):
             walking = lookup(walking, rules, ["_node"]).select(*moved)
 
         leaves = self._stored.rows.selectExpr("node_id AS _node", "tree_no", "class_counts")
@@ -169,12 +168,16 @@ class Forest:
             array_of(map(category, fields)).cast(f"array<{listed_type}>").alias("_categories"),
         )
 
-    def _rules(self, fields: list[StructField]) -> Measured:
-        """The nodes that are no leaves, with their feature as a number."""
+    def _rules_by_level(self, fields: list[StructField]) -> list[Measured]:
+        """For each level a table with its inner nodes, their features given as numbers.
+
+        A small forest serves all levels whole. Of a large one, the upper levels are still small.
+        """
         names = array_literal([field.name for field in fields], "string")
         numeric = array_literal([field.name for field in fields if _is_number(field)], "string")
         feature = F.col("feature")
         rules = self._stored.rows.select(
+            F.col("node_depth").alias("_level"),
             F.col("node_id").alias("_node"),
             (F.array_position(names, feature) - 1).cast("int").alias("_feature"),
             F.when(F.array_contains(numeric, feature), F.col("threshold")).alias("_threshold"),
@@ -182,7 +185,10 @@ class Forest:
         )
         has_rule = rules.dropna("all", subset=["_threshold", "_left_values"])
         splits = has_rule.dropna("any", subset=["_feature", "_left_id", "_right_id"])
-        return replace(self._stored, rows=splits)
+        levels = range(self._stored.figures["depth"])
+        if self._stored.is_small:
+            return [replace(self._stored, rows=splits) for _ in levels]
+        return [measure(splits.filter(F.col("_level") == level)) for level in levels]
 
 
 def _is_number(field: StructField) -> bool:

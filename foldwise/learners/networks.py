@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import chain
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,13 @@ from foldwise.kernels.posteriors import Factor, Scorer
 from foldwise.operators.counting import FeatureSet, explode_feature_sets, pack_values
 from foldwise.operators.decomposition import ENSEMBLE
 from foldwise.operators.partitioning import lookup
-from foldwise.sources.workspace import Measured, materialize, row_bytes, small_table_bytes
+from foldwise.sources.workspace import Measured, materialize, small_table_bytes
 
 Network = list[Factor]
 
 _OUTPUT_TYPES = {"predictions": "array<array<int>>", "posteriors": "array<array<array<double>>>"}
 _MIN_BLOCK_ROWS = 256
+_DOUBLE_BYTES = 8
 
 
 def network(
@@ -77,7 +80,8 @@ class CountedNetworks:
             output, DataType.fromDDL(_OUTPUT_TYPES[output])
         )
         small, large = self._divide_sets()
-        shared = instances.sparkSession.sparkContext.broadcast(self._cells_of(small).toArrow())
+        small_cells = self._restrict(self.cells.rows, small).toArrow()
+        shared = instances.sparkSession.sparkContext.broadcast(small_cells)
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells = scorer.index_cells(shared.value, small)
@@ -108,6 +112,10 @@ class CountedNetworks:
             .drop("_scores")
         )
 
+    @cached_property
+    def _sets(self) -> list[FeatureSet]:
+        return needed_sets(self.networks)
+
     def _factors_by_member(self) -> list[dict[Factor, np.ndarray]]:
         """For each member, every factor that it has in any split, and in which."""
         return [
@@ -120,22 +128,29 @@ class CountedNetworks:
 
     def _divide_sets(self) -> tuple[dict[int, FeatureSet], dict[int, FeatureSet]]:
         """The numbered feature sets that together fit the broadcast limit, and the others."""
-        small, large = dict(enumerate(needed_sets(self.networks))), {}
-        if not self.cells.is_small:
-            cells = self.cells.rows
-            room = small_table_bytes(cells.sparkSession)
-            sizes = cells.groupBy("set_no").agg(F.sum(row_bytes(cells))).collect()
-            for n_bytes, number in sorted((n_bytes, number) for number, n_bytes in sizes):
-                room -= n_bytes
-                if room < 0:
-                    large[number] = small.pop(number)
+        small, large = dict(enumerate(self._sets)), {}
+        room = small_table_bytes(self.cells.rows.sparkSession)
+        if self._bytes_in_task(self.cells.n_rows, self.cells.n_rows) <= room:
+            return small, large
+
+        sizes = {}
+        for number, n_cells in self.cells.rows.groupBy("set_no").count().collect():
+            n_possible = prod(self.cardinalities[0][feature] for feature in small[number])
+            sizes[number] = self._bytes_in_task(n_cells, min(n_cells, n_possible))
+        for number in sorted(sizes, key=sizes.get):
+            room -= sizes[number]
+            if room < 0:
+                large[number] = small.pop(number)
         return small, large
 
-    def _cells_of(self, sets: Mapping[int, FeatureSet]) -> DataFrame:
-        return self._restrict(self.cells.rows, sets)
+    def _bytes_in_task(self, n_cells: int, n_combinations: int) -> int:
+        """Cells arrive as sparse rows, but a task lays out all classes of each combination."""
+        sparse = n_cells * self.cells.n_bytes // max(self.cells.n_rows, 1)
+        return max(sparse, n_combinations * self.n_classes * len(self.networks) * _DOUBLE_BYTES)
 
     def _restrict(self, rows: DataFrame, sets: Mapping[int, FeatureSet]) -> DataFrame:
-        chosen = [number in sets for number in range(len(needed_sets(self.networks)))]
+        """The rows whose ``set_no`` is one of ``sets``, which may be thousands."""
+        chosen = [number in sets for number in range(len(self._sets))]
         return rows.filter(array_literal(chosen, "boolean")[F.col("set_no")])
 
     def _cut_into_blocks(self, instances: DataFrame, n_large_sets: int) -> DataFrame:
@@ -144,9 +159,8 @@ class CountedNetworks:
         Sorting by the features with the most values keeps the instances of a rare cell together,
         so that most cells are fetched once. The position parts a large group of equal instances.
         """
-        cell_bytes = self.cells.n_bytes // self.cells.n_rows
-        room = small_table_bytes(instances.sparkSession)
-        n_rows = max(_MIN_BLOCK_ROWS, room // (n_large_sets * self.n_classes * cell_bytes))
+        row_bytes = n_large_sets * self._bytes_in_task(self.n_classes, 1)
+        n_rows = max(_MIN_BLOCK_ROWS, small_table_bytes(instances.sparkSession) // row_bytes)
         n_values = self.cardinalities[0]
         features = sorted(range(len(n_values)), key=lambda feature: -n_values[feature])
         positioned = materialize(instances.withColumn("_position", F.monotonically_increasing_id()))
@@ -156,13 +170,12 @@ class CountedNetworks:
 
     def _fetch_cells(self, blocks: DataFrame, large: Mapping[int, FeatureSet]) -> DataFrame:
         """The cells of the large sets, once for each block that has an instance in them."""
-        sets = needed_sets(self.networks)
-        exploded, values = explode_feature_sets(blocks, sets)
+        exploded, values = explode_feature_sets(blocks, self._sets)
         wanted = (
             self._restrict(exploded, large)
             .select("_block", "set_no", *values)
             .distinct()
-            .select(F.col("_block").alias("_wanted_by"), "set_no", pack_values(values, sets))
+            .select(F.col("_block").alias("_wanted_by"), "set_no", pack_values(values, self._sets))
         )
-        cells = replace(self.cells, rows=self._cells_of(large))
+        cells = replace(self.cells, rows=self._restrict(self.cells.rows, large))
         return lookup(wanted, cells, ["set_no", "values"]).filter(F.col("label").isNotNull())

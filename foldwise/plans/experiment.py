@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,13 +108,16 @@ def run_batch(
     file_names: Sequence[str],
     algorithms: Sequence[str],
     parallelism: int = 1,
+    *,
+    at_a_time: int = 1,
     max_experiments: int | None = None,
 ) -> DataFrame:
     """Run every algorithm on every data set; return the results of all finished experiments.
 
     Names and files are checked before any work. Starting a stopped batch again leaves finished
     experiments untouched and redoes unfinished ones. ``max_experiments`` stops on purpose after
-    that many new experiments, for a batch that has to fit into several time slots.
+    that many new experiments, for a batch that has to fit into several time slots. Data sets too
+    small to fill the cluster finish sooner with several experiments ``at_a_time``.
     """
     for algorithm in algorithms:
         learner_named(algorithm)
@@ -132,8 +135,8 @@ def run_batch(
     def run(folder: str) -> None:
         run_experiment(spark, input_folder, output_folder, *experiments[folder], parallelism)
 
-    for folder in pending[:max_experiments]:
-        write_once(spark, folder, run)
+    jobs = [partial(write_once, spark, folder, run) for folder in pending[:max_experiments]]
+    run_concurrently(spark, jobs, at_a_time)
     return read_results(spark, *[folder for folder in experiments if is_finished(spark, folder)])
 
 

@@ -87,8 +87,8 @@ def experiment_batch_resume(
     """Two algorithms on two data sets: one experiment as a trial, then the batch resumes."""
     folder = output_dir or new_folder(spark, "experiments")
     file_names, algorithms = ["inspections.parquet", "specimens.parquet"], ["naivebayes", "aode"]
-    run_batch(spark, data_dir, folder, file_names, algorithms, PARALLEL_FITS, max_experiments=1)
-    return run_batch(spark, data_dir, folder, file_names, algorithms, PARALLEL_FITS)
+    run_batch(spark, data_dir, folder, file_names, algorithms, max_experiments=1)
+    return run_batch(spark, data_dir, folder, file_names, algorithms, at_a_time=3)
 
 
 def _run(

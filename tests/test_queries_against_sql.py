@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns what DuckDB computes by brute force."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from foldwise.queries import (
@@ -24,6 +26,7 @@ from foldwise.queries import (
     voting,
     voting_sql,
 )
+from foldwise.sources.workspace import SMALL_TABLE_SETTING
 from tests.comparing import assert_same_table, open_database
 
 SQL = {
@@ -145,21 +148,50 @@ WITH_GROWING_TABLES = [
 ]
 
 
-def check(query, spark, folder):
-    assert_same_table(query(spark, folder).toArrow(), open_database(folder).sql(SQL[query]))
+def run_all(spark, folder, queries):
+    """Each query's finished future. Tiny jobs mostly wait, so they run side by side."""
+
+    def run(query):
+        return query(spark, folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
+def selected(request):
+    """The queries of the tests that were chosen to run and that use the requesting fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    return [test.callspec.params["query"] for test in tests]
+
+
+@pytest.fixture(scope="module")
+def usual_results(request, spark, data_dir):
+    return run_all(spark, data_dir, selected(request))
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, awkward_dir):
+    return run_all(spark, awkward_dir, selected(request))
+
+
+@pytest.fixture(scope="module")
+def large_path_results(request, spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, "0")
+    return run_all(session, awkward_dir, selected(request))
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_on_the_project_tables(spark, data_dir, query):
-    check(query, spark, data_dir)
+def test_on_the_project_tables(usual_results, data_dir, query):
+    assert_same_table(usual_results[query].result(), open_database(data_dir).sql(SQL[query]))
 
 
 @pytest.mark.parametrize("query", MEETING_ODD_ROWS)
-def test_on_odd_rows(spark, awkward_dir, query):
-    check(query, spark, awkward_dir)
+def test_on_odd_rows(odd_results, awkward_dir, query):
+    assert_same_table(odd_results[query].result(), open_database(awkward_dir).sql(SQL[query]))
 
 
 @pytest.mark.parametrize("query", WITH_GROWING_TABLES)
-def test_on_odd_rows_when_nothing_is_small(spark, awkward_dir, size_limit, query):
-    size_limit(0)
-    check(query, spark, awkward_dir)
+def test_on_odd_rows_when_nothing_is_small(large_path_results, awkward_dir, query):
+    expected = open_database(awkward_dir).sql(SQL[query])
+    assert_same_table(large_path_results[query].result(), expected)
