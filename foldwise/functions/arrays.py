@@ -40,9 +40,9 @@ def argmax(scores: Column, tolerance: float = 0.0) -> Column:
     return (position - 1).cast("int")
 
 
-def count_present(values: Column, length: int) -> Column:
-    """How many entries of an array of known length are not null."""
-    return sum(values[position].isNotNull().cast("int") for position in range(length))
+def count_present(values: Column) -> Column:
+    """How many entries of an array are not null."""
+    return F.size(F.array_compact(values))
 
 
 def array_total(scores: Column) -> Column:

@@ -10,10 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-# Working out a value's bin or code takes about as much generated code as this many casts.
+# A bin, a code or a fold takes about as much generated code as this many casts.
 CODE_TERMS = 4
 
 _MAX_INLINED_TERMS = 32
+_MAX_CONJUNCTS = 100
+_GROUP_SIZE = 4
 
 
 def quoted(name: str) -> str:
@@ -31,15 +33,17 @@ def array_of(entries: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(entries)})")
 
 
-def feature_array(entries: Iterable[Column | str], terms_each: int = 1) -> Column:
+def row_array(entries: Iterable[Column | str], terms_each: int = 1) -> Column:
     """As :func:`array_of`, for an array that is computed for every row of a possibly wide table.
 
     Whole-stage code generation turns many terms into one method too long for the JVM to compile,
-    which then runs ten times slower. Wrapping the array in a higher-order function opts out.
+    which then runs several times slower. Any higher-order function opts a step out of it, and Spark
+    then generates many short methods; so a long array gets an idle one appended.
     """
     columns = [F.expr(entry) if isinstance(entry, str) else entry for entry in entries]
-    is_long = len(columns) * terms_each > _MAX_INLINED_TERMS
-    return F.transform(F.array(columns), lambda entry: entry) if is_long else F.array(columns)
+    if len(columns) * terms_each <= _MAX_INLINED_TERMS:
+        return F.array(columns)
+    return F.concat(F.array(columns), F.expr("transform(array(), nothing -> nothing)"))
 
 
 def number_sql(name: str) -> str:
@@ -49,7 +53,7 @@ def number_sql(name: str) -> str:
 
 def as_numbers(names: Iterable[str]) -> Column:
     """Numeric columns as one array; see :func:`number_sql`."""
-    return feature_array(map(number_sql, names)).cast("array<double>")
+    return row_array(map(number_sql, names)).cast("array<double>")
 
 
 def bin_sql(name: str, cuts: Iterable[float | str]) -> str:
@@ -66,7 +70,7 @@ def as_text(name: str) -> Column:
 
 def as_texts(names: Iterable[str]) -> Column:
     """Columns of any type as one array of texts."""
-    return feature_array(f"string({quoted(name)})" for name in names).cast("array<string>")
+    return row_array(f"string({quoted(name)})" for name in names).cast("array<string>")
 
 
 def is_floating(field: StructField) -> bool:
@@ -83,7 +87,13 @@ def present_sql(field: StructField) -> str:
 
 def all_present(fields: Iterable[StructField]) -> Column:
     """True where none of the columns is null or NaN."""
-    return F.expr(" AND ".join(map(present_sql, fields)))
+    conditions = [present_sql(field) for field in fields]
+    if len(conditions) > _MAX_CONJUNCTS:
+        # Catalyst overflows its stack on a long chain of ANDs, and from a single condition on many
+        # aliased columns it infers exponentially many. Small groups avoid both.
+        starts = range(0, len(conditions), _GROUP_SIZE)
+        conditions = [f"least(true, {', '.join(conditions[at:][:_GROUP_SIZE])})" for at in starts]
+    return F.expr(" AND ".join(conditions))
 
 
 def utc_day(instant: Column) -> Column:

@@ -104,7 +104,7 @@ class BayesModel:
         kept = F.struct(*map(column, keep)).alias("kept")
         instances = self.encoder.transform(rows, [kept], with_label=False).select(
             "kept",
-            count_present(F.col("features"), len(self.encoder.roles.features)).alias("n_used"),
+            count_present(F.col("features")).alias("n_used"),
             F.array(F.lit(0)).alias("splits"),
             "features",
         )

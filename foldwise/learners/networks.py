@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import chain
 from math import prod
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from foldwise.functions.arrays import SCORE_TOLERANCE, array_literal
 from foldwise.kernels.posteriors import Factor, Scorer
+from foldwise.kernels.scoring_task import ScoringTask
 from foldwise.operators.counting import FeatureSet, explode_feature_sets, pack_values
 from foldwise.operators.decomposition import ENSEMBLE
 from foldwise.operators.partitioning import lookup
@@ -23,7 +24,10 @@ from foldwise.sources.workspace import Measured, materialize, small_table_bytes
 
 Network = list[Factor]
 
-_OUTPUT_TYPES = {"predictions": "array<array<int>>", "posteriors": "array<array<array<double>>>"}
+_OUTPUT_COLUMNS = {
+    "predictions": "predictions array<array<int>>",
+    "posteriors": "posteriors array<array<array<double>>>",
+}
 _MIN_BLOCK_ROWS = 256
 _DOUBLE_BYTES = 8
 
@@ -76,36 +80,20 @@ class CountedNetworks:
             output,
             with_members,
         )
-        schema = StructType(instances.drop("features").schema.fields).add(
-            output, DataType.fromDDL(_OUTPUT_TYPES[output])
-        )
+        passed_on = instances.drop("features").schema.fields
+        schema = StructType(passed_on + StructType.fromDDL(_OUTPUT_COLUMNS[output]).fields)
         small, large = self._divide_sets()
         small_cells = self._restrict(self.cells.rows, small).toArrow()
         shared = instances.sparkSession.sparkContext.broadcast(small_cells)
-
-        def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cells = scorer.index_cells(shared.value, small)
-            for batch in batches:
-                yield from scorer.score(batch, cells)
-
-        # Filled by the first block of each task.
-        shared_cells = {}
-
-        def score_block(rows: pa.Table, fetched: pa.Table) -> pa.Table:
-            if not shared_cells:
-                shared_cells.update(scorer.index_cells(shared.value, small))
-            cells = shared_cells | scorer.index_cells(fetched, large)
-            batches = rows.drop_columns("_block").to_batches()
-            return pa.Table.from_batches(
-                [scored for batch in batches for scored in scorer.score(batch, cells)]
-            )
+        task = ScoringTask(scorer, shared, small, large, to_arrow_schema(schema))
 
         if large:
             blocks = self._cut_into_blocks(instances, len(large))
             fetched = self._fetch_cells(blocks, large).groupBy("_wanted_by")
-            scored = blocks.groupBy("_block").cogroup(fetched).applyInArrow(score_block, schema)
+            paired = blocks.groupBy("_block").cogroup(fetched)
+            scored = paired.applyInArrow(lambda rows, cells: task.score_block(rows, cells), schema)
         else:
-            scored = instances.mapInArrow(score_partition, schema)
+            scored = instances.mapInArrow(task.score_partition, schema)
         return (
             scored.select("*", F.posexplode(output).alias("model", "_scores"))
             .withColumns({"model": F.col("model") + ENSEMBLE, output: F.col("_scores")})

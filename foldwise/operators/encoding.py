@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import array_literal, gather_by_position
-from foldwise.functions.columns import CODE_TERMS, as_numbers, bin_sql, feature_array
+from foldwise.functions.columns import CODE_TERMS, as_numbers, bin_sql, row_array
 from foldwise.operators.dataset import Dataset, Roles
 from foldwise.operators.dictionaries import (
     MAX_CATEGORIES,
@@ -54,7 +54,7 @@ class Encoder(ABC):
         roles = self.roles
         labels = [roles.label] if with_label else []
         coded, codes = self.dictionary.with_codes(rows, roles.categorical + labels)
-        texts = feature_array([codes[name] for name in roles.categorical], CODE_TERMS)
+        texts = row_array([codes[name] for name in roles.categorical], CODE_TERMS)
         return coded.select(
             *keep,
             *[codes[name].alias("label") for name in labels],
@@ -119,7 +119,7 @@ class BinnedEncoder(Encoder):
             f"nullif({bin_sql(name, cuts)}, 0) - 1" if first_occupied else bin_sql(name, cuts)
             for name, (cuts, first_occupied) in self.bins.items()
         )
-        return feature_array(codes, CODE_TERMS)
+        return row_array(codes, CODE_TERMS)
 
 
 @dataclass(frozen=True)
@@ -239,7 +239,7 @@ class PerSplitEncoder:
             bin_sql(name, [f"_cuts[{number * width + place}]" for place in range(width)])
             for number, name in enumerate(self.roles.continuous)
         )
-        return array_literal(padded, "array<double>"), feature_array(bins, CODE_TERMS)
+        return array_literal(padded, "array<double>"), row_array(bins, CODE_TERMS)
 
 
 def _fit_dictionary(data: Dataset) -> Dictionary:

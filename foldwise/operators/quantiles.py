@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import name_of
-from foldwise.functions.columns import CODE_TERMS, as_numbers, bin_sql, feature_array, quoted
+from foldwise.functions.columns import CODE_TERMS, as_numbers, bin_sql, quoted, row_array
 from foldwise.functions.numeric import leading_bits
 from foldwise.operators.dataset import present_values
 from foldwise.operators.ranking import with_preceding_total
@@ -140,7 +140,7 @@ def describe_bins(quantiles: DataFrame) -> DataFrame:
 
 def replace_with_bins(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace the columns named in ``cuts`` by their bins, null where a value is missing."""
-    bins = feature_array((bin_sql(name, own) for name, own in cuts.items()), CODE_TERMS)
+    bins = row_array((bin_sql(name, own) for name, own in cuts.items()), CODE_TERMS)
     binned = {name: f"_bins[{number}] AS {quoted(name)}" for number, name in enumerate(cuts)}
     return rows.withColumn("_bins", bins).selectExpr(
         *[binned.get(name, quoted(name)) for name in rows.columns]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import array_literal, positions_of
-from foldwise.functions.columns import array_of, column
+from foldwise.functions.columns import CODE_TERMS, array_of, column, row_array
 from foldwise.functions.draws import portable_hash_sql
 from foldwise.operators.dataset import Dataset
 from foldwise.sources.files import write_table
@@ -49,7 +49,7 @@ class RepeatedKFold:
         """Add the :data:`FOLDS` column. A null key fails the job that meets it."""
         data = data.keyed().spread()
         hashes = (portable_hash_sql(seed, data.roles.key) for seed in self.seeds)
-        folds = array_of(f"int({number} % {self.n_folds})" for number in hashes)
+        folds = row_array((f"int({number} % {self.n_folds})" for number in hashes), CODE_TERMS)
         return data.with_rows(data.rows.withColumn(FOLDS, folds))
 
     def with_stored_folds(self, data: Dataset) -> Dataset:

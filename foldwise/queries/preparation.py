@@ -135,7 +135,5 @@ def encode_new_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_dir or new_folder(spark, "encoder")
     BinnedEncoder.fit(tables.inspections(spark, data_dir).usable()).save(folder)
     encoder = BinnedEncoder.load(spark, folder)
-    n_features = len(encoder.roles.features)
     encoded = encoder.transform(tables.new_inspections(spark, data_dir).rows, ["inspection_id"])
-    n_coded = count_present(F.col("features"), n_features)
-    return encoded.withColumn("n_uncoded", n_features - n_coded)
+    return encoded.withColumn("n_uncoded", F.size("features") - count_present(F.col("features")))

@@ -57,10 +57,12 @@ def test_only_null_and_nan_make_a_row_unusable(spark):
     ]
 
 
-def test_a_table_of_many_computed_columns_can_be_validated(spark):
-    columns = [f"nullif(id + {number}, 0) AS x{number}" for number in range(70)]
+@pytest.mark.parametrize("n_columns", [70, 800])
+def test_a_table_of_many_computed_columns_can_be_validated(spark, n_columns):
+    columns = [f"ln(id + {number}) AS x{number}" for number in range(n_columns)]
     data = Dataset.of(spark.range(3).selectExpr(*columns, "'a' AS y"))
     assert rows_of(unusable_rows(data).select("bad_columns")) == [("x0",)]
+    assert data.usable().rows.count() == 2
 
 
 def test_validation_stores_every_row_exactly_once(spark, awkward_dir, tmp_path):

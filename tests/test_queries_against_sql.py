@@ -144,6 +144,7 @@ WITH_GROWING_TABLES = [
     bayes.bayes_predict,
     forests.forest_member_predictions,
     logs.always_biased_instances,
+    streams.stream_bayes_predict,
     streams.stream_model_counts,
 ]
 

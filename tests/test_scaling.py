@@ -1,5 +1,6 @@
 """Properties that keep jobs working when tables are large or skewed."""
 
+import re
 import uuid
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise import Aode, RepeatedKFold, bias_variance
+from foldwise.operators.encoding import BinnedEncoder
 from foldwise.operators.partitioning import lookup
 from foldwise.operators.ranking import with_preceding_total, with_tolerant_rank
 from foldwise.queries import forests, logs, tables
@@ -16,8 +18,8 @@ from tests.comparing import rows_of
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(frame):
-        frame.explain("formatted")
+    def explain(frame, mode="formatted"):
+        frame.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -88,6 +90,16 @@ def test_more_repeats_need_no_more_spark_jobs(spark, awkward_dir):
     assert 0 < count_jobs(RepeatedKFold()) <= count_jobs(RepeatedKFold(seeds=(1,), n_folds=2))
 
 
+@pytest.mark.parametrize("table", [tables.inspections, tables.spectra])
+def test_encoding_generates_methods_that_the_jvm_compiles(spark, awkward_dir, plan_of, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    data, splits = table(session, awkward_dir).usable(), RepeatedKFold()
+    rows = splits.with_folds(data).rows
+    code = plan_of(BinnedEncoder.fit(data).transform(rows, [splits.validating_splits()]), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_log_scans_prune_columns_and_push_filters(spark, awkward_dir, plan_of):
     plan = plan_of(logs.class_decomposition(spark, awkward_dir))
     assert "EqualTo(model,-1)" in plan
