@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from foldwise.functions.arrays import argmax, array_literal, name_of, positions_of, sum_by_class
-from foldwise.functions.columns import array_of, column, is_floating, number_sql, quoted
+from foldwise.functions.columns import column, is_floating, number_sql, quoted, row_array
 from foldwise.operators.decomposition import ENSEMBLE
-from foldwise.operators.partitioning import lookup, partition_by_key
+from foldwise.operators.partitioning import lookup
 from foldwise.sources.files import creating, join_path, read_json, read_table, write_json
 from foldwise.sources.workspace import Measured, measure
 
@@ -74,17 +74,15 @@ class Forest:
         """The forest's vote for each unique ``key``: ``key, keep, model, votes, prediction``."""
         votes = sum_by_class(F.col("class_counts"), len(self.classes))
         return (
-            self.leaves(rows, key, keep)
+            self.leaves(rows, [key, *keep])
             .groupBy(column(key), *map(column, keep))
             .agg(F.lit(ENSEMBLE).alias("model"), votes.alias("votes"))
             .withColumn("prediction", self.best_class(F.col("votes")))
         )
 
-    def transform_by_members(
-        self, rows: DataFrame, key: str, keep: Sequence[str] = ()
-    ) -> DataFrame:
-        """Each tree's answer: ``key, keep, model, leaf_id, class_counts, prediction``."""
-        leaves = self.leaves(rows, key, keep).withColumnRenamed("tree_no", "model")
+    def transform_by_members(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Each tree's answer: ``keep, model, leaf_id, class_counts, prediction``."""
+        leaves = self.leaves(rows, keep).withColumnRenamed("tree_no", "model")
         return leaves.withColumn("prediction", self.best_class(F.col("class_counts")))
 
     def best_class(self, counts: Column) -> Column:
@@ -92,13 +90,13 @@ class Forest:
         return name_of(argmax(counts), self.classes)
 
     def leaves(
-        self, rows: DataFrame, key: str, keep: Sequence[str] = (), trees: Column | None = None
+        self, rows: DataFrame, keep: Sequence[str], trees: Column | None = None
     ) -> DataFrame:
-        """``key, keep, tree_no, leaf_id, class_counts``, partitioned by ``key``.
+        """``keep, tree_no, leaf_id, class_counts``: the leaf that each row reaches in each tree.
 
         ``trees`` is an array of the trees that a row descends, as places in :attr:`tree_numbers`;
         by default all. Every level is one look-up of the rows' current nodes. Trees of a usual
-        size are broadcast once, and then all levels run in a single stage.
+        size are broadcast once, and then all levels run in one stage, without a shuffle.
         """
         features = sorted(self._stored.figures["features"])
         unknown = set(features) - set(rows.columns)
@@ -107,12 +105,11 @@ class Forest:
         if not self._roots:
             raise ValueError("the forest has no tree")
         fields = [rows.schema[name] for name in features]
-        kept = [column(name) for name in (key, *keep)]
+        kept = [column(name) for name in keep]
         roots = array_literal([self._roots[number] for number in self.tree_numbers], "bigint")
         trees = array_literal(range(len(self._roots)), "int") if trees is None else trees
         walking = (
-            partition_by_key(rows, key)
-            .select(*kept, *self._tested_values(fields), trees.alias("_trees"))
+            rows.select(*kept, *self._tested_values(fields), trees.alias("_trees"))
             .select("*", positions_of("_trees").alias("_position", "_tree"))
             .select(*kept, "_numbers", "_categories", roots[F.col("_tree")].alias("_node"))
         )
@@ -146,6 +143,7 @@ class Forest:
             self.nodes,
             depth=F.max("node_depth"),
             features=F.collect_set("feature"),
+            listed=F.collect_set(F.when(F.col("left_values").isNotNull(), F.col("feature"))),
             roots=F.collect_list(root),
         )
 
@@ -158,14 +156,16 @@ class Forest:
         listed_type = self.nodes.schema["left_values"].dataType.elementType.simpleString()
 
         def category(field: StructField) -> str:
+            if field.name not in self._stored.figures["listed"]:
+                return "null"
             name = quoted(field.name)
             value = f"if({name} = 0, abs({name}), {name})" if is_floating(field) else name
             return f"cast({value} AS {listed_type})"
 
         numbers = [number_sql(field.name) if _is_number(field) else "null" for field in fields]
         return (
-            array_of(numbers).cast("array<double>").alias("_numbers"),
-            array_of(map(category, fields)).cast(f"array<{listed_type}>").alias("_categories"),
+            row_array(numbers).cast("array<double>").alias("_numbers"),
+            row_array(map(category, fields)).cast(f"array<{listed_type}>").alias("_categories"),
         )
 
     def _rules_by_level(self, fields: list[StructField]) -> list[Measured]:

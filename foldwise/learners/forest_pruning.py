@@ -7,6 +7,7 @@ from foldwise.functions.arrays import SCORE_TOLERANCE, argmax, array_literal
 from foldwise.functions.columns import as_text, column
 from foldwise.learners.forest import Forest
 from foldwise.operators.dataset import Dataset
+from foldwise.operators.partitioning import partition_by_key
 from foldwise.sources.workspace import materialize
 
 
@@ -84,7 +85,7 @@ def _labelled_leaves(forest: Forest, data: Dataset) -> DataFrame:
     data = data.usable().keyed()
     key, label = data.roles.key, data.roles.label
     code = F.array_position(array_literal(forest.classes, "string"), as_text(label)) - 1
-    leaves = forest.leaves(data.rows.withColumn("_label", code), key, ["_label"])
-    return leaves.select(
+    rows = partition_by_key(data.rows.withColumn("_label", code), key)
+    return forest.leaves(rows, [key, "_label"]).select(
         column(key).alias("id"), F.col("_label").alias("label"), "tree_no", "class_counts"
     )

@@ -22,6 +22,7 @@ from foldwise.learners.tree_export import decode_nodes, model_folder, read_nodes
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.decomposition import ENSEMBLE
 from foldwise.operators.dictionaries import MAX_CATEGORIES
+from foldwise.operators.partitioning import partition_by_key
 from foldwise.operators.resampling import FOLDS, RepeatedKFold
 from foldwise.sources.files import claim_folder, write_once
 from foldwise.sources.workspace import new_folder
@@ -85,7 +86,7 @@ class DecisionTree:
         forest = Forest(self._read_nodes(instances, folder), instances.encoder.classes())
         features = F.col("features")
         columns = [features[no].alias(str(no)) for no in range(len(instances.cardinalities))]
-        rows = instances.rows.select("id", "label", FOLDS, *columns)
+        rows = partition_by_key(instances.rows.select("id", "label", FOLDS, *columns), "id")
         return gather_histories(self._predict_out_of_fold(forest, rows, splits), splits)
 
     @property
@@ -109,7 +110,7 @@ class DecisionTree:
             "array<int>",
         )
         trees = F.flatten(F.transform(splits.validating_splits(), lambda no: trees_of_split[no]))
-        return forest.leaves(rows, "id", ["label"], trees).withColumns(
+        return forest.leaves(rows, ["id", "label"], trees).withColumns(
             {
                 "split": (F.col("tree_no") / n_trees).cast("int"),
                 "model": F.col("tree_no") % n_trees,

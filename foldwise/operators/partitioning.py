@@ -13,8 +13,6 @@ from foldwise.sources.workspace import Measured, materialize
 
 Result = TypeVar("Result")
 
-SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-
 _SALT = "_salt"
 
 
@@ -46,13 +44,12 @@ def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
 
 
 def partition_by_key(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle rows by their unique key before they fan out, so that regrouping needs no shuffle.
+    """Shuffle a scan by its unique key before rows fan out, so that regrouping needs no shuffle.
 
-    The number of partitions is pinned, as Spark would size them for the rows before the fan-out.
+    The scan keeps its number of partitions, which Spark would lower, not knowing of the fan-out.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) or 0)
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), column(key))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(rows.rdd.getNumPartitions(), cores), column(key))
 
 
 def slice_by_time(rows: DataFrame, time: str, n_slices: int) -> list[DataFrame]:

@@ -15,7 +15,7 @@ from foldwise.functions.columns import as_text
 from foldwise.operators.counting import TextTrainingSet, contingency_table
 from foldwise.operators.dataset import Dataset, Roles
 from foldwise.operators.quantiles import fit_bins, replace_with_bins
-from foldwise.sources.files import creating, join_path, read_json, write_json
+from foldwise.sources.files import join_path, read_json, write_json, write_once
 from foldwise.sources.versioned import VersionedTable
 from foldwise.sources.workspace import measure
 
@@ -44,26 +44,29 @@ class IncrementalCounts:
     """The model's cuts, which never move, its counts, and the keys of the rows merged into them."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        """Open a model made by :meth:`create`."""
-        settings = read_json(spark, join_path(folder, "model.json"))
+        """Open an existing model."""
+        settings = read_json(spark, join_path(folder, "settings", "model.json"))
         self._roles, self._cuts = Roles(**settings["roles"]), settings["cuts"]
         self._counts = VersionedTable(spark, join_path(folder, "counts"), COUNT_SCHEMA)
         self._keys = VersionedTable(spark, join_path(folder, "merged-keys"), "key string")
 
     @classmethod
-    def create(cls, history: Dataset, folder: str, n_bins: int = 4) -> IncrementalCounts:
-        """Fit the cuts on the history's usable rows, count those rows, and store both."""
+    def open_or_create(cls, history: Dataset, folder: str, n_bins: int = 4) -> IncrementalCounts:
+        """The model in the folder; if there is none, one with the history's cuts and counts."""
         spark, roles = history.rows.sparkSession, history.roles
         if not roles.key:
             raise ValueError("rows need a key, by which repeated deliveries are told from new ones")
-        with creating(spark, folder):
+
+        def fit_cuts(path: str) -> None:
             (bins,) = fit_bins(history.usable().rows, roles.continuous, n_bins)
             cuts = {name: bins[name].cuts for name in roles.continuous}
-            settings = {"roles": asdict(roles), "cuts": cuts}
-            write_json(spark, join_path(folder, "model.json"), settings)
-            model = cls(spark, folder)
+            write_json(spark, join_path(path, "model.json"), {"roles": asdict(roles), "cuts": cuts})
+
+        write_once(spark, join_path(folder, "settings"), fit_cuts)
+        model = cls(spark, folder)
+        if not model._counts.versions():
             as_stored = {"n_before": F.col("n"), "n_added": F.lit(0).cast("long")}
-            model._counts.write(count_values(history, cuts).withColumns(as_stored), 0)
+            model._counts.write(count_values(history, model._cuts).withColumns(as_stored), 0)
         return model
 
     def read(self) -> DataFrame:

@@ -91,7 +91,7 @@ def merge_model_counts(
 ) -> DataFrame:
     """Store naive Bayes's counts of the history, then merge the feed's labelled rows into them."""
     folder = output_dir or new_folder(spark, "counts")
-    model = IncrementalCounts.create(tables.inspections(spark, data_dir), folder)
+    model = IncrementalCounts.open_or_create(tables.inspections(spark, data_dir), folder)
     model.merge(tables.inspection_feed(spark, data_dir).rows)
     return model.read().withColumnRenamed("label", "outcome")
 

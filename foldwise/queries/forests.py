@@ -31,7 +31,7 @@ def random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     forest = _stored(grown, output_dir)
     rows = tables.new_inspections(spark, data_dir).complete().rows
     vote = forest.transform(rows, "inspection_id", ["outcome"])
-    members = forest.transform_by_members(rows, "inspection_id", ["outcome"])
+    members = forest.transform_by_members(rows, ["inspection_id", "outcome"])
     everyone = vote.unionByName(members.withColumnRenamed("class_counts", "votes").drop("leaf_id"))
     return everyone.select("inspection_id", "model", "outcome", "votes", "prediction")
 
@@ -51,14 +51,14 @@ def random_forest_nodes(
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the inspections with the saved forest's first tree alone, naming the leaf reached."""
     tree = tables.saved_forest(spark, data_dir).only([0])
-    scored = tree.transform_by_members(_scorable(spark, data_dir), "inspection_id")
+    scored = tree.transform_by_members(_scorable(spark, data_dir), ["inspection_id"])
     return scored.withColumn("model", F.lit(ENSEMBLE)).drop("class_counts")
 
 
 def forest_member_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved tree's leaf, counts and prediction for each inspection."""
     forest = tables.saved_forest(spark, data_dir)
-    return forest.transform_by_members(_scorable(spark, data_dir), "inspection_id")
+    return forest.transform_by_members(_scorable(spark, data_dir), ["inspection_id"])
 
 
 def forest_count_vote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def greedy_member_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scorable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.inspections(spark, data_dir).complete().rows
+    return tables.inspections(spark, data_dir).complete().spread().rows
 
 
 def _stored(forest: Forest, output_dir: str | None) -> Forest:

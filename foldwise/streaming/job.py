@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldwise.functions.columns import column
-from foldwise.operators.partitioning import SHUFFLE_PARTITIONS_SETTING
 from foldwise.sources.files import join_path
 from foldwise.sources.versioned import VersionedTable
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -47,6 +47,7 @@ class StreamingJob(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+        self.folder = folder
         self._table = VersionedTable(spark, folder, schema)
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
@@ -54,7 +55,7 @@ class StreamingJob(ABC):
         writer = (
             self._changes(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", join_path(self._table.folder, "_checkpoint"))
+            .option("checkpointLocation", join_path(self.folder, "_checkpoint"))
             .foreachBatch(self._store)
         )
         with _state_defaults(stream.sparkSession):
@@ -89,7 +90,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the settings that a stream fixes for good when it first starts, if they are unset."""
     defaults = {
         _STATE_STORE_SETTING: _ROCKSDB,
-        SHUFFLE_PARTITIONS_SETTING: spark.sparkContext.defaultParallelism,
+        _PARTITIONS_SETTING: spark.sparkContext.defaultParallelism,
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

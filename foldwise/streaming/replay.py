@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 
 from foldwise.operators.partitioning import slice_by_time
-from foldwise.sources.workspace import new_folder
+from foldwise.sources.files import join_path, literal_path, write_once
 from foldwise.streaming.job import StreamingJob, arriving_files
 
 
 def replay(job: StreamingJob, rows: DataFrame, time: str, n_deliveries: int = 3) -> DataFrame:
-    """Deliver a table to a new job in the order of ``time``, and return the job's result.
+    """Deliver a table to a job in the order of ``time``, and return the job's result.
 
-    The job catches up and stops after each delivery, as it would if started on a schedule.
+    The job catches up and stops after each delivery, as it would if started on a schedule. The
+    deliveries are kept in its folder, so a replay that was stopped goes on where it was.
     """
-    spark = rows.sparkSession
-    inbox = new_folder(spark, "inbox")
-    for delivery in slice_by_time(rows, time, n_deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        job.catch_up(arriving_files(spark, inbox, rows.schema))
+    spark, inbox = rows.sparkSession, join_path(job.folder, "inbox")
+    delivered = join_path(literal_path(inbox), "delivery-*")
+    for number, delivery in enumerate(slice_by_time(rows, time, n_deliveries), start=1):
+        is_new = write_once(spark, join_path(inbox, f"delivery-{number}"), delivery.write.parquet)
+        # While a later delivery may lie there half written, the job must not look.
+        if is_new or number == n_deliveries:
+            job.catch_up(arriving_files(spark, delivered, rows.schema))
     return job.read()

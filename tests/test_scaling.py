@@ -112,6 +112,13 @@ def test_a_forest_vote_shuffles_its_rows_once_and_stays_in_the_jvm(spark, awkwar
     assert not any(word in plan for word in ("Python", "Arrow", "NestedLoop", "Cartesian"))
 
 
+def test_trees_score_a_large_scan_without_a_shuffle(spark, awkward_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    plan = plan_of(forests.forest_member_predictions(session, awkward_dir))
+    assert "BroadcastHashJoin" in plan and " Exchange" not in plan
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -11,6 +11,7 @@ from foldwise.plans import incremental_counts
 from foldwise.plans.incremental_counts import IncrementalCounts
 from foldwise.plans.predictions import EvaluationTable
 from foldwise.plans.results import LatestResults
+from foldwise.queries import bayes, logs, resampling, streams
 from foldwise.sources.datasets import EVALUATION_SCHEMA
 from foldwise.sources.results import RESULT_SCHEMA, read_results, write_results
 from foldwise.sources.versioned import VersionedTable
@@ -78,8 +79,8 @@ def test_counts_take_each_row_once_through_overlaps_and_stops(spark, tmp_path, m
     def rows(*content):
         return spark.createDataFrame(content, "id int, x double, y string")
 
-    folder = str(tmp_path / "model")
-    model = IncrementalCounts.create(Dataset.of(rows((1, 1.0, "a"), (2, 1.0, "a")), "id"), folder)
+    folder, history = str(tmp_path / "model"), rows((1, 1.0, "a"), (2, 1.0, "a"))
+    model = IncrementalCounts.open_or_create(Dataset.of(history, "id"), folder)
     feed = rows((1, 5.0, "a"), (1, 5.0, "a"), (3, 0.0, "b"), (4, None, "a"))
     with monkeypatch.context() as patch, pytest.raises(PySparkException, match="stopped"):
         patch.setattr(incremental_counts, "add_counts", lambda stored, added: failing(stored))
@@ -91,3 +92,20 @@ def test_counts_take_each_row_once_through_overlaps_and_stops(spark, tmp_path, m
     assert rows_of(reopened.read()) == [("x", "0", "b", 0, 1, 1), ("x", "1", "a", 2, 1, 3)]
     assert reopened.merge(feed.unionByName(rows((5, 0.0, "b")))) == 1
     assert rows_of(reopened.read()) == [("x", "0", "b", 1, 1, 2), ("x", "1", "a", 3, 0, 3)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        resampling.cross_val_predict,
+        logs.union_predictions,
+        logs.merge_latest_results,
+        bayes.merge_model_counts,
+        streams.stream_model_counts,
+    ],
+)
+def test_a_finished_job_that_is_started_again_stores_nothing(spark, awkward_dir, tmp_path, job):
+    folder = str(tmp_path / "job")
+    result, stored = rows_of(job(spark, awkward_dir, folder)), set(tmp_path.rglob("part-*"))
+    assert rows_of(job(spark, awkward_dir, folder)) == result
+    assert set(tmp_path.rglob("part-*")) == stored
