@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("file_name", help="Parquet file or folder; its last column is the label")
     parser.add_argument("algorithm", help=f"one of: {', '.join(algorithm_patterns())}")
     parser.add_argument("parallelism", type=int, help="how many trees or forests to fit at a time")
-    parser.add_argument("--key", help="column that identifies a row, if not a leading *_id")
+    parser.add_argument("--key", help='column that identifies a row, or "" if there is none')
     arguments = parser.parse_args(argv)
     try:
         learner_named(arguments.algorithm)

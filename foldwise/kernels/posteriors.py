@@ -16,7 +16,7 @@ from foldwise.kernels.matrices import MISSING, row_keys, to_lists, to_matrix
 
 # A step is short enough for a member's scores to stay in the processor's cache, and for its rows'
 # places in all feature sets to stay in memory.
-_SCORES_PER_STEP = 60_000
+_SCORES_PER_STEP = 100_000
 _PLACES_PER_STEP = 8_000_000
 
 
@@ -37,9 +37,6 @@ class Factor(NamedTuple):
         return () if self.child is None else self.parents
 
 
-_PRIOR = Factor(None, ())
-
-
 class CellCounts:
     """One feature set's counts by values, split and class. Unseen values have counts of 0."""
 
@@ -116,17 +113,23 @@ class Scorer:
         def log_count(features: tuple, n_values: np.ndarray | int = 1) -> np.ndarray:
             return cells[features].logs(smoothing * n_values).take(places[features], axis=0)
 
-        def log_factor(factor: Factor) -> np.ndarray:
-            term = log_count(factor.family)
-            if factor.child is not None:
-                term -= log_count(factor.context, self.cardinalities[:, factor.child])
-            elif self.combine == "joint":
+        def log_root(roots: tuple) -> np.ndarray:
+            term = log_count(roots)
+            if self.combine == "joint":
                 # The same for all classes, so it matters only where members are not normalized.
-                n_values = self.cardinalities[:, factor.parents].prod(axis=1, dtype=float)
+                n_values = self.cardinalities[:, roots].prod(axis=1, dtype=float)
                 term -= np.log(n_rows + smoothing * self.n_classes * n_values)[splits, None]
+            return term
+
+        def log_factor(factor: Factor) -> np.ndarray:
+            if factor.child is None:
+                term = log_root(factor.parents)
+            else:
+                term = log_count(factor.family)
+                term -= log_count(factor.context, self.cardinalities[:, factor.child])
             if with_gaps.intersection(factor.family):
                 unknown = missing[:, factor.family].any(axis=1)
-                term[unknown] = log_factor(_PRIOR)[unknown] if factor.child is None else 0.0
+                term[unknown] = log_root(())[unknown] if factor.child is None else 0.0
             return term
 
         for factors in self.members:
@@ -138,7 +141,8 @@ class Scorer:
 
     def _combine(self, joints: Iterator[np.ndarray]) -> np.ndarray:
         """The output by row, model and repeat."""
-        total, results = -np.inf if self.combine == "joint" else 0.0, []
+        total = -np.inf if self.combine == "joint" else 0.0
+        results = []
         for joint in joints:
             posterior = _softmax(joint)
             if self.with_members:

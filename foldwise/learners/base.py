@@ -31,8 +31,11 @@ class Learner(Protocol):
 
 
 def gather_histories(predictions: DataFrame, splits: RepeatedKFold) -> DataFrame:
-    """Histories from rows of ``id, model, label, split, prediction``."""
+    """Histories from rows of ``id, model, label, split, prediction``. A repeated id is an error."""
     split, repeats = F.col("split"), range(splits.n_repeats)
+    gathered = F.when(
+        F.count("*") > splits.n_repeats, F.raise_error(F.lit("two rows have the same key"))
+    ).otherwise(gather_by_position("repeat_no", "prediction", repeats))
     return (
         predictions.withColumns(
             {"repeat_no": splits.repeat_of(split), "fold_no": splits.fold_of(split)}
@@ -40,7 +43,7 @@ def gather_histories(predictions: DataFrame, splits: RepeatedKFold) -> DataFrame
         .groupBy("id", "model", "label")
         .agg(
             gather_by_position("repeat_no", "fold_no", repeats).alias("folds"),
-            gather_by_position("repeat_no", "prediction", repeats).alias("predictions"),
+            gathered.alias("predictions"),
         )
     )
 

@@ -48,10 +48,9 @@ class RawInstances:
     def of(cls, data: Dataset, splits: RepeatedKFold | None, max_categories: int) -> RawInstances:
         """Encode the usable rows for all ``splits``, or without splits as one training set."""
         data = data.usable().without_ignored().keyed()
-        encoder, n_rows = run_concurrently(
-            data.rows.sparkSession, [lambda: RawEncoder.fit(data, max_categories), data.rows.count]
-        )
+        encoder = RawEncoder.fit(data, max_categories)
         require_classes(encoder.n_classes)
+        n_rows = encoder.dictionary.count_rows(data.roles.label)
         keep = [column(data.roles.key).alias("id")]
         if splits:
             data, keep = splits.with_folds(data), [*keep, FOLDS]

@@ -84,6 +84,10 @@ class Dictionary:
             stored.rows, dict(zip(columns, stored.figures["counts"])), dict(zip(columns, sizes))
         )
 
+    def count_rows(self, feature: str) -> int:
+        """How many of the fitted rows had a value of the feature."""
+        return self.entries.filter(F.col("feature") == feature).agg(F.sum("n")).first()[0] or 0
+
     def values_of(self, feature: str) -> list[str]:
         """One feature's values by code. Raises ``ValueError`` if they are too many to hold."""
         if self.n_bytes[feature] > _MAX_LISTED_BYTES:
@@ -164,6 +168,9 @@ def numeric_categories(
     The value 0 gets the first code, the others follow in ascending order.
     """
     candidates = _possibly_few_valued(rows, columns, max_categories)
+    if not candidates:
+        # Spares the second scan.
+        rows = rows.filter(F.lit(False))
     whole = Window.partitionBy("_feature")
     zero_first = whole.orderBy(F.col("_value") != 0, "_value")
     return (

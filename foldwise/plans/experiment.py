@@ -76,9 +76,10 @@ def run_experiment(
 ) -> ExperimentReport:
     """Run :func:`bias_variance` on a Parquet data set and write the tagged result as CSV.
 
-    The label is the last column. The key is ``key``, else a first integer column called ``id``
-    or ``<something>_id``; else a row's place in its file. Raises ``FileExistsError`` before
-    any work if ``<output_folder>/<algorithm>-<database>.csv`` exists.
+    The label is the last column. Unless ``key`` names the key, it is a first integer column called
+    ``id`` or ``<something>_id``. Without one, or if ``key`` is empty, rows are told apart by their
+    place in their file. Raises ``FileExistsError`` before any work if
+    ``<output_folder>/<algorithm>-<database>.csv`` exists.
     """
     if parallelism < 1:
         raise ValueError("parallelism must be at least 1")
@@ -144,7 +145,8 @@ def _open_dataset(
     spark: SparkSession, folder: str, file_name: str, key: str | None = None
 ) -> Dataset:
     rows = read_dataset(spark, folder, file_name)
-    key = key or conventional_key(rows.schema)
     if key is None:
+        key = conventional_key(rows.schema)
+    if not key:
         rows, key = with_file_positions(rows, GENERATED_KEY), GENERATED_KEY
     return Dataset.of(rows, key).without_ignored()

@@ -39,8 +39,8 @@ class VersionedTable:
         """The rows of the given versions; no rows for no version."""
         paths = [literal_path(self._path(version)) for version in versions]
         rows = self.spark.read.schema(self.schema).parquet(*paths)
-        # A limit of 0 lets Catalyst drop the joins and unions that an empty table takes part in.
-        return rows if paths else rows.limit(0)
+        # A false filter lets Catalyst drop the joins and unions that an empty table takes part in.
+        return rows if paths else rows.filter("false")
 
     def latest(self) -> DataFrame:
         """The rows of the newest finished version."""

@@ -22,6 +22,7 @@ from foldwise import (
 from foldwise.cli import main
 from foldwise.queries import experiments, studies, tables
 from foldwise.sources.datasets import read_dataset, with_file_positions
+from foldwise.sources.results import read_results
 from tests.comparing import rows_of
 
 TOY = "toy [1].v2.parquet"
@@ -95,6 +96,11 @@ def test_unusable_rows_are_set_aside_and_counted(spark, input_folder, tmp_path):
     assert report.n_rejected == rejected.filter("bad_columns = 'x'").count() == 10
 
 
+def test_an_id_column_is_a_feature_if_no_key_is_wanted(spark, input_folder, tmp_path):
+    report = run_experiment(spark, input_folder, str(tmp_path), TOY, "aode", key="")
+    assert rows_of(read_results(spark, report.result_folder).select("model")) == [(-1,), (0,), (1,)]
+
+
 def test_a_batch_resumes_where_it_stopped(spark, input_folder, tmp_path):
     def batch(**settings):
         algorithms, output = ["naivebayes", "aode"], str(tmp_path / "out")

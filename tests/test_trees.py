@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from functools import reduce
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -146,6 +147,12 @@ def test_more_categories_than_training_rows_and_a_single_class(spark):
     assert rows_of(summary) == [(-1, 70, 0.0, 0.0, 0.0)]
 
 
+def test_rows_that_share_a_key_are_not_silently_merged(spark):
+    rows = spark.range(40).selectExpr("id DIV 2 AS id", "double(id) AS x", "'a' AS y")
+    with pytest.raises(PySparkException, match="the same key"):
+        bias_variance(Dataset.of(rows, "id"), DecisionTree(), FEW_SPLITS, parallelism=4).collect()
+
+
 def test_a_restart_keeps_the_finished_fits(inspections, tmp_path, monkeypatch):
     forest, folder = RandomForest(n_trees=2, max_depth=2), str(tmp_path / "job")
     real_fit, seeds = RandomForestClassifier.fit, []
