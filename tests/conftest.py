@@ -14,9 +14,9 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session tuned for many tiny jobs rather than a few long ones."""
+    """A session tuned for many tiny jobs rather than a few long ones. Tasks get two attempts."""
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")

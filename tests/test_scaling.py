@@ -5,6 +5,7 @@ import uuid
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from foldwise import Aode, RepeatedKFold, bias_variance
@@ -79,6 +80,28 @@ def test_sizes_count_the_bytes_of_long_texts(spark):
     assert 20_000 < measure(rows).n_bytes < 21_000
 
 
+def test_repeated_tasks_change_nothing(spark, awkward_dir, size_limit, monkeypatch):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    def predict():
+        data = tables.inspections(spark, awkward_dir)
+        return rows_of(Aode().cross_validate(data, RepeatedKFold(seeds=(1,))))
+
+    expected = predict()
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(
+        frame_class,
+        "checkpoint",
+        lambda rows: checkpoint(rows.mapInArrow(die_on_first_attempt, rows.schema)),
+    )
+    size_limit(3000)
+    assert predict() == expected
+
+
 def test_more_repeats_need_no_more_spark_jobs(spark, awkward_dir):
     def count_jobs(splits):
         context, group = spark.sparkContext, uuid.uuid4().hex

@@ -7,6 +7,9 @@ import pytest
 from foldwise import Dataset, Forest, NaiveBayes
 from foldwise.learners.forest import NODE_SCHEMA
 from foldwise.operators.dataset import Roles
+from foldwise.operators.prediction_log import summarize_models
+from foldwise.queries import tables
+from foldwise.sources.datasets import EVALUATION_SCHEMA
 from foldwise.streaming.job import arriving_files
 from foldwise.streaming.scoring import DailyErrorStream, PredictionStream
 from foldwise.streaming.summary import SummaryStream
@@ -69,6 +72,22 @@ def test_a_late_prediction_moves_error_from_variance_to_bias(spark, tmp_path):
     assert feeder.deliver(*early) == corrected
 
 
+def test_a_running_summary_equals_the_batch_job_for_any_batching(spark, awkward_dir, tmp_path):
+    log, inbox = tables.prediction_log(spark, awkward_dir), str(tmp_path / "inbox")
+    log.repartition(4).write.parquet(inbox)
+    job = SummaryStream(spark, str(tmp_path / "job"))
+    assert job.read().isEmpty()
+
+    stream = arriving_files(spark, inbox, EVALUATION_SCHEMA, max_files=1)
+    query = job.start(stream, processingTime="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(list((tmp_path / "job").glob("version-*"))) == 4
+    assert_same_rows(rows_of(job.read()), rows_of(summarize_models(log)))
+
+
 def test_late_rows_correct_their_utc_day(spark, tmp_path):
     leaf = spark.createDataFrame([(1, 0, 0, *[None] * 5, [2.0, 1.0])], NODE_SCHEMA)
     forest, schema = Forest(leaf, ["p", "q"]), "id long, seen timestamp, x string, y string"
