@@ -19,6 +19,10 @@ from foldwise.kernels.matrices import MISSING, row_keys, to_lists, to_matrix
 _SCORES_PER_STEP = 100_000
 _PLACES_PER_STEP = 8_000_000
 
+# A member whose root is unknown falls back on the prior, which would swamp the others' joint
+# probabilities. With this log weight it counts only where no member knows more.
+_ABSTAINING = -1e4
+
 
 class Factor(NamedTuple):
     """P(child | class, parents), or without a child the factor of a network's root features."""
@@ -129,7 +133,7 @@ class Scorer:
                 term -= log_count(factor.context, self.cardinalities[:, factor.child])
             if with_gaps.intersection(factor.family):
                 unknown = missing[:, factor.family].any(axis=1)
-                term[unknown] = log_root(())[unknown] if factor.child is None else 0.0
+                term[unknown] = log_root(())[unknown] + _ABSTAINING if factor.child is None else 0.0
             return term
 
         for factors in self.members:

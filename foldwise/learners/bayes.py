@@ -3,6 +3,12 @@
 The learners differ only in the networks they choose. All are trained by counting, and one pass
 counts for every member and every cross-validation split at once.
 
+With n counting training rows, a the smoothing and v a feature's number of values, a network with
+root features R gives class y a posterior proportional to::
+
+    (n(y, R) + a) * product over the other features x of
+                    (n(y, parents, x) + a) / (n(y, parents) + a * v)
+
 The structures follow Sahami (1996) for kDB, Webb, Boughton and Wang (2005) for AODE, and Webb et
 al. (2012) for A2DE.
 """

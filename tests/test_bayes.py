@@ -93,6 +93,14 @@ def test_the_prior_decides_when_no_feature_is_known(spark, weather, learner):
     assert_same_rows(rows_of(answer), [("", -1, 0, "yes", 10 / 16)])
 
 
+@pytest.mark.parametrize("learner", [NaiveBayes(), Aode(combine="joint")], ids=repr)
+def test_an_unknown_value_scores_as_if_its_feature_did_not_exist(spark, weather, learner):
+    day = spark.createDataFrame([("sunny", "cool", "high", "gusty")], WEATHER_SCHEMA)
+    windless = Dataset.of(weather.rows.drop("wind"))
+    expected = rows_of(learner.fit(windless).transform(day, ["outlook"]))
+    assert_same_rows(rows_of(learner.fit(weather).transform(day, ["outlook"])), expected)
+
+
 def test_information_and_its_ties(weather):
     training = TextTrainingSet.of(weather)
     singles = class_information(training, 1).orderBy("members").collect()
