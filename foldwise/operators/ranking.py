@@ -15,14 +15,14 @@ def with_preceding_total(
     *,
     by: Sequence[str],
     order: Sequence[Column],
-    group_bytes: int,
+    group_bytes: int | None = None,
 ) -> DataFrame:
     """Add the total weight of the earlier rows of each row's group. ``order`` must have no ties.
 
-    ``group_bytes`` bounds the size of the largest group. Groups too large for one task are cut
-    into ranges; each range is summed by itself and shifted by the totals of those before it.
+    ``group_bytes`` bounds the size of the largest group. Groups that may be too large for one task
+    are cut into ranges; each is summed by itself and shifted by the totals of those before it.
     """
-    if group_bytes <= small_table_bytes(rows.sparkSession):
+    if group_bytes is not None and group_bytes <= small_table_bytes(rows.sparkSession):
         return rows.withColumn(name, _preceding(weight, by, order))
 
     ranges = materialize(

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from foldwise.functions.columns import column
 from foldwise.sources.files import join_path
@@ -19,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_SETTING = "spark.foldwise.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 128 * 1024 * 1024
 
+# A broadcast table is held several times over while it is built, and a plan may have several.
+_HEAP_PER_TABLE_BYTE = 32
+
 _SLOT_BYTES = 8
 
 
@@ -38,8 +41,15 @@ class Measured:
 
 
 def small_table_bytes(spark: SparkSession) -> int:
-    """The session's size limit for what one machine may be handed whole."""
-    return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+    """The session's size limit for what one machine may be handed whole.
+
+    Unless it is set, it shrinks with the heap of the JVM that assembles broadcasts.
+    """
+    setting = spark.conf.get(SMALL_TABLE_SETTING, None)
+    if setting is not None:
+        return int(setting)
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    return min(DEFAULT_SMALL_TABLE_BYTES, heap // _HEAP_PER_TABLE_BYTE)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,13 +93,15 @@ def measure(rows: DataFrame, **figures: Column) -> Measured:
 
 
 def row_bytes(rows: DataFrame) -> Column:
-    """The uncompressed size of a row of numbers, strings and arrays of them."""
+    """The uncompressed size of a row of numbers and strings, and of arrays and structs of them."""
     return sum(_value_bytes(column(entry.name), entry.dataType) for entry in rows.schema)
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, (StringType, BinaryType)):
         content = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        content = sum(_value_bytes(value[entry.name], entry.dataType) for entry in data_type)
     elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         content = F.array_size(value) * _SLOT_BYTES
     elif isinstance(data_type, ArrayType):
