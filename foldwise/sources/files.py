@@ -4,6 +4,7 @@ A folder is *finished* once it holds Spark's ``_SUCCESS`` marker, which is alway
 Nothing here deletes or overwrites: what a stopped job left behind is kept under a hidden name.
 """
 
+import hashlib
 import json
 import logging
 import re
@@ -11,6 +12,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -86,6 +88,16 @@ def claim_folder(spark: SparkSession, folder: str, owner: str) -> None:
         raise ValueError(f"{folder} holds the work of another job: {earlier}")
 
 
+def describe_input(rows: DataFrame) -> str:
+    """A digest of a table's schema and of the paths and sizes of its files, for a claim."""
+    spark, files = rows.sparkSession, set(rows.inputFiles())
+    digest = hashlib.sha256(rows.schema.simpleString().encode())
+    for path in sorted(files):
+        file_system, location = _resolve(spark, unquote(path))
+        digest.update(f"\n{path} {file_system.getFileStatus(location).getLen()}".encode())
+    return f"{len(files)} files {digest.hexdigest()[:16]}"
+
+
 def read_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A Parquet table of known schema, which spares Spark the job that infers it."""
     return spark.read.schema(schema).parquet(literal_path(folder))
