@@ -30,7 +30,7 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1
+        cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.7, shrinkage: float = 0.01
     ) -> "QualityModel":
         """Learn from every document that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
 
