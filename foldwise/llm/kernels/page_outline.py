@@ -47,6 +47,8 @@ _FURNITURE_WORDS = frozenset(
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
     " replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Other words may name a mere wrapper, such as <div class="with-sidebar">; these hardly ever do.
+_NEVER_WRAPPERS = frozenset("banner comment comments header masthead".split())
 _MENU_LINK_SHARE = 0.7
 
 
@@ -58,6 +60,7 @@ class Node:
     path: int = 0
     parent: "Node | None" = None
     in_article: bool = False
+    marks: frozenset[str] = frozenset()
     role: str = UNMARKED
     style: list[str] = field(default_factory=list)
     siblings: dict[str, int] = field(default_factory=dict)
@@ -156,8 +159,7 @@ class _Outline:
         label = " ".join(words)
         parent.siblings[label] = ordinal = parent.siblings.get(label, 0) + 1
         path = _digest([label, str(ordinal)], parent.path)
-        role = FURNITURE if marks else UNMARKED
-        self.nodes.append(Node(tag, path, parent, parent.in_article or tag == "article", role))
+        self.nodes.append(Node(tag, path, parent, parent.in_article or tag == "article", marks))
         return self.nodes[-1]
 
     def _end(self, tag: str) -> None:
@@ -179,19 +181,7 @@ class _Outline:
 
 def _assign_roles(nodes: list[Node]) -> None:
     """Settle what the markup says of each node. Parents come before their children."""
-    for node in reversed(nodes):
-        node.n_chars_below += sum(map(len, node.blocks))
-        node.holds_article |= node.tag == "main" or node.tag == "article" and node.holds_headline
-        if node.parent:
-            node.parent.n_chars_below += node.n_chars_below
-            node.parent.holds_headline |= node.holds_headline
-            node.parent.holds_article |= node.holds_article
-    for node in nodes[1:]:
-        holds_most = node.holds_headline and 2 * node.n_chars_below > nodes[0].n_chars_below
-        if node.parent.role == FURNITURE:
-            node.role = FURNITURE
-        elif node.tag not in _FURNITURE_TAGS and (node.holds_article or holds_most):
-            node.role = UNMARKED  # A wrapper such as <div class="with-sidebar">.
+    _mark_furniture(nodes)
     article = _declared_article(nodes)
     within = {article or nodes[0]}
     for node in nodes:
@@ -203,6 +193,29 @@ def _assign_roles(nodes: list[Node]) -> None:
             node.role = FURNITURE
 
 
+def _mark_furniture(nodes: list[Node]) -> None:
+    """Marks hold for a whole branch, unless the article evidently lies within it."""
+    plain = {nodes[0]}
+    for node in nodes:
+        if node.parent in plain and not node.marks:
+            plain.add(node)
+    is_headed = any(node.holds_headline for node in plain)
+    n_plain = sum(len(block) for node in plain for block in node.blocks)
+    for node in reversed(nodes):
+        node.n_chars_below += sum(map(len, node.blocks))
+        node.holds_article |= node.tag == "main" or node.tag == "article" and node.holds_headline
+        if node.parent:
+            node.parent.n_chars_below += node.n_chars_below
+            node.parent.holds_headline |= node.holds_headline
+            node.parent.holds_article |= node.holds_article
+    to_outweigh = nodes[0].n_chars_below / 2 if is_headed else n_plain
+    for node in nodes[1:]:
+        outweighs = node.holds_headline and node.n_chars_below > to_outweigh
+        wraps = node.holds_article or outweighs and not node.marks & _NEVER_WRAPPERS
+        if node.parent.role == FURNITURE or node.tag in _FURNITURE_TAGS or node.marks and not wraps:
+            node.role = FURNITURE
+
+
 def _declared_article(nodes: list[Node]) -> Node | None:
     """The one <article>, or else <main>, that holds a headline or most of the unmarked text."""
     unmarked = [node for node in nodes if node.role == UNMARKED]
