@@ -30,7 +30,8 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a root has no other link."""
-    ends = _both_ways(links).groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n"))
+    both_ways = links.union(links.select("root", "node"))
+    ends = both_ways.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n"))
     return ends.filter((F.col("least") < F.col("node")) & (F.col("n") > 1)).count() == 0
 
 
@@ -50,7 +51,3 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _least_roots(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("root", "node"))

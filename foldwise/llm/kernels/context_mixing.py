@@ -107,7 +107,7 @@ class Mixer:
             nodes, bits = _nodes_and_bits(grams[step])
             inputs, gate = self._inputs(grams[step], nodes, leave_out=bits)
             mixed, refined, knot, beyond = self._predict(inputs, gate, nodes)
-            mixer_error, error = ((bits - _squash(odds)) * counts[step] for odds in (mixed, refined))
+            mixer_error, error = (bits - _squash(np.stack([mixed, refined]))) * counts[step]
             pulls = np.stack([error * (1 - beyond), error * beyond])
             gradient = np.concatenate(
                 [_sums(np.stack([knot, knot + 1]), pulls, self.curves.size)]

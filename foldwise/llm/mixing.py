@@ -93,7 +93,7 @@ def _key() -> Column:
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     name = F.col("source.name")
     if isinstance(weights, Mapping):
-        named = [F.when(name.eqNullSafe(source), float(weight)) for source, weight in weights.items()]
+        named = [F.when(name.eqNullSafe(own), float(weight)) for own, weight in weights.items()]
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
     ranked = with_preceding_total(sources, "rank", F.lit(1), by=[], order=[name.asc_nulls_last()])
     cycle = F.lit([float(weight) for weight in weights])
@@ -127,5 +127,5 @@ def _fair_queue(sized: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     shuffled = [F.col("epoch"), F.col("shuffled"), F.col("row_id")]
     queued = with_preceding_total(turns, "ahead", size, by=["source"], order=shuffled)
     finish = ((F.col("ahead") + size) / F.col("target")).alias("finish")
-    timed = queued.select("key", "size", *shuffled, finish)
-    return with_preceding_total(timed, "mix_offset", size, by=[], order=[F.col("finish"), *shuffled])
+    timed, order = queued.select("key", "size", *shuffled, finish), [F.col("finish"), *shuffled]
+    return with_preceding_total(timed, "mix_offset", size, by=[], order=order)

@@ -44,7 +44,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is good. A third of the labels is held out, to grade the model."""
     docs, held_out = _documents(spark, data_dir), is_held_out(3, 1)
-    model = QualityModel.fit(docs, read_dataset(spark, data_dir, "labels.parquet").filter(~held_out))
+    labels = read_dataset(spark, data_dir, "labels.parquet")
+    model = QualityModel.fit(docs, labels.filter(~held_out))
     return docs.select(
         "doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -80,7 +81,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mix(docs: DataFrame) -> Mix:
-    """One and a half times the corpus, with sources weighed 5, 2, 1 in turn and at most 2 epochs."""
+    """150% of the corpus, with sources weighed 5, 2, 1 in turn and read at most twice."""
     return mix_sources(docs, weights=(5, 2, 1), budget_share=1.5, max_epochs=2)
 
 

@@ -13,6 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.arrays import array_literal
 from foldwise.llm.components import LINK_SCHEMA, connected_components
 from foldwise.llm.corpus import attach, one_row_per_key, restore, row_key
 from foldwise.llm.kernels import hamming
@@ -107,7 +108,8 @@ def _shards(fingerprints: DataFrame, radius: int, max_nodes: int) -> DataFrame:
     pending = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     masks, levels = [0], []
     while masks:
-        finer = F.create_map(*(part for mask in masks for part in _finer_masks(mask, radius)))
+        finer = array_literal([_finer_masks(mask, radius) for mask in masks], "array<long>")
+        finer = F.map_from_arrays(array_literal(masks, "long"), finer)
         members = pending.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
         members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = members.groupBy(*_SHARD).count()
@@ -124,10 +126,9 @@ def _shards(fingerprints: DataFrame, radius: int, max_nodes: int) -> DataFrame:
     )
 
 
-def _finer_masks(mask: int, radius: int) -> tuple[Column, Column]:
-    """A mask, and those that also fix two of radius + 2 blocks of its free bits."""
+def _finer_masks(mask: int, radius: int) -> list[int]:
+    """The masks that also fix two of radius + 2 blocks of this one's free bits."""
     values = [*(1 << place for place in range(63)), -(1 << 63)]
     free = [bit for bit in values if not mask & bit]
     blocks = [sum(free[start :: radius + 2]) for start in range(radius + 2)]
-    finer = [mask | first | second for first, second in combinations(blocks, 2)]
-    return F.lit(mask).cast("long"), F.lit(finer).cast("array<long>")
+    return [mask | first | second for first, second in combinations(blocks, 2)]

@@ -83,6 +83,7 @@ def _repeated_windows(texts: DataFrame, window: int, n_shards: int) -> DataFrame
     packed = texts.mapInArrow(scan, _PACKED)
     for passes_left in range(n_passes - 1, 0, -1):
         part = F.pmod(F.xxhash64("windows", "repeats"), F.lit(fan_out**passes_left))
-        packed = packed.withColumn("part", part).groupBy("shard", "part").applyInArrow(deal, _PACKED)
+        parts = packed.withColumn("part", part).groupBy("shard", "part")
+        packed = parts.applyInArrow(deal, _PACKED)
     schema = "id long, digest long, chunk long, bits long"
     return packed.groupBy("shard").applyInArrow(find_repeats, schema)

@@ -16,8 +16,10 @@ from foldwise.llm.kernels.batches import utf8
 from foldwise.llm.kernels.byte_pairs import token_counter
 
 _LARGEST_FILE_BYTES = 64 << 20
-_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-_UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
+
+# Options of a tokenizer file that change how text is cut, and that are refused.
+_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -30,7 +32,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     Null and empty texts have none. Rows are counted one by one, whatever their other columns hold;
     an ``n_tokens`` among those is replaced. A word of n bytes costs n log n steps.
     """
-    ranks, added_tokens = _read_vocabulary(Path(tokenizer_file))
+    ranks, added_tokens = read_vocabulary(Path(tokenizer_file))
     shared_ranks = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -42,7 +44,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     return docs.withColumn("n_tokens", F.arrow_udf(count_tokens, "long")(utf8(F.col("text"))))
 
 
-def _read_vocabulary(path: Path) -> tuple[dict[str, int], list[str]]:
+def read_vocabulary(path: Path) -> tuple[dict[str, int], list[str]]:
     """The rank of each merge, and the strings that are tokens as they stand."""
     if path.stat().st_size > _LARGEST_FILE_BYTES:
         raise ValueError(f"{path} is too large to broadcast")
@@ -55,8 +57,8 @@ def _read_vocabulary(path: Path) -> tuple[dict[str, int], list[str]]:
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
         or tokenizer.get("normalizer")
-        or any(model.get(option) for option in _UNSUPPORTED_OPTIONS)
-        or any(token.get(option) for token in added for option in _UNSUPPORTED_TOKEN_OPTIONS)
+        or any(model.get(option) for option in _MODEL_OPTIONS)
+        or any(token.get(option) for token in added for option in _TOKEN_OPTIONS)
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     pairs = (merge if isinstance(merge, str) else " ".join(merge) for merge in model["merges"])
