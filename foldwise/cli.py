@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from foldwise.learners.names import algorithm_patterns, learner_named
 from foldwise.plans.experiment import run_experiment
+from foldwise.sources.files import join_path
+from foldwise.sources.workspace import CLEANER_SETTING, release_checkpoints
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,4 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
     name = f"foldwise {arguments.algorithm} {arguments.file_name}"
-    run_experiment(SparkSession.builder.appName(name).getOrCreate(), **vars(arguments))
+    spark = SparkSession.builder.appName(name).config(CLEANER_SETTING, "true").getOrCreate()
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(join_path(arguments.output_folder, "_work"))
+    run_experiment(spark, **vars(arguments))
+    release_checkpoints(spark)

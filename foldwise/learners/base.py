@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import gather_by_position
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.resampling import RepeatedKFold
+from foldwise.sources.files import claim_folder, describe_input
+from foldwise.sources.workspace import new_folder
 
 
 class Learner(Protocol):
@@ -30,6 +32,15 @@ class Learner(Protocol):
         """
 
 
+def claim_work_folder(folder: str | None, data: Dataset, *settings: object) -> str:
+    """The folder, once it is known to hold no work on other input or settings; else a new one."""
+    spark = data.rows.sparkSession
+    if folder is None:
+        return new_folder(spark, "fits")
+    claim_folder(spark, folder, repr((*settings, data.roles, describe_input(data.rows))))
+    return folder
+
+
 def gather_histories(predictions: DataFrame, splits: RepeatedKFold) -> DataFrame:
     """Histories from rows of ``id, model, label, split, prediction``. A repeated id is an error."""
     split, repeats = F.col("split"), range(splits.n_repeats)

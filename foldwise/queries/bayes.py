@@ -15,7 +15,7 @@ from foldwise.learners.bayes import (
 from foldwise.learners.bayes_model import BayesModel
 from foldwise.plans.incremental_counts import IncrementalCounts
 from foldwise.queries import tables
-from foldwise.sources.files import join_path, write_table
+from foldwise.sources.files import claim_folder, describe_input, join_path, write_once, write_table
 from foldwise.sources.workspace import new_folder
 
 # What a shell's features are known to depend on, besides its species.
@@ -81,7 +81,7 @@ def member_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
 def bayes_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify the feed with the history's saved ``model``, and store the ``predictions``."""
     folder = output_dir or new_folder(spark, "classified")
-    model = saved_inspection_model(spark, data_dir, join_path(folder, "model"))
+    model = saved_inspection_model(spark, data_dir, folder)
     predictions = model.transform(tables.new_inspections(spark, data_dir).rows, ["inspection_id"])
     return write_table(predictions, join_path(folder, "predictions"))
 
@@ -97,9 +97,11 @@ def merge_model_counts(
 
 
 def saved_inspection_model(spark: SparkSession, data_dir: str, folder: str) -> BayesModel:
-    """Train naive Bayes on the usable inspections, save it, and return the saved model."""
-    NaiveBayes().fit(tables.inspections(spark, data_dir).usable()).save(folder)
-    return BayesModel.load(spark, folder)
+    """Naive Bayes on the usable inspections, from ``<folder>/model``. It is fitted only once."""
+    data, saved = tables.inspections(spark, data_dir), join_path(folder, "model")
+    claim_folder(spark, folder, describe_input(data.rows))
+    write_once(spark, saved, lambda path: NaiveBayes().fit(data.usable()).save(path))
+    return BayesModel.load(spark, saved)
 
 
 def _classify_specimens(

@@ -17,7 +17,7 @@ def stream_bayes_predict(
 ) -> DataFrame:
     """Classify each arriving inspection exactly once with the history's saved model."""
     folder = output_dir or new_folder(spark, "classified")
-    model = saved_inspection_model(spark, data_dir, join_path(folder, "model"))
+    model = saved_inspection_model(spark, data_dir, folder)
     feed = tables.inspection_feed(spark, data_dir).rows
     kept = feed.select("inspection_id", "inspected_at").schema
     job = PredictionStream(spark, join_path(folder, "predictions"), model, kept)

@@ -4,7 +4,6 @@ A folder is *finished* once it holds Spark's ``_SUCCESS`` marker, which is alway
 Nothing here deletes or overwrites: what a stopped job left behind is kept under a hidden name.
 """
 
-import hashlib
 import json
 import logging
 import re
@@ -15,6 +14,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _MARKER = "_SUCCESS"
@@ -38,6 +38,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_entries(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything directly below the folder matches a glob pattern."""
+    file_system, location = _resolve(spark, join_path(literal_path(folder), pattern))
+    return len(file_system.globStatus(location)) > 0
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if anything lies at the path."""
     if exists(spark, path):
@@ -89,13 +95,14 @@ def claim_folder(spark: SparkSession, folder: str, owner: str) -> None:
 
 
 def describe_input(rows: DataFrame) -> str:
-    """A digest of a table's schema and of the paths and sizes of its files, for a claim."""
-    spark, files = rows.sparkSession, set(rows.inputFiles())
-    digest = hashlib.sha256(rows.schema.simpleString().encode())
-    for path in sorted(files):
-        file_system, location = _resolve(spark, unquote(path))
-        digest.update(f"\n{path} {file_system.getFileStatus(location).getLen()}".encode())
-    return f"{len(files)} files {digest.hexdigest()[:16]}"
+    """A digest of the paths, sizes and ages of a table's files; without files, of its rows."""
+    if files := rows.inputFiles():
+        listed = rows.sparkSession.read.format("binaryFile").load(list(map(_path_of, files)))
+        digest = F.xxhash64("path", "length", "modificationTime")
+    else:
+        listed, digest = rows, F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"}))
+    (total,) = listed.agg(F.sum(digest.cast("decimal(38)"))).first()
+    return f"{int(total or 0) % 2**64:016x}"
 
 
 def read_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -123,6 +130,10 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
 
 
+def _path_of(uri: str) -> str:
+    return literal_path(unquote(uri))
+
+
 def _keep_unfinished(spark: SparkSession, folder: str) -> None:
     file_system, location = _resolve(spark, folder)
     parent = file_system.makeQualified(location).getParent().toString()

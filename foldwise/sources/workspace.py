@@ -1,19 +1,22 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import gc
 import re
-import tempfile
+import time
 import uuid
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from foldwise.functions.columns import column
-from foldwise.sources.files import join_path
+from foldwise.sources.files import has_entries, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+CLEANER_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
 
 # The most that is ever broadcast, collected or ranked by a single task.
 SMALL_TABLE_SETTING = "spark.foldwise.smallTableBytes"
@@ -53,14 +56,17 @@ def small_table_bytes(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all machines can reach. Only a local session may go without one."""
+    """The folder that all machines can reach. Only a local session may go without one.
+
+    That uses its own scratch folder then, which Spark removes when the session ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="foldwise-"))
+    context.setCheckpointDir(SparkFiles.getRootDirectory())
     return context.getCheckpointDir()
 
 
@@ -77,6 +83,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release_checkpoints(spark: SparkSession, patience: float = 10.0) -> None:
+    """Give Spark's cleaner, if it is on, some seconds to drop the checkpoints no longer in use.
+
+    It acts only after a garbage collection, which a job that is about to end would not see.
+    """
+    folder, deadline = spark.sparkContext.getCheckpointDir(), time.monotonic() + patience
+    if folder and spark.sparkContext.getConf().get(CLEANER_SETTING) == "true":
+        while has_entries(spark, folder, "rdd-*") and time.monotonic() < deadline:
+            gc.collect()
+            spark._jvm.System.gc()
+            time.sleep(0.5)
+
+
 def measure(rows: DataFrame, **figures: Column) -> Measured:
     """Materialize rows; the same job takes their size and the aggregates in ``figures``."""
     observation = Observation()

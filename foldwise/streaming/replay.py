@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from foldwise.operators.partitioning import slice_by_time
-from foldwise.sources.files import join_path, literal_path, write_once
+from foldwise.sources.files import claim_folder, describe_input, join_path, literal_path, write_once
 from foldwise.streaming.job import StreamingJob, arriving_files
 
 
@@ -11,9 +11,11 @@ def replay(job: StreamingJob, rows: DataFrame, time: str, n_deliveries: int = 3)
     """Deliver a table to a job in the order of ``time``, and return the job's result.
 
     The job catches up and stops after each delivery, as it would if started on a schedule. The
-    deliveries are kept in its folder, so a replay that was stopped goes on where it was.
+    deliveries are kept in its folder, so a replay that was stopped goes on where it was. Another
+    table for the same folder raises ``ValueError``.
     """
     spark, inbox = rows.sparkSession, join_path(job.folder, "inbox")
+    claim_folder(spark, inbox, repr((describe_input(rows), rows.columns, time, n_deliveries)))
     delivered = join_path(literal_path(inbox), "delivery-*")
     for number, delivery in enumerate(slice_by_time(rows, time, n_deliveries), start=1):
         is_new = write_once(spark, join_path(inbox, f"delivery-{number}"), delivery.write.parquet)
