@@ -15,6 +15,7 @@ from foldwise.learners.forest import Forest
 from foldwise.learners.mllib import SparkClassifier
 from foldwise.learners.names import learner_named
 from foldwise.learners.trees import DecisionTree, RandomForest, TreeDepthSweep
+from foldwise.learners.vectors import VectorEncoding
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.resampling import RepeatedKFold
 from foldwise.plans.experiment import bias_variance, learning_curve, run_batch, run_experiment
@@ -37,6 +38,7 @@ __all__ = [
     "SelectiveA2de",
     "SparkClassifier",
     "TreeDepthSweep",
+    "VectorEncoding",
     "bias_variance",
     "learner_named",
     "learning_curve",

@@ -56,13 +56,6 @@ class Forest:
         """The forest of the given trees."""
         return replace(self, nodes=self.nodes.filter(F.col("tree_no").isin(list(tree_numbers))))
 
-    def cut_to(self, depth: int) -> Forest:
-        """The same trees with their nodes at ``depth`` turned into leaves."""
-        level = F.col("node_depth")
-        nodes = self._stored.rows.filter(level <= depth)
-        tested = F.when(level < depth, F.col("feature"))
-        return replace(self, nodes=nodes.withColumn("feature", tested))
-
     def with_classes_first(self, classes: Sequence[str]) -> Forest:
         """The same trees, counting the given classes first and any others of theirs after them."""
         own = {name: F.col("class_counts")[number] for number, name in enumerate(self.classes)}
@@ -85,18 +78,40 @@ class Forest:
         leaves = self.leaves(rows, keep).withColumnRenamed("tree_no", "model")
         return leaves.withColumn("prediction", self.best_class(F.col("class_counts")))
 
+    def transform_with_members(
+        self, rows: DataFrame, key: str, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows of :meth:`transform` and the like of them for each tree, from one descent."""
+        summed = sum_by_class(F.col("class_counts"), len(self.classes))
+        vote = F.struct(F.lit(ENSEMBLE).alias("model"), summed.alias("votes"))
+        member = F.struct(F.col("tree_no").alias("model"), F.col("class_counts").alias("votes"))
+        kept = [column(name) for name in (key, *keep)]
+        return (
+            self.leaves(rows, [key, *keep])
+            .groupBy(*kept)
+            .agg(F.concat(F.array(vote), F.collect_list(member)).alias("_answers"))
+            .select(*kept, F.inline_outer("_answers"))
+            .withColumn("prediction", self.best_class(F.col("votes")))
+        )
+
     def best_class(self, counts: Column) -> Column:
         """The name of the first class with the highest count."""
         return name_of(argmax(counts), self.classes)
 
     def leaves(
-        self, rows: DataFrame, keep: Sequence[str], trees: Column | None = None
+        self,
+        rows: DataFrame,
+        keep: Sequence[str],
+        trees: Column | None = None,
+        depths: Sequence[int] = (),
     ) -> DataFrame:
         """``keep, tree_no, leaf_id, class_counts``: the leaf that each row reaches in each tree.
 
         ``trees`` is an array of the trees that a row descends, as places in :attr:`tree_numbers`;
         by default all. Every level is one look-up of the rows' current nodes. Trees of a usual
         size are broadcast once, and then all levels run in one stage, without a shuffle.
+
+        With ``depths``, there is a row for each ``depth``, as if the trees ended there.
         """
         features = sorted(self._stored.figures["features"])
         unknown = set(features) - set(rows.columns)
@@ -114,9 +129,18 @@ class Forest:
             .select(*kept, "_numbers", "_categories", roots[F.col("_tree")].alias("_node"))
         )
 
-        moved = [*kept, *map(column, ["_numbers", "_categories"]), F.expr(_NEXT_NODE)]
-        for rules in self._rules_by_level(fields):
+        carried, passed = [*kept, *map(column, ["_numbers", "_categories"])], {}
+        for level, rules in enumerate(self._rules_by_level(fields)):
+            if level in depths:
+                walking = walking.withColumn(f"_node_{level}", F.col("_node"))
+                passed[level] = F.col(f"_node_{level}")
+            moved = [*carried, *passed.values(), F.expr(_NEXT_NODE)]
             walking = lookup(walking, rules, ["_node"]).select(*moved)
+        if depths:
+            nodes = F.array(*[passed.get(depth, F.col("_node")) for depth in depths])
+            by_depth = F.explode_outer(F.map_from_arrays(array_literal(depths, "int"), nodes))
+            walking = walking.select(*kept, by_depth.alias("depth", "_node"))
+            kept.append(F.col("depth"))
 
         leaves = self._stored.rows.selectExpr("node_id AS _node", "tree_no", "class_counts")
         return lookup(walking, replace(self._stored, rows=leaves), ["_node"]).select(

@@ -1,112 +1,23 @@
 """Cross-validation of ``pyspark.ml`` classifiers, which have to be fitted split by split."""
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
-from math import ceil, sqrt
-from typing import TypeVar
+from typing import Any
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import array_literal
-from foldwise.functions.columns import column
-from foldwise.functions.numeric import clamp_finite
-from foldwise.learners.base import gather_histories, require_classes
+from foldwise.learners.base import claim_work_folder, gather_histories
+from foldwise.learners.vectors import VectorEncoding, VectorInstances
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.decomposition import ENSEMBLE
-from foldwise.operators.encoding import RawEncoder
-from foldwise.operators.partitioning import run_concurrently
-from foldwise.operators.resampling import FOLDS, RepeatedKFold, training_tally
-from foldwise.sources.workspace import measure
+from foldwise.operators.resampling import RepeatedKFold
+from foldwise.sources.files import join_path, literal_path, write_once
 
-Fitted = TypeVar("Fitted")
 MemberScorer = Callable[[Model, DataFrame], DataFrame]
 
-_FEWEST_VALUES_PER_PARTITION = 250_000
-_MOST_VALUES_PER_PARTITION = 8_000_000
-
-
-@dataclass(frozen=True)
-class RawInstances:
-    """Stored ``id, label, features`` rows with unbinned numbers, in a reproducible order.
-
-    MLlib samples by partition and position. Both follow here from the keys and the table's size
-    alone, so a seeded fit is the same on any cluster and after the loss of any executor.
-    """
-
-    rows: DataFrame
-    encoder: RawEncoder
-    cardinalities: list[int | None]
-    training_sizes: list[int]
-
-    @classmethod
-    def of(cls, data: Dataset, splits: RepeatedKFold | None, max_categories: int) -> RawInstances:
-        """Encode the usable rows for all ``splits``, or without splits as one training set."""
-        data = data.usable().without_ignored().keyed()
-        encoder = RawEncoder.fit(data, max_categories)
-        require_classes(encoder.n_classes)
-        n_rows = encoder.dictionary.count_rows(data.roles.label)
-        keep = [column(data.roles.key).alias("id")]
-        if splits:
-            data, keep = splits.with_folds(data), [*keep, FOLDS]
-
-        stored = measure(
-            encoder.transform(data.rows, keep)
-            .repartition(_partitions_for(n_rows * len(data.roles.features)), "id")
-            .sortWithinPartitions("id"),
-            sizes=training_tally(splits),
-        )
-        fewest = min(stored.figures["sizes"])
-        if not fewest:
-            raise ValueError("the data set is too small: a split has no training rows")
-
-        # MLlib refuses infinities, and more categories than training rows: the rarest then merge.
-        cardinalities = [n_codes and min(n_codes, fewest) for n_codes in encoder.cardinalities]
-        features = F.zip_with(
-            "features",
-            array_literal(cardinalities, "int"),
-            lambda value, n_codes: F.least(clamp_finite(value), n_codes - 1),
-        )
-        rows = stored.rows.withColumn("features", features)
-        return cls(rows, encoder, cardinalities, stored.figures["sizes"])
-
-    def vectors(self) -> DataFrame:
-        """The rows as MLlib takes them. Metadata names all classes, even those a fold lacks."""
-        attributes = {"numeric": [], "nominal": []}
-        for number, n_codes in enumerate(self.cardinalities):
-            if n_codes and n_codes > 1:
-                attributes["nominal"].append({"idx": number, "num_vals": n_codes})
-            else:
-                attributes["numeric"].append({"idx": number})
-        kinds = {kind: found for kind, found in attributes.items() if found}
-        features = {"attrs": kinds, "num_attrs": len(self.cardinalities)}
-        label = {"type": "nominal", "num_vals": max(self.encoder.n_classes, 2)}
-        return (
-            self.rows.withColumn("label", F.col("label").cast("double"))
-            .withColumn("features", array_to_vector(F.col("features")))
-            .withMetadata("label", {"ml_attr": label})
-            .withMetadata("features", {"ml_attr": features})
-        )
-
-    def fit_each_split(
-        self, splits: RepeatedKFold, fit: Callable[[int, DataFrame], Fitted], parallelism: int
-    ) -> list[Fitted]:
-        """Call ``fit(split, training vectors)`` for all splits, over one cached table."""
-        vectors = self.vectors().persist()
-        try:
-            fits = [
-                partial(fit, split, vectors.filter(~splits.validates(split)))
-                for split in range(splits.n_splits)
-            ]
-            return run_concurrently(vectors.sparkSession, fits, parallelism)
-        finally:
-            vectors.unpersist()
-
 
 @dataclass(frozen=True)
 class SparkClassifier:
@@ -117,21 +28,18 @@ class SparkClassifier:
         score_members: Replaces ``model.transform`` for an ensemble. It is given the fitted model
             and the validation rows, and returns them once per member, with ``model`` and
             ``prediction``; the ensemble itself is model -1.
-        max_categories: Numbers with at most this many values are recoded as categories.
+        encoding: By default numbers stay as they are. ``VectorEncoding(n_bins=4)`` gives the
+            estimator the same features as the Bayesian learners.
     """
 
     estimator: Estimator
     score_members: MemberScorer | None = None
-    max_categories: int = 0
+    encoding: VectorEncoding = VectorEncoding()
 
     def __repr__(self) -> str:
-        """Free of the estimator's random id, so that a restarted job knows its own folder."""
-        settings = sorted(
-            f"{parameter.name}={value}"
-            for parameter, value in self.estimator.extractParamMap().items()
-            if isinstance(value, (str, int, float)) and self.estimator.isSet(parameter)
-        )
-        return f"SparkClassifier({type(self.estimator).__name__}({', '.join(settings)}))"
+        """Free of random ids and addresses, so that a restarted job knows its own folder."""
+        parts = [_describe(self.estimator), _describe(self.score_members), repr(self.encoding)]
+        return f"SparkClassifier({', '.join(parts)})"
 
     def cross_validate(
         self,
@@ -140,28 +48,37 @@ class SparkClassifier:
         parallelism: int = 1,
         work_folder: str | None = None,
     ) -> DataFrame:
-        """See :class:`~foldwise.learners.base.Learner`."""
-        instances = RawInstances.of(data, splits, self.max_categories)
-        models = instances.fit_each_split(
-            splits, lambda _, training: self.estimator.copy().fit(training), parallelism
-        )
-        vectors, score = instances.vectors(), self.score_members or _score_whole
-        predictions = [
-            score(model, vectors.filter(splits.validates(split))).select(
-                "id",
-                *[F.col(name).cast("int") for name in ("model", "label", "prediction")],
-                F.lit(split).alias("split"),
-            )
-            for split, model in enumerate(models)
-        ]
-        return gather_histories(reduce(DataFrame.unionByName, predictions), splits)
+        """See :class:`~foldwise.learners.base.Learner`. A split is scored as soon as it is fit."""
+        spark, score = data.rows.sparkSession, self.score_members or _score_whole
+        instances = VectorInstances.of(data, splits, self.encoding)
+        folder = claim_work_folder(work_folder, data, self, splits, instances.training_sizes)
+        paths = [join_path(folder, f"split-{split}") for split in range(splits.n_splits)]
+
+        def predict(split: int, training: DataFrame, validation: DataFrame) -> None:
+            def fit_and_score(path: str) -> None:
+                score(self.estimator.copy().fit(training), validation).select(
+                    "id",
+                    *[F.col(name).cast("int") for name in ("model", "label", "prediction")],
+                    F.lit(split).alias("split"),
+                ).write.parquet(path)
+
+            write_once(spark, paths[split], fit_and_score)
+
+        instances.for_each_split(splits, predict, parallelism)
+        return gather_histories(spark.read.parquet(*map(literal_path, paths)), splits)
 
 
 def _score_whole(model: Model, validation: DataFrame) -> DataFrame:
     return model.transform(validation).withColumn("model", F.lit(ENSEMBLE))
 
 
-def _partitions_for(n_values: int) -> int:
-    """Partitions grow in size and in number alike, up to a size that is cheap to cache."""
-    growing = ceil(sqrt(n_values / _FEWEST_VALUES_PER_PARTITION))
-    return max(growing, ceil(n_values / _MOST_VALUES_PER_PARTITION))
+def _describe(setting: Any) -> str:
+    """An estimator with all that was set on it, down to the stages of a pipeline."""
+    if isinstance(setting, Params):
+        chosen = {own: setting.getOrDefault(own) for own in setting.params if setting.isSet(own)}
+        return type(setting).__name__ + _describe(chosen)
+    if isinstance(setting, dict):
+        return _describe(sorted(f"{own.name}={_describe(value)}" for own, value in setting.items()))
+    if isinstance(setting, (list, tuple)):
+        return f"({', '.join(map(_describe, setting))})"
+    return getattr(setting, "__qualname__", None) or str(setting)

@@ -58,10 +58,20 @@ def read_nodes(
     )
 
 
-def decode_nodes(nodes: DataFrame, encoder: RawEncoder, schema: StructType) -> DataFrame:
-    """Restate the rules in column names and texts, so that the trees can score raw tables."""
-    number = F.col("feature").cast("int")
-    named = nodes.withColumn("feature", name_of(number, encoder.roles.features))
+def decode_nodes(
+    nodes: DataFrame, encoder: RawEncoder, cuts: Sequence[list[float] | None], schema: StructType
+) -> DataFrame:
+    """Restate the rules in column names, texts and numbers, so that they can score raw tables.
+
+    A number has at most rank r exactly if it is at most its feature's cut r.
+    """
+    number, rank = F.col("feature").cast("int"), F.floor("threshold").cast("int")
+    named = nodes.withColumns(
+        {
+            "feature": name_of(number, encoder.roles.features),
+            "threshold": array_literal(cuts, "array<double>")[number][rank],
+        }
+    )
     code = F.col("code")
     texts = [
         F.when(F.col("feature") == name, _number_texts(values, schema, name)[code])

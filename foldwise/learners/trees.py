@@ -1,4 +1,4 @@
-"""Decision trees and random forests on unbinned features.
+"""Decision trees and random forests.
 
 MLlib grows them. They are then read back as a node table, because MLlib can neither vote by raw
 leaf counts nor score the trees of many models in one pass.
@@ -6,25 +6,25 @@ leaf counts nor score the trees of many models in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import argmax, array_literal, sum_by_class
-from foldwise.learners.base import gather_histories
+from foldwise.functions.arrays import argmax, gather_by_position, positions_of, sum_by_class
+from foldwise.learners.base import claim_work_folder, gather_histories
 from foldwise.learners.forest import Forest
-from foldwise.learners.mllib import RawInstances
 from foldwise.learners.tree_export import decode_nodes, model_folder, read_nodes
+from foldwise.learners.vectors import VectorEncoding, VectorInstances
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.decomposition import ENSEMBLE
 from foldwise.operators.dictionaries import MAX_CATEGORIES
 from foldwise.operators.partitioning import partition_by_key
-from foldwise.operators.resampling import FOLDS, RepeatedKFold
-from foldwise.sources.files import claim_folder, write_once
+from foldwise.operators.resampling import RepeatedKFold
+from foldwise.sources.files import write_once
 from foldwise.sources.workspace import new_folder
 
 _MAX_DEPTH = 30
@@ -37,12 +37,15 @@ _MIN_GAIN = 1e-12
 class DecisionTree:
     """One binary tree, grown by greedy Gini gain. It predicts its leaf's commonest class.
 
+    Every value of a string is a category of its own, and one that training did not see goes right.
+
     Attributes:
         max_depth: The most splits between the root and a leaf.
-        max_bins: Thresholds tried per continuous feature; raised to the most categories of any.
+        max_bins: A continuous feature's thresholds are the cuts between so many equal-frequency
+            bins, however many categories other features have.
         max_categories: Numbers with at most this many values are unordered categories.
-        seed: Drives the choice of thresholds, and a forest's draws. Every split draws anew, so
-            the learner's own randomness counts towards its variance.
+        seed: Drives a forest's draws. Every split draws anew, so the learner's own randomness
+            counts towards its variance.
     """
 
     max_depth: int = 5
@@ -54,14 +57,21 @@ class DecisionTree:
         if not 0 <= self.max_depth <= _MAX_DEPTH:
             raise ValueError(f"max_depth must lie between 0 and {_MAX_DEPTH}")
 
+    @property
+    def encoding(self) -> VectorEncoding:
+        """The features as MLlib gets them."""
+        return VectorEncoding(
+            max_categories=self.max_categories, n_ranks=self.max_bins, per_split=True
+        )
+
     def fit(self, data: Dataset) -> Forest:
         """Train on all usable rows."""
-        instances = RawInstances.of(data, None, self.max_categories)
+        instances = VectorInstances.of(data, None, self.encoding)
         folder = new_folder(data.rows.sparkSession, "trees")
         self._estimator_for(instances).fit(instances.vectors()).save(model_folder(folder, 0))
-        nodes = self._read_nodes(instances, folder)
-        encoder = instances.encoder
-        return Forest(decode_nodes(nodes, encoder, data.rows.schema), encoder.classes())
+        nodes, encoder = self._read_nodes(instances, folder), instances.encoder
+        decoded = decode_nodes(nodes, encoder, instances.cuts, data.rows.schema)
+        return Forest(decoded, encoder.classes())
 
     def cross_validate(
         self,
@@ -72,22 +82,25 @@ class DecisionTree:
     ) -> DataFrame:
         """See :class:`~foldwise.learners.base.Learner`. Finished fits are never repeated."""
         spark = data.rows.sparkSession
-        instances = RawInstances.of(data, splits, self.max_categories)
-        folder = work_folder or new_folder(spark, "trees")
-        claim_folder(spark, folder, repr((self, splits, data.roles, instances.training_sizes)))
+        instances = VectorInstances.of(data, splits, self.encoding)
+        folder = claim_work_folder(work_folder, data, self, splits, instances.training_sizes)
 
-        def grow(split: int, training: DataFrame) -> None:
+        def grow(split: int, training: DataFrame, _: DataFrame) -> None:
             def fit_and_save(path: str) -> None:
                 self._estimator_for(instances, split).fit(training).save(path)
 
             write_once(spark, model_folder(folder, split), fit_and_save)
 
-        instances.fit_each_split(splits, grow, parallelism)
+        instances.for_each_split(splits, grow, parallelism)
         forest = Forest(self._read_nodes(instances, folder), instances.encoder.classes())
-        features = F.col("features")
-        columns = [features[no].alias(str(no)) for no in range(len(instances.cardinalities))]
-        rows = partition_by_key(instances.rows.select("id", "label", FOLDS, *columns), "id")
-        return gather_histories(self._predict_out_of_fold(forest, rows, splits), splits)
+        columns = [F.col("features")[no].alias(str(no)) for no in range(len(instances.cuts))]
+        rows = (
+            partition_by_key(instances.rows, "id")
+            .withColumn("split", F.explode_outer(splits.validating_splits()))
+            .withColumn("features", instances.features_in(F.col("split")))
+            .select("id", "label", "split", *columns)
+        )
+        return gather_histories(self._predict_out_of_fold(forest, rows), splits)
 
     @property
     def _trees_per_model(self) -> int:
@@ -96,37 +109,30 @@ class DecisionTree:
     def _estimator(self, **settings) -> Estimator:
         return DecisionTreeClassifier(**settings)
 
-    def _predict_out_of_fold(
-        self, forest: Forest, rows: DataFrame, splits: RepeatedKFold
-    ) -> DataFrame:
+    def _predict_out_of_fold(self, forest: Forest, rows: DataFrame) -> DataFrame:
         """``id, label, split, model, prediction`` from the trees of all splits."""
-        return self._validate(forest, rows, splits).withColumn("model", F.lit(ENSEMBLE))
+        return self._validate(forest, rows).withColumn("model", F.lit(ENSEMBLE))
 
-    def _validate(self, forest: Forest, rows: DataFrame, splits: RepeatedKFold) -> DataFrame:
-        """Send each row down the trees of the splits that validate it."""
+    def _validate(self, forest: Forest, rows: DataFrame, depths: Sequence[int] = ()) -> DataFrame:
+        """Send each row down the trees of its ``split``, once."""
         n_trees = self._trees_per_model
-        trees_of_split = array_literal(
-            [list(range(no * n_trees, (no + 1) * n_trees)) for no in range(splits.n_splits)],
-            "array<int>",
-        )
-        trees = F.flatten(F.transform(splits.validating_splits(), lambda no: trees_of_split[no]))
-        return forest.leaves(rows, ["id", "label"], trees).withColumns(
-            {
-                "split": (F.col("tree_no") / n_trees).cast("int"),
-                "model": F.col("tree_no") % n_trees,
-                "prediction": argmax(F.col("class_counts")),
-            }
+        first = F.col("split") * n_trees
+        trees = F.sequence(first, first + n_trees - 1)
+        return forest.leaves(rows, ["id", "label", "split"], trees, depths).withColumns(
+            {"model": F.col("tree_no") % n_trees, "prediction": argmax(F.col("class_counts"))}
         )
 
-    def _estimator_for(self, instances: RawInstances, split: int = 0) -> Estimator:
+    def _estimator_for(self, instances: VectorInstances, split: int = 0) -> Estimator:
+        # MLlib wants a bin for each category. Numbers arrive as ranks, so they gain no thresholds.
+        n_categories = max(n_codes or 0 for n_codes in instances.cardinalities(split))
         return self._estimator(
             maxDepth=self.max_depth,
-            maxBins=max(self.max_bins, *(n_codes or 0 for n_codes in instances.cardinalities)),
+            maxBins=max(self.max_bins, n_categories),
             minInfoGain=_MIN_GAIN,
             seed=self.seed + split,
         )
 
-    def _read_nodes(self, instances: RawInstances, folder: str) -> DataFrame:
+    def _read_nodes(self, instances: VectorInstances, folder: str) -> DataFrame:
         return read_nodes(
             instances.rows.sparkSession,
             folder,
@@ -158,17 +164,16 @@ class RandomForest(DecisionTree):
     def _estimator(self, **settings) -> Estimator:
         return RandomForestClassifier(numTrees=self.n_trees, **settings)
 
-    def _predict_out_of_fold(
-        self, forest: Forest, rows: DataFrame, splits: RepeatedKFold
-    ) -> DataFrame:
-        members = self._validate(forest, rows, splits)
-        ensemble = (
-            members.groupBy("id", "label", "split")
-            .agg(sum_by_class(F.col("class_counts"), len(forest.classes)).alias("votes"))
-            .withColumns({"model": F.lit(ENSEMBLE), "prediction": argmax(F.col("votes"))})
-            .drop("votes")
+    def _predict_out_of_fold(self, forest: Forest, rows: DataFrame) -> DataFrame:
+        members = gather_by_position("model", "prediction", range(self.n_trees))
+        vote = argmax(sum_by_class(F.col("class_counts"), len(forest.classes)))
+        return (
+            self._validate(forest, rows)
+            .groupBy("id", "label", "split")
+            .agg(F.concat(F.array(vote), members).alias("predictions"))
+            .select("*", positions_of("predictions").alias("model", "prediction"))
+            .withColumn("model", F.col("model") + ENSEMBLE)
         )
-        return ensemble.unionByName(members.select(*ensemble.columns))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -185,11 +190,6 @@ class TreeDepthSweep(DecisionTree):
         if not all(0 <= depth <= self.max_depth for depth in self.depths):
             raise ValueError("depths must lie between 0 and max_depth")
 
-    def _predict_out_of_fold(
-        self, forest: Forest, rows: DataFrame, splits: RepeatedKFold
-    ) -> DataFrame:
-        by_depth = [
-            self._validate(forest.cut_to(depth), rows, splits).withColumn("model", F.lit(depth))
-            for depth in sorted({*self.depths, self.max_depth})
-        ]
-        return reduce(DataFrame.unionByName, by_depth)
+    def _predict_out_of_fold(self, forest: Forest, rows: DataFrame) -> DataFrame:
+        depths = sorted({*self.depths, self.max_depth})
+        return self._validate(forest, rows, depths).withColumn("model", F.col("depth"))

@@ -187,7 +187,7 @@ class PerSplitEncoder:
             rows.sparkSession,
             [
                 lambda: Dictionary.fit(rows, [roles.label]),
-                lambda: _fit_texts_per_split(folded, splits),
+                lambda: fit_codes_per_split(rows, roles.categorical, splits),
                 lambda: fit_bins(rows, roles.continuous, n_bins, splits),
             ],
         )
@@ -246,13 +246,12 @@ def _fit_dictionary(data: Dataset) -> Dictionary:
     return Dictionary.fit(data.rows, [*data.roles.categorical, data.roles.label])
 
 
-def _fit_texts_per_split(
-    folded: Dataset, splits: RepeatedKFold
+def fit_codes_per_split(
+    rows: DataFrame, columns: Sequence[str], splits: RepeatedKFold
 ) -> tuple[Dictionary, dict[str, list[int]]]:
     """A dictionary whose ``code`` is an array over the splits, and each split's number of texts."""
-    columns = folded.roles.categorical
     texts = Dictionary.of(
-        frequency_codes(folded.rows, columns, splits)
+        frequency_codes(rows, columns, splits)
         .groupBy("feature", "value")
         .agg(gather_by_position("split", "code", range(splits.n_splits)).alias("code")),
         columns,

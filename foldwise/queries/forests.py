@@ -30,9 +30,7 @@ def random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     grown = RandomForest(n_trees=10, max_depth=8).fit(tables.inspections(spark, data_dir))
     forest = _stored(grown, output_dir)
     rows = tables.new_inspections(spark, data_dir).complete().rows
-    vote = forest.transform(rows, "inspection_id", ["outcome"])
-    members = forest.transform_by_members(rows, ["inspection_id", "outcome"])
-    everyone = vote.unionByName(members.withColumnRenamed("class_counts", "votes").drop("leaf_id"))
+    everyone = forest.transform_with_members(rows, "inspection_id", ["outcome"])
     return everyone.select("inspection_id", "model", "outcome", "votes", "prediction")
 
 

@@ -1,11 +1,12 @@
 """Trees and forests, against MLlib's own answers, a walk in Python, and held-out accuracy."""
 
+import sys
 from collections import Counter, defaultdict
 from functools import reduce
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,13 @@ from foldwise import (
     RepeatedKFold,
     SparkClassifier,
     TreeDepthSweep,
+    VectorEncoding,
     bias_variance,
     store_predictions,
 )
 from foldwise.functions.arrays import argmax, sum_by_class
+from foldwise.learners.vectors import VectorInstances
+from foldwise.operators.encoding import BinnedEncoder
 from foldwise.queries import experiments, forests, resampling, studies, tables
 from tests.comparing import assert_same_rows, rows_of
 
@@ -130,7 +134,7 @@ def test_out_of_fold_predictions_equal_those_of_mllibs_own_trees(inspections):
 
     stock = RandomForestClassifier(numTrees=3, maxDepth=4, minInfoGain=1e-12, seed=5)
     ours = RandomForest(n_trees=3, max_depth=4, seed=5)
-    theirs = SparkClassifier(stock, score_members, max_categories=15)
+    theirs = SparkClassifier(stock, score_members, ours.encoding)
     assert first_split(ours) == first_split(theirs)
 
 
@@ -147,10 +151,72 @@ def test_more_categories_than_training_rows_and_a_single_class(spark):
     assert rows_of(summary) == [(-1, 70, 0.0, 0.0, 0.0)]
 
 
+def test_every_training_value_keeps_a_code_of_its_own(spark):
+    rows = spark.range(120).selectExpr("id", "string(id % 100) AS name", "id % 100 % 3 AS y")
+    instances = VectorInstances.of(Dataset.of(rows, "id"), FEW_SPLITS, DecisionTree().encoding)
+    assert max(instances.training_sizes) < 100
+    for split in range(FEW_SPLITS.n_splits):
+        vectors, validates = instances.vectors(split), FEW_SPLITS.validates(split)
+        codes = {row.id % 100: row.features[0] for row in vectors.filter(~validates).collect()}
+        assert sorted(codes.values()) == list(range(len(codes)))
+        for row in vectors.filter(validates).collect():
+            assert row.features[0] == codes.get(row.id % 100, len(codes))
+
+    histories = DecisionTree(max_depth=30).cross_validate(Dataset.of(rows, "id"), FEW_SPLITS, 4)
+    assert histories.count() == 120
+
+
+def test_a_long_tailed_string_gives_numbers_no_more_thresholds(spark):
+    rows = spark.range(1200).selectExpr(
+        "if(id < 3, -double('inf'), id) AS x", "string(id % 300) AS name", "id DIV 70 % 2 AS y"
+    )
+    instances = VectorInstances.of(Dataset.of(rows), None, DecisionTree(max_bins=8).encoding)
+    ranks, codes = map(set, zip(*(row.features for row in instances.rows.collect())))
+    assert (ranks, codes) == (set(range(8)), set(range(300)))
+
+    nodes = RandomForest(max_bins=8, max_depth=8, n_trees=3).fit(Dataset.of(rows)).nodes
+    thresholds = {node.threshold for node in nodes.filter("feature = 'x'").collect()}
+    assert set() < thresholds <= set(range(149, 1199, 150))
+
+
+def test_only_infinities_are_replaced_for_a_users_classifier(spark):
+    numbers = [-1e300, 1e295, 1e299, float("inf")]
+    data = Dataset.of(spark.createDataFrame([(x, "a") for x in numbers], "x double, y string"))
+    vectors = VectorInstances.of(data, None, VectorEncoding()).vectors().collect()
+    assert sorted(row.features[0] for row in vectors) == [*numbers[:3], sys.float_info.max]
+
+
 def test_rows_that_share_a_key_are_not_silently_merged(spark):
     rows = spark.range(40).selectExpr("id DIV 2 AS id", "double(id) AS x", "'a' AS y")
-    with pytest.raises(PySparkException, match="the same key"):
-        bias_variance(Dataset.of(rows, "id"), DecisionTree(), FEW_SPLITS, parallelism=4).collect()
+    with pytest.raises(ValueError, match="the same key"):
+        bias_variance(Dataset.of(rows, "id"), DecisionTree(), FEW_SPLITS, parallelism=4)
+
+
+def test_a_users_classifier_takes_bins_scores_from_the_cache_and_resumes(
+    inspections, tmp_path, capsys
+):
+    scored = []
+
+    def score_until_stopped(model, validation):
+        validation.explain()
+        scored.append({row.id: list(row.features) for row in validation.collect()})
+        if len(scored) == 2:
+            raise InterruptedError
+        return model.transform(validation).withColumn("model", F.lit(-1))
+
+    def decompose(n_steps):
+        pipeline = Pipeline(stages=[LogisticRegression(maxIter=n_steps)])
+        learner = SparkClassifier(pipeline, score_until_stopped, VectorEncoding(n_bins=4))
+        return bias_variance(inspections, learner, RepeatedKFold((1,), 2), 1, str(tmp_path))
+
+    with pytest.raises(InterruptedError):
+        decompose(n_steps=2)
+    binned = BinnedEncoder.fit(inspections).transform(inspections.rows, ["inspection_id"], False)
+    assert decompose(n_steps=2).first().n_instances == binned.count()
+    assert len(scored) == 3 and scored[0] | scored[2] == dict(binned.collect())
+    assert capsys.readouterr().out.count("InMemoryTableScan") == 3
+    with pytest.raises(ValueError, match="another job"):
+        decompose(n_steps=3)
 
 
 def test_a_restart_keeps_the_finished_fits(inspections, tmp_path, monkeypatch):
