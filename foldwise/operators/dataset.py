@@ -117,6 +117,17 @@ class Dataset:
         """The same rows, dealt out to all cores if the scan would leave some idle."""
         return self.with_rows(spread(self.rows, self.roles.key))
 
+    def has_sound_key(self) -> bool:
+        """Whether no key is null or repeated. This reads the key column alone."""
+        if not self.roles.key:
+            return True
+        return self.rows.agg(F.count_distinct(column(self.roles.key)) == F.count("*")).first()[0]
+
+    def require_sound_key(self) -> None:
+        """Raise ``ValueError`` for a key that would put different rows into one history."""
+        if not self.has_sound_key():
+            raise ValueError(f"two rows have the same key {self.roles.key}, or one has none")
+
     def keyed(self) -> Dataset:
         """This data set if it has a key, else a stored copy in which every row has got one."""
         if self.roles.key:

@@ -1,5 +1,6 @@
 """The bias and variance experiment: a labelled table in, one row per model out."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,7 +19,13 @@ from foldwise.operators.partitioning import run_concurrently
 from foldwise.operators.resampling import RepeatedKFold
 from foldwise.operators.validation import quarantine
 from foldwise.sources.datasets import read_dataset, with_file_positions
-from foldwise.sources.files import is_finished, require_absent, write_once
+from foldwise.sources.files import (
+    describe_input,
+    is_finished,
+    join_path,
+    require_absent,
+    write_once,
+)
 from foldwise.sources.results import read_results, result_folder, tag_results, write_results
 from foldwise.sources.workspace import materialize, new_folder
 
@@ -35,15 +42,22 @@ class ExperimentReport:
 
 
 def bias_variance(
-    data: Dataset, learner: Learner, splits: RepeatedKFold | None = None, parallelism: int = 1
+    data: Dataset,
+    learner: Learner,
+    splits: RepeatedKFold | None = None,
+    parallelism: int = 1,
+    work_folder: str | None = None,
 ) -> DataFrame:
     """Cross-validate a learner, by default 10 times 3-fold, and decompose its error.
 
     Returns ``model, n_instances, error, bias, variance``: a row for each member of an ensemble,
-    and model -1 for the whole classifier. Rows that lack a feature or the label are left out.
+    and model -1 for the whole classifier. Rows that lack a feature or the label are left out. A
+    null or repeated key raises ``ValueError`` before any fit. A learner that is fitted split by
+    split resumes from ``work_folder`` after a stop.
     """
-    histories = learner.cross_validate(data, splits or RepeatedKFold(), parallelism)
-    return summarize(histories, ["model"]).drop("n_biased")
+    data.require_sound_key()
+    histories = learner.cross_validate(data, splits or RepeatedKFold(), parallelism, work_folder)
+    return _by_model(histories)
 
 
 def learning_curve(
@@ -57,6 +71,7 @@ def learning_curve(
     A curve that still falls at the full share says that more rows would help. The table is encoded
     once, and each smaller training set lies within the larger ones.
     """
+    data.require_sound_key()
     encoded = learner.encode(data, splits or RepeatedKFold())
     histories = [
         learner.predict_out_of_fold(encoded.trained_on(share)).withColumn("share", F.lit(share))
@@ -76,10 +91,12 @@ def run_experiment(
 ) -> ExperimentReport:
     """Run :func:`bias_variance` on a Parquet data set and write the tagged result as CSV.
 
-    The label is the last column. Unless ``key`` names the key, it is a first integer column called
-    ``id`` or ``<something>_id``. Without one, or if ``key`` is empty, rows are told apart by their
-    place in their file. Raises ``FileExistsError`` before any work if
-    ``<output_folder>/<algorithm>-<database>.csv`` exists.
+    The label is the last column. A named ``key`` must be unique and never null. If none is named,
+    a first integer column called ``id`` or ``<something>_id`` is the key if it is both, and else a
+    feature. Without a key, or if ``key`` is empty, a row is known by its place in its file.
+
+    Raises ``FileExistsError`` before any work if ``<output_folder>/<algorithm>-<database>.csv``
+    exists. Trees are kept below ``<output_folder>/_fits``, so a restart grows none twice.
     """
     if parallelism < 1:
         raise ValueError("parallelism must be at least 1")
@@ -88,15 +105,16 @@ def run_experiment(
     require_absent(spark, folder)
     data = _open_dataset(spark, input_folder, file_name, key)
 
+    def decompose() -> DataFrame:
+        job = hashlib.sha256(repr((data.roles, describe_input(data.rows))).encode()).hexdigest()
+        fits = join_path(output_folder, "_fits", f"{algorithm}-{job[:16]}")
+        histories = learner.cross_validate(data, RepeatedKFold(), parallelism, fits)
+        # Computed first, so that a failure leaves no result folder behind.
+        return materialize(_by_model(histories))
+
     rejected_folder = new_folder(spark, "rejected")
-    (_, n_rejected), summary = run_concurrently(
-        spark,
-        [
-            lambda: quarantine(data, rejected_folder),
-            # Computed first, so that a failure leaves no result folder behind.
-            lambda: materialize(bias_variance(data, learner, parallelism=parallelism)),
-        ],
-    )
+    jobs = [lambda: quarantine(data, rejected_folder), decompose]
+    (_, n_rejected), summary = run_concurrently(spark, jobs)
     write_results(tag_results(summary, F.lit(algorithm), F.lit(file_name)), folder)
     _log.info("wrote %s; set %d unusable rows aside in %s", folder, n_rejected, rejected_folder)
     return ExperimentReport(folder, n_rejected, rejected_folder)
@@ -123,7 +141,7 @@ def run_batch(
     for algorithm in algorithms:
         learner_named(algorithm)
     for file_name in file_names:
-        _open_dataset(spark, input_folder, file_name)
+        Dataset.of(read_dataset(spark, input_folder, file_name))
     experiments = {
         result_folder(output_folder, algorithm, file_name): (file_name, algorithm)
         for file_name, algorithm in product(file_names, algorithms)
@@ -141,12 +159,19 @@ def run_batch(
     return read_results(spark, *[folder for folder in experiments if is_finished(spark, folder)])
 
 
-def _open_dataset(
-    spark: SparkSession, folder: str, file_name: str, key: str | None = None
-) -> Dataset:
+def _by_model(histories: DataFrame) -> DataFrame:
+    return summarize(histories, ["model"]).drop("n_biased")
+
+
+def _open_dataset(spark: SparkSession, folder: str, file_name: str, key: str | None) -> Dataset:
     rows = read_dataset(spark, folder, file_name)
-    if key is None:
-        key = conventional_key(rows.schema)
-    if not key:
-        rows, key = with_file_positions(rows, GENERATED_KEY), GENERATED_KEY
-    return Dataset.of(rows, key).without_ignored()
+    if key:
+        named = Dataset.of(rows, key)
+        named.require_sound_key()
+        return named.without_ignored()
+    if key is None and (guess := conventional_key(rows.schema)):
+        guessed = Dataset.of(rows, guess)
+        if guessed.has_sound_key():
+            return guessed.without_ignored()
+        _log.warning("%s repeats or is null in some rows, so it is taken for a feature", guess)
+    return Dataset.of(with_file_positions(rows, GENERATED_KEY), GENERATED_KEY).without_ignored()

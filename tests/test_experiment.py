@@ -1,13 +1,18 @@
 """The experiment from the outside: names, arguments, folders and restarts."""
 
 import csv
+import os
 import random
 import shutil
+import subprocess
+import sys
 from collections import Counter
 from math import ceil, prod
+from pathlib import Path
 from statistics import mean
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from foldwise import (
     Aode,
@@ -15,11 +20,13 @@ from foldwise import (
     Kdb,
     RandomForest,
     RandomKdb,
+    RepeatedKFold,
     learner_named,
     run_batch,
     run_experiment,
 )
 from foldwise.cli import main
+from foldwise.plans import experiment
 from foldwise.queries import experiments, studies, tables
 from foldwise.sources.datasets import read_dataset, with_file_positions
 from foldwise.sources.results import read_results
@@ -36,6 +43,12 @@ def input_folder(spark, tmp_path):
     return str(tmp_path / "in")
 
 
+@pytest.fixture
+def two_splits(monkeypatch):
+    """Spares experiments with trees most of their fits."""
+    monkeypatch.setattr(experiment, "RepeatedKFold", lambda: RepeatedKFold((1,), 2))
+
+
 def contents(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
 
@@ -101,6 +114,49 @@ def test_an_id_column_is_a_feature_if_no_key_is_wanted(spark, input_folder, tmp_
     assert rows_of(read_results(spark, report.result_folder).select("model")) == [(-1,), (0,), (1,)]
 
 
+@pytest.mark.parametrize("algorithm", ["naivebayes", "decisiontree-depth.2"])
+def test_a_leading_id_that_repeats_is_no_key(spark, tmp_path, two_splits, monkeypatch, algorithm):
+    rows = spark.range(200).selectExpr("id % 4 AS store_id", "id % 7 AS x", "store_id > 1 AS y")
+    rows.write.parquet(str(tmp_path / "sales"))
+
+    def run(output, **settings):
+        arguments = spark, str(tmp_path), str(tmp_path / output), "sales", algorithm
+        return rows_of(read_results(spark, run_experiment(*arguments, **settings).result_folder))
+
+    assert run("guessed") == run("none", key="") == [(-1, 0.0, 0.0, 0.0, algorithm, "sales")]
+    monkeypatch.setattr(type(learner_named(algorithm)), "cross_validate", None)
+    with pytest.raises(ValueError, match="the same key store_id"):
+        run("named", key="store_id")
+
+
+def test_a_stopped_run_keeps_its_fits(spark, input_folder, tmp_path, two_splits, monkeypatch):
+    real_fit, seeds = DecisionTreeClassifier.fit, []
+
+    def fit_until_stopped(estimator, rows):
+        seeds.append(estimator.getSeed())
+        if len(seeds) == 2:
+            raise InterruptedError
+        return real_fit(estimator, rows)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", fit_until_stopped)
+    arguments = spark, input_folder, str(tmp_path / "out"), TOY, "decisiontree-depth.2"
+    with pytest.raises(InterruptedError):
+        run_experiment(*arguments)
+    assert read_results(spark, run_experiment(*arguments).result_folder).count() == 1
+    assert seeds == [1, 2, 2]
+
+
+def test_the_command_works_below_its_output_and_frees_its_checkpoints(input_folder, tmp_path):
+    arguments = input_folder, str(tmp_path), TOY, "naivebayes", "1"
+    command = [sys.executable, "-m", "foldwise", *arguments]
+    settings = ["spark.master local[2]", "spark.ui.enabled false", "spark.sql.shuffle.partitions 2"]
+    (tmp_path / "spark-defaults.conf").write_text("\n".join(settings))
+    environment = os.environ | {"SPARK_CONF_DIR": str(tmp_path)}
+    subprocess.run(command, cwd=Path(__file__).parents[1], env=environment, check=True, timeout=300)
+    assert list(tmp_path.glob("_work/*/foldwise/rejected-*"))
+    assert not list(tmp_path.glob("_work/*/rdd-*"))
+
+
 def test_a_batch_resumes_where_it_stopped(spark, input_folder, tmp_path):
     def batch(**settings):
         algorithms, output = ["naivebayes", "aode"], str(tmp_path / "out")
