@@ -5,7 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from foldwise.sources.files import finished_children, join_path, literal_path, write_once
+from foldwise.sources.files import (
+    finished_children,
+    is_finished,
+    join_path,
+    literal_path,
+    write_once,
+)
 
 _PREFIX = "version-"
 
@@ -27,6 +33,10 @@ class VersionedTable:
         names = finished_children(self.spark, self.folder)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
+    def has(self, version: int) -> bool:
+        """Whether a version is finished. This lists none of the others."""
+        return is_finished(self.spark, self._path(version))
+
     def next_version(self) -> int:
         """The number after the newest finished version."""
         return max(self.versions(), default=-1) + 1

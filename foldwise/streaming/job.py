@@ -5,11 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from foldwise.functions.columns import column
 from foldwise.sources.files import join_path
 from foldwise.sources.versioned import VersionedTable
 
@@ -25,18 +23,6 @@ def arriving_files(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(inbox)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch where it first arrives, however late a copy comes.
-
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a row that is sent
-    a billion times does not land on one task. Within a stream, the current timestamp is that of
-    the micro-batch, and stays so when the batch is run again.
-    """
-    now = F.current_timestamp()
-    seen = stream.withColumn("_arrived", now).groupBy(*map(column, stream.columns))
-    return seen.agg(F.min("_arrived").alias("_first")).filter(F.col("_first") == now).drop("_first")
-
-
 class StreamingJob(ABC):
     """Turns a stream into a stored table, one version per micro-batch.
 
@@ -74,15 +60,16 @@ class StreamingJob(ABC):
         """The stateful part of the job: what is new in each micro-batch."""
 
     @abstractmethod
-    def _next_version(self, changes: DataFrame) -> DataFrame:
-        """The rows to store for one micro-batch of :meth:`_changes`."""
+    def _next_version(self, changes: DataFrame, previous: DataFrame) -> DataFrame:
+        """The rows to store for one micro-batch of :meth:`_changes`, given those of the last."""
 
     def _store(self, changes: DataFrame, batch_no: int) -> None:
-        if batch_no in self._table.versions():
+        if self._table.has(batch_no):
             # The stream's state advances only if the batch is computed.
             changes.write.format("noop").mode("append").save()
         else:
-            self._table.write(self._next_version(changes), batch_no)
+            previous = self._table.read([batch_no - 1] if batch_no else [])
+            self._table.write(self._next_version(changes, previous), batch_no)
 
 
 @contextmanager

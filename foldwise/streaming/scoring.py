@@ -1,7 +1,5 @@
 """Scoring rows as they arrive, with a model that the stream never changes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,15 +8,15 @@ from foldwise.functions.columns import as_text, column, utc_day
 from foldwise.learners.bayes_model import BayesModel
 from foldwise.learners.forest import Forest
 from foldwise.operators.dataset import Dataset, Roles
-from foldwise.streaming.job import StreamingJob, first_deliveries
+from foldwise.streaming.job import StreamingJob
 
 _DAILY_COUNTS = ("n_scored", "n_labelled", "n_wrong")
 
 
 class PredictionStream(StreamingJob):
-    """Appends a Bayesian model's prediction for every distinct row to a table.
+    """Appends a Bayesian model's prediction for the first row of every key to a table.
 
-    ``kept`` declares the input columns, the key among them, that are stored with a prediction.
+    ``kept`` declares the input columns, the key first, that are stored with a prediction.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: BayesModel, kept: StructType):
@@ -31,9 +29,9 @@ class PredictionStream(StreamingJob):
         return self._table.everything()
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        return _first_deliveries_of(stream, [*self._keep, *self._model.encoder.roles.features])
+        return _first_deliveries(stream, *self._keep, *self._model.encoder.roles.features)
 
-    def _next_version(self, changes: DataFrame) -> DataFrame:
+    def _next_version(self, changes: DataFrame, previous: DataFrame) -> DataFrame:
         return self._model.transform(changes, self._keep).drop("model")
 
 
@@ -57,10 +55,9 @@ class DailyErrorStream(StreamingJob):
     def _changes(self, stream: DataFrame) -> DataFrame:
         roles = self._roles
         timed = Dataset(stream, roles).complete().rows.filter(column(self._event_time).isNotNull())
-        needed = [roles.key, self._event_time, *roles.features, roles.label]
-        return _first_deliveries_of(timed, needed)
+        return _first_deliveries(timed, roles.key, self._event_time, *roles.features, roles.label)
 
-    def _next_version(self, changes: DataFrame) -> DataFrame:
+    def _next_version(self, changes: DataFrame, previous: DataFrame) -> DataFrame:
         described = changes.withColumns(
             {"_day": utc_day(column(self._event_time)), "_label": as_text(self._roles.label)}
         )
@@ -74,8 +71,9 @@ class DailyErrorStream(StreamingJob):
             )
         )
         totals = [F.sum(name).alias(name) for name in _DAILY_COUNTS]
-        return added.unionByName(self.read()).groupBy("day").agg(*totals)
+        return added.unionByName(previous).groupBy("day").agg(*totals)
 
 
-def _first_deliveries_of(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return first_deliveries(stream.select(*map(column, dict.fromkeys(columns))))
+def _first_deliveries(stream: DataFrame, key: str, *others: str) -> DataFrame:
+    """Each key's row once, however late a copy comes. The state holds nothing but the keys."""
+    return stream.select(*map(column, dict.fromkeys([key, *others]))).dropDuplicates([key])

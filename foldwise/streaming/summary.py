@@ -1,10 +1,10 @@
 """Error, bias and variance of runs whose predictions are still coming in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.operators.decomposition import TALLIES, means_of_tallies, tally_histories
-from foldwise.operators.prediction_log import HISTORY_KEY, MODEL_KEY, history_of
+from foldwise.operators.prediction_log import HISTORY_KEY, MODEL_KEY, PREDICTION_KEY, history_of
 from foldwise.streaming.job import StreamingJob
 
 _TALLY_SCHEMA = "run_id bigint, model int, n_predictions int, " + ", ".join(
@@ -29,30 +29,29 @@ class SummaryStream(StreamingJob):
         return means_of_tallies(self._table.latest(), MODEL_KEY).drop("n_biased")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        """The touched histories: as they are now with ``weight`` 1, as they were with -1."""
-        now = F.current_timestamp()
-        logged = F.struct("repeat_no", "label", "prediction").alias("logged")
-        earlier = F.filter("deliveries", lambda delivery: delivery["arrived"] != now)
-        versions = F.array(_version(F.col("deliveries"), 1), _version(earlier, -1))
-        return (
-            stream.withColumn("arrived", now)
-            .groupBy(*HISTORY_KEY)
-            .agg(F.collect_set(F.struct(logged, "arrived")).alias("deliveries"))
-            .select(*MODEL_KEY, F.inline(versions))
+        """The ``repeats`` of each touched history, and a row for each repeat that is ``new``.
+
+        Both follow from keyed state alone, which a redelivery does not enlarge.
+        """
+        logged = F.collect_set(F.struct("repeat_no", "label", "prediction"))
+        touched = stream.groupBy(*HISTORY_KEY).agg(logged.alias("repeats"))
+        new = stream.select(*PREDICTION_KEY).dropDuplicates().withColumnRenamed("repeat_no", "new")
+        return touched.unionByName(new, allowMissingColumns=True)
+
+    def _next_version(self, changes: DataFrame, previous: DataFrame) -> DataFrame:
+        earlier = F.filter("repeats", lambda repeat: ~F.array_contains("new", repeat["repeat_no"]))
+        versions = F.create_map(F.lit(1), F.col("repeats"), F.lit(-1), earlier)
+        corrections = (
+            changes.groupBy(*HISTORY_KEY)
+            .agg(F.any_value("repeats", True).alias("repeats"), F.collect_list("new").alias("new"))
+            .select(*MODEL_KEY, F.explode(versions).alias("weight", "repeats"))
             .filter(F.size("repeats") > 0)
             .select(*MODEL_KEY, "weight", *history_of(F.col("repeats")))
         )
-
-    def _next_version(self, changes: DataFrame) -> DataFrame:
         return (
-            tally_histories(changes, MODEL_KEY, "weight")
-            .unionByName(self._table.latest())
+            tally_histories(corrections, MODEL_KEY, "weight")
+            .unionByName(previous)
             .groupBy(*MODEL_KEY, "n_predictions")
             .agg(*[F.sum(name).alias(name) for name in TALLIES])
             .filter(F.col("n_instances") > 0)
         )
-
-
-def _version(deliveries: Column, weight: int) -> Column:
-    repeats = F.array_distinct(deliveries["logged"])
-    return F.struct(repeats.alias("repeats"), F.lit(weight).alias("weight"))

@@ -35,6 +35,6 @@ class CountStream(StreamingJob):
     def _changes(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def _next_version(self, changes: DataFrame) -> DataFrame:
+    def _next_version(self, changes: DataFrame, previous: DataFrame) -> DataFrame:
         added = count_values(Dataset(changes, self._roles), self._cuts)
-        return add_counts(self._table.latest(), added)
+        return add_counts(previous, added)

@@ -1,6 +1,7 @@
 """Streaming jobs under late rows, repeated deliveries and stops at the worst moment."""
 
 from datetime import date, datetime, timezone
+from unittest.mock import Mock
 
 import pytest
 
@@ -59,6 +60,20 @@ def test_each_row_is_predicted_exactly_once(spark, tmp_path, table_finished):
     assert [row[:3] for row in predictions] == [(1, 1, "p"), (2, 1, "q"), (3, 0, "p")]
 
 
+def test_a_model_is_broadcast_once_and_state_holds_only_keys(spark, tmp_path, monkeypatch):
+    history = spark.createDataFrame([("a", "p"), ("b", "q")], "x string, y string")
+    model, kept = NaiveBayes().fit(Dataset.of(history)), spark.range(0).schema
+    broadcast = Mock(wraps=spark.sparkContext.broadcast)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast)
+    feeder = Feeder(
+        spark, tmp_path, "id long, x string", lambda at: PredictionStream(spark, at, model, kept)
+    )
+    feeder.deliver((1, "a"))
+    feeder.deliver((1, "a"), (2, "b"))
+    state = spark.read.format("statestore").load(str(feeder.folder / "_checkpoint"))
+    assert (broadcast.call_count, rows_of(state.select("key.*"))) == (1, [(1,), (2,)])
+
+
 def test_a_late_prediction_moves_error_from_variance_to_bias(spark, tmp_path):
     schema = "run_id long, instance_id long, model int, repeat_no int, label double, prediction int"
     feeder = Feeder(spark, tmp_path, schema, lambda at: SummaryStream(spark, at))
