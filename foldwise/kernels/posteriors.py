@@ -52,6 +52,12 @@ class CellCounts:
         self.counts[places + 1, :, labels] = to_matrix(cells["n"].combine_chunks(), n_splits)
         self._radices, self._index, self._logs = radices, pd.Index(keys), {}
 
+    @property
+    def n_bytes(self) -> int:
+        """The memory of the counts, their index and the logs that have been taken of them."""
+        arrays = self.counts, *self._logs.values()
+        return sum(array.nbytes for array in arrays) + self._index.memory_usage()
+
     def locate(self, values: np.ndarray, splits: np.ndarray) -> np.ndarray:
         """For each row of values and each of its splits, the row of :meth:`logs` to read."""
         places = self._index.get_indexer(row_keys(values, self._radices)) + 1

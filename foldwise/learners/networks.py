@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import chain
-from math import prod
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,7 +21,7 @@ from foldwise.kernels.scoring_task import ScoringTask
 from foldwise.operators.counting import FeatureSet, explode_feature_sets, pack_values
 from foldwise.operators.decomposition import ENSEMBLE
 from foldwise.operators.partitioning import lookup
-from foldwise.sources.workspace import Measured, materialize, small_table_bytes
+from foldwise.sources.workspace import Measured, materialize, measure, small_table_bytes
 
 Network = list[Factor]
 
@@ -29,8 +30,12 @@ _OUTPUT_COLUMNS = {
     "posteriors": "posteriors array<array<array<double>>>",
 }
 _MIN_BLOCK_ROWS = 256
+_PIECES_PER_BLOCK = 2
 _DOUBLE_BYTES = 8
 
+# A combination's key, and its place in the hash index over those.
+_INDEX_BYTES = 48
+
 
 def network(
     n_features: int, parents: Mapping[int, Iterable[int]] | None = None, roots: FeatureSet = ()
@@ -70,25 +75,14 @@ class CountedNetworks:
         Feature sets are broadcast while they fit the size limit. The others, which grow with a
         long-tailed feature, stay distributed and are joined to blocks of instances.
         """
-        scorer = Scorer(
-            self._factors_by_member(),
-            np.maximum(self.cardinalities, 1),
-            self.n_classes,
-            self.smoothing,
-            self.combine,
-            SCORE_TOLERANCE,
-            output,
-            with_members,
-        )
         passed_on = instances.drop("features").schema.fields
         schema = StructType(passed_on + StructType.fromDDL(_OUTPUT_COLUMNS[output]).fields)
-        small, large = self._divide_sets()
-        small_cells = self._restrict(self.cells.rows, small).toArrow()
-        shared = instances.sparkSession.sparkContext.broadcast(small_cells)
-        task = ScoringTask(scorer, shared, small, large, to_arrow_schema(schema))
+        small, large = self._divided_sets
+        scorer = self.scorer(output, with_members)
+        task = ScoringTask(scorer, self._shared_cells, small, large, to_arrow_schema(schema))
 
         if large:
-            blocks = self._cut_into_blocks(instances, len(large))
+            blocks = self.cut_into_blocks(instances)
             fetched = self._fetch_cells(blocks, large).groupBy("_wanted_by")
             paired = blocks.groupBy("_block").cogroup(fetched)
             scored = paired.applyInArrow(lambda rows, cells: task.score_block(rows, cells), schema)
@@ -100,6 +94,50 @@ class CountedNetworks:
             .drop("_scores")
         )
 
+    def scorer(self, output: str, with_members: bool) -> Scorer:
+        """The arithmetic that :meth:`score` hands to its tasks."""
+        return Scorer(
+            self._factors_by_member(),
+            np.maximum(self.cardinalities, 1),
+            self.n_classes,
+            self.smoothing,
+            self.combine,
+            SCORE_TOLERANCE,
+            output,
+            with_members,
+        )
+
+    def bytes_by_set(self) -> dict[int, int]:
+        """The memory that a task needs for all cells of each numbered feature set."""
+        sizes = self.cells.rows.groupBy("set_no").agg(F.count("*"), F.count_distinct("values"))
+        return {
+            number: self._bytes_in_task(n_cells, n_combinations, self._n_tables[number])
+            for number, n_cells, n_combinations in sizes.collect()
+        }
+
+    def cut_into_blocks(self, instances: DataFrame) -> DataFrame:
+        """Give each instance a ``_block`` that is short enough for one task to hold its cells.
+
+        Blocks follow a hash of the feature with the most values, so a rare value's cells are
+        fetched once. A frequent value is first cut into pieces by position, equal instances too.
+        """
+        row_bytes = sum(
+            self._bytes_in_task(self.n_classes, 1, self._n_tables[number])
+            for number in self._divided_sets[1]
+        )
+        n_rows = max(_MIN_BLOCK_ROWS, small_table_bytes(instances.sparkSession) // row_bytes)
+        value = F.col("features")[int(np.argmax(self.cardinalities[0]))]
+        working = {"_value": F.nvl(value, F.lit(-1)), "_position": F.monotonically_increasing_id()}
+        stored = materialize(instances.withColumns(working))
+
+        counts = measure(stored.groupBy("_value").count(), total=F.sum("count"))
+        n_blocks = (counts.figures["total"] or 0) // n_rows + 1
+        n_pieces = F.ceil(F.col("count") * _PIECES_PER_BLOCK / n_rows).alias("_n_pieces")
+        frequent = measure(counts.rows.select("_value", n_pieces).filter("_n_pieces > 1"))
+        piece = F.pmod(F.xxhash64("_position"), F.col("_n_pieces"))
+        block = F.pmod(F.xxhash64("_value", piece), F.lit(n_blocks)).alias("_block")
+        return lookup(stored, frequent, ["_value"]).select(*instances.columns, block)
+
     @cached_property
     def _sets(self) -> list[FeatureSet]:
         return needed_sets(self.networks)
@@ -114,48 +152,49 @@ class CountedNetworks:
             for by_split in zip(*self.networks)
         ]
 
-    def _divide_sets(self) -> tuple[dict[int, FeatureSet], dict[int, FeatureSet]]:
+    @cached_property
+    def _divided_sets(self) -> tuple[dict[int, FeatureSet], dict[int, FeatureSet]]:
         """The numbered feature sets that together fit the broadcast limit, and the others."""
         small, large = dict(enumerate(self._sets)), {}
         room = small_table_bytes(self.cells.rows.sparkSession)
-        if self._bytes_in_task(self.cells.n_rows, self.cells.n_rows) <= room:
+        if self._bytes_in_task(self.cells.n_rows, self.cells.n_rows, max(self._n_tables)) <= room:
             return small, large
 
-        sizes = {}
-        for number, n_cells in self.cells.rows.groupBy("set_no").count().collect():
-            n_possible = prod(self.cardinalities[0][feature] for feature in small[number])
-            sizes[number] = self._bytes_in_task(n_cells, min(n_cells, n_possible))
+        sizes = self.bytes_by_set()
         for number in sorted(sizes, key=sizes.get):
             room -= sizes[number]
             if room < 0:
                 large[number] = small.pop(number)
         return small, large
 
-    def _bytes_in_task(self, n_cells: int, n_combinations: int) -> int:
-        """Cells arrive as sparse rows, but a task lays out all classes of each combination."""
+    @cached_property
+    def _shared_cells(self) -> Broadcast:
+        """The cells of the small sets, sent once however many tables or batches are scored."""
+        cells = self._restrict(self.cells.rows, self._divided_sets[0])
+        return cells.sparkSession.sparkContext.broadcast(cells.toArrow())
+
+    @cached_property
+    def _n_tables(self) -> list[int]:
+        """How many arrays a task keeps of each set: its counts, and logs for each smoothing."""
+        plain = (1,) * len(self.networks)
+        smoothings = defaultdict(set, {(): {plain}})
+        for factor in set(chain.from_iterable(chain.from_iterable(self.networks))):
+            smoothings[factor.family].add(plain)
+            if factor.child is not None:
+                smoothings[factor.context].add(tuple(n[factor.child] for n in self.cardinalities))
+        return [1 + len(smoothings[features]) for features in self._sets]
+
+    def _bytes_in_task(self, n_cells: int, n_combinations: int, n_tables: int) -> int:
+        """A task holds the sparse rows, and lays out all classes and splits of each combination."""
         sparse = n_cells * self.cells.n_bytes // max(self.cells.n_rows, 1)
-        return max(sparse, n_combinations * self.n_classes * len(self.networks) * _DOUBLE_BYTES)
+        table_row = self.n_classes * len(self.networks) * _DOUBLE_BYTES
+        return sparse + n_combinations * (n_tables * table_row + _INDEX_BYTES)
 
     def _restrict(self, rows: DataFrame, sets: Mapping[int, FeatureSet]) -> DataFrame:
         """The rows whose ``set_no`` is one of ``sets``, which may be thousands."""
         chosen = [number in sets for number in range(len(self._sets))]
         return rows.filter(array_literal(chosen, "boolean")[F.col("set_no")])
 
-    def _cut_into_blocks(self, instances: DataFrame, n_large_sets: int) -> DataFrame:
-        """Number blocks of instances that are short enough for one task to hold their cells.
-
-        Sorting by the features with the most values keeps the instances of a rare cell together,
-        so that most cells are fetched once. The position parts a large group of equal instances.
-        """
-        row_bytes = n_large_sets * self._bytes_in_task(self.n_classes, 1)
-        n_rows = max(_MIN_BLOCK_ROWS, small_table_bytes(instances.sparkSession) // row_bytes)
-        n_values = self.cardinalities[0]
-        features = sorted(range(len(n_values)), key=lambda feature: -n_values[feature])
-        positioned = materialize(instances.withColumn("_position", F.monotonically_increasing_id()))
-        ordered = positioned.orderBy(*[F.col("features")[no] for no in features], "_position")
-        block = F.expr(f"monotonically_increasing_id() div {n_rows}")
-        return materialize(ordered.withColumn("_block", block).drop("_position"))
-
     def _fetch_cells(self, blocks: DataFrame, large: Mapping[int, FeatureSet]) -> DataFrame:
         """The cells of the large sets, once for each block that has an instance in them."""
         exploded, values = explode_feature_sets(blocks, self._sets)
