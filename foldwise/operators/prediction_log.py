@@ -11,24 +11,23 @@ from pyspark.sql import functions as F
 from foldwise.functions.arrays import gather_by_position
 from foldwise.functions.draws import fast_draw
 from foldwise.operators.decomposition import FIGURES, summarize
+from foldwise.operators.resampling import STANDARD_SEEDS
 
 HISTORY_KEY = ("run_id", "instance_id", "model")
 PREDICTION_KEY = (*HISTORY_KEY, "repeat_no")
 MODEL_KEY = ("run_id", "model")
 
-_MAX_SLOTS = 32
 
-
-def histories(log: DataFrame) -> DataFrame:
+def histories(log: DataFrame, n_repeats: int = len(STANDARD_SEEDS)) -> DataFrame:
     """``run_id, instance_id, model, label, predictions``, the predictions in repeat order.
 
-    A first look at ``repeat_no`` usually shows that every repeat can have a slot of its own. That
-    aggregate has a fixed width and is about twice as fast as collecting the rows.
+    Each of the expected ``n_repeats`` gets a slot in an aggregate of fixed width. A log with other
+    repeats is collected instead, which takes twice as long. Whether it has any is a pushed filter
+    that Parquet answers from its footers, without reading the rows.
     """
-    first, last = log.agg(F.min("repeat_no"), F.max("repeat_no")).first()
-    if first is None or last - first >= _MAX_SLOTS:
+    if log.filter(~F.col("repeat_no").between(0, n_repeats - 1)).count():
         return _repeats_by_history(log).select(*HISTORY_KEY, *history_of(F.col("repeats")))
-    slots = gather_by_position("repeat_no", "prediction", range(first, last + 1))
+    slots = gather_by_position("repeat_no", "prediction", range(n_repeats))
     return log.groupBy(*HISTORY_KEY).agg(
         F.min("label").alias("label"), F.array_compact(slots).alias("predictions")
     )

@@ -7,16 +7,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import name_of
+from foldwise.functions.arrays import array_literal, name_of
 from foldwise.functions.columns import CODE_TERMS, as_numbers, bin_sql, quoted, row_array
 from foldwise.functions.numeric import leading_bits
 from foldwise.operators.dataset import present_values
 from foldwise.operators.ranking import with_preceding_total
 from foldwise.operators.resampling import RepeatedKFold, training_tally
-from foldwise.sources.workspace import measure
+from foldwise.sources.workspace import Measured, measure, small_table_bytes
 
 # 64 buckets per power of two: a few hundred for a usual column, 2**18 for all doubles there are.
 _BUCKET_BITS = 7
+# A crowded bucket is cut into 4,096 finer ones, up to three times over.
+_FINER_BITS = (19, 31, 43)
+_FEWEST_CROWDING = 10_000
 _CANDIDATE_BYTES = 96
 
 
@@ -38,16 +41,12 @@ def exact_quantiles(
 
     Returns ``split, feature, quantile, cut, n_below, n``. The table is scanned twice and never
     sorted: a coarse histogram tells in which bucket each rank lies, then only the distinct values
-    of those buckets are ordered.
+    of those buckets are ordered. A large column of narrow range takes a scan more to refine them.
     """
     if n_bins < 2:
         raise ValueError("n_bins must be at least 2")
     tally = training_tally(splits).alias("tally")
-    values = present_values(rows, as_numbers(columns)).withColumn(
-        "_bucket", leading_bits(F.col("_value"), _BUCKET_BITS)
-    )
-    histogram = _by_split(values.groupBy("_feature", "_bucket").agg(tally))
-    located = measure(_locate_ranks(histogram, n_bins), fullest=F.max("n_in_bucket"))
+    values, located = _buckets_of_ranks(rows, columns, n_bins, tally)
     # One row per split, column and quantile, however long the table is.
     targets = F.broadcast(located.rows)
 
@@ -147,6 +146,28 @@ def replace_with_bins(rows: DataFrame, cuts: Mapping[str, Sequence[float]]) -> D
     )
 
 
+def _buckets_of_ranks(
+    rows: DataFrame, columns: Sequence[str], n_bins: int, tally: Column
+) -> tuple[DataFrame, Measured]:
+    """All values with their ``_bucket``, and the bucket in which each wanted rank lies."""
+    value, bucket = F.col("_value"), F.col("_bucket")
+    values = present_values(rows, as_numbers(columns))
+    values = values.withColumn("_bucket", leading_bits(value, _BUCKET_BITS))
+    most = max(small_table_bytes(rows.sparkSession) // _CANDIDATE_BYTES, _FEWEST_CROWDING)
+    crowded = F.when(F.col("varied") & (F.col("n_in_bucket") > most), F.struct("_feature", bucket))
+    for finer_bits in (*_FINER_BITS, None):
+        varied = (F.min(value) < F.max(value)).alias("varied")
+        histogram = _by_split(values.groupBy("_feature", "_bucket").agg(tally, varied))
+        figures = {"fullest": F.max("n_in_bucket"), "crowded": F.collect_set(crowded)}
+        located = measure(_locate_ranks(histogram, n_bins), **figures)
+        if not (found := located.figures["crowded"]) or finer_bits is None:
+            return values, located
+        listed = [[own for feature, own in found if feature == no] for no in range(len(columns))]
+        of_feature = array_literal(listed, "array<double>")[F.col("_feature")]
+        finer = F.when(F.array_contains(of_feature, bucket), leading_bits(value, finer_bits))
+        values = values.withColumn("_bucket", finer.otherwise(bucket))
+
+
 def _by_split(tallied: DataFrame) -> DataFrame:
     exploded = tallied.select("*", F.posexplode("tally").alias("split", "weight"))
     return exploded.filter(F.col("weight") > 0).drop("tally")

@@ -3,12 +3,16 @@
 import re
 import uuid
 from types import SimpleNamespace
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from foldwise import Aode, RepeatedKFold, bias_variance
+from foldwise import A2de, Aode, RandomForest, RepeatedKFold, TreeDepthSweep, bias_variance
+from foldwise.learners.networks import needed_sets
+from foldwise.operators import quantiles
 from foldwise.operators.encoding import BinnedEncoder
 from foldwise.operators.partitioning import lookup
 from foldwise.operators.ranking import with_preceding_total, with_tolerant_rank
@@ -66,6 +70,17 @@ def test_a_large_group_is_ranked_by_several_tasks(spark, size_limit, uncoalesced
     assert largest_share(ranked) < 0.8
 
 
+def test_quartiles_of_a_narrow_range_sort_few_values(spark, size_limit, monkeypatch):
+    size_limit(0)
+    ranking = Mock(wraps=with_preceding_total)
+    monkeypatch.setattr(quantiles, "with_preceding_total", ranking)
+    rows = spark.range(1, 60_001).selectExpr("1.7e15 + id AS micros", "id DIV 50000 AS tied")
+    (bins,) = quantiles.fit_bins(rows, ["micros", "tied"])
+    assert bins["micros"].cuts == [1.7e15 + rank for rank in (15_000, 30_000, 45_000)]
+    assert bins["tied"].cuts == [0]
+    assert ranking.call_args.args[0].count() < 1000
+
+
 def test_nearly_equal_scores_tie_even_across_a_digit(spark):
     scores = [(0, 0, 0.4999999999999), (0, 1, 0.5000000000001), (0, 2, 0.6), (0, 3, 0.49)]
     rows = spark.createDataFrame(scores, "group int, feature int, score double")
@@ -142,6 +157,42 @@ def test_trees_score_a_large_scan_without_a_shuffle(spark, awkward_dir, plan_of)
     assert "BroadcastHashJoin" in plan and " Exchange" not in plan
 
 
+@pytest.mark.parametrize(
+    "learner", [RandomForest(n_trees=2, max_depth=3), TreeDepthSweep(max_depth=3, depths=(1, 2))]
+)
+def test_cross_validation_descends_each_tree_once(spark, awkward_dir, plan_of, learner):
+    data = tables.inspections(spark, awkward_dir)
+    plan = plan_of(learner.cross_validate(data, RepeatedKFold((1,), 2), 2), "simple")
+    assert (plan.count("Join"), plan.count("hashpartitioning")) == (3 + 1, 1)
+
+
+def test_a_forest_and_its_members_share_one_descent(spark, awkward_dir, plan_of):
+    plan = plan_of(forests.random_forest(spark, awkward_dir), "simple")
+    assert (plan.count("Join"), plan.count("FileScan")) == (8 + 1, 1)
+
+
+def test_the_size_estimate_covers_what_a_task_lays_out(spark, awkward_dir):
+    data = tables.specimens(spark, awkward_dir)
+    counted = A2de().fit(data).counted
+    scorer, cells = counted.scorer("predictions", with_members=False), counted.cells.rows.toArrow()
+    indexed = scorer.index_cells(cells, dict(enumerate(needed_sets(counted.networks))))
+    unknown = pa.array([[None] * len(data.roles.features)], pa.list_(pa.int32()))
+    list(scorer.score(pa.record_batch({"features": unknown, "splits": [[0]]}), indexed))
+    held = cells.nbytes + sum(counts.n_bytes for counts in indexed.values())
+    assert held <= sum(counted.bytes_by_set().values()) < 1.5 * held
+
+
+def test_blocks_split_a_hot_value_and_no_rare_one(spark, awkward_dir, size_limit, plan_of):
+    counted = Aode().fit(tables.specimens(spark, awkward_dir)).counted
+    size_limit(0)
+    rows = spark.range(6000).selectExpr("array(int(if(id < 4000, 0, id % 200 + 1))) AS features")
+    blocks = counted.cut_into_blocks(rows)
+    assert "rangepartitioning" not in plan_of(blocks)
+    n_blocks = dict(blocks.groupBy(F.col("features")[0]).agg(F.count_distinct("_block")).collect())
+    assert n_blocks.pop(0) > 10 and set(n_blocks.values()) == {1}
+    assert max(n for _, n in blocks.groupBy("_block").count().collect()) < 1000
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
