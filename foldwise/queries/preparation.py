@@ -10,7 +10,7 @@ from foldwise.operators.encoding import BinnedEncoder, PerSplitEncoder, RawEncod
 from foldwise.operators.partitioning import run_concurrently
 from foldwise.operators.resampling import RepeatedKFold
 from foldwise.queries import tables
-from foldwise.sources.files import join_path, write_table
+from foldwise.sources.files import join_path, write_json, write_table
 from foldwise.sources.workspace import materialize, new_folder
 
 
@@ -91,13 +91,16 @@ def discrete_passthrough(
 def preprocess_binned(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the inspections as discrete ``instances``, beside ``encoder`` and ``quarantine``."""
+    """Store the inspections as discrete ``instances``, beside ``encoder`` and ``quarantine``.
+
+    ``report.json`` tells how many rows were set aside.
+    """
     folder = output_dir or new_folder(spark, "binned")
     data = tables.inspections(spark, data_dir).without_ignored()
     usable = data.usable()
     encoder = BinnedEncoder.fit(usable)
     encoded = encoder.transform(usable.rows, [data.roles.key])
-    instances, _, _ = run_concurrently(
+    instances, _, (_, n_rejected) = run_concurrently(
         spark,
         [
             lambda: write_table(encoded, join_path(folder, "instances")),
@@ -105,6 +108,7 @@ def preprocess_binned(
             lambda: validation.quarantine(data, join_path(folder, "quarantine")),
         ],
     )
+    write_json(spark, join_path(folder, "report.json"), {"n_rejected": n_rejected})
     return instances
 
 

@@ -1,21 +1,27 @@
 """Stored results, predictions and counts: repeated and interrupted writes do no harm."""
 
+import json
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from foldwise import Dataset
+from foldwise import BayesModel, Dataset, NaiveBayes
+from foldwise.operators.encoding import BinnedEncoder, RawEncoder
 from foldwise.plans import incremental_counts
 from foldwise.plans.incremental_counts import IncrementalCounts
 from foldwise.plans.predictions import EvaluationTable
 from foldwise.plans.results import LatestResults
-from foldwise.queries import bayes, logs, resampling, streams
+from foldwise.queries import bayes, logs, preparation, resampling, streams, tables
 from foldwise.sources.datasets import EVALUATION_SCHEMA
+from foldwise.sources.files import describe_input
 from foldwise.sources.results import RESULT_SCHEMA, read_results, write_results
 from foldwise.sources.versioned import VersionedTable
-from tests.comparing import rows_of
+from foldwise.streaming.job import StreamingJob
+from tests.comparing import assert_same_rows, assert_same_table, open_database, rows_of
+from tests.test_queries_against_sql import SQL, run_all
 
 
 def failing(rows):
@@ -109,3 +115,73 @@ def test_a_finished_job_that_is_started_again_stores_nothing(spark, awkward_dir,
     result, stored = rows_of(job(spark, awkward_dir, folder)), set(tmp_path.rglob("part-*"))
     assert rows_of(job(spark, awkward_dir, folder)) == result
     assert set(tmp_path.rglob("part-*")) == stored
+
+
+def test_streams_that_were_stopped_after_a_delivery_end_as_if_undisturbed(
+    spark, awkward_dir, data_dir, tmp_path, monkeypatch
+):
+    queries = [query for query in SQL if query.__module__ == streams.__name__]
+    jobs = [partial(query, output_dir=str(tmp_path / query.__name__)) for query in queries]
+    catch_up = StreamingJob.catch_up
+
+    def catch_up_and_stop(job, stream):
+        catch_up(job, stream)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamingJob, "catch_up", catch_up_and_stop)
+        stopped = run_all(spark, awkward_dir, jobs)
+    assert [type(future.exception()) for future in stopped.values()] == [InterruptedError] * 4
+
+    monkeypatch.setattr(NaiveBayes, "fit", None)
+    for future in run_all(spark, data_dir, jobs).values():
+        assert "another job" in str(future.exception())
+    for job, future in run_all(spark, awkward_dir, jobs).items():
+        assert_same_table(future.result(), open_database(awkward_dir).sql(SQL[job.func]))
+
+
+def test_stored_predictions_serve_no_other_input(spark, awkward_dir, data_dir, tmp_path):
+    resampling.cross_val_predict(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="another job"):
+        resampling.cross_val_predict(spark, data_dir, str(tmp_path))
+
+
+def test_an_input_is_known_by_its_files_or_else_by_its_rows(spark, tmp_path):
+    descriptions = [describe_input(spark.range(n)) for n in (3, 3, 4)]
+    for _ in range(2):
+        spark.range(3).write.mode("append").parquet(str(tmp_path))
+        descriptions += [describe_input(spark.read.parquet(str(tmp_path))) for _ in range(2)]
+    assert list(map(descriptions.index, descriptions)) == [0, 0, 2, 3, 3, 5, 5]
+
+
+def test_the_stored_bayesian_models_classify_as_the_fitted_ones(spark, awkward_dir, tmp_path):
+    def compare(query, spark, folder):
+        classified = query(spark, folder, str(tmp_path / query.__name__))
+        model = BayesModel.load(spark, str(tmp_path / query.__name__))
+        rows = tables.specimens(spark, folder).complete().rows
+        again = model.transform(rows, ["specimen_id", "species"]).select(*classified.columns)
+        assert_same_rows(rows_of(again), rows_of(classified))
+
+    queries = bayes.naive_bayes, bayes.kdb, bayes.aode, bayes.a2de, bayes.selective_a2de
+    jobs = [partial(compare, query) for query in (*queries, bayes.random_kdb)]
+    for future in run_all(spark, awkward_dir, jobs).values():
+        future.result()
+
+
+def test_binned_instances_come_with_their_encoder_and_quarantine(spark, awkward_dir, tmp_path):
+    data = tables.inspections(spark, awkward_dir)
+    instances = rows_of(preparation.preprocess_binned(spark, awkward_dir, str(tmp_path)))
+    encoder = BinnedEncoder.load(spark, str(tmp_path / "encoder"))
+    assert rows_of(encoder.transform(data.usable().rows, ["inspection_id"])) == instances
+
+    n_rejected = json.loads((tmp_path / "report.json").read_text())["n_rejected"]
+    assert n_rejected == spark.read.parquet(str(tmp_path / "quarantine")).count()
+    assert n_rejected == data.rows.count() - len(instances) > 0
+
+
+def test_raw_instances_come_with_a_record_of_their_categories(spark, awkward_dir, tmp_path):
+    folder, rows = str(tmp_path / "encoder"), tables.inspections(spark, awkward_dir).usable().rows
+    instances = rows_of(preparation.preprocess_raw(spark, awkward_dir, folder))
+    encoder = RawEncoder.load(spark, folder)
+    assert rows_of(encoder.transform(rows, ["inspection_id"])) == instances
+    assert set(encoder.categories["load_step"]) == {row.load_step for row in rows.collect()}
