@@ -36,7 +36,7 @@ def extract_main_text(
     Reader comments and rotating adverts vary as much as articles do, and a lone page has nothing
     to be compared with. So the importance of what markup or link density shows to be furniture is
     multiplied by ``furniture_weight``; at 1, entropy alone decides. The paragraphs of a page's one
-    declared article always stay, however often the host repeats them.
+    evident article always stay, however often the host repeats them.
 
     Null or empty html gives an empty text, and broken markup is read leniently. A page without a
     host stands alone. Copies of a page count once. Ids may be null or repeat. An input column

@@ -2,6 +2,7 @@
 
 import html
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -17,7 +18,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?i)\s(?:id|class|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{2,}|\d{4,}")
 _HIDDEN = re.compile(r"""(?i)^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""")
 
 # HTML elements by the part that they play in a page.
@@ -25,11 +27,11 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _UNREAD = frozenset("audio button canvas datalist label object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _CONTAINERS = _FURNITURE_TAGS | frozenset(
-    "article center details div dl fieldset form main ol section table td ul".split()
+    "article center details div dl fieldset form main ol section td ul".split()
 )
 _BLOCKS = _CONTAINERS | frozenset(
     "address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li p pre"
-    " summary tbody tfoot th thead tr".split()
+    " summary table tbody tfoot th thead tr".split()
 )
 # The open elements that a start tag ends. Any block ends a paragraph.
 _ENDED_BY = {
@@ -54,28 +56,38 @@ _MENU_LINK_SHARE = 0.7
 
 @dataclass(eq=False)
 class Node:
-    """An element that lays out text. ``path`` hashes its way from the root, and finds its twins."""
+    """An element that lays out text. Nodes of different pages are twins if their paths agree."""
 
     tag: str
-    path: int = 0
     parent: "Node | None" = None
     in_article: bool = False
     marks: frozenset[str] = frozenset()
     role: str = UNMARKED
+    path: int = 0
     style: list[str] = field(default_factory=list)
-    siblings: dict[str, int] = field(default_factory=dict)
+    children: "dict[str, list[Node]]" = field(default_factory=dict)
     blocks: list[str] = field(default_factory=list)
+    n_chars: int = 0
     n_linked: int = 0
     n_chars_below: int = 0
+    has_headline: bool = False
     holds_headline: bool = False
     holds_article: bool = False
 
 
 def describe(page: bytes) -> tuple[int, list[tuple[int, str, int, int]]]:
-    """A digest of what is not furniture, and each text node's path, role, style and content."""
+    """A digest that copies of a page share, and each text node's path, role, style and content.
+
+    Copies may differ in their adverts, so a page with a headline is known by that and its longest
+    text.
+    """
     nodes = [node for node in _Outline(page).nodes if node.blocks]
-    rows = [(node.path, node.role, _digest(node.style), _digest(node.blocks)) for node in nodes]
-    return _digest([str(content) for _, role, _, content in rows if role != FURNITURE]), rows
+    contents = {node: _digest(node.blocks) for node in nodes}
+    telling = [node for node in nodes if node.role != FURNITURE]
+    if headed := [node for node in telling if node.has_headline]:
+        telling = [*headed, max(telling, key=lambda node: node.n_chars)]
+    rows = [(node.path, node.role, _digest(node.style), contents[node]) for node in nodes]
+    return _digest([str(contents[node]) for node in telling]), rows
 
 
 def text_without(page: bytes, paths: list[int] | None) -> str:
@@ -109,6 +121,7 @@ class _Outline:
             if text:
                 self._text(text)
         self._end_block()
+        _assign_paths(self.nodes)
         _assign_roles(self.nodes)
 
     def _text(self, raw: str) -> None:
@@ -121,6 +134,7 @@ class _Outline:
         if self._pieces and (node := self._open[-1][1]):
             if text := " ".join("".join(self._pieces).split()):
                 node.blocks.append(text)
+                node.n_chars += len(text)
                 self.blocks.append((node, text))
             self._pieces.clear()
 
@@ -142,7 +156,7 @@ class _Outline:
             node = None
         elif is_block:
             node = self._block_node(node, tag, attributes)
-            node.holds_headline |= tag == "h1"
+            node.has_headline |= tag == "h1"
         else:
             self._in_link = "href" in attributes.lower() if tag == "a" else self._in_link
             return
@@ -150,17 +164,19 @@ class _Outline:
         self._n_open[tag] += 1
 
     def _block_node(self, parent: Node, tag: str, attributes: str) -> Node:
-        """Nameless paragraphs, and nameless parts of an article, belong to the node around them."""
-        names = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))) if attributes else []
-        words = [tag, *map(str.lower, names)]
-        marks = _FURNITURE_WORDS.intersection(words) - ({"header"} if parent.in_article else set())
-        if not (names or marks) and (tag not in _CONTAINERS or parent.in_article):
+        """Each container is a node. Paragraphs share one by name, or without one their parent."""
+        names = " ".join(_NAMING.findall(attributes)) if attributes else ""
+        is_container = tag in _CONTAINERS and not (tag == "td" and parent.in_article)
+        if not names and not is_container:
             return parent
-        label = " ".join(words)
-        parent.siblings[label] = ordinal = parent.siblings.get(label, 0) + 1
-        path = _digest([label, str(ordinal)], parent.path)
-        self.nodes.append(Node(tag, path, parent, parent.in_article or tag == "article", marks))
-        return self.nodes[-1]
+        words = [tag, *map(str.lower, _NAME_WORD.findall(_SERIAL_NUMBER.sub("", names)))]
+        alike = parent.children.setdefault(" ".join(words), [])
+        if is_container or not alike:
+            marks = _FURNITURE_WORDS.intersection(word.rstrip(string.digits) for word in words)
+            marks -= {"header"} if parent.in_article else set()
+            alike.append(Node(tag, parent, parent.in_article or tag == "article", marks))
+            self.nodes.append(alike[-1])
+        return alike[-1]
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -179,52 +195,65 @@ class _Outline:
         return tag
 
 
+def _assign_paths(nodes: list[Node]) -> None:
+    """Siblings of one name are matched by place, among pages that have equally many of them."""
+    for parent in nodes:
+        for label, alike in parent.children.items():
+            for place, node in enumerate(alike):
+                node.path = _digest([label, f"{place} of {len(alike)}"], parent.path)
+
+
 def _assign_roles(nodes: list[Node]) -> None:
     """Settle what the markup says of each node. Parents come before their children."""
     _mark_furniture(nodes)
-    article = _declared_article(nodes)
-    within = {article or nodes[0]}
     for node in nodes:
-        if node.parent in within:
-            within.add(node)
-        if node is article:
-            node.role = ARTICLE
-        elif node not in within or node.n_linked > _MENU_LINK_SHARE * sum(map(len, node.blocks)):
+        if node.n_linked > _MENU_LINK_SHARE * node.n_chars and not node.holds_article:
             node.role = FURNITURE
+    if article := _evident_article([node for node in nodes if node.role == UNMARKED]):
+        article.role, within = ARTICLE, {article}
+        for node in nodes:
+            if node.parent in within:
+                within.add(node)
+            elif node is not article:
+                node.role = FURNITURE
 
 
 def _mark_furniture(nodes: list[Node]) -> None:
     """Marks hold for a whole branch, unless the article evidently lies within it."""
-    plain = {nodes[0]}
-    for node in nodes:
-        if node.parent in plain and not node.marks:
-            plain.add(node)
-    is_headed = any(node.holds_headline for node in plain)
-    n_plain = sum(len(block) for node in plain for block in node.blocks)
     for node in reversed(nodes):
-        node.n_chars_below += sum(map(len, node.blocks))
+        node.n_chars_below += node.n_chars
+        node.holds_headline |= node.has_headline
         node.holds_article |= node.tag == "main" or node.tag == "article" and node.holds_headline
         if node.parent:
             node.parent.n_chars_below += node.n_chars_below
             node.parent.holds_headline |= node.holds_headline
             node.parent.holds_article |= node.holds_article
-    to_outweigh = nodes[0].n_chars_below / 2 if is_headed else n_plain
+    plain = {nodes[0]}
+    for node in nodes:
+        if node.parent in plain and not node.marks:
+            plain.add(node)
+    is_headed = any(node.has_headline for node in plain)
+    to_outweigh = nodes[0].n_chars_below / 2 if is_headed else sum(node.n_chars for node in plain)
     for node in nodes[1:]:
         outweighs = node.holds_headline and node.n_chars_below > to_outweigh
         wraps = node.holds_article or outweighs and not node.marks & _NEVER_WRAPPERS
-        if node.parent.role == FURNITURE or node.tag in _FURNITURE_TAGS or node.marks and not wraps:
+        is_marked = node.marks and (node.tag in _FURNITURE_TAGS or not wraps)
+        if is_marked or node.parent.role == FURNITURE:
             node.role = FURNITURE
 
 
-def _declared_article(nodes: list[Node]) -> Node | None:
-    """The one <article>, or else <main>, that holds a headline or most of the unmarked text."""
-    unmarked = [node for node in nodes if node.role == UNMARKED]
-    n_chars = sum(len(block) for node in unmarked for block in node.blocks)
-    for tag in ("article", "main"):
+def _evident_article(unmarked: list[Node]) -> Node | None:
+    """The page's one <article>, or else its longest text if that has a headline, or its <main>."""
+    n_chars = sum(node.n_chars for node in unmarked)
+
+    def only(tag: str) -> Node | None:
         outermost = [node for node in unmarked if node.tag == tag and not node.parent.in_article]
         headed = [node for node in outermost if node.holds_headline]
         if len(headed) == 1:
             return headed[0]
-        if len(outermost) == 1 and 2 * outermost[0].n_chars_below >= n_chars:
-            return outermost[0]
-    return None
+        is_dominant = len(outermost) == 1 and 2 * outermost[0].n_chars_below >= n_chars
+        return outermost[0] if is_dominant else None
+
+    longest = max(unmarked, key=lambda node: node.n_chars, default=None)
+    is_story = longest and longest.parent and longest.has_headline and len(longest.blocks) > 2
+    return only("article") or (longest if is_story else only("main"))

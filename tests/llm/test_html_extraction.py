@@ -35,7 +35,7 @@ def test_entropy_alone_removes_the_template_of_each_host(spark, either_path):
     for no in range(24):
         markup, text = story(no)
         fixed, rotating = "<div>Welcome to our site</div>", f"<div>Offer {no % 4}</div>"
-        article = f"<div>{markup}</div>"
+        article = f"<div>{markup}</div>".replace("h1>", "h2>")
         parts = [fixed, article, rotating] if no % 2 else [article, fixed]
         pages.append((no, f"https://{'aA'[no % 4 // 2]}{no % 2}.example:{no}/x", "".join(parts)))
         expected.append((no, text))
@@ -43,6 +43,20 @@ def test_entropy_alone_removes_the_template_of_each_host(spark, either_path):
     assert_same_rows(rows_of(extracted.select("page_id", "text")), expected)
 
 
+def test_optional_parts_comments_and_copies_on_a_site_without_telling_names(spark):
+    pages, expected = [], []
+    for no in range(40):
+        markup, text = story(min(no, 25) * 4 + 1)
+        notice = "<div>We use cookies.</div>" * (no % 3 == 0)
+        comments = "".join(f"<div>{prose((no + 1) * -own, 6)}</div>" for own in range(1, no % 4))
+        article = f'<div class="k7">{markup}<div>Tell your friends.</div></div>'
+        page = f"{notice}<div>{article}<div>{comments}</div></div><div>Visitor {no}</div>"
+        pages.append((no, "http://a.example/", page))
+        expected.append((no, text))
+    extracted = extract_main_text(frame(spark, pages, PAGES))
+    assert_same_rows(rows_of(extracted.select("page_id", "text")), expected)
+
+
 def test_markup_settles_what_entropy_cannot_and_odd_pages_have_a_text(spark):
     cases = [
         ((no, url, marked_page(no, f"<{tag}>{story(no)[0]}</{tag}>")), story(no)[1])
