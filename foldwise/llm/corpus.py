@@ -34,7 +34,8 @@ def attach(rows: DataFrame, key: Column, findings: Measured, how: str = "left")
     """Join findings by their ``key``. The input's columns move into the struct ``row``.
 
     There no name of theirs can clash. Texts are shuffled only if the findings are too large to
-    broadcast.
+    broadcast. A key is then hot only if one row repeats, id and all, and Spark's skew join splits
+    it.
     """
     side = F.broadcast(findings.rows) if findings.is_small else findings.rows.hint("merge")
     return rows.select(F.struct("*").alias("row"), key).join(side, "key", how)

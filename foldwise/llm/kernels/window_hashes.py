@@ -37,7 +37,8 @@ def hash_windows(
 
 
 def deal_further(rows: pa.Table, fan_out: int) -> pa.Table:
-    """Deal a part of one shard to the shards below it."""
+    """Deal a part of one shard to the shards below it, alike in whatever order its rows arrive."""
+    rows = rows.sort_by([("windows", "ascending"), ("repeats", "ascending")])
     return pa.table(_deal(*_settle_packed(rows), rows["shard"][0].as_py(), fan_out))
 
 

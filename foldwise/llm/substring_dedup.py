@@ -80,7 +80,8 @@ def _repeated_windows(texts: DataFrame, window: int, n_shards: int) -> DataFrame
         return deal_further(rows, fan_out)
 
     scan = partial(hash_windows, window=window, fan_out=fan_out, n_shards=fan_out**n_passes)
-    packed = texts.mapInArrow(scan, _PACKED)
+    # What a task settles by itself depends on the order of its rows, and a retry must agree.
+    packed = texts.sortWithinPartitions("id", "digest").mapInArrow(scan, _PACKED)
     for passes_left in range(n_passes - 1, 0, -1):
         part = F.pmod(F.xxhash64("windows", "repeats"), F.lit(fan_out**passes_left))
         parts = packed.withColumn("part", part).groupBy("shard", "part")
