@@ -14,10 +14,11 @@ WITH docs AS MATERIALIZED (
     SELECT DISTINCT item_id, n, array_to_string(words[i:i + n - 1], ' ') AS run
     FROM (SELECT *, unnest(range(1, len(words) - n + 2)) AS i FROM items WHERE n > 0)
 ), doc_windows AS (
-    SELECT row_no, n, i, array_to_string(words[i:i + n - 1], ' ') AS run
-    FROM (
-        SELECT *, unnest(range(1, len(words) - n + 2)) AS i
-        FROM docs, (SELECT DISTINCT n FROM item_windows)
+    SELECT row_no, n, i, array_to_string(ahead[1:n], ' ') AS run
+    FROM (SELECT DISTINCT n FROM item_windows), (
+        SELECT row_no, i, list(word) OVER (
+            PARTITION BY row_no ORDER BY i ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+        FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS i FROM docs)
     )
 ), hits AS (
     SELECT row_no, item_id::VARCHAR AS item, unnest(range(i, i + n)) AS place
@@ -62,16 +63,19 @@ WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id,
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), placed AS (
+    SELECT row_no, doc_id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place
+    FROM docs
 ), runs AS (
-    SELECT row_no, doc_id, i, array_to_string(words[i:i + 49], ' ') AS run
-    FROM (SELECT *, unnest(range(1, len(words) - 48)) AS i FROM docs)
+    SELECT row_no, doc_id, place AS i, string_agg(word, ' ') OVER (
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS run
+    FROM placed QUALIFY place + 50 <= n
 ), removed AS (
     SELECT DISTINCT row_no, unnest(range(i, i + 50)) AS place
     FROM (FROM runs QUALIFY doc_id > min(doc_id) OVER (PARTITION BY run))
 ), kept AS (
     SELECT row_no, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs)
-    ANTI JOIN removed USING (row_no, place)
+    FROM placed ANTI JOIN removed USING (row_no, place)
     GROUP BY row_no
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
