@@ -2,6 +2,9 @@
 
 Each stage is stored as Parquet and read again by the next, so a lost executor costs part of one
 stage, and a stopped run carries on after the last that it finished.
+
+Every stage reads whole texts of any length, takes null and repeated ids, passes extra columns on,
+and turns an empty table into an empty one. The operators' docstrings have the details.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,29 +25,44 @@ from foldwise.sources.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It is the model that the quality report grades."""
+    """Drop what the classifier rejects. It is the model that the quality report grades.
+
+    A null text is scored as an empty one, repeated rows share a verdict, and a tie stays.
+    """
     labels = read_dataset(spark, sf_dir, "labels.parquet").filter(~is_held_out(3, 1))
     return QualityModel.fit(docs, labels).keep_good(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each source's boilerplate lines from its documents."""
-    cleaned = remove_boilerplate_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut each source's boilerplate lines from its documents, and correct their ``n_chars``.
+
+    All rows stay, even those left empty. Null is a source, and null texts stay null. An extra
+    column ``n_lines`` or ``n_dropped`` receives that count.
+    """
+    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    cleaned = remove_boilerplate_lines(docs).withColumn("n_chars", n_chars)
     return cleaned.select(*map(column, docs.columns))
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep one row of each group of near copies: one with the smallest id, nulls last.
+
+    Null, empty and blank texts are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle=3, radius=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the rows whose own text quotes the benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, read_dataset(spark, sf_dir, "benchmark.parquet"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share, and give them an order."""
+    """Repeat or leave out documents until each source has its share, and give them an order.
+
+    Null is a source, and texts without words are left out. The columns ``epoch`` and
+    ``mix_offset`` are added or replaced.
+    """
     return training_mix(docs).documents()
 
 
