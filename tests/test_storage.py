@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwise import BayesModel, Dataset, NaiveBayes
 from foldwise.operators.encoding import BinnedEncoder, RawEncoder
+from foldwise.operators.partitioning import run_concurrently
 from foldwise.plans import incremental_counts
 from foldwise.plans.incremental_counts import IncrementalCounts
 from foldwise.plans.predictions import EvaluationTable
@@ -155,17 +156,15 @@ def test_an_input_is_known_by_its_files_or_else_by_its_rows(spark, tmp_path):
 
 
 def test_the_stored_bayesian_models_classify_as_the_fitted_ones(spark, awkward_dir, tmp_path):
-    def compare(query, spark, folder):
-        classified = query(spark, folder, str(tmp_path / query.__name__))
+    def compare(query):
+        classified = query(spark, awkward_dir, str(tmp_path / query.__name__))
         model = BayesModel.load(spark, str(tmp_path / query.__name__))
-        rows = tables.specimens(spark, folder).complete().rows
+        rows = tables.specimens(spark, awkward_dir).complete().rows
         again = model.transform(rows, ["specimen_id", "species"]).select(*classified.columns)
         assert_same_rows(rows_of(again), rows_of(classified))
 
     queries = bayes.naive_bayes, bayes.kdb, bayes.aode, bayes.a2de, bayes.selective_a2de
-    jobs = [partial(compare, query) for query in (*queries, bayes.random_kdb)]
-    for future in run_all(spark, awkward_dir, jobs).values():
-        future.result()
+    run_concurrently(spark, [partial(compare, query) for query in (*queries, bayes.random_kdb)])
 
 
 def test_binned_instances_come_with_their_encoder_and_quarantine(spark, awkward_dir, tmp_path):
