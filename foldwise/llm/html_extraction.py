@@ -13,29 +13,35 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import attach, restore
 from foldwise.llm.kernels.batches import map_texts
-from foldwise.llm.kernels.page_outline import ARTICLE, FURNITURE, describe, text_without
+from foldwise.llm.kernels.page_outline import ARTICLE, FURNITURE, IN_ARTICLE, describe, text_without
 from foldwise.operators.partitioning import lookup
 from foldwise.sources.workspace import materialize, measure
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _OUTLINE = """struct<digest: long,
-    nodes: array<struct<path: long, role: string, style: long, content: long>>>"""
+    nodes: array<struct<path: long, role: string, style: long, content: long, n_chars: long>>>"""
 
 # The weight of a node's content against its presentation.
 _CONTENT_WEIGHT = 0.9
+# Below this a node is template, even on a page that has nothing better.
+_LEAST_IMPORTANCE = 0.25
+# A part of an evident article has to repeat itself more than other nodes before it goes.
+_IN_ARTICLE_WEIGHT = 1.5
 
 
 def extract_main_text(
-    pages: DataFrame, min_importance: float = 0.6, furniture_weight: float = 0.5
+    pages: DataFrame, min_importance: float = 0.85, furniture_weight: float = 0.2
 ) -> DataFrame:
     """Every row of ``pages`` (``page_id``, ``url``, ``html``) with its main ``text``.
 
-    References are decoded, white space within a block becomes one space, and blocks are joined by
-    line feeds. Scripts, styles, controls and hidden elements have no text.
+    A node goes if its importance is below ``min_importance`` times that of the page's leading
+    node, the one with the most text weighed by importance. References are decoded, white space
+    within a block becomes one space, and blocks are joined by line feeds. Scripts, styles, controls
+    and hidden elements have no text.
 
-    Reader comments and rotating adverts vary as much as articles do, and a lone page has nothing
-    to be compared with. So the importance of what markup or link density shows to be furniture is
-    multiplied by ``furniture_weight``; at 1, entropy alone decides. The paragraphs of a page's one
+    Reader comments vary as much as articles do, and a lone page has nothing to be compared with.
+    So the importance of what markup or link density shows to be furniture is multiplied by
+    ``furniture_weight``; at 1, only entropy removes anything. The paragraphs of a page's one
     evident article always stay, however often the host repeats them.
 
     Null or empty html gives an empty text, and broken markup is read leniently. A page without a
@@ -47,14 +53,8 @@ def extract_main_text(
     outlines = materialize(pages.select(key, _site().alias("site"), described))
     nodes = outlines.select("key", "site", "outline.digest", F.inline("outline.nodes"))
 
-    weight = F.when(F.col("role") == FURNITURE, furniture_weight).otherwise(1.0)
-    noise = measure(
-        lookup(nodes, measure(style_tree(nodes)), ["site", "path"])
-        .filter(F.col("role") != ARTICLE)
-        .filter(F.coalesce("importance", F.lit(1.0)) * weight < min_importance)
-        .groupBy("key")
-        .agg(F.collect_set("path").alias("noise"))
-    )
+    judged = lookup(nodes, measure(style_tree(nodes)), ["site", "path"])
+    noise = measure(_noise(judged, min_importance, furniture_weight))
     text = map_texts(text_without, "string", F.col("row.html"), F.col("noise"))
     return restore(attach(pages, key, noise), {"text": text})
 
@@ -84,6 +84,25 @@ def style_tree(nodes: DataFrame) -> DataFrame:
     return tree.dropna(subset="importance")
 
 
+def _noise(nodes: DataFrame, min_importance: float, furniture_weight: float) -> DataFrame:
+    """For each page's ``key``, the paths of its unimportant nodes."""
+    role, entropy = F.col("role"), F.coalesce("importance", F.lit(1.0))
+    importance = (
+        F.when(role == ARTICLE, 1.0)
+        .when(role == IN_ARTICLE, F.least(entropy * _IN_ARTICLE_WEIGHT, F.lit(1.0)))
+        .when(role == FURNITURE, entropy * furniture_weight)
+        .otherwise(entropy)
+    ).alias("importance")
+    leading = F.max(F.struct(importance * F.col("n_chars"), importance))["importance"]
+    cutoff = F.greatest(leading * min_importance, F.lit(_LEAST_IMPORTANCE)).alias("cutoff")
+    low = F.filter("nodes", lambda node: node["importance"] < F.col("cutoff"))
+    return (
+        nodes.groupBy("key")
+        .agg(F.collect_set(F.struct("path", importance)).alias("nodes"), cutoff)
+        .select("key", low["path"].alias("noise"))
+    )
+
+
 def _site() -> Column:
     host = F.lower(F.regexp_extract("url", _HOST, 1))
     return F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("html"))

@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 
 import xxhash
 
-ARTICLE, FURNITURE, UNMARKED = "article", "furniture", "unmarked"
+# What the markup of a single page says of a node.
+ARTICLE, IN_ARTICLE, FURNITURE, UNMARKED = "article", "in article", "furniture", "unmarked"
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -75,8 +76,8 @@ class Node:
     holds_article: bool = False
 
 
-def describe(page: bytes) -> tuple[int, list[tuple[int, str, int, int]]]:
-    """A digest that copies of a page share, and each text node's path, role, style and content.
+def describe(page: bytes) -> tuple[int, list[tuple[int, str, int, int, int]]]:
+    """A digest that a page's copies share, and each text node's path, role, style, content, size.
 
     Copies may differ in their adverts, so a page with a headline is known by that and its longest
     text.
@@ -86,7 +87,7 @@ def describe(page: bytes) -> tuple[int, list[tuple[int, str, int, int]]]:
     telling = [node for node in nodes if node.role != FURNITURE]
     if headed := [node for node in telling if node.has_headline]:
         telling = [*headed, max(telling, key=lambda node: node.n_chars)]
-    rows = [(node.path, node.role, _digest(node.style), contents[node]) for node in nodes]
+    rows = [(own.path, own.role, _digest(own.style), contents[own], own.n_chars) for own in nodes]
     return _digest([str(contents[node]) for node in telling]), rows
 
 
@@ -214,6 +215,7 @@ def _assign_roles(nodes: list[Node]) -> None:
         for node in nodes:
             if node.parent in within:
                 within.add(node)
+                node.role = IN_ARTICLE if node.role == UNMARKED else node.role
             elif node is not article:
                 node.role = FURNITURE
 
