@@ -20,7 +20,7 @@ from foldwise.operators.encoding import BinnedEncoder, Encoder, RawEncoder, fit_
 from foldwise.operators.partitioning import run_concurrently
 from foldwise.operators.quantiles import fit_bins
 from foldwise.operators.resampling import FOLDS, RepeatedKFold, training_tally
-from foldwise.sources.workspace import materialize, measure
+from foldwise.sources.workspace import materialize, measure, small_table_bytes
 
 # Working column: by feature, null or the row's code in each split.
 _SPLIT_CODES = "_split_codes"
@@ -163,11 +163,10 @@ class VectorInstances:
         own = {no: F.zip_with(codes[no], array_literal(n_seen[no], "int"), F.nvl) for no in lacking}
         by_feature = F.array(*[own.get(str(no), F.lit(None)) for no in range(len(self.cuts))])
         recoded = rows.select(*self.rows.columns, by_feature.alias(_SPLIT_CODES))
-        return replace(
-            self,
-            rows=materialize(_in_order(recoded, n_values)),
-            n_seen={int(no): n_seen[no] for no in lacking},
-        )
+        if max(dictionary.n_bytes.values()) > small_table_bytes(rows.sparkSession):
+            # Only a broadcast join leaves the rows in their order.
+            recoded = materialize(_in_order(recoded, n_values))
+        return replace(self, rows=recoded, n_seen={int(no): n_seen[no] for no in lacking})
 
 
 def _rank_or_value(value: Column, cuts: Column) -> Column:
