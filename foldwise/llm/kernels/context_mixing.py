@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
 from foldwise.llm.kernels.batches import GOLDEN, ragged_range, slices
 
@@ -157,10 +158,17 @@ class Mixer:
         return mixed, mixed + correction, knot, beyond
 
 
-def measure_texts(batches: Iterable[pa.Array], mixer: Mixer) -> Iterator[pa.Array]:
-    """The ``bits`` and ``n_bytes`` of each text. The costs of recent grams are remembered."""
-    held, cost = np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.float32)
-    for texts in batches:
+class TextCoder:
+    """Sums the costs of texts within one task, remembering those of recent grams."""
+
+    def __init__(self, table: Broadcast, parameters: np.ndarray):
+        self._table, self._parameters, self._memo = table, parameters, ()
+
+    def measure(self, texts: pa.Array) -> pa.Array:
+        """The ``bits`` and ``n_bytes`` of each text."""
+        if not self._memo:
+            self._memo = np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.float32)
+        mixer, (held, cost) = Mixer(self._table.value, self._parameters), self._memo
         totals, sizes = [], []
         for grams, lengths in grams_of(texts):
             slots = (grams.view(np.uint64) * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
@@ -172,7 +180,8 @@ def measure_texts(batches: Iterable[pa.Array], mixer: Mixer) -> Iterator[pa.Arra
             cost[slots[stored]] = costs[stored]
             totals.append(np.add.reduceat(costs, np.cumsum(lengths) - lengths, dtype=np.float64))
             sizes.append(lengths)
-        yield pa.StructArray.from_arrays([np.hstack(totals), np.hstack(sizes)], ["bits", "n_bytes"])
+        columns = [np.hstack(totals), np.hstack(sizes)]
+        return pa.StructArray.from_arrays(columns, ["bits", "n_bytes"])
 
 
 def _nodes_and_bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,21 +9,23 @@ import pyarrow.compute as pc
 from foldwise.llm.kernels.batches import slices
 
 _END = ""
-_TEXT_BYTES_AT_ONCE = 1 << 23
+_BYTES_COUNTED_AT_ONCE = 1 << 23
+_BYTES_LOOKED_UP_AT_ONCE = 1 << 22
 
 
 def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of the tokens in ``text``."""
     for batch in batches:
-        for part in slices(batch["text"], _TEXT_BYTES_AT_ONCE):
+        for part in slices(batch["text"], _BYTES_COUNTED_AT_ONCE):
             tokens, _ = _tokens(batch["text"][part])
             yield pa.record_batch(pc.value_counts(tokens).flatten(), ["token", "n"])
+    pa.default_memory_pool().release_unused()
 
 
 def look_up(texts: pa.Array, vocabulary: pa.Table) -> pa.Array:
     """For each text, its tokens' number, those ``found`` and their ``gain``, and the ``rest``."""
     gains, tallies = vocabulary["gain"].to_numpy(), []
-    for part in slices(texts, _TEXT_BYTES_AT_ONCE):
+    for part in slices(texts, _BYTES_LOOKED_UP_AT_ONCE):
         tokens, owner = _tokens(texts[part])
         index = pc.index_in(tokens, vocabulary["token"]).fill_null(-1).to_numpy()
         found, rest = index >= 0, np.flatnonzero(index < 0)
@@ -32,18 +34,19 @@ def look_up(texts: pa.Array, vocabulary: pa.Table) -> pa.Array:
         gain = np.bincount(owner[found], gains[index[found]], len(n_tokens)).astype(np.float64)
         lists = pa.ListArray.from_arrays(
             np.concatenate([[0], np.cumsum(n_rest)]).astype(np.int32),
-            tokens.take(rest[np.argsort(owner[rest], kind="stable")]).cast(pa.string()),
+            tokens.take(rest[np.argsort(owner[rest], kind="stable")]),
         )
         columns = [n_tokens, n_tokens - n_rest, gain, lists]
         tallies.append(pa.StructArray.from_arrays(columns, ["n_tokens", "found", "gain", "rest"]))
+    pa.default_memory_pool().release_unused()
     return pa.concat_arrays(tallies)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, with A-Z in lower case, then an end for each text; and the text of each."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
     is_word = pc.not_equal(lists.flatten(), "")
-    ends = pa.repeat(pa.scalar(_END, texts.type), len(texts))
+    ends = pa.repeat(_END, len(texts))
     owner = pc.list_parent_indices(lists).filter(is_word).to_numpy()
     tokens = pa.concat_arrays([lists.flatten().filter(is_word), ends])
     return tokens, np.concatenate([owner, np.arange(len(texts))])

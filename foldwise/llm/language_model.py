@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.kernels import context_mixing
 from foldwise.llm.kernels.batches import utf8
-from foldwise.llm.kernels.context_mixing import N_BLOCKS, N_ORDERS, Mixer, fill_block, measure_texts
+from foldwise.llm.kernels.context_mixing import N_BLOCKS, N_ORDERS, Mixer, TextCoder, fill_block
 from foldwise.sources.workspace import Measured, measure
 
 _SLOTS_PER_GRAM = 16
@@ -56,10 +56,11 @@ class ContextMixingModel:
         Coded are its words, with A-Z in lower case and one space between, and an end mark. A null
         or empty text is the end mark alone.
         """
-        table, parameters = self.table, self.parameters
+        coder = TextCoder(self.table, self.parameters)
 
-        def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return measure_texts(batches, Mixer(table.value, parameters))
+        # Not an iterator function, which would get a Python worker of its own beside any other.
+        def code(texts: pa.Array) -> pa.Array:
+            return coder.measure(texts)
 
         return F.arrow_udf(code, "struct<bits: double, n_bytes: long>")(utf8(text))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import restore
+from foldwise.llm.kernels.batches import utf8
 from foldwise.llm.kernels.word_tallies import count_tokens, look_up
 from foldwise.operators.partitioning import lookup
 from foldwise.sources.workspace import Measured, materialize, measure, row_bytes, small_table_bytes
@@ -26,7 +27,7 @@ class UnigramModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> "UnigramModel":
         """Count the words of every ``text``, A-Z in lower case, and one end for each row."""
-        texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+        texts = docs.select(utf8(F.col("text")).alias("text"))
         counts = texts.mapInArrow(count_tokens, "token string, n long")
         return cls(measure(counts.groupBy("token").agg(F.sum("n").alias("n")), total=F.sum("n")))
 
@@ -51,7 +52,7 @@ class UnigramModel:
         rows = materialize(
             docs.select(
                 F.struct("*").withField("text", F.lit("")).alias("row"),
-                tallied(F.coalesce("text", F.lit(""))).alias("tally"),
+                tallied(utf8(F.col("text"))).alias("tally"),
             ).select("row", "tally.*", F.monotonically_increasing_id().alias("row_id"))
         )
         late = (
@@ -74,12 +75,12 @@ class UnigramModel:
         gains = self.counts.rows.select("token", F.log10(F.col("n") + 1).alias("gain"))
         band = F.floor(F.col("gain") * 16)
         sizes = gains.groupBy(band).agg(F.sum(row_bytes(gains))).collect()
-        limit, taken, highest_left = small_table_bytes(gains.sparkSession), 0, -1
+        # Half of the limit is left for the hash table that a task builds over the tokens.
+        limit, taken, highest_left = small_table_bytes(gains.sparkSession) // 2, 0, -1
         for level, n_bytes in sorted(sizes, reverse=True):
             if taken + n_bytes > limit:
                 highest_left = level
                 break
             taken += n_bytes
-        rest = gains.filter(band <= highest_left)
-        rare = replace(self.counts, rows=rest, n_bytes=self.counts.n_bytes - taken)
+        rare = replace(self.counts, rows=gains.filter(band <= highest_left))
         return gains.filter(band > highest_left).toArrow(), rare

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm import ContextMixingModel
 from foldwise.llm.kernels import context_mixing
-from foldwise.llm.kernels.context_mixing import Mixer, count_grams, measure_texts
+from foldwise.llm.kernels.context_mixing import Mixer, TextCoder, count_grams
 from foldwise.llm.unigram_baseline import UnigramModel
 from tests.llm.corpora import assert_extra_columns_intact, frame, odd_rows, prose
 
@@ -62,7 +62,8 @@ def test_a_text_costs_the_sum_of_its_bytes(spark, model, monkeypatch):
     assert [code.n_bytes for code in codes] == [len(grams_of(text)) for text in texts]
 
     monkeypatch.setattr(context_mixing, "_MEMO_BITS", 4)
-    batches = measure_texts([pa.array([(text or "").encode()]) for text in texts], mixer)
+    coder = TextCoder(model.table, model.parameters)
+    batches = [coder.measure(pa.array([(text or "").encode()])) for text in texts]
     assert [batch[0]["bits"].as_py() for batch in batches] == pytest.approx(expected)
 
 
