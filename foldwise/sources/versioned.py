@@ -1,5 +1,6 @@
 """A Parquet table that changes by gaining numbered folders."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from foldwise.sources.files import (
 )
 
 _PREFIX = "version-"
+_MERGED_PREFIX = "through-"
 
 
 @dataclass(frozen=True)
@@ -21,7 +23,7 @@ class VersionedTable:
     """Versions are written once and read only when finished, so a stopped write harms nobody.
 
     Whoever rewrites the whole table in each version reads :meth:`latest`; whoever appends reads
-    :meth:`everything`. A table takes one writer at a time.
+    :meth:`everything`, and may :meth:`compact` it. A table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -30,8 +32,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
-        names = finished_children(self.spark, self.folder)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        return self._finished(_PREFIX)
 
     def has(self, version: int) -> bool:
         """Whether a version is finished. This lists none of the others."""
@@ -47,18 +48,48 @@ class VersionedTable:
 
     def read(self, versions: list[int]) -> DataFrame:
         """The rows of the given versions; no rows for no version."""
-        paths = [literal_path(self._path(version)) for version in versions]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        # A false filter lets Catalyst drop the joins and unions that an empty table takes part in.
-        return rows if paths else rows.filter("false")
+        return self._read_folders(map(self._path, versions))
 
     def latest(self) -> DataFrame:
         """The rows of the newest finished version."""
         return self.read(self.versions()[-1:])
 
     def everything(self) -> DataFrame:
-        """The rows of all finished versions."""
-        return self.read(self.versions())
+        """The rows of all finished versions, whether they have been merged or not."""
+        merged = self._finished(_MERGED_PREFIX)
+        folders = [self._path(last, _MERGED_PREFIX) for last in merged]
+        return self._read_folders([*folders, *map(self._path, self._versions_after(merged))])
+
+    def compact(self, *cluster_by: str) -> list[str]:
+        """Merge the versions appended since the last call into one folder of well-sized files.
+
+        Each row is rewritten once in its life, and a stopped merge changes nothing. The newest
+        version is left out, as a writer resumes from it. With ``cluster_by`` each file holds a
+        narrow range of those columns, so that a filter on them skips most files.
+
+        Returns the folders that are no longer read. They may go once running reads have ended.
+        """
+        pending = self._versions_after(self._finished(_MERGED_PREFIX))[:-1]
+        if pending:
+            rows = self.read(pending)
+            packed = rows.sort(*cluster_by) if cluster_by else rows.hint("rebalance")
+            write_once(self.spark, self._path(pending[-1], _MERGED_PREFIX), packed.write.parquet)
+        last = max(self._finished(_MERGED_PREFIX), default=-1)
+        return [self._path(version) for version in self.versions() if version <= last]
+
+    def _finished(self, prefix: str) -> list[int]:
+        names = finished_children(self.spark, self.folder)
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+    def _versions_after(self, merged: list[int]) -> list[int]:
+        last = max(merged, default=-1)
+        return [version for version in self.versions() if version > last]
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        paths = list(map(literal_path, folders))
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        # A false filter lets Catalyst drop the joins and unions that an empty table takes part in.
+        return rows if paths else rows.filter("false")
 
-    def _path(self, version: int) -> str:
-        return join_path(self.folder, f"{_PREFIX}{version:08d}")
+    def _path(self, version: int, prefix: str = _PREFIX) -> str:
+        return join_path(self.folder, f"{prefix}{version:08d}")

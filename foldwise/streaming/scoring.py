@@ -28,6 +28,10 @@ class PredictionStream(StreamingJob):
         """The kept columns with ``n_used, prediction, probability``."""
         return self._table.everything()
 
+    def compact(self) -> list[str]:
+        """Merge the micro-batches' small files; returns the folders that may then be expired."""
+        return self._table.compact()
+
     def _changes(self, stream: DataFrame) -> DataFrame:
         return _first_deliveries(stream, *self._keep, *self._model.encoder.roles.features)
 

@@ -1,6 +1,7 @@
 """Stored results, predictions and counts: repeated and interrupted writes do no harm."""
 
 import json
+import shutil
 from datetime import datetime
 from functools import partial
 
@@ -53,6 +54,27 @@ def test_a_stopped_write_leaves_the_earlier_version_readable(spark, tmp_path):
     assert (rows_of(table.latest()), rows_of(table.everything())) == ([(1,)], [(0,), (1,)])
 
 
+def test_compaction_keeps_every_row_once_and_frees_the_merged_versions(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "table"), "id long")
+    assert table.compact() == []
+    for version in range(3):
+        table.write(spark.range(4 * version, 4 * version + 4), version)
+    with pytest.raises(PySparkException, match="stopped"):
+        failing(spark.range(5)).write.parquet(str(tmp_path / "table" / "through-00000001"))
+    assert rows_of(table.everything()) == rows_of(spark.range(12))
+
+    n_files, spare = len(table.everything().inputFiles()), table.compact()
+    assert len(spare) == 2 and table.compact() == spare
+    assert len(table.everything().inputFiles()) < n_files
+    assert rows_of(table.everything()) == rows_of(spark.range(12))
+
+    for folder in spare:
+        shutil.rmtree(folder)
+    table.write(spark.range(12, 16), table.next_version())
+    assert len(table.compact("id")) == 1
+    assert rows_of(table.everything()) == rows_of(spark.range(16))
+
+
 def test_predictions_are_loaded_once_and_only_if_whole(spark, tmp_path):
     def delivery(*rows):
         whole = [(1, key, -1, repeat, None, 0.0, guess, None) for key, repeat, guess in rows]
@@ -68,6 +90,11 @@ def test_predictions_are_loaded_once_and_only_if_whole(spark, tmp_path):
     assert rows_of(table.read().select("instance_id", "repeat_no")) == [(1, 0), (1, 1), (2, 1)]
     assert len(list(tmp_path.iterdir())) == 2
 
+    assert len(table.compact()) == 1
+    table.load([delivery()])
+    table.load([first, delivery((3, 0, 1))])
+    assert rows_of(table.read().select("instance_id")) == [(1,), (1,), (2,), (3,)]
+
 
 @pytest.mark.parametrize("order", [(1, 2, 1, 2), (2, 1)])
 def test_the_latest_run_replaces_all_rows_of_an_earlier_one(spark, tmp_path, order):

@@ -56,6 +56,7 @@ def test_each_row_is_predicted_exactly_once(spark, tmp_path, table_finished):
     feeder.deliver((1, "a"), (2, "b"))
     feeder.undo_commit(1, table_finished)
     feeder.resume()
+    assert len(feeder.open_job().compact()) == 1
     predictions = feeder.deliver((2, "b"), (3, None))
     assert [row[:3] for row in predictions] == [(1, 1, "p"), (2, 1, "q"), (3, 0, "p")]
 
