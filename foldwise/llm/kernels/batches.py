@@ -54,6 +54,25 @@ def ragged_range(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - (np.cumsum(lengths) - lengths)[owner]
 
 
+def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted values are among the sorted keys, and the places of those that are."""
+    places = np.searchsorted(keys, wanted)
+    found = places < len(keys)
+    found[found] = keys[places[found]] == wanted[found]
+    return found, places[found]
+
+
+def places_among(lists: pa.Array, keys: np.ndarray) -> pa.Array:
+    """For each list, the places of its entries that are among the sorted keys. Null never is."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    owner, place = ragged_range(lengths)
+    entries = lists.flatten()
+    found, _ = find_sorted(keys, entries.fill_null(0).to_numpy())
+    found &= entries.is_valid().to_numpy(zero_copy_only=False)
+    offsets = np.searchsorted(owner[found], np.arange(len(lists) + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), place[found].astype(np.int32))
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

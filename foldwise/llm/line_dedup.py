@@ -3,12 +3,21 @@
 A line is boilerplate on a host if too large a share of that host's pages holds it. The same line
 stays where it is rare. Lines are counted as 64-bit hashes, with partial sums before every shuffle,
 so a host or a line with a third of all pages is no harder than any other.
+
+A host has fewer boilerplate lines than its mean page has lines, divided by the ratio. So the
+boilerplate grows with the hosts, not with their pages, and while it fits a broadcast it is cut
+during the scan. Only beyond that are texts shuffled, once.
 """
 
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import attach, restore, row_key
+from foldwise.llm.kernels.batches import places_among
 from foldwise.operators.partitioning import lookup
 from foldwise.sources.workspace import Measured, materialize, measure
 
@@ -32,29 +41,28 @@ def remove_boilerplate_lines(
     if not 0 <= max_ratio <= 1:
         raise ValueError("max_ratio must lie between 0 and 1")
     key = F.struct(row_key(), F.xxhash64(host).alias("host")).alias("key")
-    hashes = F.transform(_lines(F.col("text")), _line_hash).alias("lines")
+    hashes = F.transform(_lines(F.col("text")), lambda line: _line_hash(host, line)).alias("lines")
     pages = materialize(docs.filter(F.col("text") != "").select(key, hashes))
 
-    lines = pages.select("key", "key.host", F.posexplode("lines").alias("position", "line"))
-    dropped = measure(
-        lookup(lines, _boilerplate(pages, max_ratio, min_pages), ["host", "line"])
-        .dropna(subset="ratio")
-        .groupBy("key")
-        .agg(F.collect_set("position").alias("dropped"))
-    )
+    boilerplate = _boilerplate(pages, max_ratio, min_pages)
+    if boilerplate.is_small:
+        marked = docs.select(F.struct("*").alias("row"), _dropped_in_scan(hashes, boilerplate))
+    else:
+        marked = attach(docs, key, _dropped_by_key(pages, boilerplate))
     text, positions = F.col("row.text"), F.col("dropped")
+    n_dropped = F.coalesce(F.array_size(positions), F.lit(0))
     return restore(
-        attach(docs, key, dropped),
+        marked,
         {
-            "text": F.when(positions.isNull(), text).otherwise(_without(text, positions)),
+            "text": F.when(n_dropped == 0, text).otherwise(_without(text, positions)),
             "n_lines": F.when(text != "", F.size(_lines(text))).otherwise(0).cast("long"),
-            "n_dropped": F.coalesce(F.array_size(positions), F.lit(0)).cast("long"),
+            "n_dropped": n_dropped.cast("long"),
         },
     )
 
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> Measured:
-    """The ``host``, ``line`` and ``ratio`` of all boilerplate."""
+    """The hash, as ``line``, of each line that is boilerplate on its host."""
     distinct = pages.select("key.host", "key.key.digest", "lines").distinct()
     totals = pages.groupBy("key.host").agg(F.count_distinct("key.key.digest").alias("total"))
     frequent = (
@@ -66,8 +74,31 @@ def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> Measured
     )
     return measure(
         lookup(frequent, measure(totals), ["host"])
-        .select("host", "line", (F.col("count") / F.col("total")).alias("ratio"))
-        .filter(F.col("ratio") > max_ratio)
+        .filter(F.col("count") / F.col("total") > max_ratio)
+        .select("line")
+    )
+
+
+def _dropped_in_scan(hashes: Column, boilerplate: Measured) -> Column:
+    """The positions of the ``dropped`` lines, looked up in the broadcast boilerplate."""
+    known = np.sort(boilerplate.rows.toArrow()["line"].to_numpy())
+    shared = boilerplate.rows.sparkSession.sparkContext.broadcast(known)
+
+    def positions(lines: pa.Array) -> pa.Array:
+        return places_among(lines, shared.value)
+
+    return F.arrow_udf(positions, "array<int>")(hashes).alias("dropped")
+
+
+def _dropped_by_key(pages: DataFrame, boilerplate: Measured) -> Measured:
+    """The positions of the ``dropped`` lines, for each page's ``key`` that has any."""
+    lines = pages.select("key", F.posexplode("lines").alias("position", "line")).dropna()
+    flagged = replace(boilerplate, rows=boilerplate.rows.withColumn("is_boilerplate", F.lit(True)))
+    return measure(
+        lookup(lines, flagged, ["line"])
+        .filter("is_boilerplate")
+        .groupBy("key")
+        .agg(F.collect_set("position").alias("dropped"))
     )
 
 
@@ -75,10 +106,10 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _line_hash(line: Column) -> Column:
-    """Null for a blank line."""
+def _line_hash(host: str, line: Column) -> Column:
+    """A hash that differs from host to host; null for a blank line."""
     content = F.btrim(line, F.lit(_PADDING))
-    return F.when(content != "", F.xxhash64(content))
+    return F.when(content != "", F.xxhash64(host, content))
 
 
 def _without(text: Column, positions: Column) -> Column:

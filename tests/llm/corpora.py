@@ -55,6 +55,12 @@ def frame(spark, rows, schema=SCHEMA):
     return spark.createDataFrame(rows, schema).select("*", *extra)
 
 
+def moves_rows(result):
+    """Whether the plan that is left to run has a shuffle or a join."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return "Exchange" in plan or "Join" in plan
+
+
 def assert_extra_columns_intact(result, replaced=()):
     """The clashing columns of :func:`frame` came through once each and unchanged."""
     assert len(set(result.columns)) == len(result.columns)

@@ -4,7 +4,7 @@ from itertools import compress
 
 from foldwise.llm import remove_boilerplate_lines
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import assert_extra_columns_intact, frame, odd_rows
+from tests.llm.corpora import assert_extra_columns_intact, frame, moves_rows, odd_rows
 
 
 def brute_force(docs, max_ratio, min_pages):
@@ -35,5 +35,18 @@ def test_lines_go_where_they_exceed_the_ratio(spark, either_path):
     assert_extra_columns_intact(cleaned)
 
 
+def test_texts_are_not_shuffled_however_many_pages_lose_a_line(spark, size_limit):
+    size_limit(100)
+    docs = frame(spark, [(no, f"Menu\nbody {no}", "a") for no in range(1000)])
+    cleaned = remove_boilerplate_lines(docs)
+    assert not moves_rows(cleaned)
+    assert all(row.text == f"body {row.doc_id}" for row in cleaned.collect())
+
+
+def test_a_corpus_without_boilerplate_stays_as_it_is(spark):
+    cleaned = remove_boilerplate_lines(frame(spark, odd_rows()))
+    assert_same_rows(rows_of(cleaned.select("doc_id", "text", "source")), odd_rows())
+
+
 def test_an_empty_table(spark):
     assert not remove_boilerplate_lines(frame(spark, [])).collect()
