@@ -6,6 +6,8 @@ text); an article has much. A page loses the branches in which no node is import
 
 The tree is a table, built by partial aggregates over hashes, so a host may have any number of
 pages. Pages are read twice, to build the tree and to be pruned, rather than stored in between.
+The tree grows with the hosts' templates, not with their pages. While it fits a broadcast, pages are
+pruned during the scan; only beyond that are they shuffled, once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,20 +15,16 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import attach, restore
 from foldwise.llm.kernels.batches import map_texts
-from foldwise.llm.kernels.page_outline import ARTICLE, FURNITURE, IN_ARTICLE, describe, text_without
+from foldwise.llm.kernels.page_outline import describe
+from foldwise.llm.kernels.page_pruning import Pruner
 from foldwise.operators.partitioning import lookup
-from foldwise.sources.workspace import materialize, measure
+from foldwise.sources.workspace import Measured, materialize, measure
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_OUTLINE = """struct<digest: long,
-    nodes: array<struct<path: long, role: string, style: long, content: long, n_chars: long>>>"""
+_OUTLINE = "struct<digest: long, nodes: array<struct<path: long, style: long, content: long>>>"
 
 # The weight of a node's content against its presentation.
 _CONTENT_WEIGHT = 0.9
-# Below this a node is template, even on a page that has nothing better.
-_LEAST_IMPORTANCE = 0.25
-# A part of an evident article has to repeat itself more than other nodes before it goes.
-_IN_ARTICLE_WEIGHT = 1.5
 
 
 def extract_main_text(
@@ -53,10 +51,17 @@ def extract_main_text(
     outlines = materialize(pages.select(key, _site().alias("site"), described))
     nodes = outlines.select("key", "site", "outline.digest", F.inline("outline.nodes"))
 
-    judged = lookup(nodes, measure(style_tree(nodes)), ["site", "path"])
-    noise = measure(_noise(judged, min_importance, furniture_weight))
-    text = map_texts(text_without, "string", F.col("row.html"), F.col("noise"))
-    return restore(attach(pages, key, noise), {"text": text})
+    tree, pruner = measure(style_tree(nodes)), Pruner(min_importance, furniture_weight)
+    if tree.is_small:
+        return pages.withColumn("text", _pruned_in_scan(tree, pruner))
+    entries = measure(
+        lookup(nodes.select("key", "site", "path"), tree, ["site", "path"])
+        .dropna(subset="importance")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("path", "importance")).alias("entries"))
+    )
+    text = map_texts(pruner.by_own_nodes, "string", F.col("row.html"), F.col("entries"))
+    return restore(attach(pages, key, entries), {"text": text})
 
 
 def style_tree(nodes: DataFrame) -> DataFrame:
@@ -84,23 +89,17 @@ def style_tree(nodes: DataFrame) -> DataFrame:
     return tree.dropna(subset="importance")
 
 
-def _noise(nodes: DataFrame, min_importance: float, furniture_weight: float) -> DataFrame:
-    """For each page's ``key``, the paths of its unimportant nodes."""
-    role, entropy = F.col("role"), F.coalesce("importance", F.lit(1.0))
-    importance = (
-        F.when(role == ARTICLE, 1.0)
-        .when(role == IN_ARTICLE, F.least(entropy * _IN_ARTICLE_WEIGHT, F.lit(1.0)))
-        .when(role == FURNITURE, entropy * furniture_weight)
-        .otherwise(entropy)
-    ).alias("importance")
-    leading = F.max(F.struct(importance * F.col("n_chars"), importance))["importance"]
-    cutoff = F.greatest(leading * min_importance, F.lit(_LEAST_IMPORTANCE)).alias("cutoff")
-    low = F.filter("nodes", lambda node: node["importance"] < F.col("cutoff"))
-    return (
-        nodes.groupBy("key")
-        .agg(F.collect_set(F.struct("path", importance)).alias("nodes"), cutoff)
-        .select("key", low["path"].alias("noise"))
-    )
+def _pruned_in_scan(tree: Measured, pruner: Pruner) -> Column:
+    """The main text of each page, by the broadcast tree."""
+    key = F.col("site").bitwiseXOR(F.col("path")).alias("key")
+    table = tree.rows.select(key, "importance").toArrow().sort_by("key")
+    arrays = [column.to_numpy() for column in table.columns]
+    shared = tree.rows.sparkSession.sparkContext.broadcast(arrays)
+
+    def main_text(page: bytes, site: int) -> str:
+        return pruner.by_whole_tree(page, site, *shared.value)
+
+    return map_texts(main_text, "string", F.col("html"), _site())
 
 
 def _site() -> Column:

@@ -76,32 +76,26 @@ class Node:
     holds_article: bool = False
 
 
-def describe(page: bytes) -> tuple[int, list[tuple[int, str, int, int, int]]]:
-    """A digest that a page's copies share, and each text node's path, role, style, content, size.
+def describe(page: bytes) -> tuple[int, list[tuple[int, int, int]]]:
+    """A digest that a page's copies share, and each text node's path, style and content.
 
     Copies may differ in their adverts, so a page with a headline is known by that and its longest
     text.
     """
-    nodes = [node for node in _Outline(page).nodes if node.blocks]
+    nodes = [node for node in Outline(page).nodes if node.blocks]
     contents = {node: _digest(node.blocks) for node in nodes}
     telling = [node for node in nodes if node.role != FURNITURE]
     if headed := [node for node in telling if node.has_headline]:
         telling = [*headed, max(telling, key=lambda node: node.n_chars)]
-    rows = [(own.path, own.role, _digest(own.style), contents[own], own.n_chars) for own in nodes]
+    rows = [(node.path, _digest(node.style), contents[node]) for node in nodes]
     return _digest([str(contents[node]) for node in telling]), rows
 
 
-def text_without(page: bytes, paths: list[int] | None) -> str:
-    """The page's blocks, one to a line, less those of the nodes with these paths."""
-    removed = set(paths or ())
-    return "\n".join(text for node, text in _Outline(page).blocks if node.path not in removed)
-
-
 def _digest(parts: list[str], seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(parts).encode(), seed) >> 1
 
 
-class _Outline:
+class Outline:
     """Reads tag soup leniently: stray end tags are ignored, and missing ones are implied."""
 
     def __init__(self, page: bytes):

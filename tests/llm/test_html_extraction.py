@@ -5,9 +5,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from foldwise.llm import extract_main_text
-from foldwise.llm.kernels.page_outline import describe, text_without
+from foldwise.llm.kernels.page_outline import Outline, describe
+from foldwise.llm.kernels.page_pruning import Pruner
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import assert_extra_columns_intact, frame, prose
+from tests.llm.corpora import assert_extra_columns_intact, frame, moves_rows, prose
 
 PAGES = "page_id long, url string, html string"
 TAGS = b"<p>,</p>,<div>,</div>,<li>,<article>,<h1>,<a href>,<b hidden>,</b>,<!--".split(b",")
@@ -43,7 +44,7 @@ def test_entropy_alone_removes_the_template_of_each_host(spark, either_path):
     assert_same_rows(rows_of(extracted.select("page_id", "text")), expected)
 
 
-def test_optional_parts_comments_and_copies_on_a_site_without_telling_names(spark):
+def test_optional_parts_comments_and_copies_on_a_site_without_telling_names(spark, either_path):
     pages, expected = [], []
     for no in range(40):
         markup, text = story(min(no, 25) * 4 + 1)
@@ -57,7 +58,7 @@ def test_optional_parts_comments_and_copies_on_a_site_without_telling_names(spar
     assert_same_rows(rows_of(extracted.select("page_id", "text")), expected)
 
 
-def test_markup_settles_what_entropy_cannot_and_odd_pages_have_a_text(spark):
+def test_markup_settles_what_entropy_cannot_and_odd_pages_have_a_text(spark, either_path):
     cases = [
         ((no, url, marked_page(no, f"<{tag}>{story(no)[0]}</{tag}>")), story(no)[1])
         for no, (url, tag) in enumerate(
@@ -93,13 +94,21 @@ def test_markup_settles_what_entropy_cannot_and_odd_pages_have_a_text(spark):
     ],
 )
 def test_blocks_of_tag_soup(page, text):
-    assert text_without(page.encode(), None) == text
+    assert Pruner(min_importance=0, furniture_weight=1).by_own_nodes(page.encode(), None) == text
 
 
 @given(st.lists(st.sampled_from(TAGS) | st.binary(max_size=4)).map(b"".join))
 def test_all_text_of_any_page_belongs_to_its_described_nodes(page):
     _, nodes = describe(page)
-    assert text_without(page, [path for path, *_ in nodes]) == ""
+    assert {node.path for node, _ in Outline(page).blocks} == {path for path, *_ in nodes}
+
+
+def test_pages_are_not_shuffled_however_many_a_host_has(spark, size_limit):
+    size_limit(1000)
+    pages = [(no, "a.example", f"<div>Menu</div><div>Story {no}</div>") for no in range(500)]
+    extracted = extract_main_text(frame(spark, pages, PAGES))
+    assert not moves_rows(extracted)
+    assert all(row.text == f"Story {row.page_id}" for row in extracted.collect())
 
 
 def test_an_empty_table(spark):
