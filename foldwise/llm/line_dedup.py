@@ -10,6 +10,8 @@ during the scan. Only beyond that are texts shuffled, once.
 """
 
 from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -108,8 +110,11 @@ def _lines(text: Column) -> Column:
 
 def _line_hash(host: str, line: Column) -> Column:
     """A hash that differs from host to host; null for a blank line."""
-    content = F.btrim(line, F.lit(_PADDING))
-    return F.when(content != "", F.xxhash64(host, content))
+    rest = F.ltrim(line, F.lit(_PADDING))
+    # Trimming from the right first indexes every character, which few lines need.
+    is_padded = reduce(or_, map(line.endswith, _PADDING))
+    content = F.when(is_padded, F.rtrim(rest, F.lit(_PADDING))).otherwise(rest)
+    return F.when(rest != "", F.xxhash64(host, content))
 
 
 def _without(text: Column, positions: Column) -> Column:
