@@ -11,6 +11,8 @@ from foldwise.llm.kernels.batches import slices
 _END = ""
 _BYTES_COUNTED_AT_ONCE = 1 << 23
 _BYTES_LOOKED_UP_AT_ONCE = 1 << 22
+# A token that is more frequent than this in the texts looked up at once could be a hot key.
+_MOST_SPARSE_OCCURRENCES = 4
 
 
 def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -23,25 +25,36 @@ def count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def look_up(texts: pa.Array, vocabulary: pa.Table) -> pa.Array:
-    """For each text, its tokens' number, those ``found`` and their ``gain``, and the ``rest``."""
+    """For each text, its tokens' number, and those ``found`` and their ``gain``.
+
+    The others are listed: as ``crowded`` if they often recur in the texts around, else ``sparse``.
+    """
     gains, tallies = vocabulary["gain"].to_numpy(), []
     for part in slices(texts, _BYTES_LOOKED_UP_AT_ONCE):
         tokens, owner = _tokens(texts[part])
         index = pc.index_in(tokens, vocabulary["token"]).fill_null(-1).to_numpy()
-        found, rest = index >= 0, np.flatnonzero(index < 0)
-        n_tokens = np.bincount(owner)
-        n_rest = np.bincount(owner[rest], minlength=len(n_tokens))
-        gain = np.bincount(owner[found], gains[index[found]], len(n_tokens)).astype(np.float64)
-        lists = pa.ListArray.from_arrays(
-            np.concatenate([[0], np.cumsum(n_rest)]).astype(np.int32),
-            tokens.take(rest[np.argsort(owner[rest], kind="stable")]),
-        )
-        columns = [n_tokens, n_tokens - n_rest, gain, lists]
-        tallies.append(pa.StructArray.from_arrays(columns, ["n_tokens", "found", "gain", "rest"]))
+        found, rest, n_texts = index >= 0, np.flatnonzero(index < 0), len(texts[part])
+        kinds = tokens.take(rest).dictionary_encode().indices.to_numpy()
+        is_sparse = np.bincount(kinds)[kinds] <= _MOST_SPARSE_OCCURRENCES
+        columns = {
+            "n_tokens": np.bincount(owner),
+            "found": np.bincount(owner[found], minlength=n_texts),
+            "gain": np.bincount(owner[found], gains[index[found]], n_texts).astype(np.float64),
+            "sparse": _by_text(tokens, owner, rest[is_sparse], n_texts),
+            "crowded": _by_text(tokens, owner, rest[~is_sparse], n_texts),
+        }
+        tallies.append(pa.record_batch(columns).to_struct_array())
     pa.default_memory_pool().release_unused()
     return pa.concat_arrays(tallies)
 
 
+def _by_text(tokens: pa.Array, owner: np.ndarray, chosen: np.ndarray, n_texts: int) -> pa.Array:
+    """The tokens at the chosen places, as a list for each text."""
+    chosen = chosen[np.argsort(owner[chosen], kind="stable")]
+    offsets = np.searchsorted(owner[chosen], np.arange(n_texts + 1))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.take(chosen))
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, with A-Z in lower case, then an end for each text; and the text of each."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))

@@ -77,9 +77,10 @@ def _hashed_counts(grams: DataFrame, n_slots: int) -> np.ndarray:
         grams.select(F.explode(contexts).alias("context"), (F.col("gram") % 256).alias("byte"), "n")
         .groupBy("context", "byte")
         .agg(F.sum("n").alias("n"))
-        .groupBy("context")
-        .agg(F.collect_list(F.struct("byte", "n")).alias("followers"))
         .withColumn("block", F.col("context") % N_BLOCKS)
+        .repartition("block")
+        .groupBy("block", "context")
+        .agg(F.collect_list(F.struct("byte", "n")).alias("followers"))
         .groupBy("block")
         .applyInArrow(fill, "block long, slots binary")
     )

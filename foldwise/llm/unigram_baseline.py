@@ -2,6 +2,7 @@
 
 The vocabulary grows with the corpus. Its most frequent tokens, as many as may be broadcast, are
 looked up during the scan. Only the rare rest is joined, so no frequent word reaches a shuffle.
+A token may be rare in training and yet crowd the texts that are scored; only those are salted.
 """
 
 import math
@@ -17,6 +18,8 @@ from foldwise.llm.kernels.word_tallies import count_tokens, look_up
 from foldwise.operators.partitioning import lookup
 from foldwise.sources.workspace import Measured, materialize, measure, row_bytes, small_table_bytes
 
+_TALLY = "n_tokens long, found long, gain double, sparse array<string>, crowded array<string>"
+
 
 @dataclass(frozen=True)
 class UnigramModel:
@@ -48,19 +51,14 @@ class UnigramModel:
         def tally(texts: pa.Array) -> pa.Array:
             return look_up(texts, shared.value)
 
-        tallied = F.arrow_udf(tally, "n_tokens long, found long, gain double, rest array<string>")
+        tallied = F.arrow_udf(tally, _TALLY)
         rows = materialize(
             docs.select(
                 F.struct("*").withField("text", F.lit("")).alias("row"),
                 tallied(utf8(F.col("text"))).alias("tally"),
             ).select("row", "tally.*", F.monotonically_increasing_id().alias("row_id"))
         )
-        late = (
-            lookup(rows.select("row_id", F.explode("rest").alias("token")), rare, ["token"])
-            .dropna(subset="gain")
-            .groupBy("row_id")
-            .agg(F.count("*").alias("late_found"), F.sum("gain").alias("late_gain"))
-        )
+        late = _rare_gains(rows, rare)
         joined = rows.join(late, "row_id", "left").fillna(0, ["late_found", "late_gain"])
         unseen = math.log10(self.n_tokens + self.counts.n_rows + 1)
         results = {
@@ -84,3 +82,17 @@ class UnigramModel:
             taken += n_bytes
         rare = replace(self.counts, rows=gains.filter(band <= highest_left))
         return gains.filter(band > highest_left).toArrow(), rare
+
+
+def _rare_gains(rows: DataFrame, rare: Measured) -> DataFrame:
+    """For each ``row_id``, how many of its remaining tokens are known, and their summed gain."""
+    sparse, crowded = (
+        rows.select(F.explode(kind).alias("token"), "row_id") for kind in ("sparse", "crowded")
+    )
+    vocabulary = F.broadcast(rare.rows) if rare.is_small else rare.rows.hint("merge")
+    return (
+        sparse.join(vocabulary, "token")
+        .unionByName(lookup(crowded, rare, ["token"]).dropna(subset="gain"))
+        .groupBy("row_id")
+        .agg(F.count("*").alias("late_found"), F.sum("gain").alias("late_gain"))
+    )

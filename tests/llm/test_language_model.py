@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foldwise.llm import ContextMixingModel
 from foldwise.llm.kernels import context_mixing
 from foldwise.llm.kernels.context_mixing import Mixer, TextCoder, count_grams
+from foldwise.llm.kernels.word_tallies import look_up
 from foldwise.llm.unigram_baseline import UnigramModel
 from tests.llm.corpora import assert_extra_columns_intact, frame, odd_rows, prose
 
@@ -97,6 +98,15 @@ def test_the_baseline_is_exact_however_much_of_it_is_broadcast(spark, size_limit
     assert_extra_columns_intact(scored, replaced=["n_tokens"])
 
 
+def test_a_word_in_many_texts_is_kept_from_the_unsalted_join():
+    texts = pa.array([f"known hot own{no}".encode() for no in range(20)])
+    tallies = look_up(texts, pa.table({"token": ["known", ""], "gain": [2.0, 1.0]}))
+    assert tallies.to_pylist() == [
+        {"n_tokens": 4, "found": 2, "gain": 3.0, "sparse": [f"own{no}"], "crowded": ["hot"]}
+        for no in range(20)
+    ]
+
+
 def test_without_training_texts_nothing_is_known(spark):
     nothing = frame(spark, [])
     assert codes_of(spark, ContextMixingModel.fit(nothing), ["ab", None]) == [(24, 3), (8, 1)]
