@@ -6,6 +6,7 @@ import string
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 STATISTICS = (
     "words",
@@ -30,6 +31,8 @@ _SYMBOLS = bytes(
 # Shares are taken as if a text had so much plain prose more, which calms those of short texts.
 _EXTRA_WORDS, _EXTRA_BYTES = 2, 12
 
+_LEAST_VARIANCE = 1e-6
+
 
 def text_statistics(text: bytes) -> list[float]:
     """The ``STATISTICS``, made nearly Gaussian: logarithms of sizes, arcsine roots of shares."""
@@ -47,6 +50,11 @@ def text_statistics(text: bytes) -> list[float]:
     return [*map(math.log, sizes), *(math.asin(math.sqrt(share)) for share in shares)]
 
 
+def as_points(statistics: pa.Array) -> np.ndarray:
+    """Lists of statistics as a matrix, with a row for each text."""
+    return statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
+
+
 @dataclass(frozen=True)
 class ClassDensity:
     """A class's prior and Gaussian. The covariance is held as its lower Cholesky factor."""
@@ -62,6 +70,32 @@ class ClassDensity:
         return self.log_prior - np.log(np.diag(self.cholesky)).sum() - mahalanobis / 2
 
 
+def class_densities(
+    moments: np.ndarray, pooling: float, shrinkage: float
+) -> tuple[ClassDensity, ClassDensity]:
+    """The good and the bad class, from each label's summed outer products of (1, statistics)."""
+    counts, overall = moments[:, 0, 0], moments.sum(axis=0)
+    fitted = [_mean_and_covariance(own if own[0, 0] else overall) for own in moments]
+    priors = (counts + 1) / (counts.sum() + 2)
+    pooled = sum(prior * covariance for prior, (_, covariance) in zip(priors, fitted))
+    scale = np.diag(np.diag(_mean_and_covariance(overall)[1]))
+
+    def density(label: int) -> ClassDensity:
+        mean, covariance = fitted[label]
+        covariance = (1 - pooling) * covariance + pooling * pooled
+        covariance = (1 - shrinkage) * covariance + shrinkage * scale
+        factor = np.linalg.cholesky(covariance + _LEAST_VARIANCE * np.eye(len(mean)))
+        return ClassDensity(np.log(priors[label]), mean, factor)
+
+    return density(1), density(0)
+
+
 def posterior(good: ClassDensity, bad: ClassDensity, points: np.ndarray) -> np.ndarray:
     """The probability of the good class: the logistic of the difference in log density."""
     return (1 + np.tanh((good.log_joint(points) - bad.log_joint(points)) / 2)) / 2
+
+
+def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    averages = moments / max(moments[0, 0], 1)
+    mean = averages[0, 1:]
+    return mean, averages[1:, 1:] - np.outer(mean, mean)

@@ -2,10 +2,14 @@
 
 Spark sums each class's moments over all labelled documents. Each covariance is shrunk towards the
 pooled one and towards its own scale (Friedman, 1989) and factored once; scoring needs no shuffle.
+
+How far to shrink is chosen by cross-validation. A fold's training moments are the total less its
+own, so one more pass over the stored statistics grades every candidate, and texts are read once.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,59 +17,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.kernels.batches import map_texts
-from foldwise.llm.kernels.discriminant import STATISTICS, ClassDensity, posterior, text_statistics
+from foldwise.llm.kernels.discriminant import (
+    STATISTICS,
+    ClassDensity,
+    as_points,
+    class_densities,
+    posterior,
+    text_statistics,
+)
 from foldwise.operators.partitioning import lookup
-from foldwise.sources.workspace import measure
+from foldwise.sources.workspace import materialize, measure
+
+# The candidates, from the most regularised down.
+POOLINGS = (0.9, 0.75, 0.5, 0.25, 0.1, 0.0)
+SHRINKAGES = (0.3, 0.1, 0.03, 0.01, 0.001)
+N_FOLDS = 10
 
 _WIDTH = len(STATISTICS)
-_LEAST_VARIANCE = 1e-6
+# Losses are summed as whole millionths, so that the order of the rows cannot decide a tie.
+_LOSS_UNITS = 10**6
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The fitted densities of documents labelled 1 and 0."""
+    """The fitted densities of documents labelled 1 and 0, and how they were regularised."""
 
     good: ClassDensity
     bad: ClassDensity
+    pooling: float
+    shrinkage: float
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, pooling: float = 0.7, shrinkage: float = 0.01
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        pooling: float | None = None,
+        shrinkage: float | None = None,
     ) -> "QualityModel":
         """Learn from every document that ``labels`` (``doc_id``, ``quality``) marks 0 or 1.
 
         ``pooling`` is the share of the pooled covariance in each class's, and ``shrinkage`` that
-        of a diagonal holding the overall variances. Only texts are inputs.
+        of a diagonal holding the overall variances. One that is not given gets the candidate with
+        the least cross-validated Brier score on these labels; ties go to the most regularised.
+        Only texts are inputs, and copies of a text share a fold.
 
         Labels that are null, have no id or contradict each other are ignored; repeated ones count
         once. Every row of ``docs`` with a labelled id is an example. A class without examples gets
         the density of the other, so scores equal the smoothed prior: 0.5 without any label.
         """
-        if not (0 <= pooling <= 1 and 0 <= shrinkage <= 1):
-            raise ValueError("pooling and shrinkage must lie between 0 and 1")
-        moments = _class_moments(_examples(docs, labels))
-        counts, overall = moments[:, 0, 0], moments.sum(axis=0)
-        fitted = [_mean_and_covariance(own if own[0, 0] else overall) for own in moments]
-        priors = (counts + 1) / (counts.sum() + 2)
-        pooled = sum(prior * covariance for prior, (_, covariance) in zip(priors, fitted))
-        scale = np.diag(np.diag(_mean_and_covariance(overall)[1]))
-
-        def density(label: int) -> ClassDensity:
-            mean, covariance = fitted[label]
-            covariance = (1 - pooling) * covariance + pooling * pooled
-            covariance = (1 - shrinkage) * covariance + shrinkage * scale
-            factor = np.linalg.cholesky(covariance + _LEAST_VARIANCE * np.eye(_WIDTH))
-            return ClassDensity(np.log(priors[label]), mean, factor)
-
-        return cls(good=density(1), bad=density(0))
+        candidates = list(product(_choices(pooling, POOLINGS), _choices(shrinkage, SHRINKAGES)))
+        fold = F.pmod(F.xxhash64("point"), F.lit(N_FOLDS)).alias("fold")
+        examples = materialize(
+            _examples(docs, labels).select(fold, F.col("label").cast("int"), "point")
+        )
+        moments = _class_moments(examples)
+        chosen = candidates[np.argmin(_validation_losses(examples, moments, candidates))]
+        return cls(*class_densities(moments.sum(axis=0), *chosen), *chosen)
 
     def score(self, text: Column) -> Column:
         """The probability of label 1 for a whole text of any length. Null counts as empty."""
         good, bad = self.good, self.bad
 
         def probability(statistics: pa.Array) -> pa.Array:
-            points = statistics.flatten().to_numpy().reshape(-1, _WIDTH)
-            return pa.array(posterior(good, bad, points))
+            return pa.array(posterior(good, bad, as_points(statistics)))
 
         return F.arrow_udf(probability, "double")(_statistics(text))
 
@@ -74,6 +89,14 @@ class QualityModel:
         return docs.filter(self.score(F.col("text")) >= threshold)
 
 
+def _choices(given: float | None, candidates: tuple[float, ...]) -> tuple[float, ...]:
+    if given is None:
+        return candidates
+    if not 0 <= given <= 1:
+        raise ValueError("pooling and shrinkage must lie between 0 and 1")
+    return (given,)
+
+
 def _statistics(text: Column) -> Column:
     return map_texts(text_statistics, "array<double>", text)
 
@@ -95,17 +118,33 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _class_moments(examples: DataFrame) -> np.ndarray:
-    """For each label, the summed outer products of (1, statistics)."""
+    """For each fold and label, the summed outer products of (1, statistics)."""
     terms = [F.lit(1.0), *(F.col("point")[index] for index in range(_WIDTH))]
     products = [F.sum(left * right) for left, right in combinations_with_replacement(terms, 2)]
     upper = np.triu_indices(_WIDTH + 1)
-    moments = np.zeros((2, _WIDTH + 1, _WIDTH + 1))
-    for label, *sums in examples.groupBy(F.col("label").cast("int")).agg(*products).collect():
-        moments[label][upper] = moments[label].T[upper] = sums
+    moments = np.zeros((N_FOLDS, 2, _WIDTH + 1, _WIDTH + 1))
+    for fold, label, *sums in examples.groupBy("fold", "label").agg(*products).collect():
+        moments[fold, label][upper] = moments[fold, label].T[upper] = sums
     return moments
 
 
-def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    averages = moments / max(moments[0, 0], 1)
-    mean = averages[0, 1:]
-    return mean, averages[1:, 1:] - np.outer(mean, mean)
+def _validation_losses(
+    examples: DataFrame, moments: np.ndarray, candidates: list[tuple[float, float]]
+) -> list[int]:
+    """Each candidate's summed squared error, with every example scored by the other folds."""
+    training = [np.delete(moments, fold, axis=0).sum(axis=0) for fold in range(N_FOLDS)]
+    models = [[class_densities(own, *each) for each in candidates] for own in training]
+
+    def grade(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        losses = np.zeros(len(candidates), np.int64)
+        for batch in batches:
+            for fold, fitted in enumerate(models):
+                held = batch.filter(batch["fold"].to_numpy() == fold)
+                points, labels = as_points(held["point"]), held["label"].to_numpy()
+                errors = np.stack([posterior(*model, points) - labels for model in fitted])
+                losses += np.rint(errors**2 * _LOSS_UNITS).sum(axis=1, dtype=np.int64)
+        yield pa.record_batch({"candidate": np.arange(len(losses)), "loss": losses})
+
+    graded = examples.mapInArrow(grade, "candidate long, loss long")
+    totals = dict(graded.groupBy("candidate").sum("loss").collect())
+    return [totals.get(number, 0) for number in range(len(candidates))]

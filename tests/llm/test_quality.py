@@ -1,11 +1,14 @@
 """The discriminant against its formula and against held-out labels."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from foldwise.llm import QualityModel
 from foldwise.llm.kernels.discriminant import text_statistics
+from foldwise.llm.quality import N_FOLDS, POOLINGS, SHRINKAGES
 from tests.llm.corpora import assert_extra_columns_intact, frame, odd_rows, prose
 
 LABELS = "doc_id long, quality int"
@@ -22,6 +25,26 @@ def scores_of(model, docs):
     return [score for (score,) in docs.select(model.score(F.col("text"))).collect()]
 
 
+def points_of(texts):
+    return np.array([text_statistics((text or "").encode()) for text in texts])
+
+
+def by_formula(points, labels, probes, pooling, shrinkage):
+    classes = [points[labels == label] for label in (0, 1)]
+    priors = [(len(own) + 1) / (len(points) + 2) for own in classes]
+    pooled = sum(prior * np.cov(own.T, bias=True) for prior, own in zip(priors, classes))
+
+    def log_joint(prior, own):
+        blended = (1 - pooling) * np.cov(own.T, bias=True) + pooling * pooled
+        covariance = (1 - shrinkage) * blended + np.diag(shrinkage * points.var(axis=0) + 1e-6)
+        centred = probes - own.mean(axis=0)
+        distances = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
+        return np.log(prior) - np.linalg.slogdet(covariance)[1] / 2 - distances / 2
+
+    bad, good = map(log_joint, priors, classes)
+    return np.exp(good - np.logaddexp(good, bad))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     docs = [(no, sample(no), "a") for no in range(200)] + odd_rows()
@@ -31,23 +54,31 @@ def model(spark):
 
 
 def test_scores_equal_the_regularised_formula(spark, model):
-    points = np.array([text_statistics(sample(no).encode()) for no in range(200)])
-    classes = [points[::4], np.delete(points, np.s_[::4], axis=0)]
-    priors = [(len(own) + 1) / 202 for own in classes]
-    pooled = sum(prior * np.cov(own.T, bias=True) for prior, own in zip(priors, classes))
+    points, labels = points_of(map(sample, range(200))), np.arange(200) % 4 > 0
     rows = odd_rows() + [(no, sample(no)[: no - 195], "a") for no in range(200, 240)]
-    probes = np.array([text_statistics((text or "").encode()) for _, text, _ in rows])
+    expected = by_formula(points, labels, points_of(text for _, text, _ in rows), 0.2, 0.1)
+    assert scores_of(model, frame(spark, rows)) == pytest.approx(expected, abs=1e-7)
 
-    def log_joint(prior, own):
-        blended = 0.8 * np.cov(own.T, bias=True) + 0.2 * pooled
-        covariance = 0.9 * blended + np.diag(0.1 * points.var(axis=0) + 1e-6)
-        centred = probes - own.mean(axis=0)
-        distances = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
-        return np.log(prior) - np.linalg.slogdet(covariance)[1] / 2 - distances / 2
 
-    bad, good = map(log_joint, priors, classes)
-    expected = np.exp(good - np.logaddexp(good, bad))
-    assert scores_of(model, frame(spark, rows)) == pytest.approx(expected, abs=1e-7)
+def test_the_regularisation_is_the_best_that_refitting_every_fold_finds(spark, either_path):
+    texts = [sample(no)[: 10 + no] for no in range(150)]
+    # Every eleventh label is wrong on purpose, so that no candidate is perfect.
+    labels = np.array([int((no % 4 > 0) != (no % 11 == 0)) for no in range(150)])
+    points = points_of(texts)
+    stored = spark.createDataFrame([(point,) for point in points.tolist()], "point array<double>")
+    folds = np.array([hashed for (hashed,) in stored.select(F.xxhash64("point")).collect()])
+    held_out = [folds % N_FOLDS == fold for fold in range(N_FOLDS)]
+
+    def loss(candidate):
+        errors = [
+            by_formula(points[~held], labels[~held], points[held], *candidate) - labels[held]
+            for held in held_out
+        ]
+        return np.square(np.concatenate(errors)).sum()
+
+    docs = frame(spark, [(no, text, "a") for no, text in enumerate(texts)])
+    tuned = QualityModel.fit(docs, frame(spark, list(enumerate(labels.tolist())), LABELS))
+    assert (tuned.pooling, tuned.shrinkage) == min(product(POOLINGS, SHRINKAGES), key=loss)
 
 
 def test_new_junk_goes_and_new_prose_stays(spark, model):
