@@ -16,6 +16,8 @@ N_ORDERS = 6
 N_BLOCKS = 1021
 
 _TEXT_BYTES_AT_ONCE = 1 << 21
+# Scoring takes some 80 bytes of working memory for each byte of text.
+_BYTES_SCORED_AT_ONCE = 1 << 18
 _GRAMS_HELD = 1 << 20
 _GRAMS_AT_ONCE = 1 << 11
 _GRAMS_PER_STEP = 1 << 8
@@ -32,12 +34,12 @@ _KNOTS = 25
 _MIXER_RATE, _REFINER_RATE = 0.05, 0.02
 
 
-def grams_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a few texts at a time, all their grams and how many each has.
+def grams_of(texts: pa.Array, n_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For about ``n_bytes`` of whole texts at a time, all their grams and how many each has.
 
     A text is read as its words, A-Z in lower case, with one space between and a line feed after.
     """
-    for part in slices(texts, _TEXT_BYTES_AT_ONCE):
+    for part in slices(texts, n_bytes):
         lines = [b" ".join(text.lower().split()) + b"\n" for text in texts[part].to_pylist()]
         windows = [np.ndarray(len(line), ">i8", b"\n" * 7 + line, strides=1) for line in lines]
         grams = np.concatenate(windows, dtype=np.int64)
@@ -49,7 +51,7 @@ def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of the grams in ``text``."""
     grams = counts = np.zeros(0, np.int64)
     for batch in batches:
-        for found, _ in grams_of(batch["text"]):
+        for found, _ in grams_of(batch["text"], _TEXT_BYTES_AT_ONCE):
             new, new_counts = np.unique(found, return_counts=True)
             at = np.searchsorted(grams, new)
             known = np.append(grams, -1)[at] == new
@@ -170,7 +172,7 @@ class TextCoder:
             self._memo = np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.float32)
         mixer, (held, cost) = Mixer(self._table.value, self._parameters), self._memo
         totals, sizes = [], []
-        for grams, lengths in grams_of(texts):
+        for grams, lengths in grams_of(texts, _BYTES_SCORED_AT_ONCE):
             slots = (grams.view(np.uint64) * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
             costs, missed = cost.take(slots), np.flatnonzero(held.take(slots) != grams)
             new, group = np.unique(grams[missed], return_inverse=True)
