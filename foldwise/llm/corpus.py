@@ -30,15 +30,18 @@ def is_held_out(modulus: int, remainder: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % modulus).eqNullSafe(remainder)
 
 
-def attach(rows: DataFrame, key: Column, findings: Measured, how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, key: Column, findings: Measured, how: str = "left", distinct: bool = False
+) -> DataFrame:
     """Join findings by their ``key``. The input's columns move into the struct ``row``.
 
     There no name of theirs can clash. Texts are shuffled only if the findings are too large to
     broadcast. A key is then hot only if one row repeats, id and all, and Spark's skew join splits
-    it.
+    it. With ``distinct``, :func:`one_row_per_key` is joined, through one shuffle that serves both.
     """
+    keyed = rows.select(F.struct("*").alias("row"), key)
     side = F.broadcast(findings.rows) if findings.is_small else findings.rows.hint("merge")
-    return rows.select(F.struct("*").alias("row"), key).join(side, "key", how)
+    return (one_row_per_key(keyed) if distinct else keyed).join(side, "key", how)
 
 
 def restore(attached: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
@@ -49,8 +52,6 @@ def restore(attached: DataFrame, results: Mapping[str, Column] | None = None) ->
     return attached.select(*columns.values())
 
 
-def one_row_per_key(rows: DataFrame, key: Column) -> DataFrame:
-    """One row of each key, the same on every run. Repeats merge before the shuffle."""
-    wrapped = rows.select(F.struct("*").alias("row"), key)
-    chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    return restore(wrapped.groupBy("key").agg(chosen))
+def one_row_per_key(attached: DataFrame) -> DataFrame:
+    """One ``row`` of each ``key``, the same on every run. Repeats merge before the shuffle."""
+    return attached.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.corpus import attach, one_row_per_key, restore, row_key, word_count
+from foldwise.llm.corpus import attach, restore, row_key, word_count
 from foldwise.operators.partitioning import lookup
 from foldwise.operators.ranking import with_preceding_total
 from foldwise.sources.workspace import materialize, measure
@@ -50,9 +50,8 @@ class Mix:
         """
         turns = measure(self.queue.select("key", "epoch", "mix_offset"))
         repeats = self.sized.groupBy("key").count().filter(F.col("count") > 1).count()
-        docs = one_row_per_key(self.docs, _key()) if repeats else self.docs
         results = {name: F.col(name) for name in ("epoch", "mix_offset")}
-        return restore(attach(docs, _key(), turns, "inner"), results)
+        return restore(attach(self.docs, _key(), turns, "inner", distinct=repeats > 0), results)
 
 
 def mix_sources(

@@ -66,8 +66,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
         .filter(~F.col("stays") | (F.col("count") > 1)),
         keeper_repeats=F.bool_or("stays"),
     )
-    kept = restore(attach(docs, row_key(), verdicts).filter(F.coalesce("stays", F.lit(True))))
-    return one_row_per_key(kept, row_key()) if verdicts.figures["keeper_repeats"] else kept
+    judged = attach(docs, row_key(), verdicts)
+    kept = restore(judged.filter(F.col("stays").isNull()))
+    if not verdicts.figures["keeper_repeats"]:
+        return kept
+    return kept.union(restore(one_row_per_key(judged.filter("stays"))))
 
 
 def hamming_links(fingerprints: DataFrame, radius: int, max_tree_nodes: int = 1024) -> DataFrame:

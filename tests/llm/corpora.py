@@ -61,6 +61,21 @@ def moves_rows(result):
     return "Exchange" in plan or "Join" in plan
 
 
+def shuffled_documents(result):
+    """Runs the plan, and counts the whole input rows that each of its shuffles writes."""
+
+    def written(node):
+        if "QueryStage" in node.nodeName():
+            yield from written(node.plan())
+        if node.nodeName() == "Exchange" and "text" in node.schema().catalogString():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for number in range(node.children().size()):
+            yield from written(node.children().apply(number))
+
+    result.collect()
+    return list(written(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def assert_extra_columns_intact(result, replaced=()):
     """The clashing columns of :func:`frame` came through once each and unchanged."""
     assert len(set(result.columns)) == len(result.columns)

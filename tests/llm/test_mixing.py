@@ -8,7 +8,7 @@ import pytest
 
 from foldwise.llm import mix_sources
 from tests.comparing import rows_of
-from tests.llm.corpora import assert_extra_columns_intact, frame, odd_rows
+from tests.llm.corpora import assert_extra_columns_intact, frame, odd_rows, shuffled_documents
 
 
 def size_of(text):
@@ -75,6 +75,12 @@ def test_odd_rows_get_exact_targets_and_the_same_mix_in_any_order(spark, corpus)
     assert Counter(again.report().collect()) == Counter(report)
 
 
+def test_merging_repeated_rows_and_joining_the_queue_share_one_shuffle(spark, corpus, size_limit):
+    mix = mix_sources(frame(spark, corpus[:1] + corpus), [1])
+    size_limit(0)
+    assert shuffled_documents(mix.documents()) == [len(corpus)]
+
+
 def test_unnamed_sources_are_left_out_and_full_ones_stay_below_the_budget(spark):
     docs = frame(spark, [(1, "a b", "x"), (2, "c", None), (3, "d e f", "unnamed")])
     report = mix_sources(docs, {"x": 1, None: 9}, budget_share=5, max_epochs=3).report()

@@ -12,7 +12,13 @@ from foldwise.llm.components import LINK_SCHEMA, connected_components
 from foldwise.llm.kernels.hamming import Forest, build_trees
 from foldwise.llm.simhash import hamming_links
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import assert_extra_columns_intact, frame, odd_rows, prose
+from tests.llm.corpora import (
+    assert_extra_columns_intact,
+    frame,
+    odd_rows,
+    prose,
+    shuffled_documents,
+)
 
 
 def signed(value):
@@ -58,7 +64,7 @@ def test_groups_equal_those_of_all_pairs(spark, corpus, either_path):
     assert_same_rows(rows_of(near_duplicate_groups(frame(spark, corpus))), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, corpus):
+def test_exactly_one_row_of_each_group_stays(spark, corpus, either_path):
     kept = drop_near_duplicates(frame(spark, corpus))
     rows = kept.collect()
     prints = [fingerprint(row.text) for row in rows]
@@ -68,6 +74,11 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
     assert_extra_columns_intact(kept)
 
 
+def test_a_repeated_row_sends_no_other_text_through_a_shuffle(spark):
+    docs = [(no, prose(no, 30), "a") for no in [0, *range(100)]]
+    assert 0 < sum(shuffled_documents(drop_near_duplicates(frame(spark, docs)))) <= 2
+
+
 @pytest.mark.parametrize(("radius", "max_tree_nodes"), [(1, 16), (2, 64)])
 def test_crowded_shards_are_cut_without_losing_a_link(spark, radius, max_tree_nodes):
     rng = random.Random(radius)
