@@ -5,15 +5,15 @@ last 0 to 5 of those five, below a marker bit. A *node* is the bits of the byte
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from foldwise.llm.kernels.batches import GOLDEN, ragged_range, slices
+from foldwise.llm.kernels.batches import GOLDEN, find_sorted, ragged_range, run_starts, slices
 
 N_ORDERS = 6
-N_BLOCKS = 1021
 
 _TEXT_BYTES_AT_ONCE = 1 << 21
 # Scoring takes some 80 bytes of working memory for each byte of text.
@@ -23,11 +23,12 @@ _GRAMS_AT_ONCE = 1 << 11
 _GRAMS_PER_STEP = 1 << 8
 _MEMO_BITS = 21
 
-# A slot holds a 12-bit check and the counts of zeros and ones, as 10-bit logarithmic codes that
-# are exact for small counts.
+# A node's entry holds, from the top: the steps to its children by a one (8 bits) and by a zero (1
+# bit), and the counts of zeros and ones, as 10-bit logarithmic codes that are exact if small.
 _CODES_PER_NAT = 28
 _COUNT_OF_CODE = np.rint(np.expm1(np.arange(1024) / _CODES_PER_NAT)).astype(np.float32)
 _PSEUDO_COUNT = 0.1
+_DEPTH_FIRST_RANK = np.argsort(sorted(range(256), key=bin))
 
 _CONFIDENCE_LEVELS = 12
 _KNOTS = 25
@@ -64,19 +65,57 @@ def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"gram": grams, "n": counts})
 
 
-def fill_block(batches: Iterable[pa.RecordBatch], n_slots: int) -> bytes:
-    """Hash the bit counts of each ``context``'s ``followers``. The most seen node wins a slot."""
-    block = np.zeros(n_slots, np.int64)
-    for batch in batches:
-        row, _ = ragged_range(batch["followers"].value_lengths().to_numpy())
-        byte, n = (field.to_numpy() for field in batch["followers"].flatten().flatten())
-        nodes, bits = _nodes_and_bits(byte)
-        keys, group = np.unique((row * 256 + nodes).ravel(), return_inverse=True)
-        zeros, ones = (np.bincount(group, (n * (bits == bit)).ravel()) for bit in (0, 1))
-        start, check = _start_and_check(batch["context"].to_numpy()[keys // 256])
-        entries = _code(zeros + ones) << 32 | check << 20 | _code(zeros) << 10 | _code(ones)
-        np.maximum.at(block, (start + keys % 256) % n_slots, entries)
-    return block.astype(np.uint32).tobytes()
+def build_tries(followers: pa.Array) -> pa.Array:
+    """For each context's counted next bytes, the entries of all its nodes, depth first."""
+    row, _ = ragged_range(followers.value_lengths().to_numpy())
+    byte, n = (field.to_numpy() for field in followers.flatten().flatten())
+    nodes, bits = _nodes_and_bits(byte)
+    keys, place = np.unique((row * 256 + _DEPTH_FIRST_RANK[nodes]).ravel(), return_inverse=True)
+    zeros, ones = (np.bincount(place, (n * (bits == bit)).ravel()) for bit in (0, 1))
+    entries, place = _code(zeros) << 10 | _code(ones), place.reshape(nodes.shape)
+    for bit in (0, 1):
+        parent, child = place[:-1][bits[:-1] == bit], place[1:][bits[:-1] == bit]
+        entries[parent] |= (child - parent) << (20 + bit)
+    offsets = np.searchsorted(keys, np.arange(len(followers) + 1) * 256)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), entries.astype(np.int32))
+
+
+@dataclass(frozen=True)
+class CountTable:
+    """The tries of some or all contexts, laid end to end behind one empty entry."""
+
+    contexts: np.ndarray
+    roots: np.ndarray
+    entries: np.ndarray
+    is_whole: bool
+
+    @classmethod
+    def of(cls, rows: pa.Table, is_whole: bool = False) -> "CountTable":
+        """From rows of a ``context`` and its ``trie``."""
+        contexts, tries = rows["context"].to_numpy(), rows["trie"].combine_chunks()
+        sizes, order = tries.value_lengths().to_numpy(), np.argsort(contexts)
+        entries = np.insert(tries.flatten().to_numpy(), 0, 0)
+        return cls(contexts[order], (1 + np.cumsum(sizes) - sizes)[order], entries, is_whole)
+
+    def settles(self, grams: np.ndarray) -> np.ndarray:
+        """Which grams need no other table, given that a context comes with all its shorter ones."""
+        if self.is_whole:
+            return np.ones(len(grams), bool)
+        return find_sorted(self.contexts, _contexts(grams, N_ORDERS - 1))[0]
+
+    def walk(self, grams: np.ndarray) -> np.ndarray:
+        """By bit of the last byte, order and gram: the node's entry, or 0 if there is none."""
+        contexts = np.concatenate([_contexts(grams, order) for order in range(N_ORDERS)])
+        found, places = find_sorted(self.contexts, contexts)
+        at = np.zeros((N_ORDERS, len(grams)), np.intp)
+        at[found.reshape(at.shape)] = self.roots[places]
+        met = np.empty((8, *at.shape), np.int32)
+        for depth, bit in enumerate(_nodes_and_bits(grams)[1].astype(np.int32)):
+            met[depth] = self.entries.take(at)
+            step = met[depth] >> (20 + bit) & (1 + 254 * bit)
+            at += step
+            at *= step > 0
+        return met
 
 
 class Mixer:
@@ -86,8 +125,8 @@ class Mixer:
     corrects the mixed log-odds along a piecewise linear curve for each node.
     """
 
-    def __init__(self, table: np.ndarray, parameters: np.ndarray):
-        self.table, self.parameters = table, parameters
+    def __init__(self, table: CountTable, parameters: np.ndarray, rare: CountTable | None = None):
+        self.table, self.parameters, self.rare = table, parameters, rare
         self.weights = parameters[256 * _KNOTS :].reshape(N_ORDERS, -1)
         self.curves = parameters[: 256 * _KNOTS]
 
@@ -134,13 +173,12 @@ class Mixer:
         self, grams: np.ndarray, nodes: np.ndarray, leave_out: np.ndarray | None = None
     ) -> tuple[list[np.ndarray], np.ndarray]:
         """Each order's log-odds of a one, 0 where its context is unknown; and the gate."""
-        n_slots = len(self.table) // N_BLOCKS
+        met = self.table.walk(grams)
+        if self.rare is not None:
+            met |= self.rare.walk(grams)
         inputs, gate = [], np.zeros(nodes.shape, np.float32)
         for order in range(N_ORDERS):
-            contexts = (grams >> 8) % 256**order + 256**order
-            start, check = _start_and_check(contexts)
-            entries = self.table.take(contexts % N_BLOCKS * n_slots + (start + nodes & n_slots - 1))
-            entries *= entries >> 20 == check.astype(np.uint32)
+            entries = met[:, order]
             zeros, ones = (_COUNT_OF_CODE.take(entries >> shift & 1023) for shift in (10, 0))
             if leave_out is not None:
                 zeros, ones = np.maximum(zeros - ~leave_out, 0), np.maximum(ones - leave_out, 0)
@@ -167,23 +205,42 @@ class TextCoder:
         self._table, self._parameters, self._memo = table, parameters, ()
 
     def measure(self, texts: pa.Array) -> pa.Array:
-        """The ``bits`` and ``n_bytes`` of each text."""
+        """Each text's ``bits``, ``n_bytes``, and ``pending`` grams that the table cannot price."""
         if not self._memo:
             self._memo = np.full(1 << _MEMO_BITS, -1), np.zeros(1 << _MEMO_BITS, np.float32)
         mixer, (held, cost) = Mixer(self._table.value, self._parameters), self._memo
-        totals, sizes = [], []
+        totals, sizes, pending = [], [], []
         for grams, lengths in grams_of(texts, _BYTES_SCORED_AT_ONCE):
             slots = (grams.view(np.uint64) * GOLDEN >> 64 - _MEMO_BITS).view(np.int64)
             costs, missed = cost.take(slots), np.flatnonzero(held.take(slots) != grams)
             new, group = np.unique(grams[missed], return_inverse=True)
-            costs[missed] = mixer.code_lengths(new)[group]
+            new_costs, settled = np.full(len(new), np.nan, np.float32), mixer.table.settles(new)
+            new_costs[settled] = mixer.code_lengths(new[settled])
+            costs[missed] = new_costs[group]
             held[slots[missed]] = grams[missed]
             stored = missed[held[slots[missed]] == grams[missed]]
             cost[slots[stored]] = costs[stored]
+            unpriced = np.flatnonzero(np.isnan(costs))
+            costs[unpriced] = 0
+            pending.append(_counts_by_text(grams, unpriced, lengths))
             totals.append(np.add.reduceat(costs, np.cumsum(lengths) - lengths, dtype=np.float64))
             sizes.append(lengths)
-        columns = [np.hstack(totals), np.hstack(sizes)]
-        return pa.StructArray.from_arrays(columns, ["bits", "n_bytes"])
+        columns = [np.hstack(totals), np.hstack(sizes), pa.concat_arrays(pending)]
+        return pa.StructArray.from_arrays(columns, ["bits", "n_bytes", "pending"])
+
+
+def _counts_by_text(grams: np.ndarray, chosen: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """For each text, its distinct grams among those at the chosen places, with their counts."""
+    text = np.searchsorted(np.cumsum(lengths), chosen, side="right")
+    grams = grams[chosen[np.lexsort((grams[chosen], text))]]
+    starts = run_starts(text, grams)
+    counted = [grams[starts], np.diff(starts, append=len(grams))]
+    offsets = np.searchsorted(text[starts], np.arange(len(lengths) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(counted, ["gram", "n"]))
+
+
+def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
+    return grams >> 8 & 256**order - 1 | 256**order
 
 
 def _nodes_and_bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,11 +254,6 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> 32) * GOLDEN
 
 
-def _start_and_check(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hashed = (_scramble(contexts) >> 32).view(np.int64)
-    return hashed >> 12, hashed & 4095
-
-
 def _code(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.rint(np.log1p(counts) * _CODES_PER_NAT), 1023).astype(np.int64)
 

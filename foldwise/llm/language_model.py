@@ -3,13 +3,16 @@
 Six predictors guess each bit of a text from the last 0 to 5 bytes. Their log-odds are combined by
 gated weights and refined by an adaptive probability map.
 
-Spark counts every gram of the training texts, rolls the counts up to each order and hashes them
-into a table. The weights and the map are then learnt online, on shards that cover all grams, and
-averaged. They stay fixed while scoring, so a score depends on no other row or partitioning.
+Spark counts every gram of the training texts and rolls the counts up into a trie of bit counts for
+each context, so the model grows with the corpus. The most seen contexts are broadcast and looked up
+during the scan. The rare rest stays in Spark, and is joined to the distinct grams that need it.
+
+The weights and the map are learnt online, on shards that cover all grams, and averaged. They stay
+fixed while scoring, so a score depends on no other row or partitioning.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,89 +20,152 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.llm.corpus import restore
 from foldwise.llm.kernels import context_mixing
 from foldwise.llm.kernels.batches import utf8
-from foldwise.llm.kernels.context_mixing import N_BLOCKS, N_ORDERS, Mixer, TextCoder, fill_block
-from foldwise.sources.workspace import Measured, measure
+from foldwise.llm.kernels.context_mixing import N_ORDERS, CountTable, Mixer, TextCoder
+from foldwise.operators.partitioning import lookup
+from foldwise.sources.workspace import Measured, materialize, measure
 
-_SLOTS_PER_GRAM = 16
-_FEWEST_SLOT_BITS = 9
 _GRAMS_PER_SHARD = 250_000
+_PARTIAL_CODE = "struct<bits: double, n_bytes: long, pending: array<struct<gram: long, n: long>>>"
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """Hashed bit counts, and the parameters that mix their predictions."""
+    """Bit counts, broadcast in ``table`` or left in ``rare``, and the parameters that mix them."""
 
     table: Broadcast
     parameters: np.ndarray
+    rare: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, max_table_bytes: int = 64 << 20) -> "ContextMixingModel":
         """Learn from all of every ``text``. Null counts as empty, and each repeated row counts.
 
-        The table grows with the corpus from 2 MiB to ``max_table_bytes``; where two contexts want
-        one slot, the rarer is left to shorter contexts. Without texts, every bit costs one bit.
+        Every context keeps its counts: ``max_table_bytes`` bounds only how many are broadcast, and
+        changes no score. Without texts, every bit costs one bit.
         """
         texts = docs.select(utf8(F.col("text")).alias("text"))
         partial_counts = texts.mapInArrow(context_mixing.count_grams, "gram long, n long")
         grams = measure(partial_counts.groupBy("gram").agg(F.sum("n").alias("n")))
-        wanted = (grams.n_rows * _SLOTS_PER_GRAM // N_BLOCKS).bit_length()
-        allowed = (max_table_bytes // 4 // N_BLOCKS).bit_length() - 1
-        table = _hashed_counts(grams.rows, 1 << max(min(wanted, allowed), _FEWEST_SLOT_BITS))
+        frequent, rare = _by_frequency(_tries(grams.rows), max_table_bytes)
+        table = CountTable.of(frequent.toArrow(), is_whole=rare is None)
         shared = docs.sparkSession.sparkContext.broadcast(table)
-        return cls(shared, _learn_parameters(grams, shared))
+        return cls(shared, Mixer.initial_parameters(), rare)._learnt_from(grams)
 
-    def code_length(self, text: Column) -> Column:
-        """A struct of the ``bits`` that a whole text costs and the ``n_bytes`` that they code.
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Every row with ``code`` in place of its ``text``, by a model of any size.
 
-        Coded are its words, with A-Z in lower case and one space between, and an end mark. A null
-        or empty text is the end mark alone.
+        That is a struct of the ``bits`` that the whole text costs and the ``n_bytes`` that they
+        code. Coded are its words, with A-Z in lower case and one space between, and an end mark. A
+        null or empty text is the end mark alone. An input column ``code`` is replaced.
         """
+        begun = docs.withColumn("code", self.partial_code(F.col("text")))
+        return self.complete_codes(begun.drop("text"))
+
+    def code_length(self, text: Column) -> Column:
+        """The ``code`` of :meth:`score` as a column, for a model that is broadcast whole."""
+        if self.rare is not None:
+            raise ValueError("this model needs a join, which a column cannot do: use score()")
+        return self.partial_code(text).dropFields("pending")
+
+    def partial_code(self, text: Column) -> Column:
+        """What a scan can tell of a text's code. :meth:`complete_codes` then needs no text."""
         coder = TextCoder(self.table, self.parameters)
 
         # Not an iterator function, which would get a Python worker of its own beside any other.
         def code(texts: pa.Array) -> pa.Array:
             return coder.measure(texts)
 
-        return F.arrow_udf(code, "struct<bits: double, n_bytes: long>")(utf8(text))
+        return F.arrow_udf(code, _PARTIAL_CODE)(utf8(text))
+
+    def complete_codes(self, rows: DataFrame) -> DataFrame:
+        """Every row, with the cost of the pending grams added to its partial ``code``."""
+        if self.rare is None:
+            return rows.withColumn("code", F.col("code").dropFields("pending"))
+
+        def price(mixer: Mixer, shard: pa.Table) -> pa.Table:
+            costs = mixer.code_lengths(shard["gram"].to_numpy())
+            return pa.table({"gram": shard["gram"], "cost": costs.astype(np.float64)})
+
+        row_id = F.monotonically_increasing_id().alias("row_id")
+        stored = materialize(rows.select(F.struct("*").alias("row"), row_id))
+        pending = stored.select("row_id", F.inline("row.code.pending"))
+        grams = measure(pending.select("gram").distinct())
+        costs = measure(self._map_shards(grams, price, "gram long, cost double"))
+        late = (
+            lookup(pending, costs, ["gram"])
+            .groupBy("row_id")
+            .agg(F.sum(F.col("n") * F.col("cost")).alias("late_bits"))
+        )
+        begun = stored.withColumn("row", F.col("row").dropFields("code.pending"))
+        bits = F.col("row.code.bits") + F.coalesce("late_bits", F.lit(0.0))
+        code = F.col("row.code").withField("bits", bits)
+        return restore(begun.join(late, "row_id", "left"), {"code": code})
+
+    def _learnt_from(self, grams: Measured) -> "ContextMixingModel":
+        def learn(mixer: Mixer, shard: pa.Table) -> pa.Table:
+            mixer.learn(shard["gram"].to_numpy(), shard["n"].to_numpy())
+            return pa.table({"index": np.arange(len(mixer.parameters)), "value": mixer.parameters})
+
+        learnt = self._map_shards(grams, learn, "index long, value float")
+        parameters = self.parameters.copy()
+        for index, value in learnt.groupBy("index").avg("value").collect():
+            parameters[index] = value
+        return replace(self, parameters=parameters)
+
+    def _map_shards(
+        self, grams: Measured, function: Callable[[Mixer, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply a function to each shard of distinct grams, with a mixer that has all its counts.
+
+        A shard fetches each rare context once, so no key of the join has more rows than shards.
+        """
+        table, parameters = self.table, self.parameters
+        number = F.pmod(F.xxhash64("gram"), F.lit(grams.n_rows // _GRAMS_PER_SHARD + 1))
+        shards = grams.rows.withColumn("shard", number).groupBy("shard")
+
+        def alone(shard: pa.Table) -> pa.Table:
+            return function(Mixer(table.value, parameters.copy()), shard)
+
+        def with_rare(shard: pa.Table, rare: pa.Table) -> pa.Table:
+            return function(Mixer(table.value, parameters.copy(), CountTable.of(rare)), shard)
+
+        if self.rare is None:
+            return shards.applyInArrow(alone, schema)
+        wanted = grams.rows.select(number.alias("shard"), _each_context()).distinct()
+        fetched = wanted.join(self.rare.hint("merge"), "context")
+        return shards.cogroup(fetched.groupBy("shard")).applyInArrow(with_rare, schema)
 
 
-def _hashed_counts(grams: DataFrame, n_slots: int) -> np.ndarray:
-    """The table, filled block by block. A context has at most 256 followers; blocks stream."""
+def _each_context() -> Column:
     history = F.shiftright("gram", 8)
     contexts = F.array(*(history % 256**order + 256**order for order in range(N_ORDERS)))
+    return F.explode(contexts).alias("context")
 
-    def fill(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"block": [key[0].as_py()], "slots": [fill_block(batches, n_slots)]})
 
-    blocks = (
-        grams.select(F.explode(contexts).alias("context"), (F.col("gram") % 256).alias("byte"), "n")
+def _tries(grams: DataFrame) -> DataFrame:
+    """Each ``context`` with its count ``n`` and its ``trie``. It has at most 256 followers."""
+    trie = F.arrow_udf(context_mixing.build_tries, "array<int>")("followers")
+    return materialize(
+        grams.select(_each_context(), (F.col("gram") % 256).alias("byte"), "n")
         .groupBy("context", "byte")
         .agg(F.sum("n").alias("n"))
-        .withColumn("block", F.col("context") % N_BLOCKS)
-        .repartition("block")
-        .groupBy("block", "context")
-        .agg(F.collect_list(F.struct("byte", "n")).alias("followers"))
-        .groupBy("block")
-        .applyInArrow(fill, "block long, slots binary")
+        .groupBy("context")
+        .agg(F.collect_list(F.struct("byte", "n")).alias("followers"), F.sum("n").alias("n"))
+        .select("context", "n", trie.alias("trie"))
     )
-    table = np.zeros((N_BLOCKS, n_slots), np.uint32)
-    for block, slots in blocks.collect():
-        table[block] = np.frombuffer(slots, np.uint32)
-    return table.ravel()
-
-
-def _learn_parameters(grams: Measured, table: Broadcast) -> np.ndarray:
-    def learn(shard: pa.Table) -> pa.Table:
-        mixer = Mixer(table.value, Mixer.initial_parameters())
-        mixer.learn(shard["gram"].to_numpy(), shard["n"].to_numpy())
-        return pa.table({"index": np.arange(len(mixer.parameters)), "value": mixer.parameters})
-
-    shard = F.pmod(F.xxhash64("gram"), F.lit(grams.n_rows // _GRAMS_PER_SHARD + 1))
-    learnt = grams.rows.withColumn("shard", shard).groupBy("shard")
-    learnt = learnt.applyInArrow(learn, "index long, value float")
-    parameters = Mixer.initial_parameters()
-    for index, value in learnt.groupBy("index").avg("value").collect():
-        parameters[index] = value
-    return parameters
+
+
+def _by_frequency(tries: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The most seen contexts that fit a table of ``limit`` bytes, and the others if there are any.
+
+    No context is seen more often than its shorter ones, so those are always taken with it.
+    """
+    band, n_bytes = F.floor(F.log2("n") * 8), 16 + 4 * F.size("trie")
+    for level, size in sorted(tries.groupBy(band).agg(F.sum(n_bytes)).collect(), reverse=True):
+        if size > limit:
+            return tries.filter(band > level).drop("n"), tries.filter(band <= level).drop("n")
+        limit -= size
+    return tries.drop("n"), None

@@ -95,7 +95,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir).select("doc_id", is_held_out(7, 2).alias("held_out"), "text")
     training = docs.filter(~F.col("held_out"))
     model, baseline = ContextMixingModel.fit(training), UnigramModel.fit(training)
-    return baseline.score(docs.withColumn("code", model.code_length(F.col("text")))).select(
+    scanned = baseline.score(docs.withColumn("code", model.partial_code(F.col("text"))))
+    return model.complete_codes(scanned).select(
         "doc_id",
         "held_out",
         "n_tokens",

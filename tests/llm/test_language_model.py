@@ -68,6 +68,44 @@ def test_a_text_costs_the_sum_of_its_bytes(spark, model, monkeypatch):
     assert [batch[0]["bits"].as_py() for batch in batches] == pytest.approx(expected)
 
 
+def test_every_context_that_training_saw_keeps_its_bit_counts(spark):
+    # Made up for the test: random characters, so that most contexts are rare.
+    text = "".join(map(chr, random.Random(0).choices(range(33, 127), k=20_000)))
+    grams, counts = np.array(grams_of(text)), Counter()
+    nodes, bits = context_mixing._nodes_and_bits(grams)
+    fitted = ContextMixingModel.fit(frame(spark, [(1, text, "a")]))
+    inputs, _ = Mixer(fitted.table.value, fitted.parameters)._inputs(grams, nodes)
+    for order, odds in enumerate(inputs):
+        keys = (((grams >> 8) % 256**order + 256**order) * 256 + nodes).ravel().tolist()
+        counts.update(zip(keys, bits.ravel().tolist()))
+        expected = np.log([(counts[key, 1] + 0.1) / (counts[key, 0] + 0.1) for key in keys])
+        # Only the two shortest orders have counts large enough to be rounded.
+        np.testing.assert_allclose(odds.ravel(), expected, atol=0.07 if order < 2 else 1e-5)
+
+
+@pytest.mark.parametrize(("max_table_bytes", "limit"), [(0, 0), (20_000, 10**8)])
+def test_scores_are_the_same_however_little_is_broadcast(spark, size_limit, max_table_bytes, limit):
+    size_limit(limit)
+    training = frame(spark, odd_rows())
+    whole = ContextMixingModel.fit(training)
+    split = ContextMixingModel.fit(training, max_table_bytes)
+    table = split.table.value
+    assert table.contexts.nbytes + table.roots.nbytes + table.entries[1:].nbytes <= max_table_bytes
+    np.testing.assert_array_equal(split.parameters, whole.parameters)
+
+    docs = odd_rows() + [(no, prose(no, 80) + " UNKNOWN", "a") for no in range(10)]
+    expected = whole.code_length(F.col("text"))
+    scored = split.score(frame(spark, docs).withColumn("expected", expected))
+    rows = scored.collect()
+    assert len(rows) == len(docs)
+    for row in rows:
+        assert row.code.asDict() == pytest.approx(row.expected.asDict())
+    assert_extra_columns_intact(scored)
+    assert not split.score(frame(spark, [])).collect()
+    with pytest.raises(ValueError, match="use score"):
+        split.code_length(F.col("text"))
+
+
 def test_new_prose_is_cheap_and_learning_the_weights_makes_it_cheaper(spark, model):
     text = prose("held out", 2000)
     # Corrupted on purpose: the same characters in another order.
