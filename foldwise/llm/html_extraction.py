@@ -39,8 +39,9 @@ def extract_main_text(
 
     Reader comments vary as much as articles do, and a lone page has nothing to be compared with.
     So the importance of what markup or link density shows to be furniture is multiplied by
-    ``furniture_weight``; at 1, only entropy removes anything. The paragraphs of a page's one
-    evident article always stay, however often the host repeats them.
+    ``furniture_weight``; at 1, only entropy removes anything. A page's one evident article is
+    favoured, but entropy outvotes that: it goes if the host repeats it as a template, and unmarked
+    text beside it stays if that varies between pages and is about a paragraph long or more.
 
     Null or empty html gives an empty text, and broken markup is read leniently. A page without a
     host stands alone. Copies of a page count once. Ids may be null or repeat. An input column

@@ -10,6 +10,7 @@ import xxhash
 
 # What the markup of a single page says of a node.
 ARTICLE, IN_ARTICLE, FURNITURE, UNMARKED = "article", "in article", "furniture", "unmarked"
+BESIDE_ARTICLE = "beside article"
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -80,13 +81,15 @@ def describe(page: bytes) -> tuple[int, list[tuple[int, int, int]]]:
     """A digest that a page's copies share, and each text node's path, style and content.
 
     Copies may differ in their adverts, so a page with a headline is known by that and its longest
-    text.
+    text. What lies beside the article counts too if it is longer than any text within.
     """
     nodes = [node for node in Outline(page).nodes if node.blocks]
     contents = {node: _digest(node.blocks) for node in nodes}
-    telling = [node for node in nodes if node.role != FURNITURE]
+    telling = [node for node in nodes if node.role not in (FURNITURE, BESIDE_ARTICLE)]
     if headed := [node for node in telling if node.has_headline]:
         telling = [*headed, max(telling, key=lambda node: node.n_chars)]
+    longest = max((node.n_chars for node in telling), default=0)
+    telling += [node for node in nodes if node.role == BESIDE_ARTICLE and node.n_chars > longest]
     rows = [(node.path, _digest(node.style), contents[node]) for node in nodes]
     return _digest([str(contents[node]) for node in telling]), rows
 
@@ -210,8 +213,8 @@ def _assign_roles(nodes: list[Node]) -> None:
             if node.parent in within:
                 within.add(node)
                 node.role = IN_ARTICLE if node.role == UNMARKED else node.role
-            elif node is not article:
-                node.role = FURNITURE
+            elif node.role == UNMARKED:
+                node.role = BESIDE_ARTICLE
 
 
 def _mark_furniture(nodes: list[Node]) -> None:

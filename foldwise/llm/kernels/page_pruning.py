@@ -6,12 +6,21 @@ from dataclasses import dataclass
 import numpy as np
 
 from foldwise.llm.kernels.batches import find_sorted
-from foldwise.llm.kernels.page_outline import ARTICLE, FURNITURE, IN_ARTICLE, Node, Outline
+from foldwise.llm.kernels.page_outline import (
+    ARTICLE,
+    BESIDE_ARTICLE,
+    FURNITURE,
+    IN_ARTICLE,
+    Node,
+    Outline,
+)
 
 # Below this a node is template, even on a page that has nothing better.
 _LEAST_IMPORTANCE = 0.25
-# A part of an evident article has to repeat itself more than other nodes before it goes.
+# An evident article and its parts have to repeat themselves more than other nodes before they go.
 _IN_ARTICLE_WEIGHT = 1.5
+# Counters and dates vary too, so a node beside the article has its full weight only at this length.
+_PARAGRAPH_CHARS = 100
 
 
 @dataclass(frozen=True)
@@ -35,7 +44,7 @@ class Pruner:
 
     def _main_text(self, outline: Outline, importances: Mapping[int, float]) -> str:
         weighed = {
-            node: self._weigh(node, importances.get(node.path, 1.0))
+            node: self._weigh(node, importances.get(node.path))
             for node in outline.nodes
             if node.blocks
         }
@@ -44,9 +53,11 @@ class Pruner:
         cutoff = max(leading * self.min_importance, _LEAST_IMPORTANCE)
         return "\n".join(text for node, text in outline.blocks if weighed[node] >= cutoff)
 
-    def _weigh(self, node: Node, importance: float) -> float:
-        if node.role == ARTICLE:
-            return 1.0
-        if node.role == IN_ARTICLE:
+    def _weigh(self, node: Node, measured: float | None) -> float:
+        importance = 1.0 if measured is None else measured
+        if node.role in (ARTICLE, IN_ARTICLE):
             return min(importance * _IN_ARTICLE_WEIGHT, 1.0)
-        return importance * self.furniture_weight if node.role == FURNITURE else importance
+        weight = self.furniture_weight if node.role in (FURNITURE, BESIDE_ARTICLE) else 1.0
+        if node.role == BESIDE_ARTICLE and measured is not None:
+            weight = max(weight, min(node.n_chars / _PARAGRAPH_CHARS, 1.0))
+        return importance * weight

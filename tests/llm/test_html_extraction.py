@@ -82,6 +82,19 @@ def test_markup_settles_what_entropy_cannot_and_odd_pages_have_a_text(spark, eit
     assert_extra_columns_intact(extracted)
 
 
+def test_entropy_outvotes_the_article_element(spark, either_path):
+    pages, expected = [], []
+    fixed, about = f"<div>{prose('fixed', 60)}</div>", "<h1>About us</h1><p>We write stories.</p>"
+    for no in range(12):
+        (markup, text), rest = story(no), prose(f"rest {no}", 30, per_line=30)
+        split = f"<article>{markup}</article><div>{rest}</div>{fixed}<div>Visitor {no}</div>"
+        misplaced = f"<article>{about}</article><div>{rest}</div>"
+        pages += [(no, "http://a.example/", split), (100 + no, "http://b.example/", misplaced)]
+        expected += [(no, f"{text}\n{rest}"), (100 + no, rest)]
+    extracted = extract_main_text(frame(spark, pages, PAGES))
+    assert_same_rows(rows_of(extracted.select("page_id", "text")), expected)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
