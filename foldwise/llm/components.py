@@ -19,9 +19,10 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     ``links`` has the same two columns, in any direction. Links are dealt to tasks in turn and
     neighbours are only ever aggregated, so a node may have any number of them.
     """
+    cores = links.sparkSession.sparkContext.defaultParallelism
     while True:
         pending = measure(links)
-        dealt = pending.rows.repartition(pending.n_rows // links_per_task + 1)
+        dealt = pending.rows.repartition(max(pending.n_rows // links_per_task + 1, cores))
         links = materialize(dealt.mapInArrow(contract, LINK_SCHEMA))
         if _are_stars(links):
             return links

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from foldwise.llm import drop_near_duplicates, near_duplicate_groups
+from foldwise.llm import components, drop_near_duplicates, near_duplicate_groups
 from foldwise.llm.components import LINK_SCHEMA, connected_components
 from foldwise.llm.kernels.hamming import Forest, build_trees
 from foldwise.llm.simhash import hamming_links
+from foldwise.sources.workspace import materialize
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import (
     assert_extra_columns_intact,
@@ -114,5 +115,20 @@ def test_chains_and_hubs_are_joined_across_tasks(spark):
     assert_same_rows(rows_of(stars), expected + [(node, 100) for node in (*range(101, 130), 999)])
 
 
+def test_even_a_small_graph_is_dealt_to_all_cores(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(components, "materialize", recording)
+    links = spark.createDataFrame([(node, node + 1) for node in range(16)], LINK_SCHEMA)
+    stars = connected_components(links.coalesce(1))
+    assert_same_rows(rows_of(stars), [(node, 0) for node in range(1, 17)])
+    busy = [part for part in stored[0].rdd.glom().collect() if part]
+    assert len(busy) == spark.sparkContext.defaultParallelism
+
+
 def test_an_empty_table(spark):
     assert not near_duplicate_groups(frame(spark, [])).collect()
