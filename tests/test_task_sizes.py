@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise import Dataset, RandomForest, RepeatedKFold
+from foldwise import Dataset, RandomForest, RepeatedKFold, store_predictions
 from tests.comparing import rows_of
 
 FOREST, SPLITS = RandomForest(n_trees=3, max_depth=2), RepeatedKFold((1,), 2)
@@ -31,3 +31,11 @@ def test_a_forest_gathers_few_histories_in_each_task(spark, tmp_path, group_limi
     histories = FOREST.cross_validate(labelled(spark), SPLITS, 2, str(tmp_path)).checkpoint()
     assert largest(histories, F.spark_partition_id()) < 1.5 * 250
     assert rows_of(histories) == expected
+
+
+def test_stored_forest_predictions_are_written_by_small_tasks(spark, tmp_path, group_limit):
+    group_limit(250)
+    stored = store_predictions(labelled(spark), FOREST, str(tmp_path), SPLITS, 2)
+    assert largest(stored, F.input_file_name()) < 1.5 * 250
+    expected = [(key, model) for key in range(600) for model in range(-1, 3)]
+    assert sorted(stored.select("id", "model").collect()) == expected
