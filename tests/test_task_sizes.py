@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise import Dataset, RandomForest, RepeatedKFold, store_predictions
+from foldwise.plans.predictions import EvaluationTable
 from tests.comparing import rows_of
 
 FOREST, SPLITS = RandomForest(n_trees=3, max_depth=2), RepeatedKFold((1,), 2)
@@ -39,3 +40,25 @@ def test_stored_forest_predictions_are_written_by_small_tasks(spark, tmp_path, g
     assert largest(stored, F.input_file_name()) < 1.5 * 250
     expected = [(key, model) for key in range(600) for model in range(-1, 3)]
     assert sorted(stored.select("id", "model").collect()) == expected
+
+
+def logged_twice(spark):
+    """Three members' predictions for 400 instances; two of the members are always wrong."""
+    return spark.range(2400).selectExpr(
+        "1L AS run_id",
+        "id % 1200 DIV 3 AS instance_id",
+        "int(id % 3) AS model",
+        "0 AS repeat_no",
+        "0 AS fold_no",
+        "0d AS label",
+        "int(id % 3 > 0) AS prediction",
+        "timestamp(null) AS scored_at",
+    )
+
+
+def test_a_load_drops_its_copies_in_small_tasks(spark, tmp_path, group_limit):
+    group_limit(100)
+    table = EvaluationTable(spark, str(tmp_path))
+    table.load([logged_twice(spark)])
+    assert largest(table.read(), F.input_file_name()) < 1.5 * 100
+    assert rows_of(table.read()) == rows_of(logged_twice(spark).distinct())
