@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.operators.decomposition import decompose
+from foldwise.operators.partitioning import partition_for_grouping
 
 
 def confusion_counts(histories: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -47,7 +48,8 @@ def member_diversity(log: DataFrame) -> DataFrame:
 
     Of all pairs of members that predicted the same instance in the same repeat, these are the
     shares that differ and that are both wrong. Combining removes variance only where members
-    differ. The pairs are counted from the votes per class and never formed.
+    differ. The pairs are counted from the votes per class and never formed. The votes are
+    shuffled once, to tasks of bounded size.
     """
 
     def pairs_among(n: Column) -> Column:
@@ -56,9 +58,10 @@ def member_diversity(log: DataFrame) -> DataFrame:
     ballot = ["run_id", "instance_id", "repeat_no"]
     is_wrong = F.col("prediction") != F.col("label")
     n_pairs = F.sum("n_pairs")
+    members = log.filter(F.col("model") >= 0)
+    votes = members.select(*ballot, "model", "prediction", is_wrong.alias("is_wrong"))
     return (
-        log.filter(F.col("model") >= 0)
-        .select(*ballot, "model", "prediction", is_wrong.alias("is_wrong"))
+        partition_for_grouping(votes, ballot, votes.count())
         .distinct()
         .groupBy(*ballot, "prediction")
         .agg(F.count("*").alias("n"), F.count_if("is_wrong").alias("n_wrong"))

@@ -1,11 +1,14 @@
 """Jobs whose groups grow with the input get more tasks, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from foldwise import Dataset, RandomForest, RepeatedKFold, store_predictions
+from foldwise.operators.diagnostics import member_diversity
 from foldwise.plans.predictions import EvaluationTable
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 FOREST, SPLITS = RandomForest(n_trees=3, max_depth=2), RepeatedKFold((1,), 2)
 
@@ -62,3 +65,12 @@ def test_a_load_drops_its_copies_in_small_tasks(spark, tmp_path, group_limit):
     table.load([logged_twice(spark)])
     assert largest(table.read(), F.input_file_name()) < 1.5 * 100
     assert rows_of(table.read()) == rows_of(logged_twice(spark).distinct())
+
+
+def test_diversity_shuffles_its_votes_once_to_small_tasks(spark, group_limit, capsys):
+    group_limit(100)
+    diversity = member_diversity(logged_twice(spark).checkpoint())
+    diversity.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"hashpartitioning\([^)]*instance_id[^)]*, (\d+)\)", plan) == ["24"]
+    assert_same_rows(rows_of(diversity), [(1, 1200, 2 / 3, 1 / 3)])
