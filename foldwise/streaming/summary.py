@@ -1,16 +1,20 @@
 """Error, bias and variance of runs whose predictions are still coming in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import array_of
 from foldwise.operators.decomposition import TALLIES, means_of_tallies, tally_histories
 from foldwise.operators.prediction_log import HISTORY_KEY, MODEL_KEY, PREDICTION_KEY, history_of
+from foldwise.operators.resampling import STANDARD_SEEDS
 from foldwise.streaming.job import StreamingJob
 
 _TALLY_SCHEMA = "run_id bigint, model int, n_predictions int, " + ", ".join(
     f"{name} bigint" for name in TALLIES
 )
 
+_N_COUNTED = len(STANDARD_SEEDS)
+
 
 class SummaryStream(StreamingJob):
     """Keeps the summary of a prediction log current, for any batching of the log.
@@ -19,6 +23,10 @@ class SummaryStream(StreamingJob):
     state holds each instance's history, and a micro-batch takes back what the histories it touches
     had contributed before it adds what they contribute now. Its cost follows its own size rather
     than that of the log, and as the tallies are whole numbers, nothing drifts.
+
+    A history also counts the deliveries of each standard repeat, which is new if they all lie in
+    the current batch. State is thus read and written once per history, not once per prediction.
+    Only a repeat with another number needs a key of its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,21 +37,37 @@ class SummaryStream(StreamingJob):
         return means_of_tallies(self._table.latest(), MODEL_KEY).drop("n_biased")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        """The ``repeats`` of each touched history, and a row for each repeat that is ``new``.
+        """Three kinds of rows, from state that a redelivery does not enlarge.
 
-        Both follow from keyed state alone, which a redelivery does not enlarge.
+        Each touched history gives its ``repeats`` and its deliveries, ``n_so_far``. Every row of a
+        standard repeat says which one ``arrived``, and any other repeat is named if it is ``new``.
         """
         logged = F.collect_set(F.struct("repeat_no", "label", "prediction"))
-        touched = stream.groupBy(*HISTORY_KEY).agg(logged.alias("repeats"))
-        new = stream.select(*PREDICTION_KEY).dropDuplicates().withColumnRenamed("repeat_no", "new")
-        return touched.unionByName(new, allowMissingColumns=True)
+        touched = stream.groupBy(*HISTORY_KEY).agg(
+            logged.alias("repeats"), _count_deliveries("repeat_no").alias("n_so_far")
+        )
+        keys = stream.select(*PREDICTION_KEY)
+        is_counted = F.col("repeat_no").between(0, _N_COUNTED - 1)
+        arrived = keys.filter(is_counted).withColumnRenamed("repeat_no", "arrived")
+        new = keys.filter(~is_counted).dropDuplicates().withColumnRenamed("repeat_no", "new")
+        delivered = arrived.unionByName(new, allowMissingColumns=True)
+        return touched.unionByName(delivered, allowMissingColumns=True)
 
     def _next_version(self, changes: DataFrame, previous: DataFrame) -> DataFrame:
-        earlier = F.filter("repeats", lambda repeat: ~F.array_contains("new", repeat["repeat_no"]))
+        def came_earlier(repeat: Column) -> Column:
+            number = repeat["repeat_no"]
+            by_count = F.get("n_so_far", number) > F.get("n_now", number)
+            return F.coalesce(by_count, ~F.array_contains("new", number))
+
+        earlier = F.filter("repeats", came_earlier)
         versions = F.create_map(F.lit(1), F.col("repeats"), F.lit(-1), earlier)
         corrections = (
             changes.groupBy(*HISTORY_KEY)
-            .agg(F.any_value("repeats", True).alias("repeats"), F.collect_list("new").alias("new"))
+            .agg(
+                *[F.any_value(name, True).alias(name) for name in ("repeats", "n_so_far")],
+                _count_deliveries("arrived").alias("n_now"),
+                F.collect_list("new").alias("new"),
+            )
             .select(*MODEL_KEY, F.explode(versions).alias("weight", "repeats"))
             .filter(F.size("repeats") > 0)
             .select(*MODEL_KEY, "weight", *history_of(F.col("repeats")))
@@ -55,3 +79,8 @@ class SummaryStream(StreamingJob):
             .agg(*[F.sum(name).alias(name) for name in TALLIES])
             .filter(F.col("n_instances") > 0)
         )
+
+
+def _count_deliveries(repeat: str) -> Column:
+    """Aggregate: for each standard repeat, how many rows name it in the column ``repeat``."""
+    return array_of(f"count_if({repeat} = {number})" for number in range(_N_COUNTED))

@@ -88,6 +88,20 @@ def test_a_late_prediction_moves_error_from_variance_to_bias(spark, tmp_path):
     assert feeder.deliver(*early) == corrected
 
 
+def test_only_unusual_repeats_need_state_beside_their_history(spark, tmp_path):
+    schema = "run_id long, instance_id long, model int, repeat_no int, label double, prediction int"
+    feeder = Feeder(spark, tmp_path, schema, lambda at: SummaryStream(spark, at))
+    log = []
+    for repeats in [(0, 0, 9, 10, 10), (0, 1, 1, 10), (-1, 9, 9)]:
+        rows = [(1, 7, -1, repeat, float(repeat != 1), repeat % 2) for repeat in repeats]
+        log += rows
+        expected = rows_of(summarize_models(spark.createDataFrame(log, schema)))
+        assert_same_rows(feeder.deliver(*rows), expected)
+
+    state, checkpoint = spark.read.format("statestore"), str(feeder.folder / "_checkpoint")
+    assert sorted(state.load(checkpoint, operatorId=no).count() for no in (0, 1)) == [1, 2]
+
+
 def test_a_running_summary_equals_the_batch_job_for_any_batching(spark, awkward_dir, tmp_path):
     log, inbox = tables.prediction_log(spark, awkward_dir), str(tmp_path / "inbox")
     log.repartition(4).write.parquet(inbox)
