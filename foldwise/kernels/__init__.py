@@ -1,4 +1,4 @@
-"""The two inner loops that run on NumPy inside tasks, between Spark's scans and shuffles.
+"""The inner loops that run on NumPy inside tasks, between Spark's scans and shuffles.
 
 They travel with the tasks by value and import nothing from the rest of the library, so executors
 need no installed copy of it.

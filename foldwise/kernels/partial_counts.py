@@ -19,7 +19,7 @@ def count_partition(
     batches: Iterator[pa.RecordBatch], sets: Sequence[tuple], n_splits: int, held_out: bool
 ) -> Iterator[pa.RecordBatch]:
     """``set_no, values, label, n`` for each chunk of ``features, label, splits`` instances."""
-    for chunk in _chunks(batches):
+    for chunk in chunks(batches, _CHUNK_ROWS):
         codes = np.column_stack([to_matrix(chunk["features"]), chunk["label"].to_numpy()])
         codes, splits = np.asfortranarray(codes), np.ascontiguousarray(to_matrix(chunk["splits"]).T)
         radices = codes.max(axis=0) + 1
@@ -44,11 +44,12 @@ def count_partition(
             )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``n_rows``, none of them empty."""
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= _CHUNK_ROWS:
+        if sum(map(len, held)) >= n_rows:
             yield pa.concat_batches(held)
             held = []
     if sum(map(len, held)):

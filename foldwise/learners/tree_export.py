@@ -11,7 +11,7 @@ from foldwise.operators.encoding import RawEncoder
 from foldwise.sources.files import join_path, literal_path
 
 # MLlib grows at most 30 levels, so the numbers of a tree's nodes stay below this.
-_NODES_PER_TREE = 2**31
+NODES_PER_TREE = 2**31
 
 
 def model_folder(folder: str, number: int) -> str:
@@ -41,7 +41,7 @@ def read_nodes(
         .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         .select("tree_no", F.inline(_place_nodes(F.col("nodes"), max_depth)))
     )
-    first_id = F.col("tree_no").cast("long") * _NODES_PER_TREE
+    first_id = F.col("tree_no").cast("long") * NODES_PER_TREE
     is_split = F.col("node.leftChild") >= 0
     by_threshold = F.col("node.split.numCategories") < 0
     rule = F.col("node.split.leftCategoriesOrThreshold")

@@ -1,7 +1,8 @@
 """Decision trees and random forests.
 
 MLlib grows them. They are then read back as a node table, because MLlib can neither vote by raw
-leaf counts nor score the trees of many models in one pass.
+leaf counts nor score the trees of many models in one pass. A depth sweep grows trees of a usual
+size for all splits at once instead.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from foldwise.functions.arrays import argmax, gather_by_position, positions_of,
 from foldwise.learners.base import claim_work_folder, gather_histories
 from foldwise.learners.forest import Forest
 from foldwise.learners.tree_export import decode_nodes, model_folder, read_nodes
+from foldwise.learners.tree_growth import SharedGrowth
 from foldwise.learners.vectors import VectorEncoding, VectorInstances
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.decomposition import ENSEMBLE
@@ -81,18 +83,10 @@ class DecisionTree:
         work_folder: str | None = None,
     ) -> DataFrame:
         """See :class:`~foldwise.learners.base.Learner`. Finished fits are never repeated."""
-        spark = data.rows.sparkSession
         instances = VectorInstances.of(data, splits, self.encoding)
         folder = claim_work_folder(work_folder, data, self, splits, instances.training_sizes)
-
-        def grow(split: int, training: DataFrame, _: DataFrame) -> None:
-            def fit_and_save(path: str) -> None:
-                self._estimator_for(instances, split).fit(training).save(path)
-
-            write_once(spark, model_folder(folder, split), fit_and_save)
-
-        instances.for_each_split(splits, grow, parallelism)
-        forest = Forest(self._read_nodes(instances, folder), instances.encoder.classes())
+        nodes = self._grow(instances, splits, parallelism, folder)
+        forest = Forest(nodes, instances.encoder.classes())
         columns = [F.col("features")[no].alias(str(no)) for no in range(len(instances.cuts))]
         # An instance is grouped into a vote for each repeat and a history for each model.
         n_groups = instances.n_rows * (splits.n_repeats + self._n_models)
@@ -115,6 +109,20 @@ class DecisionTree:
     def _estimator(self, **settings) -> Estimator:
         return DecisionTreeClassifier(**settings)
 
+    def _grow(
+        self, instances: VectorInstances, splits: RepeatedKFold, parallelism: int, folder: str
+    ) -> DataFrame:
+        """The nodes of the trees of all splits."""
+
+        def grow(split: int, training: DataFrame, _: DataFrame) -> None:
+            def fit_and_save(path: str) -> None:
+                self._estimator_for(instances, split).fit(training).save(path)
+
+            write_once(training.sparkSession, model_folder(folder, split), fit_and_save)
+
+        instances.for_each_split(splits, grow, parallelism)
+        return self._read_nodes(instances, folder)
+
     def _predict_out_of_fold(self, forest: Forest, rows: DataFrame) -> DataFrame:
         """``id, label, split, model, prediction`` from the trees of all splits."""
         return self._validate(forest, rows).withColumn("model", F.lit(ENSEMBLE))
@@ -204,6 +212,14 @@ class TreeDepthSweep(DecisionTree):
     def _n_models(self) -> int:
         return len({*self.depths, self.max_depth})
 
+    def _grow(
+        self, instances: VectorInstances, splits: RepeatedKFold, parallelism: int, folder: str
+    ) -> DataFrame:
+        shared = SharedGrowth(instances, splits, self.max_depth, self.max_bins, _MIN_GAIN)
+        if shared.is_feasible:
+            return shared.grow(folder)
+        return super()._grow(instances, splits, parallelism, folder)
+
     def _predict_out_of_fold(self, forest: Forest, rows: DataFrame) -> DataFrame:
         depths = sorted({*self.depths, self.max_depth})
         return self._validate(forest, rows, depths).withColumn("model", F.col("depth"))

@@ -106,6 +106,17 @@ class VectorInstances:
             return F.col("features")
         return F.zip_with("features", _SPLIT_CODES, lambda shared, own: F.nvl(own[split], shared))
 
+    def codes_by_split(self) -> dict[int, list[list[int]]]:
+        """For each feature in ``n_seen`` and each of its shared codes, the code in every split.
+
+        This collects a row per category, so it is only for features that have few.
+        """
+        if not self.n_seen:
+            return {}
+        codes = ", ".join(f"({no}, features[{no}], {_SPLIT_CODES}[{no}])" for no in self.n_seen)
+        found = sorted(self.rows.selectExpr(f"inline(array({codes}))").distinct().collect())
+        return {no: [own for feature, _, own in found if feature == no] for no in self.n_seen}
+
     def vectors(self, split: int = 0) -> DataFrame:
         """All rows as MLlib takes them. Metadata names all classes, even those a fold lacks."""
         attributes = {"numeric": [], "nominal": []}
