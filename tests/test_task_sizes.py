@@ -1,6 +1,7 @@
 """Jobs whose groups grow with the input get more tasks, not larger ones."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,38 @@ def test_stored_forest_predictions_are_written_by_small_tasks(spark, tmp_path, g
     assert sorted(stored.select("id", "model").collect()) == expected
 
 
+def test_scoring_shuffles_rows_without_the_codes_of_all_splits(spark, tmp_path, size_limit, capsys):
+    rows = spark.range(600).selectExpr(
+        "id", "string(if(id < 9, -id, id % 7)) AS a", "string(id % 599 % 300) AS b", "id % 7 AS y"
+    )
+    histories = FOREST.cross_validate(Dataset.of(rows, "id"), SPLITS, 2, str(tmp_path))
+    histories.explain("formatted")
+    plan = capsys.readouterr().out
+    (shuffled,) = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning", plan)
+    assert sorted(re.findall(r"(\w+)#", shuffled)) == ["_folds", "features", "id", "label"]
+
+    size_limit(0)
+    unbroadcast = FOREST.cross_validate(Dataset.of(rows, "id"), SPLITS, 2)
+    assert rows_of(histories) == rows_of(unbroadcast)
+
+
+@pytest.mark.parametrize(
+    ("key", "is_sound"), [("id", True), ("id % 599", False), ("nullif(id, 7)", False)]
+)
+def test_keys_are_checked_by_small_tasks(spark, group_limit, key, is_sound):
+    data = Dataset.of(spark.range(600).selectExpr(f"{key} AS `a.key`", "1 AS x", "1 AS y"), "a.key")
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    group_limit(50)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    verdict = data.has_sound_key()
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert (verdict, max(stage.numTasks for stage in stages if stage)) == (is_sound, 600 // 50)
+
+
 def logged_twice(spark):
     """Three members' predictions for 400 instances; two of the members are always wrong."""
     return spark.range(2400).selectExpr(
