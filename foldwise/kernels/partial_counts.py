bias_variance_leak_free: encode a row once where all splits agree

Symptom: Cross-validating with cuts and dictionaries fitted per training set took much more CPU than with one encoding.
Evidence: Every row was encoded 30 times, sent to Python and regrouped by key, though nearly all rows get the same bins in every split. Those two stages took 41 of the profiler's 85 task seconds on 800,000 rows.
Fix: Give a text one code in all splits and keep a row whole unless it lies between the cuts of different splits; only such rows are still encoded per split. A repeated key is now refused before the fit, as most rows are no longer regrouped.
Effect: at 1 GB of input CPU 1979 -> 1542 s, shuffle 0.97 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.77 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 9214 -> 5597 s, shuffle 1.22 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 5.21 GB, longest task 124 -> 41 s, peak JVM execution memory of a task 671 -> 143 MB; with hot keys, at 1 GB of input CPU 1883 -> 1258 s, shuffle 0.97 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.77 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -19,7 +19,7 @@ def count_partition(
     batches: Iterator[pa.RecordBatch], sets: Sequence[tuple], n_splits: int, held_out: bool
 ) -> Iterator[pa.RecordBatch]:
     """``set_no, values, label, n`` for each chunk of ``features, label, splits`` instances."""
-    for chunk in chunks(batches, _CHUNK_ROWS):
+    for chunk in _by_number_of_splits(chunks(batches, _CHUNK_ROWS)):
         codes = np.column_stack([to_matrix(chunk["features"]), chunk["label"].to_numpy()])
         codes, splits = np.asfortranarray(codes), np.ascontiguousarray(to_matrix(chunk["splits"]).T)
         radices = codes.max(axis=0) + 1
@@ -54,3 +54,12 @@ def chunks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Record
             held = []
     if sum(map(len, held)):
         yield pa.concat_batches(held)
+
+
+def _by_number_of_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``splits`` are equally long, and so make a matrix."""
+    for batch in batches:
+        lengths = batch["splits"].value_lengths().to_numpy()
+        distinct = pd.unique(lengths)
+        for length in distinct:
+            yield batch.filter(lengths == length) if len(distinct) > 1 else batch

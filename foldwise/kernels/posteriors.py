@@ -93,8 +93,8 @@ class Scorer:
         """Prepare the cells of the given numbered feature sets for look-up."""
         cells = cells.sort_by("set_no")
         numbers = cells["set_no"].to_numpy()
-        # Codes run from the missing value up to the first free one.
-        radices = self.cardinalities.max(axis=0) + 2
+        # Codes run from the missing value up to the first that two training sets leave free.
+        radices = 2 * self.cardinalities.max(axis=0) + 2
         shape = len(self.cardinalities), self.n_classes
         indexed = {}
         for number, features in sets.items():

@@ -19,6 +19,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from graphlib import TopologicalSorter
 from typing import ClassVar
 
@@ -54,7 +55,8 @@ class BayesLearner(ABC):
         combine: How members make the ensemble's prediction. ``posterior`` sums their posteriors,
             ``joint`` their joint probabilities, and ``vote`` counts their predicted classes.
         encode_per_split: In cross-validation, fit bins and dictionaries on each training set
-            rather than once on all rows. Nothing leaks then, but rows are counted once per split.
+            rather than once on all rows. Nothing leaks then, but a row whose bins differ between
+            splits is counted once per split.
     """
 
     n_bins: int = 4
@@ -89,11 +91,15 @@ class BayesLearner(ABC):
         work_folder: str | None = None,
     ) -> DataFrame:
         """See :class:`~foldwise.learners.base.Learner`. All splits are fitted together."""
+        if self.encode_per_split:
+            # The key brings the rows of a borderline instance together again.
+            data.usable().require_sound_key()
         return self.predict_out_of_fold(self.encode(data, splits))
 
     def cross_validate_probabilities(self, data: Dataset, splits: RepeatedKFold) -> DataFrame:
         """Out-of-fold ``id, model, label, probabilities``: a row per instance, model and repeat."""
-        scored = self._score_out_of_fold(self.encode(data, splits), "posteriors")
+        parts = self._score_out_of_fold(self.encode(data, splits), "posteriors")
+        scored = reduce(DataFrame.unionByName, parts)
         return scored.select("id", "model", "label", F.explode("posteriors").alias("probabilities"))
 
     def encode(self, data: Dataset, splits: RepeatedKFold) -> EncodedSplits:
@@ -104,16 +110,19 @@ class BayesLearner(ABC):
 
     def predict_out_of_fold(self, encoded: EncodedSplits) -> DataFrame:
         """The second half of :meth:`cross_validate`."""
-        scored, splits = self._score_out_of_fold(encoded, "predictions"), encoded.splits
-        if self.encode_per_split:
-            single = {"split": F.col("splits")[0], "prediction": F.col("predictions")[0]}
-            return gather_histories(scored.withColumns(single), splits)
+        splits = encoded.splits
+        scored, *borderline = self._score_out_of_fold(encoded, "predictions")
         folds = array_of(f"splits[{no}] % {splits.n_folds}" for no in range(splits.n_repeats))
-        return scored.select("id", "model", "label", folds.alias("folds"), "predictions")
+        histories = scored.select("id", "model", "label", folds.alias("folds"), "predictions")
+        single = {"split": F.col("splits")[0], "prediction": F.col("predictions")[0]}
+        gathered = [gather_histories(part.withColumns(single), splits) for part in borderline]
+        return reduce(DataFrame.unionByName, gathered, histories)
 
-    def _score_out_of_fold(self, encoded: EncodedSplits, output: str) -> DataFrame:
+    def _score_out_of_fold(self, encoded: EncodedSplits, output: str) -> list[DataFrame]:
+        """The scored validation rows, and then the borderline ones if the encoding has any."""
         counted = self._count(encoded.training, encoded.cardinalities, encoded.n_classes)
-        return counted.score(encoded.validation, output, self.is_ensemble)
+        parts = [part for part in (encoded.validation, encoded.borderline) if part is not None]
+        return [counted.score(part, output, self.is_ensemble) for part in parts]
 
     def _count(
         self, training: TrainingSets, cardinalities: list[list[int]], n_classes: int

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from math import nan
+from dataclasses import asdict, dataclass, replace
+from itertools import zip_longest
+from math import inf, nan
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,6 +205,29 @@ class PerSplitEncoder:
         n_texts = [self.n_texts[name] for name in self.roles.categorical]
         return [list(per_feature) for per_feature in zip(*n_bins, *n_texts)]
 
+    def with_shared_codes(self) -> PerSplitEncoder:
+        """The same encoder with each fitted text under one code in all splits.
+
+        This leaks nothing to a learner that only counts: a training set that lacks a text has no
+        count for it, and keeps its :attr:`cardinalities`. Codes stay below twice the largest.
+        """
+        names = array_literal(self.n_texts, "string")
+        sizes = array_literal((by_split[0] for by_split in self.n_texts.values()), "int")
+        first_free = F.map_from_arrays(names, sizes)[F.col("feature")]
+        # What the first split does not train on lies in its fold, on which the second one trains.
+        code = F.coalesce(F.col("code")[0], first_free + F.col("code")[1])
+        entries = self.texts.entries.withColumn("code", F.array_repeat(code, len(self.bins)))
+        return replace(self, texts=replace(self.texts, entries=entries))
+
+    def is_borderline(self) -> Column:
+        """Whether the splits disagree on the bin of any of a row's numbers."""
+        highest_bins, lowest_bins = [], []
+        for name in self.roles.continuous:
+            cuts = [bins[name].cuts for bins in self.bins]
+            highest_bins.append(bin_sql(name, map(min, zip_longest(*cuts, fillvalue=inf))))
+            lowest_bins.append(bin_sql(name, map(max, zip(*cuts))))
+        return row_array(highest_bins, CODE_TERMS) != row_array(lowest_bins, CODE_TERMS)
+
     def transform(
         self, rows: DataFrame, splits: Column, keep: Sequence[Column | str] = ()
     ) -> DataFrame:

@@ -12,7 +12,7 @@ from foldwise.functions.draws import portable_draw
 from foldwise.operators.counting import CodedTrainingSets, TrainingSets
 from foldwise.operators.dataset import Dataset
 from foldwise.operators.encoding import BinnedEncoder, PerSplitEncoder
-from foldwise.operators.resampling import RepeatedKFold
+from foldwise.operators.resampling import FOLDS, RepeatedKFold
 from foldwise.sources.workspace import materialize
 
 
@@ -21,7 +21,8 @@ class EncodedSplits:
     """What cross-validating a discrete learner starts from.
 
     ``validation`` has ``id, label, features`` and the ``splits`` that validate the row.
-    ``cardinalities`` lists, for each split, the features' numbers of values.
+    ``cardinalities`` lists, for each split, the features' numbers of values. An instance whose
+    features differ between splits is in ``borderline`` instead, with a row for each of its splits.
     """
 
     splits: RepeatedKFold
@@ -29,6 +30,7 @@ class EncodedSplits:
     validation: DataFrame
     cardinalities: list[list[int]]
     n_classes: int
+    borderline: DataFrame | None = None
 
     def trained_on(self, share: float, seed: int = 0) -> EncodedSplits:
         """The same splits with only a random share of the instances left in the training sets."""
@@ -60,20 +62,31 @@ def encode_once(data: Dataset, splits: RepeatedKFold, n_bins: int = 4) -> Encode
 
 
 def encode_per_split(data: Dataset, splits: RepeatedKFold, n_bins: int = 4) -> EncodedSplits:
-    """An encoding for each split, fitted on its training set: a row per instance and split."""
+    """An encoding for each split, fitted on its training set.
+
+    Training sets overlap, so their cuts lie close together and most instances have the same bins
+    in all splits. Those stay one row; only the others get a row per split.
+    """
     folded = splits.with_stored_folds(data.usable())
-    encoder = PerSplitEncoder.fit(folded, splits, n_bins)
+    encoder = PerSplitEncoder.fit(folded, splits, n_bins).with_shared_codes()
+    key, is_borderline = column(folded.roles.key).alias("id"), encoder.is_borderline()
+    settled = encoder.transform(folded.rows.filter(~is_borderline), F.array(F.lit(0)), [key, FOLDS])
+
+    def settled_in(numbers: Column) -> DataFrame:
+        return settled.select("id", numbers.alias("splits"), "label", "features")
 
     def encode_for(numbers: Column) -> DataFrame:
-        encoded = encoder.transform(folded.rows, numbers, [column(folded.roles.key).alias("id")])
+        encoded = encoder.transform(folded.rows.filter(is_borderline), numbers, [key])
         return encoded.select("id", F.array("split").alias("splits"), "label", "features")
 
     validating = splits.validating_splits()
     training = F.array_except(F.sequence(F.lit(0), F.lit(splits.n_splits - 1)), validating)
+    instances = settled_in(training).unionByName(encode_for(training))
     return EncodedSplits(
         splits,
-        CodedTrainingSets(encode_for(training), folded.roles.features, splits.n_splits),
-        encode_for(validating),
+        CodedTrainingSets(instances, folded.roles.features, splits.n_splits),
+        settled_in(validating),
         encoder.cardinalities,
         encoder.n_classes,
+        borderline=encode_for(validating),
     )
